@@ -1,0 +1,55 @@
+"""Helpers for composing Spark SQL expressions, and rules for plain text and numbers."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*sql: str) -> list[Column]:
+    """Columns from SQL expressions, for ``groupBy`` and ``agg``."""
+    return [F.expr(text) for text in sql]
+
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def struct_of(members: Iterable[str]) -> str:
+    return f"struct({', '.join(members)})"
+
+
+def computed_once(**columns: str) -> str:
+    """A select item that adds ``columns`` and keeps later filters from recomputing them.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, which
+    would parse the same JSON once per mention. Filters stay above a generator, so this is one.
+    """
+    members = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    return f"inline(array(named_struct({members})))"
+
+
+def trimmed(text: str) -> str:
+    """``text`` without spaces, tabs and line ends around it."""
+    return rf"btrim({text}, ' \t\r\n')"
+
+
+def is_blank(text: str) -> str:
+    return f"({trimmed(text)} = '')"
+
+
+def finite(number: str) -> str:
+    """``number``, or null if it is NaN or infinite."""
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def total(amount: str, where: str | None = None) -> str:
+    """An aggregate: the sum of ``amount``, which is 0 rather than null when nothing adds to it."""
+    condition = f" FILTER (WHERE {where})" if where else ""
+    return f"coalesce(sum({amount}){condition}, 0)"
+
+
+def money_total(amount: str, where: str | None = None) -> str:
+    """:func:`total`, to two decimals."""
+    return f"round({total(amount, where)}, 2)"
