@@ -16,7 +16,7 @@ from tallyhouse.schemas import CORE_FACTS, FACTS, TableSpec
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable
-from tallyhouse.sinks.tables import replace_table, write_quarantine, write_report
+from tallyhouse.sinks.tables import replace_table, report_path, write_quarantine, write_report
 
 DERIVED_TABLES = ("dim_date", "dim_fx_rate", "fact_order_daily")
 
@@ -81,7 +81,13 @@ def build_date_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def check_health(spark: SparkSession, warehouse: str) -> DataFrame:
     """Write and return the four-line quality report on the warehouse's facts."""
-    return write_report(quality_report(*read_facts(spark, warehouse)), warehouse, "quality").orderBy("position")
+    write_report(quality_report(*read_facts(spark, warehouse)), warehouse, "quality")
+    return last_health_check(spark, warehouse)
+
+
+def last_health_check(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The quality report as it was last written."""
+    return spark.read.json(report_path(warehouse, "quality"), "position INT, metric STRING, value BIGINT").orderBy("position")
 
 
 def register_views(spark: SparkSession, warehouse: str) -> None:

@@ -13,9 +13,13 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def report_path(folder: str, name: str) -> str:
+    return f"{folder}/reports/{name}"
+
+
 def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as JSON lines to ``<folder>/reports/<name>``, and return the written report."""
-    path = f"{folder}/reports/{name}"
+    path = report_path(folder, name)
     rows.write.mode("overwrite").json(path, ignoreNullFields=False)
     log.info("wrote report %s", path)
     return rows.sparkSession.read.schema(rows.schema).json(path)

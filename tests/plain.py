@@ -1,5 +1,6 @@
 """The reading rules for events, stated in plain Python so that Spark's results can be checked against them."""
 
+import hashlib
 import json
 import math
 import re
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 NOT_JSON = object()
 ENVELOPE = ("event_id", "event_type", "event_time", "vendor", "payload", "ingested_at")
 KINDS = ("order", "payment", "refund", "shipment")
+EXPORT_ORDER = ("order", "payment", "shipment", "refund")
 STAGES = ("CREATED", "PICKED_UP", "IN_TRANSIT", "DELIVERED")
 AMOUNT_KEYS = "totalAmount amountPaid amount refundAmount amt total"
 EPOCH = datetime(1970, 1, 1)
@@ -196,6 +198,14 @@ def latest_by_text(events):
     }
 
 
+def daily_totals(orders):
+    """``(day, vendor, orders with an id, revenue)`` of current orders."""
+    return [
+        (*key, sum(o.order_id is not None for o in group), total_or_none(o.amount for o in group))
+        for key, group in grouped(orders, lambda o: (o.day, o.vendor)).items()
+    ]
+
+
 class Data:
     """The tables of a data folder, read without Spark."""
 
@@ -283,3 +293,23 @@ class Data:
     @cached_property
     def refunds(self):
         return self._fact("wh_refunds")
+
+    def stored(self):
+        """The raw store as envelopes by id, to be changed by the caller."""
+        return {e.event_id: e.envelope for e in self.events}
+
+    def legacy_envelopes(self, run_stamp):
+        envelopes = {}
+        for _, kind, records in sorted(self.exports, key=lambda export: EXPORT_ORDER.index(export[1])):
+            for record in records if isinstance(records, list) else ():
+                if isinstance(record, dict):
+                    event_id = hashlib.sha256(canonical(record).encode()).hexdigest()
+                    time = text(chosen(record, "created_at paid_at paidAt refundedAt", run_stamp))
+                    values = (event_id, f"historical_{kind}", time, "historical_legacy", json.dumps(record), run_stamp)
+                    envelopes[event_id] = dict(zip(ENVELOPE, values))
+        return envelopes
+
+    def apply_lines(self, store):
+        for line in self.event_lines:
+            store.setdefault(line.event.event_id, dict.fromkeys(ENVELOPE)).update(line.sent)
+        return [Event(**envelope) for envelope in store.values()]
