@@ -1,14 +1,15 @@
 """Who buys: the customer dimension, retention, and buyers with several addresses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, quoted, total
+from tallyhouse.functions.money import total
 from tallyhouse.functions.times import month_of
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_CREATION
+from tallyhouse.functions.vocabulary import has_known_order, is_creation
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.facts import placed_orders
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.normalize import sound
 from tallyhouse.scratch import materialize
 
@@ -17,65 +18,88 @@ GUEST_EMAIL = "guest@checkout.example"
 
 
 def customer_dimension(events: DataFrame, quotes: DataFrame) -> DataFrame:
-    """One row per email, with its orders, its usual region and its spend in naira."""
+    """One row per email, with its orders, its most frequent region and its spend in naira.
+
+    Orders are first summed per region and vendor, so even the guest address is only a few rows after that.
+    """
     orders = placed_orders(events, "email", "region", "full_amount", "currency").where("email IS NOT NULL")
+    region_rank = F.when(F.isnotnull("region"), F.struct(-F.col("region_orders"), "region"))
     return (
         with_naira(orders, quotes)
+        .groupBy("email", "region", "vendor")
+        .agg(
+            F.count("*").alias("orders"),
+            F.min("occurred_at").alias("first_order_at"),
+            F.max("occurred_at").alias("last_order_at"),
+            F.sum("naira").alias("spend_ngn"),
+        )
+        # One shuffle serves both the window and the second aggregate.
+        .repartition("email")
+        .withColumn("region_orders", F.sum("orders").over(Window.partitionBy("email", "region")))
         .groupBy("email")
         .agg(
-            *exprs(
-                "count(*) AS orders",
-                "min(occurred_at) AS first_order_at",
-                "max(occurred_at) AS last_order_at",
-                "count(DISTINCT vendor) AS vendors",
-                "mode(region, true) AS region",
-                f"{total('naira')} AS spend_ngn",
-            )
+            F.sum("orders").alias("orders"),
+            F.min("first_order_at").alias("first_order_at"),
+            F.max("last_order_at").alias("last_order_at"),
+            F.count_distinct("vendor").alias("vendors"),
+            F.min_by("region", region_rank).alias("region"),
+            total("spend_ngn").alias("spend_ngn"),
         )
     )
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Of the customers who first ordered in a month, the share that orders in each later month."""
+    cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         placed_orders(events, "email")
         .where("email IS NOT NULL")
-        .groupBy(*exprs("email", f"{month_of('occurred_at')} AS month"))
-        .agg(*exprs("count(*) AS orders"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY email) AS cohort_month")
-        .groupBy(*exprs("cohort_month", "int(months_between(month, cohort_month)) AS months_since"))
-        .agg(*exprs("count(*) AS customers", "sum(orders) AS orders"))
-        .selectExpr("*", "first(customers) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_size")
-        .selectExpr("*", "customers / cohort_size AS retention")
+        .groupBy("email", month_of("occurred_at").alias("month"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("email")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"))
+        .withColumn("cohort_size", F.first("customers").over(cohort))
+        .withColumn("retention", F.col("customers") / F.col("cohort_size"))
     )
 
 
 def identity_groups(events: DataFrame, shared_email: str = GUEST_EMAIL) -> DataFrame:
     """Map every email to a customer: the group of emails that chains of shared orders tie together.
 
+    ``customer_id`` is the group's smallest email; ``emails`` and ``orders`` count what the group has.
     Each email is linked to the smallest email of its order, which connects the same groups as
     linking every two would.
     """
     uses = materialize(
-        sound(events.where(IS_CREATION), "order_id", "email")
-        .where(f"{HAS_KNOWN_ORDER} AND email != {quoted(shared_email)}")
+        sound(events.where(is_creation()), "order_id", "email")
+        .where(has_known_order() & (F.col("email") != shared_email))
         .select("order_id", "email"),
         "emails",
     )
-    orders = materialize(uses.groupBy("order_id").agg(*exprs("min(email) AS first", "max(email) AS last")), "orders")
-    links = lookup(uses, orders.where("first != last"), ["order_id"], "inner").selectExpr("email AS a", "first AS b")
+    orders = materialize(
+        uses.groupBy("order_id").agg(F.min("email").alias("smallest"), F.max("email").alias("greatest")), "orders"
+    )
+    shared_orders = lookup(uses, orders.where("smallest != greatest"), ["order_id"], "inner")
+    components = connected_components(shared_orders.select(F.col("email").alias("a"), F.col("smallest").alias("b")))
+
+    # An order is counted for its smallest email only, so a group's orders are a plain sum.
     members = materialize(
-        uses.selectExpr("email", "0 AS orders")
-        .union(orders.selectExpr("first", "1"))
+        union_all(uses.select("email"), orders.select(F.col("smallest").alias("email"), "order_id"))
         .groupBy("email")
-        .agg(*exprs("sum(orders) AS orders"))
-        .join(connected_components(links).withColumnRenamed("node", "email"), "email", "left")
-        .selectExpr("email", "orders AS own_orders", "component"),
+        .agg(F.count("order_id").alias("own_orders"))
+        .join(components.withColumnRenamed("node", "email"), "email", "left")
+        .withColumns({"is_linked": F.isnotnull("component"), "component": F.coalesce("component", "email")}),
         "members",
     )
-    linked = members.where("component IS NOT NULL")
-    groups = linked.groupBy("component").agg(
-        *exprs("min(email) AS customer_id", "count(*) AS emails", "sum(own_orders) AS orders")
+    groups = (
+        members.where("is_linked")
+        .groupBy("component")
+        .agg(F.min("email").alias("customer_id"), F.count("*").alias("emails"), F.sum("own_orders").alias("orders"))
+    )
+    return lookup(members, groups, ["component"]).select(
+        "email",
+        F.coalesce("customer_id", "email").alias("customer_id"),
+        F.coalesce("emails", F.lit(1)).alias("emails"),
+        F.coalesce("orders", "own_orders").alias("orders"),
     )
-    alone = members.where("component IS NULL").selectExpr("email", "email", "1L", "own_orders")
-    return lookup(linked, groups, ["component"]).select("email", "customer_id", "emails", "orders").union(alone)

@@ -1,57 +1,62 @@
 """Which keys the vendors send, and how that changes over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_shape import SHAPE_TYPE, json_shape
-from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.normalize import with_entries, with_times
+from tallyhouse.operators.normalize import with_entries, with_keys, with_times
 
+# A feed is one vendor's events of one type; they share a layout.
 FEED = ("vendor", "event_type")
-_PER_FEED = "OVER (PARTITION BY vendor, event_type)"
 
 
 def payload_keys(rows: DataFrame) -> DataFrame:
     """One row per row with an object payload and top-level ``payload_key``."""
-    return with_entries(rows).selectExpr(*rows.columns, "explode(map_keys(entries)) AS payload_key")
+    return with_keys(rows).withColumn("payload_key", F.explode("keys")).drop("keys")
 
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
-    """How often each vendor uses each top-level key for each event type, and how often with a null."""
+    """How often each feed uses each top-level key, how often with a JSON null, and in what share of its payloads."""
+    # Every payload has one first key or none, so counting those over a feed counts its payloads.
+    as_first_key = F.count_if(F.coalesce("index", F.lit(0)) == 0)
+    payloads_of_feed = F.sum(as_first_key).over(Window.partitionBy(*FEED))
     return (
         with_entries(events)
-        .selectExpr(*FEED, "posexplode_outer(entries) AS (index, payload_key, value)")
+        .select(*FEED, F.posexplode_outer("entries").alias("index", "payload_key", "value"))
         .groupBy(*FEED, "payload_key")
         .agg(
-            *exprs(
-                "count(*) AS events",
-                "count_if(is_variant_null(value)) AS null_values",
-                # Every payload has one first key or none, so these add up to the feed's payloads.
-                "count_if(coalesce(index, 0) = 0) AS as_first_key",
-            )
+            F.count("*").alias("events"),
+            F.count_if(F.is_variant_null("value")).alias("null_values"),
+            (F.count("*") / payloads_of_feed).alias("share"),
         )
-        .selectExpr(*FEED, "payload_key", "events", "null_values", f"events / sum(as_first_key) {_PER_FEED} AS share")
         .where("payload_key IS NOT NULL")
     )
 
 
 def drift_timeline(events: DataFrame, new_after_days: int = 30) -> DataFrame:
-    """Every nested path and value type per vendor and event type, with the days it was first and last seen.
+    """Every nested path and value type per feed, with the event days on which it was first and last seen.
 
-    A path ``is_new`` if it appeared more than ``new_after_days`` after the feed's first event.
+    A path ``is_new`` if it appeared more than ``new_after_days`` after the feed's first event. Events
+    are counted per payload layout first, so only the few distinct layouts are split into their paths.
     """
-    shapes = (
+    layouts = (
         with_times(events, occurred_at="event_time")
         .where("occurred_at IS NOT NULL")
-        .select(*FEED, "occurred_at", json_shape("payload").alias("shape"))
+        .select(*FEED, F.to_date("occurred_at").alias("day"), json_shape("payload").alias("shape"))
         .groupBy(*FEED, "shape")
-        .agg(*exprs("count(*) AS events", "min(occurred_at) AS first", "max(occurred_at) AS last"))
+        .agg(F.count("*").alias("events"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    # Each object also gives one pair of nulls, so that even an empty one dates the start of its feed.
-    pairs = f"explode(array_append(from_json(shape, '{SHAPE_TYPE}'), NULL)) AS pair"
+    # Each object also gives one null pair, so that even an empty one dates the start of its feed.
+    pairs = F.array_append(F.from_json("shape", SHAPE_TYPE), F.lit(None))
+    feed_start = F.min("first_day").over(Window.partitionBy(*FEED))
     return (
-        shapes.selectExpr("*", pairs)
-        .groupBy(*FEED, *exprs("pair[0] AS path", "pair[1] AS json_type"))
-        .agg(*exprs("sum(events) AS events", "to_date(min(first)) AS first_day", "to_date(max(last)) AS last_day"))
-        .selectExpr("*", f"datediff(first_day, min(first_day) {_PER_FEED}) > {new_after_days} AS is_new")
+        layouts.withColumn("pair", F.explode(pairs))
+        .groupBy(*FEED, F.get("pair", 0).alias("path"), F.get("pair", 1).alias("json_type"))
+        .agg(
+            F.sum("events").alias("events"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
+        .withColumn("is_new", F.datediff("first_day", feed_start) > new_after_days)
         .where("path IS NOT NULL")
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import converted_payments
-from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import month_of
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_CREATION
+from tallyhouse.functions.vocabulary import has_known_order, is_creation
 from tallyhouse.operators.bloom import probe_filter
 from tallyhouse.operators.normalize import sound, timed
 from tallyhouse.sources import live
@@ -18,67 +18,72 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 PERCENTS = (25, 50, 75, 95, 99)
 
-# Ids are hashed first because the sketch would skip an empty text.
-ORDER_SKETCH = f"hll_sketch_agg(xxhash64(order_id), {SKETCH_BITS})"
+
+def order_sketch() -> Column:
+    """An aggregate: a HyperLogLog sketch of ``order_id``. Ids are hashed first since it would skip an empty one."""
+    return F.hll_sketch_agg(F.xxhash64("order_id"), SKETCH_BITS)
 
 
 def daily_order_sketches(events: DataFrame) -> DataFrame:
-    """Per day and vendor, the number of events and a HyperLogLog sketch of the orders they concern."""
+    """Per day and vendor, the number of timed events with a known order, and a sketch of those orders."""
     return (
         timed(events, "order_id")
-        .where(HAS_KNOWN_ORDER)
-        .groupBy(*exprs("to_date(occurred_at) AS day", "vendor"))
-        .agg(*exprs("count(*) AS events", f"{ORDER_SKETCH} AS sketch"))
+        .where(has_known_order())
+        .groupBy(F.to_date("occurred_at").alias("day"), "vendor")
+        .agg(F.count("*").alias("events"), order_sketch().alias("sketch"))
     )
 
 
 def active_orders(daily_sketches: DataFrame) -> DataFrame:
     """Distinct active orders per vendor for each day, each month and all time, from the sketches alone."""
+    periods = F.array(F.col("day").cast("string"), F.date_format("day", "yyyy-MM"), F.lit("all"))
     return (
-        daily_sketches.selectExpr("*", "explode(array(string(day), date_format(day, 'yyyy-MM'), 'all')) AS period")
+        daily_sketches.withColumn("period", F.explode(periods))
         .groupBy("period", "vendor")
-        .agg(*exprs("sum(events) AS events", "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_orders"))
+        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_orders"))
     )
 
 
 def payment_quantiles(events: DataFrame, quotes: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Approximate percentiles of successful payments in naira, per month and vendor."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    quantiles = f"percentile_approx(naira, array({fractions}), {QUANTILE_ACCURACY})"
-    labelled = f"inline(arrays_zip(array({', '.join(map(str, percents))}), quantiles)) AS (percent, value_ngn)"
+    quantiles = F.percentile_approx("naira", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     return (
         converted_payments(events, quotes)
-        .groupBy(*exprs(f"{month_of('occurred_at')} AS month", "vendor"))
-        .agg(*exprs("count(*) AS payments", f"{quantiles} AS quantiles"))
-        .selectExpr("*", labelled)
+        .groupBy(month_of("occurred_at").alias("month"), "vendor")
+        .agg(F.count("*").alias("payments"), quantiles.alias("quantiles"))
+        .select("*", F.explode(by_percent).alias("percent", "value_ngn"))
         .select("month", "vendor", "percent", "payments", "value_ngn")
     )
 
 
 def screen_redeliveries(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Each live event id, and whether the Bloom filter ``stored_ids`` may hold it. False means surely new."""
-    ids = live.event_lines(lines, ()).groupBy("event_id").agg(*exprs("count(*) AS lines"))
+    ids = live.event_lines(lines, ()).groupBy("event_id").agg(F.count("*").alias("lines"))
     return probe_filter(ids, "event_id", stored_ids, "maybe_stored")
 
 
 def buyer_sketches(events: DataFrame) -> DataFrame:
     """A theta sketch of each vendor's buyers. It holds hashes of some addresses, never an address."""
     return (
-        sound(events.where(f"{IS_CREATION} AND vendor IS NOT NULL"), "email")
+        sound(events.where(is_creation() & F.isnotnull("vendor")), "email")
         .where("email IS NOT NULL")
         .groupBy("vendor")
-        .agg(*exprs(f"theta_sketch_agg(email, {SKETCH_BITS}) AS sketch"))
+        .agg(F.theta_sketch_agg("email", SKETCH_BITS).alias("sketch"))
     )
 
 
 def buyer_overlap(sketches: DataFrame) -> DataFrame:
     """For each two vendors, the buyers of both and of either. The work is one row per line of the answer."""
-    numbered = sketches.selectExpr("vendor", "sketch", "row_number() OVER (ORDER BY vendor) AS vendor_no")
-    later = numbered.where("vendor_no > 1").selectExpr(
-        "vendor AS vendor_2", "sketch AS sketch_2", "explode(sequence(1, vendor_no - 1)) AS vendor_no"
+    numbered = sketches.withColumn("vendor_no", F.row_number().over(Window.orderBy("vendor")))
+    earlier = numbered.withColumnsRenamed({"vendor": "vendor_1", "sketch": "sketch_1"})
+    later = (
+        numbered.where("vendor_no > 1")
+        .withColumnsRenamed({"vendor": "vendor_2", "sketch": "sketch_2"})
+        .withColumn("vendor_no", F.explode(F.sequence(F.lit(1), F.col("vendor_no") - 1)))
     )
-    either = f"theta_sketch_estimate(theta_union(sketch, sketch_2, {SKETCH_BITS}))"
-    shared = "theta_sketch_estimate(theta_intersection(sketch, sketch_2))"
-    return numbered.join(later, "vendor_no").selectExpr(
-        "vendor AS vendor_1", "vendor_2", f"least({shared}, {either}) AS approx_shared", f"{either} AS approx_either"
+    either = F.theta_sketch_estimate(F.theta_union("sketch_1", "sketch_2", SKETCH_BITS))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_1", "sketch_2"))
+    return earlier.join(later, "vendor_no").select(
+        "vendor_1", "vendor_2", F.least(shared, either).alias("approx_shared"), either.alias("approx_either")
     )

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.drift import FEED
 from tallyhouse.functions.content_ids import canonical_json
-from tallyhouse.functions.sql import exprs, total
-from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between, seconds_between
-from tallyhouse.functions.vocabulary import IS_LIVE, IS_PAYMENT, LIVE_VENDORS
+from tallyhouse.functions.money import total
+from tallyhouse.functions.times import duration, hours_between, seconds_between
+from tallyhouse.functions.vocabulary import LIVE_VENDORS, has_kind, is_legacy
 from tallyhouse.operators.normalize import with_times
 from tallyhouse.operators.percentiles import distribution, percentile
-from tallyhouse.operators.running import max_so_far, with_running
+from tallyhouse.operators.running import MaxSoFar, with_running
 from tallyhouse.schemas import ENVELOPE_VALUES
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import live
@@ -21,84 +22,98 @@ CANDIDATE_BOUND_HOURS = (1, 3, 24, 72, 168, 192, 720)
 
 
 def duplicate_profile(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """Per vendor and event type, how many live lines repeat an event, and how many events are stored already."""
-    feed = ("vendor", "event_type")
+    """Per feed, how many live lines repeat an event or copy a line exactly, and how many events are stored already.
+
+    Lines are compared by their digest, so their text is never shuffled.
+    """
+    repeats = F.sum("lines") - F.count("*")
     return (
-        live.event_lines(lines, feed)
-        .groupBy(*feed, "event_id")
-        .agg(*exprs("count(*) AS lines", "count(DISTINCT unhex(sha2(line_text, 256))) AS texts"))
-        .join(events.selectExpr("event_id", "true AS stored"), "event_id", "left")
-        .groupBy(*feed)
+        live.event_lines(lines, FEED)
+        .groupBy(*FEED, "event_id")
+        .agg(F.count("*").alias("lines"), F.count_distinct(F.unhex(F.sha2("line_text", 256))).alias("texts"))
+        .join(events.select("event_id", F.lit(True).alias("stored")), "event_id", "left")
+        .groupBy(*FEED)
         .agg(
-            *exprs(
-                "sum(lines) AS lines",
-                "count(*) AS events",
-                "sum(lines - 1) AS duplicates",
-                "sum(lines - texts) AS exact_copies",
-                "count(stored) AS already_stored",
-                "sum(lines - 1) / sum(lines) AS duplicate_share",
-            )
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("events"),
+            repeats.alias("duplicates"),
+            (F.sum("lines") - F.sum("texts")).alias("exact_copies"),
+            F.count("stored").alias("already_stored"),
+            (repeats / F.sum("lines")).alias("duplicate_share"),
         )
     )
 
 
 def upsert_change_audit(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """A dry run of the live load: which events it would insert, and which fields of others it would change."""
-    stored = events.selectExpr("event_id", "true AS stored", *(f"{name} AS old_{name}" for name in ENVELOPE_VALUES))
-    both = live.patches(live.parse_lines(lines)).join(stored, "event_id", "left")
-    # Only payloads whose texts differ are sent to Python to be compared by value.
-    new, old = (canonical_json(F.expr(f"IF(payload != old_payload, {side}, NULL)")) for side in ("payload", "old_payload"))
-    same = {name: f"{name} <=> old_{name}" for name in ENVELOPE_VALUES}
-    same["payload"] += " OR respelled <=> true"
-    changed = ", ".join(f"IF(stored AND has_{name} AND NOT ({same[name]}), '{name}', NULL)" for name in same)
-    action = "CASE WHEN stored IS NULL THEN 'inserted' WHEN changed_fields = '' THEN 'unchanged' ELSE 'updated' END"
+    """A dry run of the live load: which events it would insert, and which fields of others it would change.
+
+    Payloads are compared by value, so one that is merely spelled differently is no change.
+    """
+    stored = events.withColumnsRenamed({name: f"old_{name}" for name in ENVELOPE_VALUES})
+    both = live.patches(live.parse_lines(lines)).join(stored.withColumn("stored", F.lit(True)), "event_id", "left")
+
+    # Only payloads whose texts differ are sent to Python to be respelled.
+    new, old = F.col("payload"), F.col("old_payload")
+    equal_in_value = canonical_json(F.when(new != old, new)) == canonical_json(F.when(new != old, old))
+    is_same = {name: F.equal_null(name, f"old_{name}") for name in ENVELOPE_VALUES}
+    is_same["payload"] |= F.col("equal_in_value").eqNullSafe(True)
+    changed = [F.when(F.col("stored") & F.col(f"has_{name}") & ~same, name) for name, same in is_same.items()]
+    action = F.when(F.isnull("stored"), "inserted").when(F.col("changed_fields") == "", "unchanged")
     return (
-        both.withColumn("respelled", new == old)
-        .selectExpr("*", f"concat_ws(',', {changed}) AS changed_fields")
-        .selectExpr("event_id", "lines", f"{action} AS action", "changed_fields")
+        both.withColumn("equal_in_value", equal_in_value)
+        .withColumn("changed_fields", F.concat_ws(",", *changed))
+        .select("event_id", "lines", action.otherwise("updated").alias("action"), "changed_fields")
     )
 
 
 def lateness_profile(events: DataFrame) -> DataFrame:
-    """Per vendor and event type, the seconds between happening and arriving. Over a day counts as late."""
-    feed = ["vendor", "event_type"]
-    lags = _with_both_times(events).selectExpr(*feed, "unix_seconds(arrived_at) - unix_seconds(occurred_at) AS lag")
-    late = total("frequency", where=f"lag > {SECONDS_PER_DAY}")
+    """Per feed, the seconds between happening and arriving, with exact percentiles. Over a day counts as late."""
+    lag = F.unix_seconds("arrived_at") - F.unix_seconds("occurred_at")
+    late = total("frequency", where=F.col("lag") > SECONDS_PER_DAY)
     return (
-        distribution(lags, feed, "lag")
-        .groupBy(*feed)
+        distribution(_with_both_times(events).withColumn("lag", lag), FEED, "lag")
+        .groupBy(*FEED)
         .agg(
-            *exprs(
-                "sum(frequency) AS events",
-                f"{total('frequency', where='lag < 0')} AS early",
-                f"{late} AS late",
-                f"{late} / sum(frequency) AS late_share",
-                f"{percentile('lag', 50)} AS p50_seconds",
-                f"{percentile('lag', 95)} AS p95_seconds",
-                "max(lag) AS max_seconds",
-            )
+            F.sum("frequency").alias("events"),
+            total("frequency", where=F.col("lag") < 0).alias("early"),
+            late.alias("late"),
+            (late / F.sum("frequency")).alias("late_share"),
+            percentile("lag", 50).alias("p50_seconds"),
+            percentile("lag", 95).alias("p95_seconds"),
+            F.max("lag").alias("max_seconds"),
         )
     )
 
 
 def lateness_cutoff_loss(events: DataFrame, bound_hours: Sequence[int] = CANDIDATE_BOUND_HOURS) -> DataFrame:
-    """How many live events a stream would have dropped under each watermark, given their real arrival order."""
-    arrivals = _with_both_times(events.where(IS_LIVE)).selectExpr(
-        "arrived_at", "occurred_at", "event_id", f"{IS_PAYMENT} AS is_payment"
-    )
+    """How many live events a stream would have dropped under each watermark, given their real arrival order.
+
+    An event is lost if it is further than the bound behind the newest event that arrived before it.
+    """
     # Events that arrive together are taken oldest first, so none of them can push another behind.
-    replayed = with_running(
-        arrivals, [], ["arrived_at", "occurred_at", "event_id"], {"newest": max_so_far("occurred_at")}
+    replay_order = ["arrived_at", "occurred_at"]
+    arrivals = materialize(
+        _with_both_times(events.where(~is_legacy()))
+        .groupBy(*replay_order)
+        .agg(F.count("*").alias("events"), F.count_if(has_kind("payment")).alias("payments")),
+        "arrivals",
     )
-    behind = micros_between("occurred_at", "newest")
-    per_bound = ", ".join(
-        f"""struct({hours} AS bound_hours, count(*) AS events,
-                   count_if({behind} > {hours * MICROS_PER_HOUR}) AS lost,
-                   count_if({behind} > {hours * MICROS_PER_HOUR} AND is_payment) AS lost_payments)"""
+    hours_behind = hours_between("occurred_at", "newest")
+    losses = [
+        F.struct(
+            F.lit(hours).alias("bound_hours"),
+            total("events").alias("events"),
+            total("events", where=hours_behind > hours).alias("lost"),
+            total("payments", where=hours_behind > hours).alias("lost_payments"),
+        )
         for hours in bound_hours
+    ]
+    return (
+        with_running(arrivals, [], replay_order, {"newest": MaxSoFar("occurred_at")})
+        .agg(F.array(*losses).alias("losses"))
+        .select(F.inline("losses"))
+        .withColumn("lost_share", F.try_divide("lost", "events"))
     )
-    losses = replayed.selectExpr(f"array({per_bound}) AS bounds").selectExpr("inline(bounds)")
-    return losses.selectExpr("*", "try_divide(lost, events) AS lost_share")
 
 
 def feed_gaps(events: DataFrame, vendors: Sequence[str] = LIVE_VENDORS) -> DataFrame:
@@ -109,21 +124,22 @@ def feed_gaps(events: DataFrame, vendors: Sequence[str] = LIVE_VENDORS) -> DataF
     arrivals = (
         with_times(events.where(F.col("vendor").isin(*vendors)), arrived_at="ingested_at")
         .where("arrived_at IS NOT NULL")
-        .selectExpr("vendor", "arrived_at", "date_trunc('hour', arrived_at) AS hour")
+        .select("vendor", "arrived_at", F.date_trunc("hour", "arrived_at").alias("hour"))
     )
-    gaps = materialize(
+    last_before = F.lag(F.max("arrived_at")).over(Window.partitionBy("vendor").orderBy("hour"))
+    # The catch-up may run into the next clock hour, so a gap is listed under both.
+    gap_hours = materialize(
         arrivals.groupBy("vendor", "hour")
-        .agg(*exprs("min(arrived_at) AS first", "max(arrived_at) AS last"))
-        .selectExpr("*", "lag(last) OVER (PARTITION BY vendor ORDER BY hour) AS gap_start")
-        .where("first > gap_start + INTERVAL 2 HOURS")
-        .selectExpr("vendor", "gap_start", "first AS gap_end", "explode(array(hour, hour + INTERVAL 1 HOUR)) AS hour"),
+        .agg(last_before.alias("gap_start"), F.min("arrived_at").alias("gap_end"))
+        .where(F.col("gap_end") > F.col("gap_start") + duration(hours=2))
+        .withColumn("hour", F.explode(F.array("hour", F.col("hour") + duration(hours=1)))),
         "gaps",
     )
     return (
-        arrivals.join(gaps, ["vendor", "hour"])
-        .where("arrived_at < gap_end + INTERVAL 15 MINUTES")
+        arrivals.join(gap_hours, ["vendor", "hour"])
+        .where(F.col("arrived_at") < F.col("gap_end") + duration(minutes=15))
         .groupBy("vendor", "gap_start", "gap_end")
-        .agg(*exprs(f"{seconds_between('gap_start', 'gap_end')} AS gap_seconds", "count(*) AS catch_up_events"))
+        .agg(seconds_between("gap_start", "gap_end").alias("gap_seconds"), F.count("*").alias("catch_up_events"))
     )
 
 

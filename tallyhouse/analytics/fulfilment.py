@@ -1,87 +1,116 @@
 """How parcels move, and how long they take to arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.orders import first_payments
-from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import hours_between
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_DELIVERY, IS_SHIPMENT, stage_name, stage_rank
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_delivery, stage_name, stage_number
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.normalize import timed
 from tallyhouse.operators.percentiles import distribution, percentile
-from tallyhouse.operators.running import previous, with_running
+from tallyhouse.operators.running import Previous, with_running
 from tallyhouse.scratch import materialize
 
 
+def shipment_updates(events: DataFrame, *fields: str) -> DataFrame:
+    """The timed shipment events of known orders, with their ``stage`` and other payload ``fields``."""
+    return timed(events.where(has_kind("shipment")), "order_id", "stage", *fields).where(has_known_order())
+
+
 def stage_updates(events: DataFrame) -> DataFrame:
-    """Timed shipment events of known orders that name one of the four stages, numbered in ``stage_no``."""
+    """The shipment updates that name one of the four stages, numbered in ``stage_no``."""
     return (
-        timed(events.where(IS_SHIPMENT), "order_id", "stage")
-        .selectExpr("order_id", "event_id", "occurred_at", "vendor", f"{stage_rank('stage')} AS stage_no")
-        .where(f"{HAS_KNOWN_ORDER} AND stage_no > 0")
+        shipment_updates(events)
+        .select("order_id", "event_id", "occurred_at", "vendor", stage_number("stage").alias("stage_no"))
+        .where("stage_no > 0")
     )
 
 
 def stage_transitions(events: DataFrame) -> DataFrame:
-    """Moves between consecutive shipment stages per vendor, with their mean duration and direction."""
-    values = {"before": previous("struct(stage_no, occurred_at)")}
+    """Moves between an order's consecutive shipment stages per vendor, with their mean duration and direction."""
+    updates = materialize(stage_updates(events), "updates")
+    before = {"before": Previous(F.struct("stage_no", "occurred_at"))}
+    from_no, to_no = F.col("from_no"), F.col("stage_no")
     return (
-        with_running(stage_updates(events), ["order_id"], ["occurred_at", "stage_no", "event_id"], values)
+        with_running(updates, ["order_id"], ["occurred_at", "stage_no", "event_id"], before)
         .where("before IS NOT NULL")
-        .groupBy(*exprs("vendor", "before.stage_no AS from_no", "stage_no AS to_no"))
+        .groupBy("vendor", F.col("before.stage_no").alias("from_no"), "stage_no")
         .agg(
-            *exprs(
-                "count(*) AS moves",
-                "count(DISTINCT order_id) AS orders",
-                f"avg({hours_between('before.occurred_at', 'occurred_at')}) AS mean_hours",
-            )
+            F.count("*").alias("moves"),
+            F.count_distinct("order_id").alias("orders"),
+            F.avg(hours_between("before.occurred_at", "occurred_at")).alias("mean_hours"),
         )
-        .selectExpr(
+        .select(
             "vendor",
-            f"{stage_name('from_no')} AS from_stage",
-            f"{stage_name('to_no')} AS to_stage",
+            stage_name(from_no).alias("from_stage"),
+            stage_name(to_no).alias("to_stage"),
             "moves",
             "orders",
             "mean_hours",
-            "to_no < from_no AS is_backward",
+            (to_no < from_no).alias("is_backward"),
         )
     )
 
 
 def first_deliveries(events: DataFrame, orders: DataFrame) -> DataFrame:
     """``delivered_at`` and ``hours`` of the first delivery at or after each of the placed ``orders``."""
-    deliveries = (
-        timed(events.where(IS_SHIPMENT), "order_id", "stage")
-        .where(f"{IS_DELIVERY} AND {HAS_KNOWN_ORDER}")
-        .selectExpr("order_id", "occurred_at AS delivered_at")
-    )
+    deliveries = shipment_updates(events).where(is_delivery()).withColumnRenamed("occurred_at", "delivered_at")
     return (
         lookup(deliveries, orders.select("order_id", "occurred_at"), ["order_id"], "inner")
         .where("delivered_at >= occurred_at")
         .groupBy("order_id")
-        .agg(*exprs("min(delivered_at) AS delivered_at", f"min({hours_between('occurred_at', 'delivered_at')}) AS hours"))
+        .agg(
+            F.min("delivered_at").alias("delivered_at"),
+            F.min(hours_between("occurred_at", "delivered_at")).alias("hours"),
+        )
     )
 
 
 def delivery_times_by_region(events: DataFrame) -> DataFrame:
     """Per region and vendor, how many orders were paid and delivered, and exact percentiles of the wait."""
     area = ["region", "vendor"]
-    orders = materialize(placed_orders(events, "region"), "orders")
-    counts = (
-        orders.join(first_payments(events), "order_id", "left")
-        .groupBy(*area)
-        .agg(*exprs("count(*) AS orders", "count(paid_at) AS paid_orders"))
+    placed = materialize(placed_orders(events, "region"), "orders")
+    outcomes = materialize(
+        placed.join(first_payments(events), "order_id", "left")
+        .join(first_deliveries(events, placed), "order_id", "left")
+        .select(*area, F.isnotnull("paid_at").alias("is_paid"), "hours"),
+        "outcomes",
     )
-    waits = (
-        distribution(orders.join(first_deliveries(events, orders), "order_id"), area, "hours")
-        .groupBy(*area)
-        .agg(
-            *exprs(
-                "sum(frequency) AS delivered_orders",
-                f"{percentile('hours', 50)} AS p50_hours",
-                f"{percentile('hours', 90)} AS p90_hours",
-            )
-        )
+    counts = outcomes.groupBy(*area).agg(
+        F.count("*").alias("orders"),
+        F.count_if("is_paid").alias("paid_orders"),
+        F.count("hours").alias("delivered_orders"),
+    )
+    return lookup(counts, _typical_hours(outcomes, area), area)
+
+
+def carrier_performance(events: DataFrame) -> DataFrame:
+    """Per carrier, how many of its parcels were delivered, and exact percentiles of their hours on the way.
+
+    A parcel is an order in the hands of one carrier, from that carrier's first update until it reports
+    the delivery. Updates that name no carrier form a row of their own.
+    """
+    delivered_at = F.min(F.when(is_delivery(), F.col("occurred_at")))
+    parcels = materialize(
+        shipment_updates(events, "carrier")
+        .groupBy("carrier", "order_id")
+        .agg(hours_between(F.min("occurred_at"), delivered_at).alias("hours"))
+        .drop("order_id"),
+        "parcels",
+    )
+    counts = parcels.groupBy("carrier").agg(
+        F.count("*").alias("parcels"),
+        F.count("hours").alias("delivered"),
+        (F.count("hours") / F.count("*")).alias("delivered_share"),
+    )
+    return lookup(counts, _typical_hours(parcels, ["carrier"]), ["carrier"])
+
+
+def _typical_hours(rows: DataFrame, key: list[str]) -> DataFrame:
+    return (
+        distribution(rows.where("hours IS NOT NULL"), key, "hours")
+        .groupBy(*key)
+        .agg(percentile("hours", 50).alias("p50_hours"), percentile("hours", 90).alias("p90_hours"))
     )
-    return lookup(counts, waits, area).fillna({"delivered_orders": 0})

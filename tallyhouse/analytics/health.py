@@ -1,11 +1,15 @@
-"""Checks on the warehouse facts: totals, money without an order, and days that look wrong."""
+"""Checks on the warehouse facts: totals, money without an order, outdated rows, and days that look wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, total, trimmed
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER
+from tallyhouse.functions.money import total
+from tallyhouse.functions.text import trimmed
+from tallyhouse.functions.vocabulary import has_known_order
 from tallyhouse.operators.calendars import date_dimension, fill_days
+from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.joins import lookup, stack, union_all
+from tallyhouse.schemas import TableSpec
 
 # The four health metrics, with the labels that the daily report prints.
 METRICS = {
@@ -19,82 +23,112 @@ BASELINE_WEEKS = 8
 
 
 def quality_report(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The four health metrics, in order. Rows are counted per order id first, so a hot id is one row."""
+    """The four health metrics, in order. A payment is orphaned if its order id is null or equals no order's.
+
+    Rows are counted per order id in place of a join, so each table is read once and a hot id is one row.
+    """
+    one = F.lit(1)
     tallies = union_all(
-        orders.selectExpr("order_id", "1 AS orders"),
-        payments.selectExpr("order_id", "1 AS payments"),
-        refunds.selectExpr("1 AS refunds"),
+        orders.select("order_id", one.alias("orders")),
+        payments.select("order_id", one.alias("payments")),
+        refunds.select(one.alias("refunds")),
     )
-    sums = exprs(*(f"{total(name)} AS {name}" for name in ("orders", "payments", "refunds")))
-    orphaned = exprs(f"{total('payments', where='order_id IS NULL OR orders = 0')} AS orphaned_payments")
-    return metric_lines(tallies.groupBy("order_id").agg(*sums).agg(*sums, *orphaned))
+    sums = [total(name).alias(name) for name in ("orders", "payments", "refunds")]
+    orphaned = total("payments", where=F.isnull("order_id") | (F.col("orders") == 0))
+    return metric_lines(tallies.groupBy("order_id").agg(*sums).agg(*sums, orphaned.alias("orphaned_payments")))
 
 
 def metric_lines(totals: DataFrame) -> DataFrame:
-    """Turn one row with a column per metric into the report's lines."""
-    lines = ", ".join(f"{at}, '{label}', {name}" for at, (name, label) in enumerate(METRICS.items(), 1))
-    return totals.selectExpr(f"stack({len(METRICS)}, {lines}) AS (position, metric, value)").orderBy("position")
+    """Turn one row with a column per metric into the report's lines: ``position``, ``metric``, ``value``."""
+    lines = [
+        F.struct(F.lit(position).alias("position"), F.lit(label).alias("metric"), F.col(name).alias("value"))
+        for position, (name, label) in enumerate(METRICS.items(), 1)
+    ]
+    return totals.select(F.inline(F.array(*lines))).orderBy("position")
 
 
 def orphaned_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The payments that the report counts as orphaned: their order id is null or equals no order's."""
+    """The payments that the report counts as orphaned."""
     return payments.join(orders, "order_id", "left_anti").select(*payments.columns)
 
 
 def orphan_money_events(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Payments and refunds without a real order, with the ``cause`` and any id that they nearly match."""
-    real_ids = orders.where(HAS_KNOWN_ORDER).select("order_id")
-    loose_id = f"IF({HAS_KNOWN_ORDER}, upper({trimmed('order_id')}), NULL) AS loose_id"
-    spellings = real_ids.groupBy(*exprs(loose_id)).agg(*exprs("min(order_id) AS suggested_order_id"))
+    """Payments and refunds without a real order, with the ``cause`` and any id that they nearly match.
+
+    Unlike in the health report, a placeholder id is no match. Ids nearly match if they differ only in
+    case and outer white space.
+    """
+    real_ids = orders.where(has_known_order()).select("order_id")
+    loose_id = F.when(has_known_order(), F.upper(trimmed("order_id")))
+    spellings = real_ids.groupBy(loose_id.alias("loose_id")).agg(F.min("order_id").alias("suggested_order_id"))
     money = stack("kind", {"payment": payments, "refund": refunds})
-    orphans = money.join(real_ids, "order_id", "left_anti").selectExpr("*", loose_id)
-    cause = f"""CASE WHEN order_id IS NULL THEN 'null_id'
-                     WHEN NOT {HAS_KNOWN_ORDER} THEN 'placeholder'
-                     WHEN suggested_order_id IS NOT NULL THEN 'near_match'
-                     ELSE 'no_order' END AS cause"""
-    return lookup(orphans, spellings, ["loose_id"]).selectExpr(
-        "kind", "event_id", "order_id", "amount", cause, "suggested_order_id"
+    orphans = money.join(real_ids, "order_id", "left_anti").withColumn("loose_id", loose_id)
+    cause = (
+        F.when(F.isnull("order_id"), "null_id")
+        .when(~has_known_order(), "placeholder")
+        .when(F.isnotnull("suggested_order_id"), "near_match")
+        .otherwise("no_order")
+    )
+    return lookup(orphans, spellings, ["loose_id"]).select(
+        "kind", "event_id", "order_id", "amount", cause.alias("cause"), "suggested_order_id"
+    )
+
+
+def outdated_rows(stored: DataFrame, events: DataFrame, fact: TableSpec) -> DataFrame:
+    """The ``stored`` rows of a payment or refund fact whose raw event has since been corrected.
+
+    ``changed_fields`` names the columns that a merge would change, and ``amount_change`` is its effect on totals.
+    """
+    differing = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in fact.names if name != "event_id"]
+    old_amount, new_amount = (F.coalesce(f"{side}.amount", F.lit(0.0)) for side in ("old", "new"))
+    return (
+        stored.alias("old")
+        .join(build_fact(events, fact).alias("new"), "event_id")
+        .select(
+            "event_id",
+            F.concat_ws(",", *differing).alias("changed_fields"),
+            (new_amount - old_amount).alias("amount_change"),
+        )
+        .where("changed_fields != ''")
     )
 
 
 def daily_activity(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
     """The health metrics, the orders that have an id, and gross revenue, per day and vendor."""
-    day = "to_date(event_time) AS day"
-    paid = (
-        payments.groupBy(*exprs(day, "vendor", "order_id"))
-        .agg(*exprs("count(*) AS payments"))
-        .join(orders.selectExpr("order_id", "true AS ordered"), "order_id", "left")
-        .selectExpr("day", "vendor", "payments", "IF(ordered, 0, payments) AS orphaned_payments")
+    one = F.lit(1)
+    matched = payments.join(orders.select("order_id", one.alias("has_order")), "order_id", "left")
+    activity = union_all(
+        orders.select("event_time", "vendor", "order_id", "amount", one.alias("orders")),
+        matched.select("event_time", "vendor", one.alias("payments"), "has_order"),
+        refunds.select("event_time", "vendor", one.alias("refunds")),
     )
-    ordered = orders.selectExpr(day, "vendor", "order_id", "amount", "1 AS orders")
-    activity = union_all(ordered, paid, refunds.selectExpr(day, "vendor", "1 AS refunds"))
-    metrics = [f"{total(name)} AS {name}" for name in METRICS]
-    return activity.groupBy("day", "vendor").agg(
-        *exprs("count(order_id) AS total_orders", "sum(amount) AS gross_revenue", *metrics)
+    return activity.groupBy(F.to_date("event_time").alias("day"), "vendor").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("amount").alias("gross_revenue"),
+        F.count("orders").alias("orders"),
+        F.count("payments").alias("payments"),
+        F.count("refunds").alias("refunds"),
+        (F.count("payments") - F.count("has_order")).alias("orphaned_payments"),
     )
 
 
 def daily_anomaly_flags(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
     """Compare each day's health metrics with the median of the same weekday over the eight weeks before.
 
-    A day is an anomaly if it is off by more than five median deviations, half the baseline, and 5.
+    ``spread`` is the median deviation of those weeks from that ``baseline``. A day is an anomaly if it
+    is off by more than five spreads, more than half the baseline, and more than 5.
     """
     series = fill_days(_daily_metrics(orders, payments, refunds)).unpivot("day", list(METRICS), "metric", "value")
-    earlier = ", ".join(
-        f"lag(value, {7 * week}) OVER (PARTITION BY metric ORDER BY day)" for week in range(1, BASELINE_WEEKS + 1)
-    )
+    by_day = Window.partitionBy("metric").orderBy("day")
+    history = F.array(*(F.lag("value", 7 * week).over(by_day) for week in range(1, BASELINE_WEEKS + 1)))
+    baseline = F.col("baseline")
+    allowed = F.greatest(5 * F.col("spread"), baseline / 2, F.lit(5))
     return (
-        series.selectExpr("*", f"array({earlier}) AS history")
-        .selectExpr("*", f"IF(history[{BASELINE_WEEKS - 1}] IS NULL, NULL, {_median('history')}) AS baseline")
-        .selectExpr("*", f"{_median('transform(history, past -> abs(past - baseline))')} AS spread")
-        .selectExpr(
-            "metric",
-            "day",
-            "value",
-            "baseline",
-            "spread",
-            "(abs(value - baseline) > greatest(5 * spread, baseline / 2, 5)) <=> true AS is_anomaly",
-        )
+        series.withColumn("history", history)
+        .withColumn("baseline", F.when(F.forall("history", F.isnotnull), _weekly_median(F.col("history"))))
+        .withColumn("spread", _weekly_median(F.transform("history", lambda past: F.abs(past - baseline))))
+        .withColumn("is_anomaly", (F.abs(F.col("value") - baseline) > allowed).eqNullSafe(True))
+        .select("metric", "day", "value", "baseline", "spread", "is_anomaly")
     )
 
 
@@ -106,9 +140,9 @@ def calendar_coverage(orders: DataFrame, payments: DataFrame, refunds: DataFrame
 
 def _daily_metrics(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
     dated = daily_activity(orders, payments, refunds).where("day IS NOT NULL")
-    return dated.groupBy("day").agg(*exprs(*(f"sum({name}) AS {name}" for name in METRICS)))
+    return dated.groupBy("day").agg(*(F.sum(name).alias(name) for name in METRICS))
 
 
-def _median(weekly_values: str) -> str:
-    ordered = f"sort_array({weekly_values})"
-    return f"({ordered}[{(BASELINE_WEEKS - 1) // 2}] + {ordered}[{BASELINE_WEEKS // 2}]) / 2"
+def _weekly_median(values: Column) -> Column:
+    ordered = F.sort_array(values)
+    return (ordered[(BASELINE_WEEKS - 1) // 2] + ordered[BASELINE_WEEKS // 2]) / 2

@@ -1,144 +1,163 @@
 """An order over time: its current value, its versions, its milestones and its wait for payment."""
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.functions.sql import exprs, total
-from tallyhouse.functions.vocabulary import (
-    HAS_KNOWN_ORDER,
-    IS_CREATION,
-    IS_DELIVERY,
-    IS_ORDER,
-    IS_PAYMENT,
-    IS_REFUND,
-    IS_SHIPMENT,
-    IS_SUCCESSFUL_PAYMENT,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import MONEY_TOLERANCE, total
+from tallyhouse.functions.times import week_of
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_creation, is_delivery, is_successful_payment
 from tallyhouse.operators.facts import placed_orders
-from tallyhouse.operators.normalize import sound, timed
-from tallyhouse.operators.running import following, last_so_far, row_number, with_running
+from tallyhouse.operators.normalize import compute_once, sound, timed
+from tallyhouse.operators.running import Following, LastSoFar, RowNumber, with_running
 from tallyhouse.scratch import materialize
 
-# Amounts that differ by no more than this agree.
-MONEY_TOLERANCE = 0.005
+# An order that is still unpaid after this many days has lapsed.
 BACKLOG_DAYS = 30
 
 
+def order_changes(events: DataFrame, *fields: str) -> DataFrame:
+    """The timed order events of known orders, with their ``amount`` and other payload ``fields``."""
+    return timed(events.where(has_kind("order")), "order_id", "amount", *fields).where(has_known_order())
+
+
 def carried_amounts(events: DataFrame) -> DataFrame:
-    """Each order with its last stated amount, which an update that names none would otherwise zero."""
-    sequence = "struct(occurred_at, event_id)"
+    """Each order with its first vendor and its last stated amount, which an update that names none would zero.
+
+    ``was_zeroed`` marks the orders whose revenue this brings back.
+    """
+    sequence = F.struct("occurred_at", "event_id")
     return (
-        timed(events.where(IS_ORDER), "order_id", "amount", "currency")
-        .where(HAS_KNOWN_ORDER)
+        order_changes(events, "currency")
         .groupBy("order_id")
         .agg(
-            *exprs(
-                "count(*) AS events",
-                "min(occurred_at) AS first_time",
-                "max(occurred_at) AS last_time",
-                f"min_by(vendor, {sequence}) AS vendor",
-                f"max_by(struct(amount, currency), {sequence}) FILTER (WHERE amount != 0) AS priced",
-                f"max_by(amount, {sequence}) AS last_amount",
-            )
-        )
-        .selectExpr(
-            "order_id",
-            "events",
-            "first_time",
-            "last_time",
-            "vendor",
-            "priced.*",
-            "priced IS NOT NULL AND last_amount <=> 0 AS was_zeroed",
+            F.count("*").alias("events"),
+            F.min("occurred_at").alias("first_time"),
+            F.max("occurred_at").alias("last_time"),
+            F.min_by("vendor", sequence).alias("vendor"),
+            F.max_by(F.struct("amount", "currency"), F.when(F.col("amount") != 0, sequence)).alias("stated"),
+            F.max_by("amount", sequence).alias("last_amount"),
         )
+        .withColumn("was_zeroed", F.isnotnull("stated") & F.col("last_amount").eqNullSafe(0))
+        .select("order_id", "events", "first_time", "last_time", "vendor", "stated.*", "was_zeroed")
     )
 
 
 def history_versions(events: DataFrame) -> DataFrame:
     """Every version of each order, valid from its event until the next, with the amount carried forward."""
-    changes = (
-        timed(events.where(IS_ORDER), "order_id", "amount", "change")
-        .where(HAS_KNOWN_ORDER)
-        .selectExpr("order_id", "event_id", "occurred_at AS valid_from", "vendor", "nullif(amount, 0) AS stated", "change")
-    )
-    values = {"version": row_number(), "valid_to": following("valid_from"), "amount": last_so_far("stated")}
-    return with_running(changes, ["order_id"], ["valid_from", "event_id"], values).select(
-        "order_id", "version", "event_id", "valid_from", "valid_to", "vendor", "amount", "change"
+    changes = order_changes(events, "change").select(
+        "order_id",
+        "event_id",
+        F.col("occurred_at").alias("valid_from"),
+        "vendor",
+        F.nullifzero("amount").alias("stated"),
+        "change",
     )
+    values = {"version": RowNumber(), "valid_to": Following("valid_from"), "amount": LastSoFar("stated")}
+    versions = with_running(materialize(changes, "changes"), ["order_id"], ["valid_from", "event_id"], values)
+    return versions.select("order_id", "version", "event_id", "valid_from", "valid_to", "vendor", "amount", "change")
 
 
 def lifecycle(events: DataFrame) -> DataFrame:
-    """When each order was first created, paid, shipped, delivered and refunded, and if that order is impossible."""
-    milestones = {
-        "created_at": IS_CREATION,
-        "paid_at": IS_SUCCESSFUL_PAYMENT,
-        "shipped_at": IS_SHIPMENT,
-        "delivered_at": IS_DELIVERY,
-        "refunded_at": IS_REFUND,
-    }
-    firsts = [f"min(occurred_at) FILTER (WHERE {reached}) AS {name}" for name, reached in milestones.items()]
-    impossible = "paid_at < created_at OR shipped_at < paid_at OR refunded_at < paid_at"
+    """When each order was first created, paid, shipped, delivered and refunded, whichever vendors reported it.
+
+    An order is ``out_of_sequence`` if it was paid before its creation, or shipped or refunded before its payment.
+    """
+    impossible = F.expr("paid_at < created_at OR shipped_at < paid_at OR refunded_at < paid_at")
     return (
-        timed(events, "order_id", "full_status", "stage")
-        .where(HAS_KNOWN_ORDER)
+        _with_milestone_fields(events)
         .groupBy("order_id")
-        .agg(*exprs("count(*) AS events", "count(DISTINCT vendor) AS vendors", *firsts))
-        .selectExpr("*", f"({impossible}) <=> true AS out_of_sequence")
+        .agg(F.count("*").alias("events"), F.count_distinct("vendor").alias("vendors"), *_milestones())
+        .withColumn("out_of_sequence", impossible.eqNullSafe(True))
+    )
+
+
+def weekly_funnel(events: DataFrame) -> DataFrame:
+    """Of the orders placed each week with each vendor, how many have been paid, shipped, delivered and refunded."""
+    first_creation = F.when(is_creation(), F.struct("occurred_at", "event_id"))
+    return (
+        _with_milestone_fields(events)
+        .groupBy("order_id")
+        .agg(F.min_by("vendor", first_creation).alias("vendor"), *_milestones())
+        .where("created_at IS NOT NULL")
+        .groupBy(week_of("created_at").alias("week_start"), "vendor")
+        .agg(
+            F.count("*").alias("placed"),
+            *(F.count(f"{step}_at").alias(step) for step in ("paid", "shipped", "delivered", "refunded")),
+            (F.count("paid_at") / F.count("*")).alias("paid_share"),
+        )
     )
 
 
 def first_payments(events: DataFrame) -> DataFrame:
-    """``paid_at``: the time of each order id's first successful payment."""
+    """``paid_at``: the time of each known order's first successful payment."""
     return (
-        timed(events.where(IS_PAYMENT), "order_id", "full_status")
-        .where(f"{IS_SUCCESSFUL_PAYMENT} AND {HAS_KNOWN_ORDER}")
+        timed(events.where(has_kind("payment")), "order_id", "full_status")
+        .where(is_successful_payment() & has_known_order())
         .groupBy("order_id")
-        .agg(*exprs("min(occurred_at) AS paid_at"))
+        .agg(F.min("occurred_at").alias("paid_at"))
     )
 
 
 def unpaid_backlog(events: DataFrame) -> DataFrame:
-    """Orders still waiting for payment at the end of each day, by age. After 30 days an order has lapsed."""
-    oldest_age = f"least(datediff(paid_at, occurred_at) - 1, {BACKLOG_DAYS}) AS oldest_age"
+    """Orders still waiting for payment at the end of each day, by vendor and age, up to the latest order's day.
+
+    Orders that were placed and paid on the same days are counted together before being spread over their days.
+    """
+    oldest_age = F.least(F.datediff("paid_at", "occurred_at") - 1, F.lit(BACKLOG_DAYS))
     cohorts = materialize(
         placed_orders(events)
         .join(first_payments(events), "order_id", "left")
-        .groupBy(*exprs("to_date(occurred_at) AS placed_on", "vendor", oldest_age))
-        .agg(*exprs("count(*) AS orders")),
+        .groupBy(F.to_date("occurred_at").alias("placed_on"), "vendor", oldest_age.alias("oldest_age"))
+        .agg(F.count("*").alias("orders")),
         "cohorts",
     )
+    ages = F.sequence(F.lit(0), F.least("oldest_age", F.datediff("last_day", "placed_on")))
+    age = F.col("age")
     return (
         cohorts.where("oldest_age >= 0")
-        .withColumn("last_day", cohorts.selectExpr("max(placed_on)").scalar())
-        .selectExpr("*", "explode(sequence(0, least(oldest_age, datediff(last_day, placed_on)))) AS age")
-        .groupBy(*exprs("date_add(placed_on, age) AS day", "vendor"))
+        .withColumn("last_day", cohorts.select(F.max("placed_on")).scalar())
+        .withColumn("age", F.explode(ages))
+        .groupBy(F.date_add("placed_on", age).alias("day"), "vendor")
         .agg(
-            *exprs(
-                "sum(orders) AS open_orders",
-                f"{total('orders', where='age <= 1')} AS age_0_1",
-                f"{total('orders', where='age BETWEEN 2 AND 7')} AS age_2_7",
-                f"{total('orders', where='age >= 8')} AS age_8_30",
-            )
+            F.sum("orders").alias("open_orders"),
+            total("orders", where=age <= 1).alias("age_0_1"),
+            total("orders", where=age.between(2, 7)).alias("age_2_7"),
+            total("orders", where=age >= 8).alias("age_8_30"),
         )
     )
 
 
 def total_mismatches(events: DataFrame) -> DataFrame:
     """Creation events in naira whose stated total can't be confirmed from their items, with the ``problem``."""
-    items_total = "aggregate(items, 0D, (so_far, item) -> so_far + item.qty * item.price)"
-    problem = f"""CASE WHEN item_count = 0 THEN 'no_items'
-                       WHEN items_total IS NULL THEN 'bad_item'
-                       WHEN amount IS NULL OR amount = 0 THEN 'no_amount'
-                       WHEN amount - items_total > {MONEY_TOLERANCE} THEN 'above_items'
-                       WHEN items_total - amount > {MONEY_TOLERANCE} THEN 'below_items' END"""
+    item_count = F.size("items")
+    items_total = F.aggregate("items", F.lit(0.0), lambda so_far, item: so_far + item["qty"] * item["price"])
+    excess = F.col("amount") - F.col("items_total")
+    problem = (
+        F.when(F.col("item_count") == 0, "no_items")
+        .when(F.isnull("items_total"), "bad_item")
+        .when(F.isnull("amount") | (F.col("amount") == 0), "no_amount")
+        .when(excess > MONEY_TOLERANCE, "above_items")
+        .when(excess < -MONEY_TOLERANCE, "below_items")
+    )
+    creations = sound(events.where(is_creation()), "order_id", "amount", "currency", "items").where("currency = 'NGN'")
     return (
-        sound(events.where(IS_CREATION), "order_id", "amount", "currency", "items")
-        .where("currency = 'NGN'")
-        .selectExpr(
-            "event_id",
-            "order_id",
-            "amount",
-            "size(items) AS item_count",
-            f"IF(size(items) > 0, {items_total}, NULL) AS items_total",
-        )
-        .selectExpr("*", f"{problem} AS problem")
+        compute_once(creations, item_count=item_count, items_total=F.when(item_count > 0, items_total))
+        .select("event_id", "order_id", "amount", "item_count", "items_total", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )
+
+
+def _with_milestone_fields(events: DataFrame) -> DataFrame:
+    return timed(events, "order_id", "full_status", "stage").where(has_known_order())
+
+
+def _milestones() -> list[Column]:
+    """Aggregates over an order's events: when it first reached each milestone."""
+    reached = {
+        "created_at": is_creation(),
+        "paid_at": is_successful_payment(),
+        "shipped_at": has_kind("shipment"),
+        "delivered_at": is_delivery(),
+        "refunded_at": has_kind("refund"),
+    }
+    return [F.min(F.when(condition, F.col("occurred_at"))).alias(name) for name, condition in reached.items()]

@@ -1,204 +1,89 @@
-"""Following the money: reconciling, matching and explaining payments and refunds."""
+"""Payment patterns: how, when and in what currency buyers pay, and why they ask for their money back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.analytics.orders import MONEY_TOLERANCE
-from tallyhouse.functions.sql import exprs, money_total, trimmed
-from tallyhouse.functions.times import month_of, seconds_between
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_CREATION, IS_PAYMENT, IS_REFUND, is_success
+from tallyhouse.functions.money import to_cents, total
+from tallyhouse.functions.text import trimmed
+from tallyhouse.functions.times import duration, month_of, week_of
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_creation, is_success
 from tallyhouse.operators.currency import with_naira
-from tallyhouse.operators.joins import stack, union_all
 from tallyhouse.operators.normalize import timed
-from tallyhouse.operators.running import last_so_far, previous, row_number, sum_so_far, with_running
-
-_SUCCEEDED = is_success("status")
-_ON_A_TIMELINE = f"{HAS_KNOWN_ORDER} AND event_time IS NOT NULL"
+from tallyhouse.operators.running import Previous, RowNumber, SumSoFar, with_running
 
 
 def converted_amounts(events: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every timed creation, payment and refund in naira and in dollars, at the rate in force on its day."""
-    money = timed(events.where(f"{IS_CREATION} OR {IS_PAYMENT} OR {IS_REFUND}"), "full_amount", "currency")
-    return with_naira(money, quotes).selectExpr(
+    money = timed(events.where(is_creation() | has_kind("payment", "refund")), "full_amount", "currency")
+    amount, currency = F.col("full_amount"), F.col("currency")
+    dollars = F.when(currency == "USD", amount).when(currency == "NGN", amount / F.col("usdngn"))
+    return with_naira(money, quotes).select(
         "event_id",
         "currency",
-        "full_amount AS amount",
+        amount.alias("amount"),
         "usdngn",
         "rate_date",
-        "naira AS amount_ngn",
-        "CASE currency WHEN 'USD' THEN full_amount WHEN 'NGN' THEN full_amount / usdngn END AS amount_usd",
+        F.col("naira").alias("amount_ngn"),
+        dollars.alias("amount_usd"),
     )
 
 
-def reconciliation(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Each order id with what was ordered, paid and refunded, and the ``state`` that this leaves it in."""
-    state = f"""CASE WHEN NOT ordered THEN 'no_order'
-                     WHEN refunds > 0 AND refunded > paid THEN 'over_refunded'
-                     WHEN order_amount IS NULL OR order_amount <= 0 THEN 'unpriced'
-                     WHEN payments = 0 THEN 'unpaid'
-                     WHEN order_amount - paid > {MONEY_TOLERANCE} THEN 'underpaid'
-                     WHEN paid - order_amount > {MONEY_TOLERANCE} THEN 'overpaid'
-                     ELSE 'settled' END"""
-    return (
-        stack("kind", {"order": orders, "payment": payments, "refund": refunds})
-        .where(HAS_KNOWN_ORDER)
-        .selectExpr("*", "kind = 'refund' AS is_refund")
-        .groupBy("order_id")
-        .agg(
-            *exprs(
-                "bool_or(kind = 'order') AS ordered",
-                "max(amount) FILTER (WHERE kind = 'order') AS order_amount",
-                f"count_if({_SUCCEEDED}) AS payments",
-                f"{money_total('amount', where=_SUCCEEDED)} AS paid",
-                "count_if(is_refund) AS refunds",
-                f"{money_total('amount', where='is_refund')} AS refunded",
-            )
-        )
-        .selectExpr("order_id", "order_amount", "payments", "paid", "refunds", "refunded", f"{state} AS state")
-    )
-
-
-def balance_ledger(payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Each order's running balance of payments less refunds. At one instant, payments come first."""
-    entries = (
-        stack("kind", {"payment": payments.where(_SUCCEEDED), "refund": refunds})
-        .where(f"{_ON_A_TIMELINE} AND amount IS NOT NULL")
-        .selectExpr("order_id", "kind", "event_id", "event_time", "IF(kind = 'refund', 0 - amount, amount) AS delta")
-    )
-    values = {"entry_no": row_number(), "sum": sum_so_far("delta")}
-    return with_running(entries, ["order_id"], ["event_time", "kind", "event_id"], values).selectExpr(
-        "order_id",
-        "entry_no",
-        "kind",
-        "event_id",
-        "event_time",
-        "delta",
-        "round(sum, 2) AS balance",
-        "round(sum, 2) < 0 AS overdrawn",
-    )
-
-
-def match_refunds(payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Tie each refund to its order's latest successful payment at or before it.
-
-    Both go onto one timeline per order, so no refund is paired with every payment of its order.
-    """
-    timeline = stack("kind", {"payment": payments.where(f"{_SUCCEEDED} AND {_ON_A_TIMELINE}"), "refund": refunds})
-    values = {"payment": last_so_far("IF(kind = 'payment', struct(event_id, event_time, amount), NULL)")}
-    narrow = timeline.select("order_id", "event_time", "kind", "event_id", "amount")
-    return (
-        with_running(narrow, ["order_id"], ["event_time", "kind", "event_id"], values)
-        .where("kind = 'refund'")
-        .selectExpr(
-            "event_id AS refund_id",
-            "order_id",
-            "payment.event_id AS payment_id",
-            f"{seconds_between('payment.event_time', 'event_time')} AS seconds_after",
-            "amount > payment.amount AS exceeds_payment",
-        )
-    )
-
-
-def duplicate_charges(payments: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Successful payments that closely follow one of the same order and amount, with the chain's original."""
-    charges = payments.where(f"{_SUCCEEDED} AND {_ON_A_TIMELINE} AND amount > 0")
-    is_repeat = f"event_time <= charged_before + INTERVAL {within_seconds} SECONDS"
-    chained = with_running(
-        charges.select("event_id", "order_id", "amount", "event_time"),
-        ["order_id", "amount"],
-        ["event_time", "event_id"],
-        {"charged_before": previous("event_time")},
-        {"original_id": last_so_far(f"IF({is_repeat}, NULL, event_id)")},
-    )
-    gap = f"{seconds_between('charged_before', 'event_time')} AS gap_seconds"
-    return chained.where(is_repeat).selectExpr("event_id", "order_id", "amount", "original_id", gap)
-
-
 def retry_runs(payments: DataFrame, pause_minutes: int = 30) -> DataFrame:
-    """Each order's payment attempts in runs without a long pause, with the try that first succeeded."""
-    attempts = payments.where(_ON_A_TIMELINE).selectExpr("order_id", "event_time", "event_id", f"{_SUCCEEDED} AS paid")
+    """Each order's payment attempts in runs without a longer pause, with the try that first succeeded."""
+    attempts = payments.where(has_known_order() & F.isnotnull("event_time"))
+    continues_run = F.col("event_time") <= F.col("tried_before") + duration(minutes=pause_minutes)
     numbered = with_running(
-        attempts,
+        attempts.select("order_id", "event_time", "event_id", is_success("status").alias("paid")),
         ["order_id"],
         ["event_time", "event_id"],
-        {"attempt_no": row_number(), "tried_before": previous("event_time")},
-        {"run_no": sum_so_far(f"IF(event_time <= tried_before + INTERVAL {pause_minutes} MINUTES, 0, 1)")},
+        {"attempt_no": RowNumber(), "tried_before": Previous("event_time")},
+        {"run_no": SumSoFar(F.when(continues_run, 0).otherwise(1))},
     )
+    attempt_no = F.col("attempt_no")
     return numbered.groupBy("order_id", "run_no").agg(
-        *exprs(
-            "min(event_time) AS started_at",
-            "max(event_time) AS ended_at",
-            "count(*) AS attempts",
-            "min(attempt_no) FILTER (WHERE paid) - min(attempt_no) + 1 AS first_success",
-        )
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("attempts"),
+        (F.min(F.when(F.col("paid"), attempt_no)) - F.min(attempt_no) + 1).alias("first_success"),
     )
 
 
-def link_orphans(orders: DataFrame, payments: DataFrame, within_hours: int = 24) -> DataFrame:
-    """For each payment without a real order, the unpaid orders of its vendor and amount shortly before it.
-
-    Popular prices have very many orders and orphans, so they aren't paired. Each orphan instead reads
-    a running count of orders at both ends of its time range, and the latest order at the upper end.
-    """
-    paid, real_orders = payments.where(_SUCCEEDED), orders.where(HAS_KNOWN_ORDER)
-    comparable = "event_time IS NOT NULL AND amount > 0"
-    # At one instant a range opens (step 0) before the orders (1) and closes (2) after them.
-    unpaid = (
-        real_orders.where(f"{comparable} AND vendor IS NOT NULL")
-        .join(paid.select("order_id").distinct(), "order_id", "left_anti")
-        .groupBy(*exprs("vendor", "amount", "event_time AS moment"))
-        .agg(*exprs("1 AS step", "min(order_id) AS id", "count(*) AS orders"))
-    )
-    ends = f"stack(2, event_time - INTERVAL {within_hours} HOURS, 0, event_time, 2) AS (moment, step)"
-    ranges = (
-        paid.where(comparable)
-        .join(real_orders, "order_id", "left_anti")
-        .selectExpr("vendor", "amount", ends, "event_id AS id", "0L AS orders")
-    )
-    values = {"seen": sum_so_far("orders"), "latest": last_so_far("IF(step = 1, struct(id, moment), NULL)")}
+def method_success(events: DataFrame) -> DataFrame:
+    """Per week and vendor, each payment method's share of attempts and how often it succeeds."""
+    attempts = F.col("attempts")
     return (
-        with_running(union_all(unpaid, ranges), ["vendor", "amount"], ["moment", "step", "id"], values)
-        .where("step != 1")
-        .groupBy(*exprs("id AS event_id"))
-        .agg(*exprs("max(seen) - min(seen) AS candidates", "max_by(latest, step) AS latest", "max(moment) AS paid_at"))
-        .selectExpr(
-            "event_id",
-            "candidates",
-            "IF(candidates > 0, latest.id, NULL) AS suggested_order_id",
-            f"IF(candidates > 0, {seconds_between('latest.moment', 'paid_at')}, NULL) AS gap_seconds",
-        )
+        timed(events.where(has_kind("payment")), "method", "full_status")
+        .groupBy(week_of("occurred_at").alias("week_start"), "vendor", F.lower("method").alias("method"))
+        .agg(F.count("*").alias("attempts"), F.count_if(is_success("full_status")).alias("successes"))
+        .withColumn("success_rate", F.col("successes") / attempts)
+        .withColumn("method_share", attempts / F.sum(attempts).over(Window.partitionBy("week_start", "vendor")))
     )
 
 
-def method_success(events: DataFrame) -> DataFrame:
-    """Per week and vendor, each payment method's share of attempts and how often it succeeds."""
+def hour_profile(payments: DataFrame) -> DataFrame:
+    """Each vendor's payment attempts by ``weekday`` (Monday is 1) and UTC ``hour``, to show peaks and quiet times."""
+    attempts = F.col("attempts")
     return (
-        timed(events.where(IS_PAYMENT), "method", "full_status")
-        .groupBy(*exprs("trunc(to_date(occurred_at), 'week') AS week_start", "vendor", "lower(method) AS method"))
-        .agg(*exprs("count(*) AS attempts", f"count_if({is_success('full_status')}) AS successes"))
-        .selectExpr(
-            "*",
-            "successes / attempts AS success_rate",
-            "attempts / sum(attempts) OVER (PARTITION BY week_start, vendor) AS method_share",
-        )
+        payments.where("event_time IS NOT NULL")
+        .groupBy("vendor", (F.weekday("event_time") + 1).alias("weekday"), F.hour("event_time").alias("hour"))
+        .agg(F.count("*").alias("attempts"), F.count_if(is_success("status")).alias("successes"))
+        .withColumn("success_rate", F.col("successes") / attempts)
+        .withColumn("share_of_week", attempts / F.sum(attempts).over(Window.partitionBy("vendor")))
     )
 
 
 def refund_reasons(refunds: DataFrame) -> DataFrame:
     """Refund reasons per month and vendor, ranked by how often they are given, whatever their spelling."""
-    reason = f"coalesce(nullif(lower({trimmed('reason')}), ''), 'unknown') AS reason"
+    reason = F.coalesce(F.nullif(F.lower(trimmed("reason")), F.lit("")), F.lit("unknown"))
+    month_and_vendor = Window.partitionBy("month", "vendor")
     return (
-        refunds.selectExpr(f"{month_of('event_time')} AS month", "vendor", reason, "order_id", "amount")
+        refunds.withColumns({"month": month_of("event_time"), "reason": reason})
         .groupBy("month", "vendor", "reason")
         .agg(
-            *exprs(
-                "count(*) AS refunds",
-                f"count(DISTINCT IF({HAS_KNOWN_ORDER}, order_id, NULL)) AS orders",
-                f"{money_total('amount')} AS refunded",
-            )
-        )
-        .selectExpr(
-            "*",
-            "refunds / sum(refunds) OVER (PARTITION BY month, vendor) AS share",
-            "rank() OVER (PARTITION BY month, vendor ORDER BY refunds DESC) AS reason_rank",
+            F.count("*").alias("refunds"),
+            F.count_distinct(F.when(has_known_order(), F.col("order_id"))).alias("orders"),
+            to_cents(total("amount")).alias("refunded"),
         )
+        .withColumn("share", F.col("refunds") / F.sum("refunds").over(month_and_vendor))
+        .withColumn("reason_rank", F.rank().over(month_and_vendor.orderBy(F.desc("refunds"))))
     )

@@ -4,12 +4,12 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.times import month_of
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_CREATION, IS_REFUND
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_creation
 from tallyhouse.operators.cooccurrence import neighbour_counts, page_rank
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.operators.joins import lookup
@@ -17,107 +17,120 @@ from tallyhouse.operators.normalize import sound
 from tallyhouse.operators.picking import top_per_key
 from tallyhouse.scratch import materialize
 
-DISTINCT_SKUS = "array_distinct(array_compact(items.sku))"
+
+def distinct_skus() -> Column:
+    """The products among ``items``, each once."""
+    return F.array_distinct(F.array_compact("items.sku"))
 
 
 def line_items(events: DataFrame) -> DataFrame:
-    """One row per item of each creation and refund event. An event without items gives one row at position 0."""
+    """One row per item of each sound creation and refund event. One without items gives a row at position 0."""
     return (
-        sound(events.where(f"{IS_CREATION} OR {IS_REFUND}"), "order_id", "items")
-        .selectExpr("*", "posexplode_outer(items) AS (index, item)")
-        .selectExpr(
+        sound(events.where(is_creation() | has_kind("refund")), "order_id", "items")
+        .select("*", F.posexplode_outer("items").alias("index", "item"))
+        .select(
             "event_id",
-            "coalesce(index + 1, 0) AS position",
-            f"IF({IS_CREATION}, 'order', 'refund') AS kind",
+            F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
+            F.when(is_creation(), "order").otherwise("refund").alias("kind"),
             "order_id",
             "item.*",
-            "item.qty * item.price AS line_total",
+            (F.col("item.qty") * F.col("item.price")).alias("line_total"),
         )
     )
 
 
 def top_skus_by_region(events: DataFrame, places: int = 10) -> DataFrame:
-    """The products with the most revenue in each month and region."""
+    """The products with the most revenue in each month and region, from the items that have a quantity and price."""
+
+    def is_priced(item: Column) -> Column:
+        return item["sku"].isNotNull() & item["qty"].isNotNull() & item["price"].isNotNull()
+
+    # Counting a product's first line in each order gives its distinct orders without shuffling their ids.
+    is_first_line = F.array_position("skus", F.col("item.sku")) == F.col("index") + 1
     sales = (
         placed_orders(events, "region", "items")
-        .selectExpr(f"{month_of('occurred_at')} AS month", "region", "order_id", "inline(items)")
-        .dropna(subset=["sku", "qty", "price"])
-        .groupBy("month", "region", "sku")
-        .agg(*exprs("sum(qty) AS units", "round(sum(qty * price), 2) AS revenue_ngn", "count(DISTINCT order_id) AS orders"))
+        .select(month_of("occurred_at").alias("month"), "region", F.filter("items", is_priced).alias("items"))
+        .withColumn("skus", F.col("items.sku"))
+        .select("month", "region", "skus", F.posexplode("items").alias("index", "item"))
+        .groupBy("month", "region", "item.sku")
+        .agg(
+            F.sum("item.qty").alias("units"),
+            to_cents(F.sum(F.col("item.qty") * F.col("item.price"))).alias("revenue_ngn"),
+            F.count_if(is_first_line).alias("orders"),
+        )
     )
-    best = top_per_key(sales, ["month", "region"], ["revenue_ngn DESC", "sku"], places)
+    best = top_per_key(sales, ["month", "region"], [F.desc("revenue_ngn"), "sku"], places)
     return best.select("month", "region", "position", "sku", "units", "revenue_ngn", "orders")
 
 
 def refund_rates(events: DataFrame) -> DataFrame:
     """Per product, the share of its orders in which it was refunded, by name or with the whole order."""
     # A refund without items covers the whole order, and is kept here as a null sku.
+    named_skus = F.when(F.size("items") == 0, F.array(F.lit(None))).otherwise(distinct_skus())
     refunded = materialize(
-        sound(events.where(IS_REFUND), "order_id", "items")
-        .where(HAS_KNOWN_ORDER)
-        .selectExpr("order_id", f"explode(IF(size(items) = 0, array(NULL), {DISTINCT_SKUS})) AS sku")
+        sound(events.where(has_kind("refund")), "order_id", "items")
+        .where(has_known_order())
+        .select("order_id", F.explode(named_skus).alias("sku"))
         .distinct(),
         "refunded",
     )
     return (
         placed_orders(events, "items")
-        .join(refunded.where("sku IS NULL").selectExpr("order_id", "true AS whole"), "order_id", "left")
-        .selectExpr("order_id", "whole", f"explode({DISTINCT_SKUS}) AS sku")
-        .join(refunded.selectExpr("*", "true AS named"), ["order_id", "sku"], "left")
+        .join(refunded.where("sku IS NULL").select("order_id", F.lit(True).alias("whole")), "order_id", "left")
+        .select("order_id", "whole", F.explode(distinct_skus()).alias("sku"))
+        .join(refunded.withColumn("named", F.lit(True)), ["order_id", "sku"], "left")
         .groupBy("sku")
         .agg(
-            *exprs(
-                "count(*) AS orders",
-                "count(named) AS item_refunds",
-                "count(whole) AS whole_refunds",
-                "count_if(named OR whole) AS refunded_orders",
-                "count_if(named OR whole) / count(*) AS refund_rate",
-            )
+            F.count("*").alias("orders"),
+            F.count("named").alias("item_refunds"),
+            F.count("whole").alias("whole_refunds"),
+            F.count_if(F.col("named") | F.col("whole")).alias("refunded_orders"),
         )
+        .withColumn("refund_rate", F.col("refunded_orders") / F.col("orders"))
     )
 
 
 def baskets(events: DataFrame) -> DataFrame:
     """The distinct ``skus`` of each placed order that has any."""
-    return placed_orders(events, "items").selectExpr(f"{DISTINCT_SKUS} AS skus").where("size(skus) > 0")
+    return placed_orders(events, "items").select(distinct_skus().alias("skus")).where("size(skus) > 0")
 
 
 def frequent_sku_sets(events: DataFrame, min_support: float = 0.002, min_baskets: int = 5) -> DataFrame:
-    """Sets of two or more products that many baskets contain, with how much more often than by chance."""
+    """Sets of two or more products that many baskets contain; ``lift`` is how much more often than by chance."""
     orders = materialize(baskets(events), "baskets")
     size = max(orders.count(), 1)
     needed = max(math.ceil(size * Fraction(str(min_support))), min_baskets)
     # The miner rounds support times size up, so half a basket less gives exactly the needed count.
     miner = FPGrowth(itemsCol="skus", minSupport=min((needed - 0.5) / size, 1.0))
     mined = miner.fit(orders if needed <= size else orders.limit(0)).freqItemsets
-    found = materialize(mined, "sku-sets")
-    singles = found.where("size(items) = 1").selectExpr("items[0] AS sku", f"freq / {size} AS own_support")
-    members = found.where("size(items) > 1").selectExpr("sort_array(items) AS items", "freq", "explode(items) AS sku")
+    found = materialize(mined.withColumn("support", F.col("freq") / size), "sku-sets")
+    singles = found.where("size(items) = 1").select(F.get("items", 0).alias("sku"), F.col("support").alias("own"))
     return (
-        members.join(singles, "sku")
-        .groupBy("items", "freq")
-        .agg(F.product("own_support").alias("by_chance"))
-        .selectExpr(
-            "array_join(items, ',') AS skus",
-            "size(items) AS sku_count",
-            "freq AS baskets",
-            f"freq / {size} AS support",
-            f"freq / {size} / by_chance AS lift",
+        found.where("size(items) > 1")
+        .withColumn("sku", F.explode("items"))
+        .join(singles, "sku")
+        .groupBy("items", "freq", "support")
+        .agg(F.product("own").alias("by_chance"))
+        .select(
+            F.array_join(F.sort_array("items"), ",").alias("skus"),
+            F.size("items").alias("sku_count"),
+            F.col("freq").alias("baskets"),
+            "support",
+            (F.col("support") / F.col("by_chance")).alias("lift"),
         )
     )
 
 
 def copurchase_rank(events: DataFrame) -> DataFrame:
-    """Each product's PageRank in the network of products ordered together, and its number of neighbours."""
-    distinct = baskets(events).groupBy(*exprs("sort_array(skus) AS skus")).agg(*exprs("count(*) AS weight"))
-    orders = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()), "baskets")
-    contents = orders.selectExpr("basket", "weight", "explode(skus) AS sku")
-    catalogue = materialize(contents.select("sku").distinct().withColumn("node", F.monotonically_increasing_id()), "skus")
-    groups = materialize(
-        lookup(contents, catalogue, ["sku"])
-        .groupBy("basket", "weight")
-        .agg(*exprs("collect_list(node) AS members"))
-        .select("members", "weight"),
-        "groups",
-    )
+    """Each product's PageRank in the network of products ordered together, and its number of neighbours.
+
+    Baskets and products get numbers that are written before use, so a task that is run again can't change them.
+    """
+    number = F.monotonically_increasing_id()
+    distinct_baskets = baskets(events).groupBy(F.sort_array("skus").alias("skus")).agg(F.count("*").alias("weight"))
+    numbered = materialize(distinct_baskets.withColumn("basket", number), "baskets")
+    contents = numbered.select("basket", "weight", F.explode("skus").alias("sku"))
+    catalogue = materialize(contents.select("sku").distinct().withColumn("node", number), "skus")
+    members = lookup(contents, catalogue, ["sku"]).groupBy("basket", "weight")
+    groups = materialize(members.agg(F.collect_list("node").alias("members")).drop("basket"), "groups")
     return page_rank(catalogue, groups).join(neighbour_counts(groups), "node").select("sku", "neighbours", "score")

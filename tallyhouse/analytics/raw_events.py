@@ -1,110 +1,112 @@
 """Audits of the raw store: what can't be read, what is sent twice, and where each event ends up."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.analytics.drift import FEED
 from tallyhouse.functions.content_ids import canonical_json, fingerprint, short_id
-from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import iso_seconds
-from tallyhouse.functions.vocabulary import (
-    HAS_KNOWN_ORDER,
-    IS_LIVE,
-    IS_ORDER,
-    IS_PAYMENT,
-    IS_REFUND,
-    KINDS,
-    UNKNOWN,
-    kinds_among,
-)
-from tallyhouse.operators.facts import CURRENT_EVENT_ORDER
+from tallyhouse.functions.vocabulary import KINDS, UNKNOWN, has_kind, has_known_order, is_legacy, kinds_among
+from tallyhouse.operators.facts import ROUTING, order_event_rank
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.normalize import IS_SOUND, resolve, timed, with_fields
-from tallyhouse.operators.picking import last_per_key, top_per_key
+from tallyhouse.operators.normalize import is_sound, resolve, timed, with_fields
+from tallyhouse.operators.picking import top_per_key
+from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS
 from tallyhouse.scratch import materialize
 
 
 def unresolved_field_profile(events: DataFrame) -> DataFrame:
     """Per vendor and kind, how often normalization fails or falls back to a default."""
-    label = "CASE kind WHEN 'payment' THEN status WHEN 'refund' THEN reason WHEN 'shipment' THEN stage END"
+    kind, is_object = F.col("kind"), F.col("is_object")
+    label = (
+        F.when(kind == "payment", F.col("status"))
+        .when(kind == "refund", F.col("reason"))
+        .when(kind == "shipment", F.col("stage"))
+    )
     return (
         resolve(events, "order_id", "amount", "status", "reason", "stage")
-        .selectExpr("*", f"explode({kinds_among(*KINDS)}) AS kind")
+        .withColumn("kind", F.explode(kinds_among(*KINDS)))
         .groupBy("vendor", "kind")
         .agg(
-            *exprs(
-                "count(*) AS events",
-                "count_if(event_time IS NULL) AS missing_time",
-                "count_if(event_time IS NOT NULL AND occurred_at IS NULL) AS bad_time",
-                "count_if(NOT is_object) AS bad_payload",
-                f"count_if(is_object AND NOT {HAS_KNOWN_ORDER}) AS unknown_id",
-                "count_if(amount = 0) AS zero_amount",
-                "count_if(is_object AND amount IS NULL) AS bad_amount",
-                f"count_if({label} = '{UNKNOWN}') AS unknown_label",
-            )
+            F.count("*").alias("events"),
+            F.count_if(F.isnull("event_time")).alias("missing_time"),
+            F.count_if(F.isnotnull("event_time") & F.isnull("occurred_at")).alias("bad_time"),
+            F.count_if(~is_object).alias("bad_payload"),
+            F.count_if(is_object & ~has_known_order()).alias("unknown_id"),
+            F.count_if(F.col("amount") == 0).alias("zero_amount"),
+            F.count_if(is_object & F.isnull("amount")).alias("bad_amount"),
+            F.count_if(label == UNKNOWN).alias("unknown_label"),
         )
     )
 
 
 def event_fates(events: DataFrame) -> DataFrame:
-    """What the warehouse load does with each event, per fact: loaded, superseded, quarantined or unrouted."""
-    is_routed = f"{IS_ORDER} OR {IS_PAYMENT} OR {IS_REFUND}"
+    """What the warehouse load does with each event, per fact: loaded, superseded, quarantined or unrouted.
+
+    A superseded order event names the event that the order fact holds in its place.
+    """
+    fact_of_kind = {ROUTING[fact.name].kind: fact.name for fact in CORE_FACTS}
+    facts = F.array(*(F.when(has_kind(kind), name) for kind, name in fact_of_kind.items()))
     routes = materialize(
-        resolve(events.where(is_routed), "order_id")
-        .selectExpr("*", f"explode({kinds_among('order', 'payment', 'refund')}) AS kind")
-        .selectExpr("event_id", "concat('fact_', kind, 's') AS fact", "problem", "order_id", "event_time"),
+        resolve(events.where(has_kind(*fact_of_kind)), "order_id")
+        .select("event_id", F.explode(facts).alias("fact"), "problem", "order_id", "event_time")
+        .where("fact IS NOT NULL"),
         "routes",
     )
-    competes = f"fact = 'fact_orders' AND {IS_SOUND}"
-    rivals = routes.where(competes).select("order_id", "event_id", "event_time")
-    winners = last_per_key(rivals, ["order_id"], CURRENT_EVENT_ORDER).selectExpr("order_id", "event_id AS winner")
-    return union_all(
-        lookup(rivals, winners, ["order_id"]).selectExpr(
-            "event_id",
-            "'fact_orders' AS fact",
-            "IF(event_id = winner, 'loaded', 'superseded') AS fate",
-            "nullif(winner, event_id) AS superseded_by",
-        ),
-        routes.where(f"NOT ({competes})").selectExpr(
-            "event_id", "fact", f"IF({IS_SOUND}, 'loaded', 'quarantined') AS fate"
-        ),
-        events.where(f"NOT ({is_routed})").selectExpr("event_id", "'none' AS fact", "'unrouted' AS fate"),
+    competes = (F.col("fact") == FACT_ORDERS.name) & is_sound()
+    winners = routes.where(competes).groupBy("order_id").agg(F.max_by("event_id", order_event_rank()).alias("winner"))
+    contested = lookup(routes.where(competes), winners, ["order_id"]).select(
+        "event_id",
+        "fact",
+        F.when(F.col("event_id") == F.col("winner"), "loaded").otherwise("superseded").alias("fate"),
+        F.nullif("winner", "event_id").alias("superseded_by"),
+    )
+    uncontested = routes.where(~competes).select(
+        "event_id", "fact", F.when(is_sound(), "loaded").otherwise("quarantined").alias("fate")
+    )
+    unrouted = events.where(~has_kind(*fact_of_kind)).select(
+        "event_id", F.lit("none").alias("fact"), F.lit("unrouted").alias("fate")
     )
+    return union_all(contested, uncontested, unrouted)
 
 
 def content_copies(events: DataFrame) -> DataFrame:
     """Give each timed live event an id made from its content, and find its copies under other ids.
 
-    Of equal events, the one with the smallest ``event_id`` is the keeper.
+    Of equal events, the one with the smallest ``event_id`` is the keeper. Only digests are shuffled.
     """
-    digest = fingerprint("vendor", "event_type", "order_id", iso_seconds("occurred_at"), "canonical")
-    prints = materialize(
-        timed(events.where(IS_LIVE), "order_id")
-        .withColumn("canonical", canonical_json("payload"))
-        .selectExpr("event_id", f"{digest} AS digest"),
-        "fingerprints",
+    digest = fingerprint("vendor", "event_type", "order_id", iso_seconds("occurred_at"), canonical_json("payload"))
+    live_events = timed(events.where(~is_legacy()), "order_id")
+    digests = materialize(live_events.select("event_id", digest.alias("digest")), "fingerprints")
+    repeated = (
+        digests.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min("event_id").alias("keeper_id"))
+        .where("copies > 1")
     )
-    repeated = prints.groupBy("digest").agg(*exprs("count(*) AS copies", "min(event_id) AS keeper_id"))
-    return lookup(prints, repeated.where("copies > 1"), ["digest"]).selectExpr(
+    return lookup(digests, repeated, ["digest"]).select(
         "event_id",
-        f"{short_id('digest')} AS content_id",
-        "coalesce(copies, 1) AS copies",
-        "coalesce(keeper_id, event_id) AS keeper_id",
+        short_id("digest").alias("content_id"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.coalesce("keeper_id", "event_id").alias("keeper_id"),
     )
 
 
 def repaired_times(events: DataFrame) -> DataFrame:
     """Use the payload's own time where the envelope's is missing, unreadable or only the ingest stamp."""
-    only_stamped = f"NOT {IS_LIVE} AND event_time <=> ingested_at"
+    is_only_stamped = is_legacy() & F.equal_null("event_time", "ingested_at")
+    repaired = F.isnotnull("own_time") & (F.isnull("occurred_at") | is_only_stamped)
+    envelope_time, payload_time = F.col("occurred_at"), F.col("own_time.time")
     return (
         resolve(events, "own_time")
         .where("is_object")
-        .selectExpr(
+        .select(
             "event_id",
-            "occurred_at AS envelope_time",
-            "own_time.time AS payload_time",
-            "own_time.key AS time_key",
-            f"own_time IS NOT NULL AND (occurred_at IS NULL OR {only_stamped}) AS repaired",
+            envelope_time.alias("envelope_time"),
+            payload_time.alias("payload_time"),
+            F.col("own_time.key").alias("time_key"),
+            repaired.alias("repaired"),
+            F.when(repaired, payload_time).otherwise(envelope_time).alias("best_time"),
         )
-        .selectExpr("*", "IF(repaired, payload_time, envelope_time) AS best_time")
     )
 
 
@@ -115,20 +117,21 @@ def hot_order_ids(events: DataFrame, min_share: float = 0.003) -> DataFrame:
     """
     counts = with_fields(events, "order_id").where("order_id IS NOT NULL").groupBy("order_id").count()
     return (
-        counts.withColumn("total_events", counts.selectExpr("sum(count)").scalar())
-        .where(f"count >= total_events * double({min_share})")
+        counts.withColumn("total_events", counts.select(F.sum("count")).scalar())
+        .where(F.col("count") >= F.col("total_events") * min_share)
         .withColumnRenamed("count", "approx_events")
     )
 
 
-def audit_sample(events: DataFrame, per_stratum: int = 25) -> DataFrame:
+def audit_sample(events: DataFrame, per_feed: int = 25) -> DataFrame:
     """A repeatable sample of every vendor and event type; ``weight`` is how many events a row stands for.
 
-    Ids are drawn first and payloads fetched afterwards, so payloads are never sorted.
+    The events with the smallest hash of their id are drawn. Their payloads are fetched afterwards, so
+    payloads are never sorted.
     """
-    stratum = ["vendor", "event_type"]
-    lots = events.selectExpr("event_id", *stratum, "sha2(event_id, 256) AS lot")
-    weights = events.groupBy(*stratum).agg(*exprs(f"count(*) / least(count(*), {per_stratum}) AS weight"))
-    drawn = lookup(top_per_key(lots, stratum, ["lot"], per_stratum), weights, stratum)
+    lots = events.select("event_id", *FEED, F.sha2("event_id", 256).alias("lot"))
+    size = F.count("*")
+    weights = events.groupBy(*FEED).agg((size / F.least(size, F.lit(per_feed))).alias("weight"))
+    drawn = lookup(top_per_key(lots, FEED, ["lot"], per_feed), weights, FEED)
     picks = materialize(drawn.select("event_id", "position", "weight"), "sample")
-    return events.join(picks, "event_id").select("event_id", *stratum, "payload", "position", "weight")
+    return events.join(picks, "event_id").select("event_id", *FEED, "payload", "position", "weight")

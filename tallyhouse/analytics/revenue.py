@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, money_total, total
+from tallyhouse.analytics.orders import first_payments, order_changes
+from tallyhouse.functions.money import to_cents, total
 from tallyhouse.functions.times import month_of
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_ORDER, IS_PAYMENT, is_success
+from tallyhouse.functions.vocabulary import has_kind, is_success
 from tallyhouse.operators.calendars import CALENDAR_END, CALENDAR_START, fill_days
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.facts import build_fact, placed_orders
@@ -14,96 +16,131 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.normalize import timed, with_times
 from tallyhouse.schemas import FACT_ORDERS
 
+# A year earlier, on the same weekday.
+YEAR_AGO_DAYS = 52 * 7
+
 
 def order_daily(orders: DataFrame) -> DataFrame:
     """Orders and gross revenue per day and vendor. The order fact has each id once, so no distinct is needed."""
-    return orders.groupBy(*exprs("to_date(event_time) AS order_date", "vendor")).agg(
-        *exprs("count(order_id) AS total_orders", "sum(amount) AS gross_revenue")
+    return orders.groupBy(F.to_date("event_time").alias("order_date"), "vendor").agg(
+        F.count("order_id").alias("total_orders"), F.sum("amount").alias("gross_revenue")
     )
 
 
 def daily_revenue_report(events: DataFrame) -> DataFrame:
     """The daily table straight from raw events, newest first. Only its days and vendors are numbered together."""
-    position = "bigint(row_number() OVER (ORDER BY order_date DESC NULLS LAST, vendor NULLS LAST)) AS position"
-    return order_daily(build_fact(events, FACT_ORDERS)).selectExpr(position, "*").orderBy("position")
+    newest_first = Window.orderBy(F.desc_nulls_last("order_date"), F.asc_nulls_last("vendor"))
+    position = F.row_number().over(newest_first).cast("long")
+    return order_daily(build_fact(events, FACT_ORDERS)).select(position.alias("position"), "*").orderBy("position")
 
 
 def daily_revenue_ngn(events: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The naira value of the orders placed each day, and how many lack a rate or rest on an old one."""
+    """The naira value of the orders placed each day, and how many lack a value or rest on an earlier day's rate."""
+    day = F.to_date("occurred_at")
+    has_stale_rate = (F.col("currency") == "USD") & F.isnotnull("naira") & (F.col("rate_date") < day)
     return (
         with_naira(placed_orders(events, "full_amount", "currency"), quotes)
-        .groupBy(*exprs("to_date(occurred_at) AS order_date", "vendor"))
+        .groupBy(day.alias("order_date"), "vendor")
+        .agg(
+            F.count("*").alias("orders"),
+            total("naira").alias("revenue_ngn"),
+            F.count_if(F.isnull("naira")).alias("unconverted_orders"),
+            F.count_if(has_stale_rate).alias("stale_rate_orders"),
+        )
+    )
+
+
+def exchange_gains(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What dollar orders gained or lost in naira between being placed and first paid, per month and vendor.
+
+    Both values are the order's own amount, at the rates in force on the two days. Orders that are
+    unpaid, or lack either value, are left out.
+    """
+    in_dollars = placed_orders(events, "full_amount", "currency").where("currency = 'USD'")
+    placed = with_naira(in_dollars, quotes).select(
+        "order_id",
+        "vendor",
+        "full_amount",
+        "currency",
+        month_of("occurred_at").alias("month"),
+        F.col("naira").alias("when_placed"),
+    )
+    paid = first_payments(events).withColumnRenamed("paid_at", "occurred_at")
+    return (
+        with_naira(placed.join(paid, "order_id"), quotes)
+        .where("when_placed IS NOT NULL AND naira IS NOT NULL")
+        .groupBy("month", "vendor")
         .agg(
-            *exprs(
-                "count(*) AS orders",
-                f"{total('naira')} AS revenue_ngn",
-                "count_if(naira IS NULL) AS unconverted_orders",
-                "count(naira) FILTER (WHERE currency = 'USD' AND rate_date < to_date(occurred_at)) AS stale_rate_orders",
-            )
+            F.count("*").alias("orders"),
+            F.sum("full_amount").alias("amount_usd"),
+            F.sum("when_placed").alias("ngn_when_placed"),
+            F.sum("naira").alias("ngn_when_paid"),
+            F.sum(F.col("naira") - F.col("when_placed")).alias("gain_ngn"),
         )
     )
 
 
 def daily_net_revenue(payments: DataFrame, refunds: DataFrame) -> DataFrame:
     """Money taken by successful payments, money refunded, and the difference, per day and vendor."""
+    is_refund = F.col("kind") == "refund"
+    paid, refunded = total("amount", where=~is_refund), total("amount", where=is_refund)
     return (
         stack("kind", {"payment": payments.where(is_success("status")), "refund": refunds})
-        .selectExpr("to_date(event_time) AS day", "vendor", "amount", "kind = 'refund' AS is_refund")
-        .groupBy("day", "vendor")
+        .groupBy(F.to_date("event_time").alias("day"), "vendor")
         .agg(
-            *exprs(
-                "count_if(NOT is_refund) AS payments",
-                "count_if(is_refund) AS refunds",
-                f"{money_total('amount', where='NOT is_refund')} AS paid",
-                f"{money_total('amount', where='is_refund')} AS refunded",
-                f"{money_total('IF(is_refund, -amount, amount)')} AS net",
-            )
+            F.count_if(~is_refund).alias("payments"),
+            F.count_if(is_refund).alias("refunds"),
+            to_cents(paid).alias("paid"),
+            to_cents(refunded).alias("refunded"),
+            to_cents(paid - refunded).alias("net"),
         )
-        .selectExpr("*", "IF(paid > 0, refunded / paid, NULL) AS refund_ratio")
+        .withColumn("refund_ratio", F.when(F.col("paid") > 0, F.col("refunded") / F.col("paid")))
     )
 
 
 def calendar_trend(orders: DataFrame) -> DataFrame:
     """Each vendor's revenue on every day, with the trailing week, the month so far and 52 weeks earlier."""
     daily = (
-        orders.selectExpr("vendor", "to_date(event_time) AS day", "amount")
-        .where(f"vendor IS NOT NULL AND day BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}'")
+        orders.withColumn("day", F.to_date("event_time"))
+        .where(F.isnotnull("vendor") & F.col("day").between(CALENDAR_START, CALENDAR_END))
         .groupBy("vendor", "day")
-        .agg(*exprs("count(*) AS orders", f"{total('amount')} AS takings"))
+        .agg(F.count("*").alias("orders"), total("amount").alias("takings"))
     )
-    return fill_days(daily, ["vendor"]).selectExpr(
+    by_day = Window.partitionBy("vendor").orderBy("day")
+    within_month = Window.partitionBy("vendor", month_of("day")).orderBy("day")
+    return fill_days(daily, ["vendor"]).select(
         "vendor",
         "day",
         "orders",
-        "round(takings, 2) AS revenue",
-        "round(sum(takings) OVER (PARTITION BY vendor ORDER BY day ROWS 6 PRECEDING), 2) AS revenue_7d",
-        f"round(sum(takings) OVER (PARTITION BY vendor, {month_of('day')} ORDER BY day), 2) AS revenue_mtd",
-        "round(lag(takings, 364) OVER (PARTITION BY vendor ORDER BY day), 2) AS revenue_year_ago",
+        to_cents("takings").alias("revenue"),
+        to_cents(F.sum("takings").over(by_day.rowsBetween(-6, Window.currentRow))).alias("revenue_7d"),
+        to_cents(F.sum("takings").over(within_month)).alias("revenue_mtd"),
+        to_cents(F.lag("takings", YEAR_AGO_DAYS).over(by_day)).alias("revenue_year_ago"),
     )
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:
-    """Orders, revenue and the average priced order by month, year and overall, per vendor and for all."""
-    monthly = orders.groupBy(*exprs(f"{month_of('event_time')} AS month", "vendor")).agg(
-        *exprs(
-            "count(*) AS orders",
-            "sum(amount) AS revenue",
-            "count_if(amount > 0) AS priced_orders",
-            "sum(amount) FILTER (WHERE amount > 0) AS priced_revenue",
-        )
+    """Orders, revenue and the average priced order by month, year and overall, per vendor and for all.
+
+    Orders are summed per month first, so only those few rows are multiplied into the larger periods.
+    """
+    price = F.when(F.col("amount") > 0, F.col("amount"))
+    monthly = orders.groupBy(month_of("event_time").alias("month"), "vendor").agg(
+        F.count("*").alias("orders"),
+        F.sum("amount").alias("revenue"),
+        F.count(price).alias("priced_orders"),
+        F.sum(price).alias("priced_revenue"),
     )
-    periods = """IF(month IS NULL, array('undated', 'all'),
-                    array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))"""
+    dated_periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.when(F.isnull("month"), F.lit(["undated", "all"])).otherwise(dated_periods)
     return (
-        monthly.selectExpr("*", f"explode({periods}) AS period")
+        monthly.withColumn("period", F.explode(periods))
         .groupingSets([["period", "vendor"], ["period"]], "period", "vendor")
         .agg(
-            *exprs(
-                "grouping(vendor) = 1 AS all_vendors",
-                "sum(orders) AS orders",
-                "sum(revenue) AS gross_revenue",
-                "try_divide(sum(priced_revenue), sum(priced_orders)) AS average_order",
-            )
+            (F.grouping("vendor") == 1).alias("all_vendors"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("gross_revenue"),
+            F.try_divide(F.sum("priced_revenue"), F.sum("priced_orders")).alias("average_order"),
         )
         .select("period", "all_vendors", "vendor", "orders", "gross_revenue", "average_order")
     )
@@ -111,26 +148,24 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
 
 def converted_payments(events: DataFrame, quotes: DataFrame) -> DataFrame:
     """The timed successful payment events that have a ``naira`` value."""
-    payments = timed(events.where(IS_PAYMENT), "full_status", "full_amount", "currency")
+    payments = timed(events.where(has_kind("payment")), "full_status", "full_amount", "currency")
     return with_naira(payments.where(is_success("full_status")), quotes).where("naira IS NOT NULL")
 
 
 def restatement(events: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each day's takings as they stood that evening, a day later, a week later and in the end."""
+    delay = F.datediff("arrived_at", "occurred_at")
     return (
         with_times(converted_payments(events, quotes), arrived_at="ingested_at")
         .where("arrived_at IS NOT NULL")
-        .selectExpr("to_date(occurred_at) AS day", "vendor", "naira", "datediff(arrived_at, occurred_at) AS delay")
-        .groupBy("day", "vendor")
+        .groupBy(F.to_date("occurred_at").alias("day"), "vendor")
         .agg(
-            *exprs(
-                "count(*) AS payments",
-                "count_if(delay > 0) AS late_payments",
-                f"{total('naira', where='delay <= 0')} AS ngn_same_day",
-                f"{total('naira', where='delay <= 1')} AS ngn_next_day",
-                f"{total('naira', where='delay <= 7')} AS ngn_one_week",
-                "sum(naira) AS ngn_final",
-            )
+            F.count("*").alias("payments"),
+            F.count_if(delay > 0).alias("late_payments"),
+            total("naira", where=delay <= 0).alias("ngn_same_day"),
+            total("naira", where=delay <= 1).alias("ngn_next_day"),
+            total("naira", where=delay <= 7).alias("ngn_one_week"),
+            F.sum("naira").alias("ngn_final"),
         )
     )
 
@@ -138,26 +173,26 @@ def restatement(events: DataFrame, quotes: DataFrame) -> DataFrame:
 def as_known_weekly(events: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
     """Order totals per vendor at weekly cutoffs, from only the events that had arrived before each.
 
-    An order is first reduced to one candidate per week of arrival, so its window is no longer than
-    the list of cutoffs, however many events it has.
+    Cutoffs are numbered from 0. An order is first reduced to one candidate per week of arrival, so its
+    window is no longer than the list of cutoffs, however many events it has.
     """
     last_week = (last_cutoff - first_cutoff).days // 7
-    known_from = f"greatest(0, floor(datediff(arrived_at, DATE '{first_cutoff}') / 7) + 1) AS known_from"
-    per_order = "OVER (PARTITION BY order_id ORDER BY known_from)"
+    known_from = F.greatest(F.floor(F.datediff("arrived_at", F.lit(first_cutoff)) / 7) + 1, F.lit(0)).cast("int")
+    by_week = Window.partitionBy("order_id").orderBy("known_from")
     return (
-        with_times(timed(events.where(IS_ORDER), "order_id", "amount"), arrived_at="ingested_at")
-        .where(f"{HAS_KNOWN_ORDER} AND arrived_at < TIMESTAMP '{last_cutoff}'")
-        .groupBy(*exprs("order_id", known_from))
-        .agg(*exprs("max(struct(occurred_at, event_id, vendor, amount)) AS candidate"))
-        .where(f"known_from <= {last_week}")
-        .selectExpr(
+        with_times(order_changes(events), arrived_at="ingested_at")
+        .withColumn("known_from", known_from)
+        .where(F.isnotnull("arrived_at") & (F.col("known_from") <= last_week))
+        .groupBy("order_id", "known_from")
+        .agg(F.max(F.struct("occurred_at", "event_id", "vendor", "amount")).alias("candidate"))
+        .select(
             "known_from",
-            f"lead(known_from - 1, 1, {last_week}) {per_order} AS known_until",
-            f"max(candidate) {per_order} AS state",
+            F.lead(F.col("known_from") - 1, default=last_week).over(by_week).alias("known_until"),
+            F.max("candidate").over(by_week).alias("state"),
         )
         .groupBy("known_from", "known_until", "state.vendor")
-        .agg(*exprs("count(*) AS orders", "sum(state.amount) AS revenue"))
-        .selectExpr("*", "explode(sequence(known_from, known_until)) AS week")
-        .groupBy(*exprs(f"date_add(DATE '{first_cutoff}', int(7 * week)) AS cutoff", "vendor"))
-        .agg(*exprs("sum(orders) AS total_orders", f"{money_total('revenue')} AS gross_revenue"))
+        .agg(F.count("*").alias("orders"), F.sum("state.amount").alias("revenue"))
+        .withColumn("week", F.explode(F.sequence("known_from", "known_until")))
+        .groupBy(F.date_add(F.lit(first_cutoff), 7 * F.col("week")).alias("cutoff"), "vendor")
+        .agg(F.sum("orders").alias("total_orders"), to_cents(total("revenue")).alias("gross_revenue"))
     )

@@ -20,9 +20,10 @@ from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sinks.jsonl import read_jsonl
 from tallyhouse.sources import files
 from tallyhouse.sources.rates import quotes
-from tallyhouse.streaming import orders as order_streams
-from tallyhouse.streaming import windows as window_streams
 from tallyhouse.streaming.ingest import DriftAlerts, EventDedup, LiveIngest, MoneyFacts
+from tallyhouse.streaming.orders import CurrentOrders, OrderPaymentMatch, ShipmentTracker
+from tallyhouse.streaming.totals import OrderDaily, QualityReport
+from tallyhouse.streaming.windows import ApproxDailyOrders, HourlyTakings, PaymentWindows
 
 SHOWN_ROWS = 50
 
@@ -49,8 +50,13 @@ def load_rates(spark: SparkSession, source: str, warehouse: str) -> None:
 
 def validate(spark: SparkSession, live: str, exports: str, rates: str, out: str) -> None:
     """Write to OUT everything that loading the three folders would reject."""
-    inputs = files.read_lines(spark, live), files.read_whole_files(spark, exports), files.read_lines(spark, rates, files.RATE_FILES)
-    _deliver(ingest.validate_inputs(*inputs, out).groupBy("source", "reason").count())
+    rejected = ingest.validate_inputs(
+        files.read_lines(spark, live),
+        files.read_whole_files(spark, exports),
+        files.read_lines(spark, rates, files.RATE_FILES),
+        out,
+    )
+    _deliver(rejected.groupBy("source", "reason").count())
 
 
 def setup(spark: SparkSession, warehouse: str) -> None:
@@ -84,7 +90,8 @@ def backfill(
     status_keys: Sequence[str] = RENAMED_STATUS_KEYS,
 ) -> None:
     """Repair payments whose amount or status came under a renamed key."""
-    audit = incremental.backfill_payments(raw_store.events_table(spark, store).read(), warehouse, amount_keys, status_keys)
+    events = raw_store.events_table(spark, store).read()
+    audit = incremental.backfill_payments(events, warehouse, amount_keys, status_keys)
     _deliver(audit.groupBy("changed").count())
 
 
@@ -140,17 +147,20 @@ def stream(
         "drift-alerts": lambda: DriftAlerts(spark, out, stored_events()),
     }
     on_events = {
-        "orders": lambda: order_streams.CurrentOrders(spark, out),
-        "order-daily": lambda: order_streams.OrderDaily(spark, out),
-        "quality": lambda: order_streams.QualityReport(spark, out),
-        "payment-match": lambda: order_streams.OrderPaymentMatch(spark, out),
-        "shipments": lambda: order_streams.ShipmentTracker(spark, out),
-        "payment-windows": lambda: window_streams.PaymentWindows(spark, out),
-        "daily-activity": lambda: window_streams.ApproxDailyOrders(spark, out),
-        "takings": lambda: window_streams.HourlyTakings(spark, out, rate_quotes()),
+        "orders": lambda: CurrentOrders(spark, out),
+        "order-daily": lambda: OrderDaily(spark, out),
+        "quality": lambda: QualityReport(spark, out),
+        "payment-match": lambda: OrderPaymentMatch(spark, out),
+        "shipments": lambda: ShipmentTracker(spark, out),
+        "payment-windows": lambda: PaymentWindows(spark, out),
+        "daily-activity": lambda: ApproxDailyOrders(spark, out),
+        "takings": lambda: HourlyTakings(spark, out, rate_quotes()),
     }
     chosen = _choose(on_lines | on_events, job)()
-    rows = files.stream_lines(spark, source) if job in on_lines else spark.readStream.schema(RAW_EVENTS.schema).parquet(source)
+    if job in on_lines:
+        rows = files.stream_lines(spark, source)
+    else:
+        rows = spark.readStream.schema(RAW_EVENTS.schema).parquet(source)
     if every:
         chosen.start(rows, processingTime=every)
         spark.streams.awaitAnyTermination()

@@ -1 +1 @@
-"""Row-level rules, written as Spark SQL expressions so that they run inside the JVM."""
+"""Row-level rules as Spark expressions: JSON values, payload fields, times, ids and the event vocabulary."""

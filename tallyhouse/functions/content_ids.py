@@ -41,17 +41,16 @@ def canonical_json(text: Column | str) -> Column:
     return canonical(text)
 
 
-def record_id(canonical_text: str) -> str:
+def record_id(canonical_text: Column | str) -> Column:
     """The id of a legacy record: the SHA-256 of its canonical text."""
-    return f"sha2({canonical_text}, 256)"
+    return F.sha2(canonical_text, 256)
 
 
-def fingerprint(*parts: str) -> str:
-    """The SHA-1 of ``parts`` joined by ``|``, with ``None`` standing for a null."""
-    filled = ", ".join(f"coalesce({part}, 'None')" for part in parts)
-    return f"sha1(concat_ws('|', {filled}))"
+def fingerprint(*parts: Column | str) -> Column:
+    """The SHA-1 of ``parts`` joined by ``|``, as 20 bytes. ``None`` stands for a null part."""
+    return F.unhex(F.sha1(F.concat_ws("|", *(F.coalesce(part, F.lit("None")) for part in parts))))
 
 
-def short_id(digest: str) -> str:
-    """A fingerprint in the length of a live event id. Too short to group billions of events by."""
-    return f"left({digest}, {SHORT_ID_DIGITS})"
+def short_id(digest: Column | str) -> Column:
+    """A fingerprint in the form of a live event id. Too short to group billions of events by."""
+    return F.substring(F.lower(F.hex(digest)), 1, SHORT_ID_DIGITS)

@@ -5,16 +5,19 @@ field's keys, and ``convert`` gives it a type. To follow a vendor's renaming, ad
 """
 
 import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from tallyhouse.functions import json_values
-from tallyhouse.functions.sql import quoted, trimmed
-from tallyhouse.functions.times import to_time
+from tallyhouse.functions.text import WHITE_SPACE, sql_string
+from tallyhouse.functions.times import time_sql
 from tallyhouse.functions.vocabulary import UNKNOWN
 
 
 @dataclass(frozen=True)
-class Field:
+class Field(ABC):
     """The first non-empty value among ``keys``. A dot in a key means nesting.
 
     ``default`` stands in when every key is empty; a chosen value of the wrong type gives null.
@@ -34,39 +37,44 @@ class Field:
     def top_level_keys(self) -> list[str]:
         return [key.partition(".")[0] for key in self.keys]
 
-    def extended(self, *keys: str) -> "Field":
+    def extended(self, *keys: str) -> Self:
         """The same field with more keys, tried after the present ones."""
         return replace(self, keys=self.keys + keys)
 
     def choose(self, members: str) -> str:
-        values = [value_at(members, key) for key in self.keys]
-        if not self.by_presence:
-            values = [json_values.unless_empty(value) for value in values]
-        return f"coalesce({', '.join(values)})"
+        """SQL for the variant that counts, given the struct of top-level values; null if there is none."""
+        return f"coalesce({', '.join(self._unless_skipped(_value_at(members, key)) for key in self.keys)})"
 
     def convert(self, chosen: str) -> str:
+        """SQL for the field's value, given the result of :meth:`choose`."""
         if self.default is None:
             return self.typed(chosen)
-        default = quoted(self.default) if isinstance(self.default, str) else f"double({self.default})"
+        default = sql_string(self.default) if isinstance(self.default, str) else f"double({self.default})"
         return f"IF({chosen} IS NULL, {default}, {self.typed(chosen)})"
 
+    @abstractmethod
     def typed(self, chosen: str) -> str:
-        raise NotImplementedError
+        """SQL for the chosen variant in the field's type."""
 
+    def _unless_skipped(self, value: str) -> str:
+        return value if self.by_presence else json_values.unless_empty(value)
 
-def value_at(members: str, key: str) -> str:
-    """The variant under a possibly nested ``key``, given the struct of top-level values."""
-    top, _, rest = key.partition(".")
-    value = f"{members}.`{top}`"
-    return f"variant_get({value}, '$.{rest}')" if rest else value
+
+def _value_at(members: str, key: str) -> str:
+    top, *nested = key.split(".")
+    return reduce(json_values.member, nested, f"{members}.`{top}`")
 
 
 class Text(Field):
+    """A string's content or an integer's digits."""
+
     def typed(self, chosen: str) -> str:
         return json_values.as_text(chosen)
 
 
 class Number(Field):
+    """A number, also one that was sent as a string of digits."""
+
     def typed(self, chosen: str) -> str:
         return json_values.as_number(chosen)
 
@@ -82,7 +90,7 @@ class Email(Field):
     """Text that is trimmed and lower-cased; null if blank."""
 
     def typed(self, chosen: str) -> str:
-        return f"nullif(lower({trimmed(json_values.as_text(chosen))}), '')"
+        return f"nullif(lower(btrim({json_values.as_text(chosen)}, {sql_string(WHITE_SPACE)})), '')"
 
 
 class Items(Field):
@@ -96,17 +104,22 @@ class Items(Field):
         picked = f"transform({elements}, item -> named_struct({choices}))"
         return f"coalesce(transform({picked}, item -> named_struct({values})), array())"
 
+    def _unless_skipped(self, value: str) -> str:
+        # Printing a whole basket only to see that it isn't empty is slow, so its elements are counted first.
+        length = f"size(try_cast({value} AS ARRAY<BOOLEAN>))"
+        return f"IF({length} > 0, {value}, {json_values.unless_empty(value)})"
+
 
 class FirstTime(Field):
     """``struct(key, time)`` of the first key whose text is a readable time; null if none is."""
 
     def choose(self, members: str) -> str:
-        pairs = ", ".join(f"struct('{key}' AS key, {value_at(members, key)} AS value)" for key in self.keys)
+        pairs = ", ".join(f"struct('{key}' AS key, {_value_at(members, key)} AS value)" for key in self.keys)
         return f"filter(array({pairs}), found -> found.value IS NOT NULL)"
 
     def typed(self, chosen: str) -> str:
         texts = f"transform({chosen}, found -> struct(found.key AS key, {json_values.as_text('found.value')} AS text))"
-        times = f"transform({texts}, found -> struct(found.key AS key, {to_time('found.text')} AS time))"
+        times = f"transform({texts}, found -> struct(found.key AS key, {time_sql('found.text')} AS time))"
         return f"get(filter({times}, found -> found.time IS NOT NULL), 0)"
 
 
@@ -130,6 +143,7 @@ FIELDS: dict[str, Field] = {
     "change": Text(("change", "change_type")),
     "currency": Code(("currency", "currencyCode", "ccy")),
     "method": Text(("method", "channel", "paymentMethod")),
+    "transaction_ref": Text(("txRef", "transaction_id", "txn")),
     "email": Email(("customer.email", "buyer.email", "buyerEmail", "email")),
     "region": Text(("region", "geo.region", "state")),
     "items": Items(("items", "line_items", "refunded_items", "items_refunded")),

@@ -1,12 +1,13 @@
 """Strict JSON parsing into variants, and typed reading of single variant values.
 
 A missing key is a SQL null, whereas a JSON null is a variant of its own, so both can be told apart.
+
+These rules are SQL templates. Applied to every key of a field they expand to hundreds of expression
+nodes, which Spark parses far faster than Python could hand them over one by one.
 """
 
 from collections.abc import Iterable
 
-from tallyhouse.functions.sql import finite
-
 # How a variant prints the values that count as "nothing here".
 EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -38,9 +39,14 @@ def members(guarded: str, text: str, keys: Iterable[str]) -> str:
     return f"IF({is_json(guarded, text)}, try_variant_get({guarded}, '$[0]', '{members_type(keys)}'), NULL)"
 
 
-def entries(guarded: str, text: str) -> str:
+def entries(guarded: str, text: str, value_type: str) -> str:
     """All top-level keys and values as a map; null unless ``text`` is a JSON object."""
-    return f"IF({is_json(guarded, text)}, try_variant_get({guarded}, '$[0]', 'MAP<STRING, VARIANT>'), NULL)"
+    return f"IF({is_json(guarded, text)}, try_variant_get({guarded}, '$[0]', 'MAP<STRING, {value_type}>'), NULL)"
+
+
+def member(value: str, key: str) -> str:
+    """The variant under ``key`` of an object. This is a cast because a path that isn't found is slow."""
+    return f"try_cast({value} AS {members_type([key])}).`{key}`"
 
 
 def is_object(value: str) -> str:
@@ -66,10 +72,9 @@ def as_text(value: str) -> str:
 
 def as_number(value: str) -> str:
     """A finite number, or a string of digits with optional minus and decimals; null for any other value."""
-    number = f"try_cast({value} AS DOUBLE)"
+    printed = f"try_cast(to_json({value}) AS DOUBLE)"
     return f"""CASE schema_of_variant({value})
-        WHEN 'BIGINT' THEN {number}
-        WHEN 'STRING' THEN IF(CAST({value} AS STRING) RLIKE r'{_NUMERIC_TEXT}', {number}, NULL)
-        WHEN 'BOOLEAN' THEN NULL
-        ELSE {finite(number)}
+        WHEN 'STRING' THEN try_cast(regexp_substr(CAST({value} AS STRING), r'{_NUMERIC_TEXT}') AS DOUBLE)
+        WHEN 'DOUBLE' THEN IF(abs({printed}) < double('inf'), {printed}, NULL)
+        ELSE {printed}
     END"""

@@ -1,5 +1,10 @@
 """Reading the vendors' time formats, and arithmetic on times. Text without a zone is UTC."""
 
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTES = r"[T ]\d\d:\d\d"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -10,15 +15,16 @@ ISO_ZONED_MINUTES = rf"^{_DATE}{_MINUTES}{_ZONE}\z"
 SLASHED = r"^(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d:\d\d\z"
 EPOCH_SECONDS = r"^\d{9,10}\z"
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+_MICROS_PER_HOUR = timedelta(hours=1) // timedelta(microseconds=1)
+
 
+def to_time(name: str) -> Column:
+    """The text column ``name`` as a timestamp; null if it is padded, impossible or in no accepted spelling."""
+    return F.expr(time_sql(name))
 
-def to_time(text: str) -> str:
-    """``text`` as a timestamp; null if it is missing, padded, impossible or in no accepted spelling.
 
-    Spark's own cast is more lenient (it reads ``2023`` as a time), so the spelling is checked first.
-    """
+def time_sql(text: str) -> str:
+    """:func:`to_time` as SQL. Spark's cast is lenient (``2023`` is a time), so the spelling is checked first."""
     return f"""CASE
         WHEN {text} RLIKE r'{ISO}' THEN try_cast({text} AS TIMESTAMP)
         WHEN {text} RLIKE r'{SLASHED}' THEN try_cast(replace({text}, '/', '-') AS TIMESTAMP)
@@ -27,25 +33,31 @@ def to_time(text: str) -> str:
     END"""
 
 
-def iso_seconds(time: str) -> str:
+def iso_seconds(time: Column | str) -> Column:
     """``time`` written like ``2025-01-31T09:05:00Z``."""
-    return rf"date_format({time}, 'yyyy-MM-dd\'T\'HH:mm:ss\'Z\'')"
+    return F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
-def month_of(time: str) -> str:
+def month_of(time: Column | str) -> Column:
     """The first day of the month."""
-    return f"trunc(to_date({time}), 'month')"
+    return F.trunc(time, "month")
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def week_of(time: Column | str) -> Column:
+    """The Monday on or before the day."""
+    return F.trunc(time, "week")
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to a later ``end``."""
-    return f"({micros_between(start, end)} DIV {MICROS_PER_SECOND})"
+    return F.timestamp_diff("SECOND", start, end)
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end``, with their fraction."""
-    return f"({micros_between(start, end)} / {MICROS_PER_HOUR})"
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR
+
+
+def duration(**parts: float) -> Column:
+    """A length of time to add to a timestamp, given like a ``timedelta``: ``duration(minutes=15)``."""
+    return F.expr(f"INTERVAL '{timedelta(**parts).total_seconds():f}' SECOND")

@@ -1,44 +1,67 @@
-"""What event types, order ids, statuses and shipment stages mean, as SQL conditions."""
+"""What event types, order ids, statuses and shipment stages mean.
+
+The conditions read the usual column names of an event, and are never null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 KINDS = ("order", "payment", "refund", "shipment")
+CREATION_TYPES = ("order_created", "historical_order")
+# A parcel's journey, in order.
 STAGES = ("CREATED", "PICKED_UP", "IN_TRANSIT", "DELIVERED")
+DELIVERED = STAGES[-1]
 LIVE_VENDORS = ("vendor_a", "vendor_b", "vendor_c")
 LEGACY_VENDOR = "historical_legacy"
 UNKNOWN = "UNKNOWN"
 
 
-def has_kind(kind: str) -> str:
-    """Whether the event type mentions ``kind``. An event may have several kinds, or none."""
-    return f"(contains(lower(event_type), '{kind}') <=> true)"
+def has_kind(*kinds: str) -> Column:
+    """Whether ``event_type`` mentions any of ``kinds``. An event may have several kinds, or none."""
+    mentions = " OR ".join(f"event_type ILIKE '%{kind}%'" for kind in kinds)
+    return F.expr(f"event_type IS NOT NULL AND ({mentions})")
 
 
-def kinds_among(*kinds: str) -> str:
+def kinds_among(*kinds: str) -> Column:
     """An array of those ``kinds`` that the event has."""
-    candidates = ", ".join(f"IF({has_kind(kind)}, '{kind}', NULL)" for kind in kinds)
-    return f"array_compact(array({candidates}))"
+    return F.array_remove(F.array(*(F.when(has_kind(kind), kind).otherwise("") for kind in kinds)), "")
 
 
-def is_success(status: str) -> str:
-    return f"(lower({status}) <=> 'success')"
+def is_creation() -> Column:
+    """Whether the event places an order, as opposed to changing one."""
+    return F.lower("event_type").isin(*CREATION_TYPES).eqNullSafe(True)
 
 
-def stage_rank(stage: str) -> str:
-    """The position of ``stage`` in a parcel's journey, from 1; 0 or null for any other text."""
-    return f"array_position(array{STAGES}, upper({stage}))"
+def is_legacy() -> Column:
+    """Whether the event came from the legacy system's exports."""
+    return F.equal_null("vendor", F.lit(LEGACY_VENDOR))
+
+
+def has_known_order() -> Column:
+    """Whether ``order_id`` names an order, rather than being null or a placeholder."""
+    return F.expr(f"order_id IS NOT NULL AND order_id NOT IN ('', '{UNKNOWN}')")
+
 
+def is_success(status: Column | str) -> Column:
+    """Whether a payment ``status`` says that money was taken."""
+    return F.lower(status).eqNullSafe("success")
 
-def stage_name(rank: str) -> str:
-    return f"element_at(array{STAGES}, CAST({rank} AS INT))"
 
+def is_successful_payment() -> Column:
+    """Whether the event is a payment whose ``full_status`` says so. Its type alone doesn't decide this."""
+    return has_kind("payment") & is_success("full_status")
+
+
+def is_delivery() -> Column:
+    """Whether the event is a shipment update whose ``stage`` is the last one."""
+    return has_kind("shipment") & F.upper("stage").eqNullSafe(DELIVERED)
+
+
+def stage_number(stage: Column | str) -> Column:
+    """The position of ``stage`` in a parcel's journey, from 1; 0 or null for any other text."""
+    return F.array_position(F.lit(list(STAGES)), F.upper(stage)).cast("int")
 
-IS_ORDER = has_kind("order")
-IS_PAYMENT = has_kind("payment")
-IS_REFUND = has_kind("refund")
-IS_SHIPMENT = has_kind("shipment")
-IS_CREATION = "((lower(event_type) IN ('order_created', 'historical_order')) <=> true)"
-IS_LIVE = f"(vendor IS DISTINCT FROM '{LEGACY_VENDOR}')"
-HAS_KNOWN_ORDER = f"(order_id IS NOT NULL AND order_id NOT IN ('', '{UNKNOWN}'))"
 
-# These two read the payload fields full_status and stage.
-IS_SUCCESSFUL_PAYMENT = f"({IS_PAYMENT} AND {is_success('full_status')})"
-IS_DELIVERY = f"({IS_SHIPMENT} AND upper(stage) <=> 'DELIVERED')"
+def stage_name(number: Column) -> Column:
+    """The inverse of :func:`stage_number`."""
+    return F.element_at(F.lit(list(STAGES)), number)

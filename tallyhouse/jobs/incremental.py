@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import order_daily
 from tallyhouse.functions.fields import AMOUNT, RENAMED_AMOUNT_KEYS, RENAMED_STATUS_KEYS, STATUS
-from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to
-from tallyhouse.operators.normalize import IS_SOUND, resolve, sound
+from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to, without_sound_payloads
+from tallyhouse.operators.normalize import is_sound, resolve, sound
 from tallyhouse.operators.picking import last_per_key
 from tallyhouse.schemas import FACT_ORDERS, FACT_PAYMENTS, MONEY_FACTS, ORDER_DAILY_BY_DAY, TableSpec
 from tallyhouse.scratch import materialize, staged
@@ -36,12 +36,12 @@ def merge_orders(events: DataFrame, warehouse: str) -> DataFrame:
     is refreshed first, while the days that orders leave can still be told from the order fact.
     """
     spark = events.sparkSession
-    table, daily = (DayTable.inside(spark, warehouse, spec) for spec in (FACT_ORDERS, ORDER_DAILY_BY_DAY))
-    stored = table.read()
+    table = DayTable.inside(spark, warehouse, FACT_ORDERS)
+    daily = DayTable.inside(spark, warehouse, ORDER_DAILY_BY_DAY)
     with staged(_resolve_order_events(events), "order-events") as resolved:
         changes, _ = concurrently(
             spark,
-            lambda: _order_changes(resolved, stored),
+            lambda: _order_changes(resolved, table.read()),
             lambda: write_quarantine(rejected_events(resolved), warehouse, "order_events"),
         )
     days = _days_entered_or_left(changes)
@@ -62,23 +62,23 @@ def refresh_order_daily(events: DataFrame, orders: DataFrame, warehouse: str) ->
     daily = DayTable.inside(events.sparkSession, warehouse, ORDER_DAILY_BY_DAY)
     changes = _order_changes(_resolve_order_events(events), orders)
     days = _days_entered_or_left(changes)
-    _refresh_days(daily, orders.where(on_days(FACT_ORDERS.day_of, days)), changes, days)
-    return daily.read().selectExpr("*", f"({on_days('order_date', days)}) <=> true AS refreshed")
+    orders_of_days = orders.withColumn("day", FACT_ORDERS.day()).where(on_days("day", days)).drop("day")
+    _refresh_days(daily, orders_of_days, changes, days)
+    return daily.read().withColumn("refreshed", on_days("order_date", days))
 
 
 def merge_money(events: DataFrame, warehouse: str) -> list[DataFrame]:
-    """Upsert payment and refund events by id, and return both facts with the ``action`` taken on each row."""
-    spark = events.sparkSession
-
-    def merge(resolved: DataFrame, fact: TableSpec) -> DataFrame:
-        table = DayTable.inside(spark, warehouse, fact)
-        changes = materialize(_beside_stored(fact_rows(resolved, fact), table.read(), "event_id", "replaced"), "changes")
-        table.upsert(changes.select(*fact.names), "event_id", _days_entered_or_left(changes))
-        return _with_action(table, changes, "event_id")
+    """Upsert payment and refund events by id, and return both facts with the ``action`` taken on each row.
 
+    An event replaces its stored row whole, since a second version of an event is a correction.
+    """
     with staged(resolve_for(routed_to(events, *MONEY_FACTS), *MONEY_FACTS), "money-events") as resolved:
-        quarantine = partial(write_quarantine, rejected_events(resolved), warehouse, "money_events")
-        return concurrently(spark, quarantine, *(partial(merge, resolved, fact) for fact in MONEY_FACTS))[1:]
+        *merged, _ = concurrently(
+            events.sparkSession,
+            *(partial(_merge_fact, resolved, warehouse, fact) for fact in MONEY_FACTS),
+            lambda: write_quarantine(rejected_events(resolved), warehouse, "money_events"),
+        )
+    return merged
 
 
 def backfill_payments(
@@ -96,46 +96,53 @@ def backfill_payments(
     reread = sound(
         routed_to(events, FACT_PAYMENTS), amount=AMOUNT.extended(*amount_keys), status=STATUS.extended(*status_keys)
     )
-    compared = (
-        table.read()
+    is_same = F.equal_null("amount", "old_amount") & F.equal_null("status", "old_status")
+    audit = materialize(
+        table.read_with_day()
         .withColumnsRenamed({"amount": "old_amount", "status": "old_status"})
         .join(reread.select("event_id", "amount", "status"), "event_id")
-        .selectExpr("*", "NOT (amount <=> old_amount AND status <=> old_status) AS changed")
-        .withColumn("event_date", F.expr(FACT_PAYMENTS.day_of))
+        .withColumn("changed", ~is_same),
+        "backfill",
     )
-    audit = materialize(compared, "backfill")
     days = distinct_days(audit.where("changed"), "event_date")
     table.upsert(audit.where("changed").select(*FACT_PAYMENTS.names), "event_id", days)
     columns = ("event_id", "event_date", "old_amount", "old_status", "amount", "status", "changed")
-    return audit.selectExpr(*columns, f"({on_days('event_date', days)}) <=> true AS day_rewritten")
+    return audit.select(*columns, on_days("event_date", days).alias("day_rewritten"))
+
+
+def _merge_fact(resolved: DataFrame, warehouse: str, fact: TableSpec) -> DataFrame:
+    table = DayTable.inside(resolved.sparkSession, warehouse, fact)
+    changes = materialize(_beside_stored(fact_rows(resolved, fact), table.read(), "event_id", "replaced"), "changes")
+    table.upsert(changes.select(*fact.names), "event_id", _days_entered_or_left(changes))
+    return _with_action(table, changes, "event_id")
 
 
 def _resolve_order_events(events: DataFrame) -> DataFrame:
     """Order events, of which those with a null id count as unsound."""
-    return (
-        resolve(routed_to(events, FACT_ORDERS), "order_id", "amount")
-        .withColumn("problem", F.expr("coalesce(problem, IF(order_id IS NULL, 'null_order_id', NULL))"))
-        .withColumn("payload", F.expr(f"IF({IS_SOUND}, NULL, payload)"))
-    )
+    resolved = resolve(routed_to(events, FACT_ORDERS), "order_id", "amount")
+    problem = F.coalesce("problem", F.when(F.isnull("order_id"), "null_order_id"))
+    return without_sound_payloads(resolved.withColumn("problem", problem))
 
 
 def _order_changes(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     """Each order's newest event, if it is at least as new as the stored row. No time counts as newest."""
-    events = resolved.where(IS_SOUND).selectExpr("order_id", "event_id", "occurred_at AS event_time", "amount", "vendor")
-    newest = last_per_key(events, ["order_id"], ["event_time IS NULL", "event_time", "event_id"])
-    wins = "action = 'inserted' OR event_time IS NULL OR event_time >= stored_time"
+    time = F.col("event_time")
+    events = resolved.where(is_sound()).withColumn("event_time", F.col("occurred_at"))
+    candidates = events.select("event_id", *FACT_ORDERS.names)
+    newest = last_per_key(candidates, ["order_id"], [time.isNull(), time, "event_id"])
+    wins = (F.col("action") == "inserted") | time.isNull() | (time >= F.col("stored_time"))
     return materialize(_beside_stored(newest, stored, "order_id", "updated").where(wins), "order-changes")
 
 
 def _beside_stored(rows: DataFrame, stored: DataFrame, key: str, action_if_stored: str) -> DataFrame:
     """Add the ``stored_time`` of the row with the same key, and the ``action`` that a merge takes."""
-    matches = stored.selectExpr(key, "event_time AS stored_time", f"'{action_if_stored}' AS action")
+    matches = stored.select(key, F.col("event_time").alias("stored_time"), F.lit(action_if_stored).alias("action"))
     return rows.join(matches, key, "left").fillna({"action": "inserted"})
 
 
 def _days_entered_or_left(changes: DataFrame) -> list[str]:
-    times = changes.selectExpr("explode(IF(action = 'inserted', array(event_time), array(event_time, stored_time))) AS t")
-    return distinct_days(times, "to_date(t)")
+    times = changes.select("event_time").union(changes.where("action != 'inserted'").select("stored_time"))
+    return distinct_days(times, F.to_date("event_time"))
 
 
 def _refresh_days(daily: DayTable, orders_of_days: DataFrame, changes: DataFrame, days: Sequence[str]) -> None:

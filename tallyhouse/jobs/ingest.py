@@ -1,8 +1,8 @@
 """Loading legacy exports, live event files and exchange rates. Every load can be repeated safely."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.currency import rate_calendar
 from tallyhouse.operators.joins import stack
@@ -49,12 +49,18 @@ def load_live(lines: DataFrame, store: str) -> None:
 
 
 def apply_lines(parsed: DataFrame, table: DayTable) -> None:
-    """Set the fields that event lines have keys for; the others keep their value, or are null for a new id."""
-    fields = [f"IF(has_{name}, patch.{name}, stored.{name}) AS {name}" for name in ENVELOPE_VALUES]
-    with staged(live.patches(parsed), "patches") as patches:
-        days = table.days_touched_by(patches, "event_id")
-        both = table.read(days).alias("stored").join(patches.alias("patch"), "event_id", "full")
-        table.replace_days(both.selectExpr("event_id", *fields), days)
+    """Set the fields that event lines have keys for; the others keep their value, or are null for a new id.
+
+    Only the ingest days that hold or receive these events are read in full and written again.
+    ``parsed`` is scanned more than once, so it should be a written table.
+    """
+    days = table.days_touched_by(parsed.where(live.is_event_line()), "event_id")
+    both = table.read(days).alias("stored").join(live.patches(parsed).alias("patch"), "event_id", "full")
+    fields = [
+        F.when(F.col(f"has_{name}"), F.col(f"patch.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+        for name in ENVELOPE_VALUES
+    ]
+    table.replace_days(both.select("event_id", *fields), days)
 
 
 def load_rates(lines: DataFrame, warehouse: str) -> DataFrame:
@@ -75,5 +81,5 @@ def validate_inputs(live_lines: DataFrame, export_files: DataFrame, fx_lines: Da
         "fx_lines": rates.rejected_lines(fx_lines),
     }
     written = write_quarantine(stack("source", rejected), folder, "inputs")
-    write_report(written.groupBy("source", "reason").agg(*exprs("count(*) AS pieces")), folder, "rejected_inputs")
+    write_report(written.groupBy("source", "reason").agg(F.count("*").alias("pieces")), folder, "rejected_inputs")
     return written

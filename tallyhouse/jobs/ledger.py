@@ -1,11 +1,12 @@
 """Loading each live file once, with a ledger of what it brought."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
-from tallyhouse.functions.sql import exprs
 from tallyhouse.jobs.ingest import apply_lines
 from tallyhouse.jobs.raw_store import events_table
+from tallyhouse.schemas import REJECTED_PIECE
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_table import BatchTable
@@ -26,7 +27,7 @@ class FileLedger:
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark, self.events = spark, events_table(spark, store)
-        self.quarantine = BatchTable(spark, quarantine_path(store, "ledger"), live.REJECTED_LINE)
+        self.quarantine = BatchTable(spark, quarantine_path(store, "ledger"), REJECTED_PIECE)
         self._entries = BatchTable(spark, f"{store}/ledger", _ENTRY)
 
     def read(self) -> DataFrame:
@@ -48,23 +49,23 @@ class FileLedger:
                 self._store(parsed, run)
 
     def _count(self, parsed: DataFrame) -> DataFrame:
+        """The entries of a run's files. An event is new in the first file that has it, unless it is stored."""
         new_events = (
-            parsed.where(live.IS_EVENT_LINE)
+            parsed.where(live.is_event_line())
             .groupBy("event_id")
-            .agg(*exprs("min(file_path) AS file_path"))
+            .agg(F.min("file_path").alias("file_path"))
             .join(self.events.read(), "event_id", "left_anti")
             .groupBy("file_path")
-            .agg(*exprs("count(*) AS new_events"))
+            .agg(F.count("*").alias("new_events"))
         )
         verdicts = parsed.groupBy("file_path").agg(
-            *exprs(
-                "count(*) AS lines",
-                "count_if(verdict = 'blank') AS blank_lines",
-                f"count_if({live.IS_REJECTED_LINE}) AS rejected_lines",
-            )
+            F.count("*").alias("lines"),
+            F.count_if(F.col("verdict") == "blank").alias("blank_lines"),
+            F.count_if(live.is_rejected_line()).alias("rejected_lines"),
+            F.count_if(live.is_event_line()).alias("event_lines"),
         )
-        repeated = "lines - blank_lines - rejected_lines - new_events AS repeated_events"
-        return verdicts.join(new_events, "file_path", "left").fillna(0).selectExpr("*", repeated)
+        entries = verdicts.join(new_events, "file_path", "left").fillna(0)
+        return entries.withColumn("repeated_events", F.col("event_lines") - F.col("new_events"))
 
     def _store(self, parsed: DataFrame, run: int) -> None:
         concurrently(

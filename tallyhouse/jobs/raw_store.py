@@ -4,21 +4,23 @@ A store is a folder that holds the ``events_raw`` table and the quarantine and r
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
-from tallyhouse.functions.sql import exprs, total
+from tallyhouse.functions.money import total
 from tallyhouse.functions.vocabulary import KINDS, kinds_among
 from tallyhouse.operators.normalize import resolve, with_fields, with_times
 from tallyhouse.schemas import ENVELOPE, RAW_EVENTS
-from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable, day_name
 from tallyhouse.sinks.jsonl import read_jsonl, write_jsonl
 from tallyhouse.sinks.tables import replace_table, write_quarantine, write_report
 
 SMALL_FILE_BYTES = 8 * 2**20
+MAX_BROADCAST_IDS = 500_000
 
 
 def events_table(spark: SparkSession, store: str) -> DayTable:
+    """The events of the store in the folder ``store``."""
     return DayTable.inside(spark, store, RAW_EVENTS)
 
 
@@ -37,17 +39,17 @@ def compact(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[s
 
     The old files are given up only after the copy has been found to have the same number of rows.
     """
-    crowded = (
+    crowded_days = (
         table.read_with_day()
         .groupBy(table.spec.day_column, "_metadata.file_path", "_metadata.file_size")
         .count()
-        .groupBy(*exprs(f"{day_name(table.spec.day_column)} AS day"))
-        .agg(*exprs(f"count_if(file_size < {small_file_bytes}) AS small_files", "sum(count) AS rows"))
+        .groupBy(day_name(F.col(table.spec.day_column)).alias("day"))
+        .agg(F.count_if(F.col("file_size") < small_file_bytes).alias("small_files"), F.sum("count").alias("rows"))
         .where("small_files > 1")
         .collect()
     )
-    days = sorted(row.day for row in crowded)
-    table.replace_days(table.read(days), days, expected_rows=sum(row.rows for row in crowded))
+    days = sorted(row.day for row in crowded_days)
+    table.replace_days(table.read(days), days, expected_rows=sum(row.rows for row in crowded_days))
     return days
 
 
@@ -57,12 +59,10 @@ def manifest(table: DayTable) -> DataFrame:
         table.read_with_day()
         .groupBy("ingest_date", "event_type")
         .agg(
-            *exprs(
-                "count(*) AS events",
-                f"{total('octet_length(payload)')} AS payload_bytes",
-                "min(event_id) AS min_event_id",
-                "max(event_id) AS max_event_id",
-            )
+            F.count("*").alias("events"),
+            total(F.octet_length("payload")).alias("payload_bytes"),
+            F.min("event_id").alias("min_event_id"),
+            F.max("event_id").alias("max_event_id"),
         )
     )
 
@@ -70,30 +70,32 @@ def manifest(table: DayTable) -> DataFrame:
 def export_jsonl(events: DataFrame, folder: str) -> DataFrame:
     """Export events to ``<folder>/events`` for audit or replay, and return what the files hold.
 
-    Events whose payload isn't a JSON object go to quarantine.
+    Events whose payload isn't a JSON object go to quarantine. While those are few, the export leaves
+    them out by id; otherwise it checks every payload again, which still needs no shuffle.
     """
-    spark, checked = events.sparkSession, with_fields(events)
-    rejected = checked.where("NOT is_object").selectExpr(*ENVELOPE, "'bad_payload' AS reason")
-    concurrently(
-        spark,
-        lambda: write_jsonl(checked.where("is_object"), f"{folder}/events"),
-        lambda: write_quarantine(rejected, folder, "events"),
-    )
-    return read_jsonl(spark, f"{folder}/events")
+    checked = with_fields(events)
+    unusable = checked.where("NOT is_object").select(*ENVELOPE, F.lit("bad_payload").alias("reason"))
+    rejected_ids = write_quarantine(unusable, folder, "events").select("event_id")
+    if rejected_ids.count() <= MAX_BROADCAST_IDS:
+        usable = events.join(F.broadcast(rejected_ids), "event_id", "left_anti")
+    else:
+        usable = checked.where("is_object")
+    write_jsonl(usable, f"{folder}/events")
+    return read_jsonl(events.sparkSession, f"{folder}/events")
 
 
 def write_normalized(events: DataFrame, folder: str) -> DataFrame:
     """Write one typed row per event, so that other jobs needn't parse JSON, and report rows per problem."""
     fields = ("order_id", "amount", "currency", "method", "email")
-    normalized = with_times(resolve(events, *fields), arrived_at="ingested_at").selectExpr(
+    normalized = resolve(with_times(events, arrived_at="ingested_at"), *fields).select(
         "event_id",
         "vendor",
-        "occurred_at AS event_time",
-        "arrived_at AS ingested_at",
-        f"array_join({kinds_among(*KINDS)}, ',') AS kinds",
+        F.col("occurred_at").alias("event_time"),
+        F.col("arrived_at").alias("ingested_at"),
+        F.array_join(kinds_among(*KINDS), ",").alias("kinds"),
         *fields,
         "problem",
     )
     written = replace_table(normalized, f"{folder}/events_normalized")
-    write_report(written.groupBy("problem").agg(*exprs("count(*) AS events")), folder, "events_per_problem")
+    write_report(written.groupBy("problem").agg(F.count("*").alias("events")), folder, "events_per_problem")
     return written

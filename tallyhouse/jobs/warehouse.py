@@ -22,6 +22,7 @@ DERIVED_TABLES = ("dim_date", "dim_fx_rate", "fact_order_daily")
 
 
 def read_facts(spark: SparkSession, warehouse: str, facts: Sequence[TableSpec] = CORE_FACTS) -> list[DataFrame]:
+    """The rows of ``facts``; by default orders, payments and refunds."""
     return concurrently(spark, *(DayTable.inside(spark, warehouse, fact).read for fact in facts))
 
 
@@ -57,7 +58,7 @@ def describe_facts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def load_facts(events: DataFrame, warehouse: str) -> None:
-    """Rebuild the order, payment and refund facts from the raw store, and quarantine unsound events.
+    """Rebuild the order, payment and refund facts from the raw store, and quarantine their unsound events.
 
     Payloads are parsed once for all three. Each table is replaced whole, so a stopped run is just run again.
     """
@@ -66,7 +67,7 @@ def load_facts(events: DataFrame, warehouse: str) -> None:
 
 def load_fact(events: DataFrame, warehouse: str, fact: TableSpec) -> DayTable:
     """Rebuild a single fact, and quarantine the unsound events among those that feed it."""
-    _rebuild(routed_to(events, fact), warehouse, [fact], quarantine=fact.name)
+    _rebuild(events, warehouse, [fact], quarantine=fact.name)
     return DayTable.inside(events.sparkSession, warehouse, fact)
 
 
@@ -76,6 +77,7 @@ def build_order_daily(orders: DataFrame, warehouse: str) -> DataFrame:
 
 
 def build_date_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Replace ``dim_date``: one row per day of the reporting calendar."""
     return replace_table(date_dimension(spark), f"{warehouse}/dim_date")
 
 
@@ -87,7 +89,8 @@ def check_health(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def last_health_check(spark: SparkSession, warehouse: str) -> DataFrame:
     """The quality report as it was last written."""
-    return spark.read.json(report_path(warehouse, "quality"), "position INT, metric STRING, value BIGINT").orderBy("position")
+    lines = spark.read.json(report_path(warehouse, "quality"), "position INT, metric STRING, value BIGINT")
+    return lines.orderBy("position")
 
 
 def register_views(spark: SparkSession, warehouse: str) -> None:
@@ -101,6 +104,7 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
 
 def _rebuild(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> None:
     spark = events.sparkSession
-    with staged(resolve_for(events, *facts), "resolved") as resolved:
-        loads = [partial(DayTable.inside(spark, warehouse, fact).overwrite, fact_rows(resolved, fact)) for fact in facts]
+    tables = [DayTable.inside(spark, warehouse, fact) for fact in facts]
+    with staged(resolve_for(routed_to(events, *facts), *facts), "resolved") as resolved:
+        loads = [partial(table.overwrite, fact_rows(resolved, table.spec)) for table in tables]
         concurrently(spark, *loads, partial(write_quarantine, rejected_events(resolved), warehouse, quarantine))

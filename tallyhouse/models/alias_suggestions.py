@@ -1,85 +1,125 @@
 """Proposing which unfamiliar payload keys are new names for known fields.
 
 A renamed key shows three signs, and a key that is merely new (a fee beside the amount) lacks at
-least one: it appears only where the field is missing, it fills the field's gaps, and its values
-look like the field's.
+least one of them:
+
+- ``exclusivity``: it appears only where the field is missing;
+- ``gap_coverage``: where the field is missing in the event types that use the key, it appears;
+- ``value_similarity``: its values look like the field's.
+
+The first two need only the keys. Values are then read just for the few pairs that pass them.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import FIELDS, Field
-from tallyhouse.functions.sql import exprs, total
+from tallyhouse.functions.money import total
 from tallyhouse.functions.vocabulary import KINDS, kinds_among
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.normalize import with_entries
+from tallyhouse.operators.normalize import compute_once, with_entries, with_keys
 from tallyhouse.operators.picking import last_per_key
 from tallyhouse.scratch import materialize
 
 # The fields that the loads read from each kind of event.
 FIELDS_OF_KIND = {
     "order": ("order_id", "own_time", "amount", "currency", "email", "region", "items", "change"),
-    "payment": ("order_id", "own_time", "amount", "currency", "status", "method"),
+    "payment": ("order_id", "own_time", "amount", "currency", "status", "method", "transaction_ref"),
     "refund": ("order_id", "own_time", "amount", "currency", "reason", "items"),
     "shipment": ("order_id", "own_time", "stage", "carrier"),
 }
 
-# What a value looks like: a container's bracket, a number's size, a label itself, or other text's pattern.
-_LOOK = r"""CASE
-    WHEN left(json, 1) IN ('[', '{') THEN left(json, 1)
-    WHEN left(json, 1) != '"' THEN coalesce(string(floor(log10(1 + abs(try_cast(json AS DOUBLE))))), json)
-    WHEN json RLIKE r'^"[A-Za-z_]{0,24}"\z' THEN upper(json)
-    ELSE regexp_replace(regexp_replace(json, r'[\p{L}\p{M} ]+', 'a'), r'[a\d]*\d[a\d]*', '9')
-END"""
+_SENDER = ("vendor", "kind")
+_PAIR = (*_SENDER, "payload_key", "field")
 
 
 def suggest_aliases(events: DataFrame, fields: Mapping[str, Field] = FIELDS, min_confidence: float = 0.5) -> DataFrame:
     """Per vendor and kind, each unfamiliar top-level key that probably renames one of ``fields``, with evidence."""
-    feed = ["vendor", "kind"]
-    known = ", ".join(
-        f"'{kind}', array({', '.join(_field_struct(name, fields[name]) for name in names)})"
-        for kind, names in FIELDS_OF_KIND.items()
+    of_one_kind = compute_once(events, kinds=kinds_among(*KINDS)).where("size(kinds) = 1")
+    payloads = of_one_kind.select(
+        F.lower("vendor").alias("vendor"), F.get("kinds", 0).alias("kind"), "event_type", "payload"
     )
-    missing = f"filter(map({known})[kind], known -> NOT arrays_overlap(known.keys, map_keys(entries))).field"
-    sightings = materialize(
-        with_entries(events)
-        .selectExpr("lower(vendor) AS vendor", f"{kinds_among(*KINDS)} AS kinds", "entries")
-        .where("size(kinds) = 1")
-        .selectExpr("vendor", "kinds[0] AS kind", "entries")
-        .selectExpr("*", f"{missing} AS missing")
-        .selectExpr(*feed, "missing", "posexplode(entries) AS (index, payload_key, value)")
-        .selectExpr("*", "to_json(value) AS json")
-        .groupBy(*feed, "missing", "payload_key", *exprs(f"{_LOOK} AS look"))
-        .agg(*exprs("count(*) AS events", "count_if(index = 0) AS payloads"))
-        .selectExpr("*", f"get(filter(map({known})[kind], known -> array_contains(known.keys, payload_key)), 0).field AS read_as"),
-        "sightings",
+    by_keys = F.col("exclusivity") * F.sqrt("gap_coverage")
+    pairs = _key_evidence(payloads, _known_fields(events.sparkSession, fields))
+    candidates = materialize(pairs.where(by_keys >= min_confidence), "candidates")
+    evidence = (
+        lookup(candidates, _value_similarity(payloads, candidates), _PAIR)
+        .drop("field_keys")
+        .withColumn("confidence", by_keys * F.col("value_similarity"))
+        .where(F.col("confidence") >= min_confidence)
     )
-    unfamiliar, familiar = sightings.where("read_as IS NULL"), sightings.where("read_as IS NOT NULL")
-    alike = (
-        lookup(_look_shares(unfamiliar, "payload_key"), _look_shares(familiar, "read_as"), [*feed, "look"], "inner")
-        .groupBy(*feed, "payload_key", *exprs("read_as AS field"))
-        .agg(*exprs("sum(least(payload_key_share, read_as_share)) AS value_similarity", "max(payload_key_events) AS events"))
+    return last_per_key(evidence, [*_SENDER, "payload_key"], ["confidence", "field"])
+
+
+def _known_fields(spark: SparkSession, fields: Mapping[str, Field]) -> DataFrame:
+    """A row per kind and field: its ``field_keys``, and the ``familiar_keys`` of all that kind's fields."""
+    rows = [
+        {
+            "kind": kind,
+            "field": name,
+            "field_keys": fields[name].top_level_keys,
+            "familiar_keys": [key for other in names for key in fields[other].top_level_keys],
+        }
+        for kind, names in FIELDS_OF_KIND.items()
+        for name in names
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _key_evidence(payloads: DataFrame, known_fields: DataFrame) -> DataFrame:
+    """``exclusivity`` and ``gap_coverage`` of every unfamiliar key against every field, from counted layouts."""
+    layouts = materialize(with_keys(payloads).groupBy(*_SENDER, "event_type", "keys").count(), "layouts")
+    checked = layouts.join(F.broadcast(known_fields), "kind")
+    without_field = total("count", where=~F.arrays_overlap("keys", "field_keys"))
+    feed_and_field = [*_SENDER, "event_type", "field"]
+    gaps = checked.groupBy(*feed_and_field).agg(without_field.alias("gaps"))
+    uses = (
+        checked.withColumn("payload_key", F.explode(F.array_except("keys", "familiar_keys")))
+        .groupBy(*feed_and_field, "field_keys", "payload_key")
+        .agg(F.sum("count").alias("events"), without_field.alias("filled"))
     )
-    lacking = sightings.selectExpr("*", "explode(missing) AS field")
-    gaps = lacking.groupBy(*feed, "field").agg(*exprs(f"{total('payloads')} AS gaps"))
-    filled = lacking.groupBy(*feed, "payload_key", "field").agg(*exprs("sum(events) AS filled"))
-    evidence = (
-        lookup(lookup(alike, filled, [*feed, "payload_key", "field"], "inner"), gaps, [*feed, "field"])
-        .selectExpr(*alike.columns, "filled / events AS exclusivity", "filled / gaps AS gap_coverage")
-        .selectExpr("*", "exclusivity * sqrt(value_similarity * gap_coverage) AS confidence")
-        .where(f"confidence >= {min_confidence}")
+    return (
+        lookup(uses, gaps, feed_and_field)
+        .groupBy(*_PAIR, "field_keys")
+        .agg(
+            F.sum("events").alias("events"),
+            (F.sum("filled") / F.sum("events")).alias("exclusivity"),
+            F.try_divide(F.sum("filled"), F.sum("gaps")).alias("gap_coverage"),
+        )
     )
-    return last_per_key(evidence, [*feed, "payload_key"], ["confidence", "field"])
 
 
-def _field_struct(name: str, field: Field) -> str:
-    return f"struct('{name}' AS field, array({', '.join(map(repr, field.top_level_keys))}) AS keys)"
+def _value_similarity(payloads: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The Bhattacharyya coefficient between the looks of a key's values and those of a field's, from 0 to 1."""
+    sides = candidates.select(*_PAIR, F.explode(F.array_append("field_keys", F.col("payload_key"))).alias("key"))
+    values = with_entries(lookup(payloads, candidates, _SENDER, "left_semi")).select(*_SENDER, F.explode("entries"))
+    looks = (
+        compute_once(lookup(values, sides, [*_SENDER, "key"], "left_semi"), json=F.to_json("value"))
+        .groupBy(*_SENDER, "key", _look(F.col("json")).alias("look"))
+        .count()
+    )
+    is_new = F.col("key") == F.col("payload_key")
+    new, old = F.col("new").cast("double"), F.col("old")
+    return (
+        lookup(looks, sides, [*_SENDER, "key"], "inner")
+        .groupBy(*_PAIR, "look")
+        .agg(total("count", where=is_new).alias("new"), total("count", where=~is_new).alias("old"))
+        .groupBy(*_PAIR)
+        .agg(F.try_divide(F.sum(F.sqrt(new * old)), F.sqrt(F.sum(new) * F.sum(old))).alias("value_similarity"))
+    )
 
 
-def _look_shares(sightings: DataFrame, owner: str) -> DataFrame:
-    """The distribution of looks among the values of each key or field."""
-    of_owner = f"sum(sum(events)) OVER (PARTITION BY vendor, kind, {owner})"
-    return sightings.groupBy("vendor", "kind", owner, "look").agg(
-        *exprs(f"sum(events) / {of_owner} AS {owner}_share", f"{of_owner} AS {owner}_events")
+def _look(json: Column) -> Column:
+    """What a value looks like: a container's bracket, a number's size, a label itself, or other text's pattern."""
+    first = F.substring(json, 1, 1)
+    digits = F.floor(F.log10(1 + F.abs(json.try_cast("double"))))
+    pattern = F.regexp_replace(F.regexp_replace(json, r"[\p{L}\p{M} ]+", "a"), r"[a\d]*\d[a\d]*", "9")
+    return (
+        F.when(first.isin("[", "{"), first)
+        .when(first != '"', F.coalesce(digits.cast("string"), json))
+        .when(json.rlike(r'^"[A-Za-z_]{0,24}"\z'), F.upper(json))
+        .otherwise(pattern)
     )

@@ -8,10 +8,11 @@ from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.fulfilment import first_deliveries
-from tallyhouse.functions.vocabulary import IS_LIVE
-from tallyhouse.models.training import apply_model, fit_and_save, tokens
+from tallyhouse.functions.vocabulary import is_legacy
+from tallyhouse.models.training import apply_model, fit_and_save, in_first_month, tokens
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import replace_table, write_report
@@ -22,28 +23,31 @@ def predict_orders(events: DataFrame, cutoff: date, folder: str) -> DataFrame:
 
     The model is saved in ``folder``, beside a report of its error and the training median's over the first month.
     """
-    traits = tokens(region="lower(region)", vendor="lower(vendor)")
-    placed = materialize(placed_orders(events, "region").where(IS_LIVE), "orders")
-    orders = materialize(
-        placed.join(first_deliveries(events, placed), "order_id", "left").selectExpr("*", f"{traits} AS tokens"), "waits"
-    )
-    past, new = orders.where(f"delivered_at < '{cutoff}'"), orders.where(f"occurred_at >= '{cutoff}'")
-    learner = LinearRegression(regParam=1e-4, standardization=False, maxIter=25, tol=1e-4)
-    model = fit_and_save(learner, past.selectExpr("tokens", "log1p(hours) AS label"), f"{folder}/model")
-    predicted = replace_table(
-        (apply_model(model, new) if model else new.selectExpr("*", "0D AS prediction")).selectExpr(
-            "order_id", "occurred_at", "hours AS actual_hours", "greatest(expm1(prediction), 0) AS predicted_hours"
-        ),
-        f"{folder}/delivery_hours",
-    )
-    errors = (
-        predicted.where(f"occurred_at < add_months('{cutoff}', 1)")
-        .withColumn("median", past.selectExpr("percentile_approx(hours, 0.5)").scalar())
-        .selectExpr(
-            "count(actual_hours) AS delivered_orders",
-            "avg(abs(actual_hours - predicted_hours)) AS model_error_hours",
-            "avg(abs(actual_hours - median)) AS median_error_hours",
-        )
+    orders = _orders_with_waits(events)
+    past, new = orders.where(F.col("delivered_at") < cutoff), orders.where(F.col("occurred_at") >= cutoff)
+    # Least squares gives the same fit on group means weighted by their size as on the orders themselves.
+    examples = past.groupBy("tokens").agg(F.avg(F.log1p("hours")).alias("label"), F.count("*").alias("orders"))
+    learner = LinearRegression(weightCol="orders", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4)
+    model = fit_and_save(learner, examples, f"{folder}/model")
+
+    scored = apply_model(model, new) if model else new.withColumn("prediction", F.lit(0.0))
+    predicted_hours = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours")
+    predictions = scored.select("order_id", "occurred_at", F.col("hours").alias("actual_hours"), predicted_hours)
+    written = replace_table(predictions, f"{folder}/delivery_hours")
+    write_report(_errors(written.where(in_first_month(cutoff)), past), folder, "delivery_time")
+    return written.drop("occurred_at")
+
+
+def _orders_with_waits(events: DataFrame) -> DataFrame:
+    placed = materialize(placed_orders(events, "region").where(~is_legacy()), "orders")
+    waits = materialize(placed.join(first_deliveries(events, placed), "order_id", "left"), "waits")
+    return waits.withColumn("tokens", tokens(region=F.lower("region"), vendor=F.lower("vendor")))
+
+
+def _errors(predictions: DataFrame, past: DataFrame) -> DataFrame:
+    actual = F.col("actual_hours")
+    return predictions.withColumn("median", past.select(F.percentile_approx("hours", 0.5)).scalar()).agg(
+        F.count(actual).alias("delivered_orders"),
+        F.avg(F.abs(actual - F.col("predicted_hours"))).alias("model_error_hours"),
+        F.avg(F.abs(actual - F.col("median"))).alias("median_error_hours"),
     )
-    write_report(errors, folder, "delivery_time")
-    return predicted.drop("occurred_at")

@@ -3,15 +3,16 @@
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.vocabulary import KINDS, kinds_among
 from tallyhouse.models.training import apply_model, fit_and_save
-from tallyhouse.operators.normalize import with_entries
+from tallyhouse.operators.normalize import with_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import replace_table, write_report
 
 # Ids are hashes, so their last digit picks a fair and repeatable 3 in 16 for measuring accuracy.
-IS_HELD_OUT = "right(event_id, 1) IN ('0', '1', '2')"
+HELD_OUT_DIGITS = ("0", "1", "2")
 
 
 def recover_kinds(events: DataFrame, folder: str) -> DataFrame:
@@ -20,27 +21,33 @@ def recover_kinds(events: DataFrame, folder: str) -> DataFrame:
     A naive Bayes model learns from the other events of exactly one kind; a report gives its held-out accuracy.
     """
     payloads = materialize(
-        with_entries(events)
-        .selectExpr("event_id", f"{kinds_among(*KINDS)} AS kinds", "map_keys(entries) AS tokens")
+        with_keys(events)
+        .withColumn("kinds", kinds_among(*KINDS))
         .where("size(kinds) <= 1")
-        .selectExpr("event_id", "get(kinds, 0) AS actual_kind", "tokens"),
+        .select("event_id", F.get("kinds", 0).alias("actual_kind"), F.col("keys").alias("tokens")),
         "payload-keys",
     )
-    to_predict = f"actual_kind IS NULL OR {IS_HELD_OUT}"
-    examples, unknown = payloads.where(f"NOT ({to_predict})"), payloads.where(to_predict)
-    seen = sorted(kind for (kind,) in examples.select("actual_kind").distinct().collect()) or KINDS
-    labels = f"array({', '.join(map(repr, seen))})"
-    labelled = examples.selectExpr("tokens", f"double(array_position({labels}, actual_kind) - 1) AS label")
-    if model := fit_and_save(NaiveBayes(smoothing=0.01), labelled, f"{folder}/model"):
-        guesses = apply_model(model, unknown).withColumn("chances", vector_to_array("probability"))
-    else:
-        guesses = unknown.selectExpr("*", "0 AS prediction", f"array(1 / {len(KINDS)}) AS chances")
+    is_asked = F.isnull("actual_kind") | F.substring("event_id", -1, 1).isin(*HELD_OUT_DIGITS)
+    guesses = _predict(payloads.where(~is_asked), payloads.where(is_asked), f"{folder}/model")
     predicted = replace_table(
-        guesses.selectExpr(
-            "event_id", "actual_kind", f"{labels}[int(prediction)] AS predicted_kind", "array_max(chances) AS confidence"
-        ),
-        f"{folder}/event_kinds",
+        guesses.select("event_id", "actual_kind", "predicted_kind", "confidence"), f"{folder}/event_kinds"
     )
-    accuracy = predicted.selectExpr("count(actual_kind) AS held_out", "avg(int(actual_kind = predicted_kind)) AS accuracy")
+    is_right = F.col("actual_kind") == F.col("predicted_kind")
+    accuracy = predicted.agg(F.count("actual_kind").alias("held_out"), F.avg(is_right.cast("int")).alias("accuracy"))
     write_report(accuracy, folder, "event_kinds")
     return predicted
+
+
+def _predict(examples: DataFrame, asked: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted_kind`` and ``confidence``. Events of one layout are learned as one weighted example."""
+    layouts = materialize(examples.groupBy("actual_kind", "tokens").count(), "layouts")
+    kinds = F.lit(sorted(kind for (kind,) in layouts.select("actual_kind").distinct().collect()) or list(KINDS))
+    labelled = layouts.withColumn("label", F.array_position(kinds, F.col("actual_kind")) - 1)
+    model = fit_and_save(NaiveBayes(weightCol="count", smoothing=0.01), labelled, model_path)
+    if model is None:
+        return asked.withColumns({"predicted_kind": F.lit(KINDS[0]), "confidence": F.lit(1 / len(KINDS))})
+    return (
+        apply_model(model, asked)
+        .withColumn("predicted_kind", F.get(kinds, F.col("prediction").cast("int")))
+        .withColumn("confidence", F.array_max(vector_to_array("probability")))
+    )

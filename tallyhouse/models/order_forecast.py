@@ -1,10 +1,14 @@
-"""Each vendor's daily orders in the near future: a weekly trend times a weekday pattern."""
+"""Each vendor's daily orders in the near future: a weekly trend times a weekday pattern.
+
+Days and weeks are counted from the start of the forecast, so those of the past are negative.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, total
+from tallyhouse.functions.money import total
 from tallyhouse.scratch import materialize
 
 BASELINE_DAYS = 28
@@ -19,44 +23,64 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 14) -> DataFrame
 
     Vendors without an order in the four weeks before ``start`` are taken to have left.
     """
-    # Days and weeks are counted from the start, so those of the past are negative.
     daily = materialize(
-        orders.where("vendor IS NOT NULL")
-        .groupBy(*exprs("vendor", f"datediff(event_time, DATE '{start}') AS ahead"))
-        .agg(*exprs("count(*) AS orders"))
-        .where(f"ahead BETWEEN {-7 * PATTERN_WEEKS} AND {days - 1}"),
+        orders.withColumn("ahead", F.datediff("event_time", F.lit(start)))
+        .where(F.isnotnull("vendor") & F.col("ahead").between(-7 * PATTERN_WEEKS, days - 1))
+        .groupBy("vendor", "ahead")
+        .agg(F.count("*").alias("orders")),
         "daily-orders",
     )
-    past = daily.where("ahead < 0").selectExpr("*", "pmod(ahead, 7) AS weekday", "floor(ahead / 7) AS week")
-    by_weekday = f"array({', '.join(total('orders', where=f'weekday = {day}') for day in range(7))})"
-    vendors = (
-        past.groupBy("vendor")
-        .agg(
-            *exprs(
-                f"{total('orders', where=f'ahead >= {-BASELINE_DAYS}')} / {BASELINE_DAYS} AS baseline_orders",
-                f"least(-min(week), {TREND_WEEKS}) AS weeks",
-                f"{total('orders', where=f'week >= {-TREND_WEEKS}')} AS recent",
-                f"{total('orders * week', where=f'week >= {-TREND_WEEKS}')} AS moment",
-                "sum(orders) AS seen",
-                f"{by_weekday} AS own",
-            )
-        )
-        .where("baseline_orders > 0")
-        .withColumn("usual", past.selectExpr(f"transform({by_weekday}, n -> n / sum(orders))").scalar())
-    )
-    # The least-squares line through the weekly totals; a week without rows adds nothing and so counts as 0.
-    middle = "(-(weeks + 1) / 2)"
-    slope = f"coalesce(try_divide(moment - {middle} * recent, weeks * (weeks * weeks - 1) / 12), 0)"
-    weekly = f"greatest(recent / weeks + {slope} * (floor(ahead / 7) - {middle}), 0)"
-    share = f"(own[ahead % 7] + {PATTERN_PRIOR_ORDERS} * usual[ahead % 7]) / (seen + {PATTERN_PRIOR_ORDERS})"
     return (
-        vendors.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        _vendor_histories(daily.where("ahead < 0"))
+        .where("baseline_orders > 0")
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["vendor", "ahead"], "left")
-        .selectExpr(
+        .select(
             "vendor",
-            f"date_add(DATE '{start}', ahead) AS day",
-            "coalesce(orders, 0) AS actual_orders",
+            F.date_add(F.lit(start), "ahead").alias("day"),
+            F.coalesce("orders", F.lit(0)).alias("actual_orders"),
             "baseline_orders",
-            f"{weekly} * {share} AS forecast_orders",
+            (_weekly_trend() * _weekday_share()).alias("forecast_orders"),
+        )
+    )
+
+
+def _week() -> Column:
+    return F.floor(F.col("ahead") / 7)
+
+
+def _weekday() -> Column:
+    return F.pmod("ahead", 7)
+
+
+def _vendor_histories(past: DataFrame) -> DataFrame:
+    """Per vendor, the sums that its trend and its weekday pattern are made of."""
+    is_recent = _week() >= -TREND_WEEKS
+    by_weekday = [total("orders", where=_weekday() == weekday) for weekday in range(7)]
+    usual_shares = past.select(F.array(*(orders / F.sum("orders") for orders in by_weekday))).scalar()
+    return (
+        past.groupBy("vendor")
+        .agg(
+            (total("orders", where=F.col("ahead") >= -BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_orders"),
+            F.least(-F.min(_week()), F.lit(TREND_WEEKS)).alias("recent_weeks"),
+            total("orders", where=is_recent).alias("recent_orders"),
+            total(F.col("orders") * _week(), where=is_recent).alias("recent_moment"),
+            F.sum("orders").alias("past_orders"),
+            F.array(*by_weekday).alias("weekday_orders"),
         )
+        .withColumn("usual_shares", usual_shares)
     )
+
+
+def _weekly_trend() -> Column:
+    """The least-squares line through the recent weekly totals. A week without rows counts as 0."""
+    weeks, orders = F.col("recent_weeks"), F.col("recent_orders")
+    middle_week = -(weeks + 1) / 2
+    slope = F.try_divide(F.col("recent_moment") - middle_week * orders, weeks * (weeks * weeks - 1) / 12)
+    return F.greatest(orders / weeks + F.zeroifnull(slope) * (_week() - middle_week), F.lit(0.0))
+
+
+def _weekday_share() -> Column:
+    """The weekday's share of the vendor's orders, drawn towards the marketplace's while those are few."""
+    own, usual = F.get("weekday_orders", _weekday()), F.get("usual_shares", _weekday())
+    return (own + PATTERN_PRIOR_ORDERS * usual) / (F.col("past_orders") + PATTERN_PRIOR_ORDERS)

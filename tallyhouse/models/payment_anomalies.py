@@ -1,24 +1,15 @@
 """How unusual each payment is for its vendor: a histogram-based outlier score (Goldstein and Dengel, 2012)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import hours_between
-from tallyhouse.functions.vocabulary import IS_PAYMENT
+from tallyhouse.functions.vocabulary import has_kind
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.normalize import resolve, with_times
 from tallyhouse.scratch import materialize
 
-# The bin that a payment falls into for each trait. A missing value is a bin of its own.
-TRAITS = {
-    "amount": "sign(amount_ngn) * ceil(log2(1 + abs(amount_ngn)))",
-    "currency": "currency",
-    "method": "lower(method)",
-    "timing": "hour(event_time)",
-    "lateness": "IF(lag_hours < 0, -1, 1) * (1 + floor(log(4, 1 + abs(lag_hours))))",
-}
-
 
 def score_payments(events: DataFrame, quotes: DataFrame, review_bits: float = 12.0) -> DataFrame:
     """Score every payment event, in bits, by how much rarer its traits are than its vendor's commonest ones.
@@ -26,35 +17,53 @@ def score_payments(events: DataFrame, quotes: DataFrame, review_bits: float = 12
     ``score`` adds up the traits, so 0 is a thoroughly ordinary payment and each bit halves the odds.
     ``main_reason`` names the rarest trait, and ``needs_review`` marks scores of ``review_bits`` or more.
     """
-    resolved = resolve(events.where(IS_PAYMENT), "order_id", "full_amount", "currency", "method")
-    payments = materialize(
-        with_times(with_naira(resolved, quotes), arrived_at="ingested_at").selectExpr(
-            "event_id",
-            "order_id",
-            "vendor",
-            "to_date(coalesce(arrived_at, occurred_at)) AS review_day",
-            "occurred_at AS event_time",
-            "naira AS amount_ngn",
-            "currency",
-            "method",
-            f"{hours_between('occurred_at', 'arrived_at')} AS lag_hours",
-        ),
-        "payments",
-    )
-    bins = [f"string({rule}) AS {trait}_bin" for trait, rule in TRAITS.items()]
-    scored = payments.selectExpr("*", "lower(vendor) AS sender", *bins)
+    payments = materialize(_payments(events, quotes), "payments")
+    traits = _trait_bins()
+    bins = {f"{trait}_bin": bin_of_trait.cast("string") for trait, bin_of_trait in traits.items()}
+    scored = payments.withColumns({"sender": F.lower("vendor"), **bins})
+
+    commonest = F.max(F.count("*")).over(Window.partitionBy("sender", "trait"))
     histograms = materialize(
-        scored.unpivot("sender", [f"{trait}_bin" for trait in TRAITS], "trait", "bin")
+        scored.unpivot("sender", list(bins), "trait", "bin")
         .groupBy("sender", "trait", "bin")
-        .agg(*exprs("log2(max(count(*)) OVER (PARTITION BY sender, trait) / count(*)) AS bits")),
+        .agg(F.log2(commonest / F.count("*")).alias("bits")),
         "histograms",
     )
-    for trait in TRAITS:
-        rarity = histograms.where(f"trait = '{trait}_bin'").selectExpr("sender", f"bin AS {trait}_bin", f"bits AS {trait}_score")
-        scored = lookup(scored, rarity, ["sender", f"{trait}_bin"])
-
-    parts = [f"{trait}_score" for trait in TRAITS]
-    rarest = ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in TRAITS)
-    return scored.selectExpr(*payments.columns, *parts, f"{' + '.join(parts)} AS score").selectExpr(
-        "*", f"IF(score > 0, greatest({rarest}).trait, NULL) AS main_reason", f"score >= {review_bits} AS needs_review"
+    for trait in traits:
+        histogram = histograms.where(F.col("trait") == f"{trait}_bin").select("sender", "bin", "bits")
+        scored = lookup(scored, histogram.toDF("sender", f"{trait}_bin", f"{trait}_score"), ["sender", f"{trait}_bin"])
+
+    parts = {trait: F.col(f"{trait}_score") for trait in traits}
+    rarest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in parts.items()))
+    return (
+        scored.select(*payments.columns, *parts.values(), sum(parts.values()).alias("score"))
+        .withColumn("main_reason", F.when(F.col("score") > 0, rarest["trait"]))
+        .withColumn("needs_review", F.col("score") >= review_bits)
     )
+
+
+def _payments(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    resolved = resolve(events.where(has_kind("payment")), "order_id", "full_amount", "currency", "method")
+    return with_times(with_naira(resolved, quotes), arrived_at="ingested_at").select(
+        "event_id",
+        "order_id",
+        "vendor",
+        F.to_date(F.coalesce("arrived_at", "occurred_at")).alias("review_day"),
+        F.col("occurred_at").alias("event_time"),
+        F.col("naira").alias("amount_ngn"),
+        "currency",
+        "method",
+        hours_between("occurred_at", "arrived_at").alias("lag_hours"),
+    )
+
+
+def _trait_bins() -> dict[str, Column]:
+    """The bin that a payment falls into for each trait. A missing value is a bin of its own."""
+    amount, lag = F.col("amount_ngn"), F.col("lag_hours")
+    return {
+        "amount": F.sign(amount) * F.ceil(F.log2(1 + F.abs(amount))),
+        "currency": F.col("currency"),
+        "method": F.lower("method"),
+        "timing": F.hour("event_time"),
+        "lateness": F.when(lag < 0, -1).otherwise(1) * (1 + F.floor(F.log(4.0, 1 + F.abs(lag)))),
+    }

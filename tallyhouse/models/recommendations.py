@@ -8,14 +8,14 @@ neither pairs of products nor customers times products are ever listed.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.analytics.products import DISTINCT_SKUS
-from tallyhouse.functions.sql import exprs
+from tallyhouse.analytics.products import distinct_skus
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.picking import first_per_key, top_per_key
-from tallyhouse.operators.running import row_number, sum_of_key, with_running
+from tallyhouse.operators.running import RowNumber, SumOfKey, with_running
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import replace_table, write_report
 
@@ -33,49 +33,52 @@ def recommend(events: DataFrame, cutoff: date, folder: str, places: int = 10) ->
     purchases = materialize(
         placed_orders(events, "email", "items")
         .where("email IS NOT NULL")
-        .selectExpr("email", "occurred_at", f"explode({DISTINCT_SKUS}) AS sku")
+        .select("email", "occurred_at", F.explode(distinct_skus()).alias("sku"))
         .groupBy("email", "sku")
-        .agg(*exprs(f"min(occurred_at) < '{cutoff}' AS is_past")),
+        .agg((F.min("occurred_at") < cutoff).alias("is_past")),
         "purchases",
     )
     past, later = purchases.where("is_past").drop("is_past"), purchases.where("NOT is_past").drop("is_past")
     offers = materialize(_offers(past, _families(past), places), "offers")
-    scores = offers.groupBy("email", "sku").agg(*exprs("max(score) AS score"))
-    best = top_per_key(scores, ["email"], ["score DESC", "sku"], places).select("email", "position", "sku")
-    best = replace_table(best, f"{folder}/recommendations")
+    scores = offers.repartition("email").groupBy("email", "sku").agg(F.max("score").alias("score"))
+    best = top_per_key(scores, ["email"], [F.desc("score"), "sku"], places).select("email", "position", "sku")
+    written = replace_table(best, f"{folder}/recommendations")
 
     best_sellers = top_per_key(offers.where("family IS NULL"), ["email"], ["place"], places)
-    hits = stack("method", {"model": best, "best_sellers": best_sellers}).join(later, ["email", "sku"], "left_semi")
-    counts = [f"count(DISTINCT IF(method = '{name}', email, NULL)) AS {name}_hits" for name in ("model", "best_sellers")]
-    write_report(hits.selectExpr(*counts), folder, "recommendations")
-    return best
+    write_report(_hits(later, model=written, best_sellers=best_sellers), folder, "recommendations")
+    return written
 
 
 def _families(purchases: DataFrame) -> DataFrame:
     """Each ``sku`` with its ``buyers``, its ``share`` of all purchases and its ``family``."""
     size = max(purchases.count(), 1)
     products = materialize(
-        purchases.groupBy("sku").agg(*exprs("count(*) AS buyers", f"count(*) / {size} AS share")), "products"
+        purchases.groupBy("sku").agg(F.count("*").alias("buyers"), (F.count("*") / size).alias("share")), "products"
     )
+    # A customer has one vote in all, so the guest address counts no more than anyone else.
     anchors = (
         lookup(purchases, products, ["sku"])
         .groupBy("email")
-        .agg(*exprs("max(struct(share, sku)) AS anchor", "1 / count(*) AS vote"))
+        .agg(F.max(F.struct("share", "sku")).alias("anchor"), (1 / F.count("*")).alias("vote"))
         .where("vote < 1")
     )
+    beyond_chance = F.col("votes") / F.col("buyers") - F.col("anchor.share")
     votes = (
         lookup(purchases, anchors, ["email"], "inner")
         .where("sku != anchor.sku")
         .groupBy("sku", "anchor")
-        .agg(*exprs("round(sum(vote), 6) AS votes"))
+        # Rounded so that the order of summing can't decide a tie.
+        .agg(F.round(F.sum("vote"), 6).alias("votes"))
         .join(products, "sku")
-        .selectExpr("sku", "anchor.sku AS leader", "votes / buyers - anchor.share AS beyond_chance")
+        .select("sku", F.col("anchor.sku").alias("leader"), beyond_chance.alias("beyond_chance"))
         .where("beyond_chance > 0")
     )
-    leaders = materialize(first_per_key(votes, ["sku"], ["-beyond_chance", "leader"]).select("sku", "leader"), "leaders")
+    favourites = first_per_key(votes, ["sku"], [-F.col("beyond_chance"), "leader"])
+    leaders = materialize(favourites.select("sku", "leader"), "leaders")
     # A leader may itself follow a better-known product.
     followed = lookup(products.join(leaders, "sku", "left"), leaders.toDF("leader", "head"), ["leader"])
-    return followed.selectExpr("sku", "buyers", "share", "coalesce(head, leader, sku) AS family")
+    family = F.coalesce("head", "leader", "sku")
+    return materialize(followed.select("sku", "buyers", "share", family.alias("family")), "families")
 
 
 def _offers(purchases: DataFrame, products: DataFrame, places: int) -> DataFrame:
@@ -84,24 +87,34 @@ def _offers(purchases: DataFrame, products: DataFrame, places: int) -> DataFrame
     Within a family, and within the shop (the null family), scores follow sales. So looking as far down
     each chart as ``places`` plus the customer's own purchases there misses nothing.
     """
-    on_two_charts = "explode(array(family, NULL)) AS family"
+    on_both_charts = F.explode(F.array("family", F.lit(None)))
     charts = with_running(
-        products.selectExpr("sku", "buyers", "share", "-buyers AS lead", on_two_charts),
+        products.withColumn("family", on_both_charts).withColumn("fewer_buyers", -F.col("buyers")),
         ["family"],
-        ["lead", "sku"],
-        {"place": row_number(), "family_buyers": sum_of_key("buyers")},
+        ["fewer_buyers", "sku"],
+        {"place": RowNumber(), "family_buyers": SumOfKey("buyers")},
     )
+    owned = F.col("owned")
+    taste = F.when(F.isnull("family"), 0).otherwise(owned / F.max(owned).over(Window.partitionBy("email")))
     tastes = (
         lookup(purchases, products, ["sku"])
-        .selectExpr("email", on_two_charts)
+        .withColumn("family", on_both_charts)
         .groupBy("email", "family")
-        .agg(*exprs("count(*) AS owned"))
-        .selectExpr("*", "IF(family IS NULL, 0, owned / max(owned) OVER (PARTITION BY email)) AS taste")
-        .selectExpr("email", "family", "taste", f"explode(sequence(1, owned + {places})) AS place")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("taste", taste)
+        .select("email", "family", "taste", F.explode(F.sequence(F.lit(1), owned + places)).alias("place"))
     )
-    score = f"taste * buyers / (family_buyers + {FAMILY_PRIOR_PURCHASES}) + {SHOP_WEIGHT}D * share AS score"
+    share_of_family = F.col("buyers") / (F.col("family_buyers") + FAMILY_PRIOR_PURCHASES)
+    score = F.col("taste") * share_of_family + SHOP_WEIGHT * F.col("share")
     return (
-        lookup(tastes, charts, ["family", "place"], "inner")
+        lookup(tastes, materialize(charts, "charts"), ["family", "place"], "inner")
         .join(purchases, ["email", "sku"], "left_anti")
-        .selectExpr("email", "sku", "family", "place", score)
+        .select("email", "sku", "family", "place", score.alias("score"))
     )
+
+
+def _hits(later_purchases: DataFrame, **offered: DataFrame) -> DataFrame:
+    """For each way of offering, the number of customers who later bought something that it offered them."""
+    bought = stack("method", offered).join(later_purchases, ["email", "sku"], "left_semi")
+    customers = bought.select("method", "email").distinct()
+    return customers.agg(*(F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in offered))

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.products import DISTINCT_SKUS
-from tallyhouse.functions.sql import exprs
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_LIVE, IS_REFUND
-from tallyhouse.models.training import apply_model, fit_and_save, tokens
+from tallyhouse.analytics.products import distinct_skus
+from tallyhouse.functions.times import duration
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_legacy
+from tallyhouse.models.training import apply_model, fit_and_save, in_first_month, tokens
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.normalize import timed
@@ -29,38 +29,43 @@ def score_orders(events: DataFrame, cutoff: date, folder: str) -> DataFrame:
     The model is saved in ``folder``, beside a report of its ROC area over the first month it scored.
     """
     orders = _labelled_orders(events)
-    past, new = orders.where(f"occurred_at < '{cutoff}'"), orders.where(f"occurred_at >= '{cutoff}'")
+    past, new = orders.where(F.col("occurred_at") < cutoff), orders.where(F.col("occurred_at") >= cutoff)
+    label = F.col("refunded").cast("double").alias("label")
     learner = LogisticRegression(
         regParam=PRIOR_PRECISION / max(past.count(), 1), standardization=False, maxIter=25, tol=1e-4
     )
-    model = fit_and_save(learner, past.selectExpr("tokens", "double(refunded) AS label"), f"{folder}/model")
-    if model:
-        scored = apply_model(model, new).withColumn("risk", vector_to_array("probability")[1])
-    else:
+    model = fit_and_save(learner, past.select("tokens", label), f"{folder}/model")
+    if model is None:
         scored = new.withColumn("risk", F.lit(0.5))
-    scored = replace_table(scored.select("order_id", "occurred_at", "refunded", "risk"), f"{folder}/refund_risk")
+    else:
+        scored = apply_model(model, new).withColumn("risk", vector_to_array("probability")[1])
+    written = replace_table(scored.select("order_id", "occurred_at", "refunded", "risk"), f"{folder}/refund_risk")
 
-    first_month = scored.where(f"occurred_at < add_months('{cutoff}', 1)").selectExpr("risk", "double(refunded) AS label")
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(first_month)
-    report = first_month.agg(*exprs("count(*) AS orders", "count_if(label = 1) AS refunded"))
-    write_report(report.withColumn("roc_area", F.lit(area)), folder, "refund_risk")
-    return scored.drop("occurred_at")
+    judged = written.where(in_first_month(cutoff))
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(judged.select("risk", label))
+    counts = judged.agg(F.count("*").alias("orders"), F.count_if("refunded").alias("refunded"))
+    write_report(counts.withColumn("roc_area", F.lit(area)), folder, "refund_risk")
+    return written.drop("occurred_at")
 
 
 def _labelled_orders(events: DataFrame) -> DataFrame:
-    basket_value = "aggregate(items, 0D, (so_far, item) -> so_far + coalesce(item.qty * item.price, 0))"
-    traits = tokens(vendor="lower(vendor)", currency="currency", value=f"floor(log2({basket_value}))")
-    orders = materialize(
-        placed_orders(events, "currency", "items")
-        .where(IS_LIVE)
-        .selectExpr("order_id", "occurred_at", f"concat({traits}, {DISTINCT_SKUS}) AS tokens"),
-        "orders",
-    )
-    refunds = timed(events.where(IS_REFUND), "order_id").where(HAS_KNOWN_ORDER)
+    """Each live order's ``tokens``, and whether it was ``refunded`` within the window."""
+    placed = placed_orders(events, "currency", "items").where(~is_legacy())
+    orders = materialize(placed.select("order_id", "occurred_at", _order_tokens().alias("tokens")), "orders")
+    refunds = timed(events.where(has_kind("refund")), "order_id").where(has_known_order())
+    placed_at = F.col("occurred_at")
     refunded = (
-        lookup(refunds.selectExpr("order_id", "occurred_at AS refunded_at"), orders, ["order_id"], "inner")
-        .where(f"refunded_at BETWEEN occurred_at AND occurred_at + INTERVAL {REFUND_WINDOW_DAYS} DAYS")
-        .selectExpr("order_id", "true AS refunded")
+        lookup(refunds.withColumnRenamed("occurred_at", "refunded_at"), orders, ["order_id"], "inner")
+        .where(F.col("refunded_at").between(placed_at, placed_at + duration(days=REFUND_WINDOW_DAYS)))
+        .select("order_id", F.lit(True).alias("refunded"))
         .distinct()
     )
     return materialize(orders.join(refunded, "order_id", "left").fillna(False), "labelled")
+
+
+def _order_tokens() -> Column:
+    basket_value = F.aggregate(
+        "items", F.lit(0.0), lambda so_far, item: so_far + F.coalesce(item["qty"] * item["price"], F.lit(0.0))
+    )
+    traits = tokens(vendor=F.lower("vendor"), currency=F.col("currency"), value=F.floor(F.log2(basket_value)))
+    return F.concat(traits, distinct_skus())

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, total
+from tallyhouse.functions.money import total
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.scratch import materialize
@@ -20,36 +20,39 @@ def segment_customers(events: DataFrame, quotes: DataFrame, folder: str, segment
     Measures are compared on a standardised log scale, so that a few big spenders don't get a segment each.
     """
     customers = _measures(events, quotes)
-    moments = customers.selectExpr(
-        *(f"struct(avg(log1p({name})) AS mean, stddev_pop(log1p({name})) AS spread) AS {name}" for name in MEASURES)
-    ).first()
-    axes = [
-        f"(log1p({name}) - {moments[name].mean}D) / {moments[name].spread}D" if moments[name].spread else "0D"
-        for name in MEASURES
-    ]
-    points = customers.selectExpr("*", f"array({', '.join(axes)}) AS point")
-    if any(moments[name].spread for name in MEASURES):
+    scales = [F.log1p(name) for name in MEASURES]
+    moments = customers.select(*(F.struct(F.avg(scale), F.stddev_pop(scale)) for scale in scales)).first()
+    axes = [(scale - mean) / spread if spread else F.lit(0.0) for scale, (mean, spread) in zip(scales, moments)]
+    points = customers.withColumn("point", F.array(*axes))
+    if any(spread for _, spread in moments):
         features = points.withColumn("features", array_to_vector("point"))
         model = KMeans(k=segments, seed=0, tol=1e-2, predictionCol="segment").fit(features)
         assigned = model.transform(features).drop("features")
     else:
         assigned = points.withColumn("segment", F.lit(0))
 
-    assigned = replace_table(assigned, f"{folder}/customer_segments")
-    centre = ", ".join(f"avg(point[{axis}])" for axis in range(len(MEASURES)))
-    means = [f"avg({name}) AS mean_{name}" for name in MEASURES]
-    profile = assigned.groupBy("segment").agg(*exprs("count(*) AS customers", f"array({centre}) AS centre", *means))
-    replace_table(profile, f"{folder}/segment_centres")
-    return assigned.drop("point")
+    written = replace_table(assigned, f"{folder}/customer_segments")
+    centres = written.groupBy("segment").agg(
+        F.count("*").alias("customers"),
+        F.array(*(F.avg(F.get("point", axis)) for axis in range(len(MEASURES)))).alias("centre"),
+        *(F.avg(name).alias(f"mean_{name}") for name in MEASURES),
+    )
+    replace_table(centres, f"{folder}/segment_centres")
+    return written.drop("point")
 
 
 def _measures(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each email's ``MEASURES``. Recency counts back from the latest order of all, and spend skips credits."""
     orders = placed_orders(events, "email", "full_amount", "currency").where("email IS NOT NULL")
-    spend = f"{total('naira', where='naira > 0')} AS spend_ngn"
     customers = materialize(
-        with_naira(orders, quotes).groupBy("email").agg(*exprs("max(occurred_at) AS last", "count(*) AS orders", spend)),
+        with_naira(orders, quotes)
+        .groupBy("email")
+        .agg(
+            F.max("occurred_at").alias("last_order_at"),
+            F.count("*").alias("orders"),
+            total("naira", where=F.col("naira") > 0).alias("spend_ngn"),
+        ),
         "customers",
     )
-    return customers.withColumn("latest", customers.selectExpr("max(last)").scalar()).selectExpr(
-        "email", "datediff(latest, last) AS recency_days", "orders", "spend_ngn"
-    )
+    recency = F.datediff(customers.select(F.max("last_order_at")).scalar(), "last_order_at")
+    return customers.select("email", recency.alias("recency_days"), "orders", "spend_ngn")

@@ -1,17 +1,27 @@
 """Fitting, saving and applying models whose features are hashed words."""
 
+from datetime import date
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Hashing needs no vocabulary, so a value that training never saw still gets a score.
 FEATURE_SLOTS = 2**15
 
 
-def tokens(**values: str) -> str:
-    """SQL for an array of ``name=value`` words. A null is a value like any other."""
-    words = ", ".join(f"concat('{name}=', coalesce(string({value}), ''))" for name, value in values.items())
-    return f"array({words})"
+def tokens(**values: Column) -> Column:
+    """An array of ``name=value`` words. A null is a value like any other."""
+    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+
+
+def in_first_month(cutoff: date) -> Column:
+    """Whether an order scored from ``cutoff`` on is in the month that the model is judged by.
+
+    Later orders have had too little time for their outcome to be known.
+    """
+    return F.col("occurred_at") < F.add_months(F.lit(cutoff), 1)
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model | None:
@@ -24,6 +34,7 @@ def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model
 
 
 def apply_model(model: Model, rows: DataFrame) -> DataFrame:
+    """Add the model's output columns to rows that have ``tokens``."""
     return model.transform(_with_features(rows))
 
 

@@ -3,9 +3,10 @@
 All bits of a value lie in one word. Building is therefore an aggregation, and probing an equi-join.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from tallyhouse.functions.sql import exprs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Together these give under 1% false positives at about 2.6 stored bytes per value.
 VALUES_PER_WORD = 5
@@ -16,24 +17,30 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
     """The non-zero words of a filter over ``column``: ``word``, ``bits``, and the filter's length in ``words``."""
     words = rows.count() // VALUES_PER_WORD + 1
     return (
-        rows.groupBy(*exprs(f"{_word(column, words)} AS word"))
-        .agg(*exprs(f"bit_or({_mask(column)}) AS bits", f"{words}L AS words"))
+        rows.groupBy(_word(column, words).alias("word"))
+        .agg(F.bit_or(_mask(column)).alias("bits"), F.lit(words).cast("long").alias("words"))
         .sortWithinPartitions("word")
     )
 
 
 def probe_filter(rows: DataFrame, column: str, bloom: DataFrame, result: str) -> DataFrame:
     """Add a boolean ``result``, which is false only if the filter was built without the row's value."""
-    first = bloom.select("words").first()
-    slots = rows.selectExpr("*", f"{_word(column, first.words if first else 1)} AS word", f"{_mask(column)} AS mask")
-    return slots.join(bloom, "word", "left").selectExpr(*rows.columns, f"(bits & mask) <=> mask AS {result}")
+    any_word = bloom.select("words").first()
+    mask = _mask(column)
+    return (
+        rows.withColumn("word", _word(column, any_word.words if any_word else 1))
+        .join(bloom, "word", "left")
+        .select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias(result))
+    )
 
 
-def _word(column: str, words: int) -> str:
-    return f"pmod(xxhash64({column}), {words}L)"
+def _word(column: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(column), words)
 
 
-def _mask(column: str) -> str:
-    second_hash = f"xxhash64({column}, 'bits')"
-    positions = (f"int(shiftright({second_hash}, {6 * n}) & 63)" for n in range(BITS_PER_VALUE))
-    return " | ".join(f"shiftleft(1L, {position})" for position in positions)
+def _mask(column: str) -> Column:
+    """The value's bits within its word. Each six bits of a second hash choose one of the 64."""
+    second_hash, lowest_bit = F.xxhash64(column, F.lit("bits")), F.lit(1).cast("long")
+    places = (F.shiftright(second_hash, 6 * nth).bitwiseAND(63).cast("int") for nth in range(BITS_PER_VALUE))
+    bits = (F.call_function("shiftleft", lowest_bit, place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -15,18 +15,21 @@ CALENDAR_END = date(2026, 12, 31)
 
 
 def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """One row per day from ``start`` to ``end``, both included."""
-    days = spark.range((end - start).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add(DATE '{start}', int(id)) AS date_id").selectExpr(
-        "date_id", *(f"bigint({part}(date_id)) AS {part}" for part in ("year", "month", "day"))
+    """``date_id``, ``year``, ``month`` and ``day`` of every day from ``start`` to ``end``, both included."""
+    date_id = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return spark.range((end - start).days + 1, numPartitions=1).select(
+        date_id.alias("date_id"),
+        F.year(date_id).cast("long").alias("year"),
+        F.month(date_id).cast("long").alias("month"),
+        F.day(date_id).cast("long").alias("day"),
     )
 
 
 def fill_days(daily: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Give every key a row for each ``day`` between the table's first and last, with 0 in new rows."""
     daily = materialize(daily, "daily")
-    span = daily.selectExpr("sequence(min(day), max(day)) AS days")
+    span = daily.select(F.sequence(F.min("day"), F.max("day")).alias("days"))
     if key:
-        span = daily.select(*key).distinct().select(*key, span.scalar().alias("days"))
+        span = daily.select(*key).distinct().withColumn("days", span.scalar())
     grid = span.select(*key, F.explode("days").alias("day"))
     return lookup(grid, daily, [*key, "day"]).fillna(0)

@@ -6,8 +6,8 @@ and even a long chain takes only logarithmically many.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
@@ -17,22 +17,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     links = materialize(_distinct_links(links), "links")
     while not links.isEmpty():
-        lowest = f"min_by(other, struct(xxhash64(other, {len(renamings)}), other)) AS component"
-        ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        names = materialize(ends.groupBy("node").agg(*exprs(lowest)), "names")
+        names = materialize(_draw_names(links, step=len(renamings)), "names")
         renamings.append(names)
         links = materialize(_distinct_links(_rename(_rename(links, "a", names), "b", names)), "links")
 
-    components = renamings.pop() if renamings else links.selectExpr("a AS node", "b AS component")
+    # Going backwards, each renaming is joined only with the smaller ones that came after it.
+    components = renamings.pop() if renamings else links.toDF("node", "component")
     for names in reversed(renamings):
         components = _rename(names, "component", components)
     return components
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _draw_names(links: DataFrame, step: int) -> DataFrame:
+    """Lots are hashes, so a task that is run again draws the same ones."""
+    lots = (F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("name")) for end in ("a", "b"))
+    return (
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+        .groupBy("node")
+        .agg(F.min("lowest")["name"].alias("component"))
+    )
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    renamed = lookup(rows, names.selectExpr(f"node AS {column}", "component AS renamed"), [column])
-    return renamed.selectExpr(*(f"coalesce(renamed, {name}) AS {name}" if name == column else name for name in rows.columns))
+    renamed = lookup(rows, names.toDF(column, "renamed"), [column])
+    return renamed.withColumn(column, F.coalesce("renamed", column)).drop("renamed")

@@ -10,10 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
@@ -22,18 +21,26 @@ MAX_BROADCAST_NODES = 2_000_000
 
 
 def neighbour_counts(groups: DataFrame) -> DataFrame:
-    """How many other nodes share a group with each ``node``, as the union of its groups' bitmaps."""
-    words = """transform(array_distinct(transform(members, member -> shiftright(member, 6))), word -> struct(
-        word,
-        aggregate(members, 0L, (bits, member) ->
-            IF(shiftright(member, 6) = word, bits | shiftleft(1L, int(member & 63)), bits)) AS bits))"""
+    """How many other nodes share a group with each ``node``, as the union of its groups' bitmaps.
+
+    A bitmap is held as its non-zero 64-bit words, one row each, so a popular node is spread over tasks.
+    """
+
+    def word_of(member: Column) -> Column:
+        return F.shiftright(member, 6)
+
+    def with_member(bits: Column, member: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), member.bitwiseAND(63).cast("int"))
+        return F.when(word_of(member) == F.col("word"), bits.bitwiseOR(bit)).otherwise(bits)
+
     return (
-        groups.selectExpr("members", f"inline({words}) AS (word, bits)")
-        .selectExpr("explode(members) AS node", "word", "bits")
+        groups.select("members", F.explode(F.array_distinct(F.transform("members", word_of))).alias("word"))
+        .withColumn("bits", F.aggregate("members", F.lit(0).cast("long"), with_member))
+        .select(F.explode("members").alias("node"), "word", "bits")
         .groupBy("node", "word")
-        .agg(*exprs("bit_count(bit_or(bits)) AS found"))
+        .agg(F.bit_count(F.bit_or("bits")).alias("found"))
         .groupBy("node")
-        .agg(*exprs("sum(found) - 1 AS neighbours"))
+        .agg((F.sum("found") - 1).alias("neighbours"))
     )
 
 
@@ -47,11 +54,16 @@ def page_rank(
     """Add each ``node``'s weighted PageRank ``score``, to a relative error of at most ``tolerance``.
 
     A node without links spreads its score over all nodes, so every node gets the same ``floor`` from
-    those and from teleporting. The scores of linked nodes then solve ``x = floor + damping * W (x / degree)``.
+    those and from teleporting. As multiples of that floor, the scores of linked nodes then solve
+    ``x = 1 + damping * W (x / degree)``, where W holds the link weights.
     """
-    degree = "double(sum(weight * (size(members) - 1))) AS degree"
-    memberships = groups.selectExpr("*", "explode(members) AS node")
-    degrees = materialize(memberships.groupBy("node").agg(*exprs(degree)).where("degree > 0"), "degrees")
+    degrees = materialize(
+        groups.select(F.explode("members").alias("node"), (F.col("weight") * (F.size("members") - 1)).alias("links"))
+        .groupBy("node")
+        .agg(F.sum("links").cast("double").alias("degree"))
+        .where("degree > 0"),
+        "degrees",
+    )
     size, linked = max(nodes.count(), 1), degrees.count()
     floor = (1 - damping) / (size - damping * (size - linked))
     solve = _solve_by_broadcast if linked <= max_broadcast_nodes else _solve_by_joins
@@ -99,21 +111,31 @@ def _multiply(groups: DataFrame, nodes: np.ndarray, vector: np.ndarray) -> np.nd
 
 def _solve_by_joins(groups: DataFrame, degrees: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The same solution with the scores as a table: power iteration with Chebyshev acceleration."""
-    numbered = groups.withColumn("group", F.monotonically_increasing_id())
-    memberships = materialize(numbered, "groups").selectExpr("group", "weight", "explode(members) AS node")
-    state, momentum = degrees.selectExpr("*", "1D AS multiple", "1D AS earlier"), None
+    numbered = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+    memberships = numbered.select("group", "weight", F.explode("members").alias("node"))
+    multiple, earlier, target, part = map(F.col, ("multiple", "earlier", "target", "part"))
+    from_others = F.sum(part).over(Window.partitionBy("group")) - part
+
+    state = degrees.withColumns({"multiple": F.lit(1.0), "earlier": F.lit(1.0)})
+    weights = _chebyshev_weights(damping)
     while True:
-        received = (
-            lookup(memberships, state.selectExpr("node", "multiple / degree AS part"), ["node"], "inner")
-            .selectExpr("node", "weight * (sum(part) OVER (PARTITION BY group) - part) AS received")
+        targets = (
+            lookup(memberships, state.select("node", (multiple / F.col("degree")).alias("part")), ["node"], "inner")
+            .select("node", (F.col("weight") * from_others).alias("received"))
             .groupBy("node")
-            .agg(*exprs(f"1 + double({damping}) * sum(received) AS target"))
+            .agg((1 + damping * F.sum("received")).alias("target"))
         )
-        state = materialize(state.join(received, "node"), "scores")
-        if state.where(f"abs(target - multiple) > double({tolerance})").isEmpty():
+        state = materialize(state.join(targets, "node"), "scores")
+        if state.where(F.abs(target - multiple) > tolerance).isEmpty():
             return state.select("node", "multiple")
-        weight = 1.0 if momentum is None else 1 / (1 - damping**2 * momentum / 4)
-        momentum = 2.0 if momentum is None else weight
-        state = state.selectExpr(
-            "node", "degree", f"earlier + double({weight}) * (target - earlier) AS multiple", "multiple AS earlier"
-        )
+        advanced = earlier + next(weights) * (target - earlier)
+        state = state.select("node", "degree", advanced.alias("multiple"), multiple.alias("earlier"))
+
+
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
+    """How far each step overshoots its target."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spectral_radius**2 * weight / 4)
+        yield weight

@@ -6,7 +6,7 @@ are ordered in one window and broadcast, and the events are never shuffled.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendars import CALENDAR_END, CALENDAR_START, date_dimension
@@ -14,27 +14,30 @@ from tallyhouse.operators.calendars import CALENDAR_END, CALENDAR_START, date_di
 
 def daily_rates(quotes: DataFrame, until: date) -> DataFrame:
     """``rate_date`` and ``usdngn`` for each ``day`` from the first quote up to ``until``."""
-    last_day = f"least(date_sub(lead(rate_date) OVER (ORDER BY rate_date), 1), DATE '{until}')"
+    next_quoted = F.lead("rate_date").over(Window.orderBy("rate_date"))
     return (
-        quotes.where(f"rate_date <= DATE '{until}'")
-        .selectExpr("rate_date", "usdngn", f"{last_day} AS last_day")
-        .selectExpr("explode(sequence(rate_date, last_day)) AS day", "rate_date", "usdngn")
+        quotes.where(F.col("rate_date") <= until)
+        .withColumn("last_day", F.least(F.date_sub(next_quoted, 1), F.lit(until)))
+        .select(F.explode(F.sequence("rate_date", "last_day")).alias("day"), "rate_date", "usdngn")
     )
 
 
 def rate_calendar(quotes: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """The rate in force on every day of the calendar; null before the first quote."""
-    days = date_dimension(quotes.sparkSession, start, end).selectExpr("date_id AS day")
-    return days.join(daily_rates(quotes, end), "day", "left").selectExpr("*", "rate_date < day AS rate_is_stale")
+    """The rate in force on every day of the calendar, and whether it was quoted earlier; null before the first."""
+    days = date_dimension(quotes.sparkSession, start, end).select(F.col("date_id").alias("day"))
+    rated = days.join(F.broadcast(daily_rates(quotes, end)), "day", "left")
+    return rated.withColumn("rate_is_stale", F.col("rate_date") < F.col("day"))
 
 
 def with_naira(events: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add ``usdngn``, ``rate_date`` and the ``naira`` value of ``full_amount`` to timed events.
+    """Add ``usdngn``, ``rate_date`` and the ``naira`` value of ``full_amount`` to resolved events.
 
-    ``naira`` is null for currencies other than NGN and USD, and for dollars before the first quote.
+    ``naira`` is null for currencies other than NGN and USD, and for dollars without a rate in force.
     """
     last_quoted = quotes.agg(F.max("rate_date")).first()[0] or CALENDAR_START
     rates = daily_rates(quotes, last_quoted).withColumnRenamed("day", "_rate_day")
-    same_day = F.expr(f"least(to_date(occurred_at), DATE '{last_quoted}') = _rate_day")
-    naira = "CASE currency WHEN 'NGN' THEN full_amount WHEN 'USD' THEN full_amount * usdngn END AS naira"
-    return events.join(F.broadcast(rates), same_day, "left").drop("_rate_day").selectExpr("*", naira)
+    day, amount, currency = F.to_date("occurred_at"), F.col("full_amount"), F.col("currency")
+    rate_day = F.when(day > last_quoted, last_quoted).otherwise(day)
+    naira = F.when(currency == "NGN", amount).when(currency == "USD", amount * F.col("usdngn"))
+    rated = events.join(F.broadcast(rates), rate_day == F.col("_rate_day"), "left")
+    return rated.drop("_rate_day").withColumn("naira", naira)

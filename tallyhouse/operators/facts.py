@@ -2,53 +2,51 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.vocabulary import HAS_KNOWN_ORDER, IS_CREATION, IS_ORDER, IS_PAYMENT, IS_REFUND, IS_SHIPMENT
-from tallyhouse.operators.normalize import IS_SOUND, resolve, timed
+from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_creation
+from tallyhouse.operators.normalize import is_sound, resolve, timed
 from tallyhouse.operators.picking import first_per_key, last_per_key
 from tallyhouse.schemas import ENVELOPE, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, TableSpec
 
-# An order's current event has the greatest time *as it was written*, and one without a time beats all.
-# Published revenue figures rest on this rule, so mixed time formats are deliberately not reconciled.
-CURRENT_EVENT_ORDER = ("event_time IS NULL", "event_time", "event_id")
-
-REJECTED_EVENT = ", ".join(f"{name} STRING" for name in (*ENVELOPE, "reason"))
-
 
 class Routing(NamedTuple):
-    """Which events feed a fact, and the payload field behind each of its payload columns."""
+    """The kind of event that feeds a fact, and the payload field behind each of its payload columns."""
 
-    condition: str
+    kind: str
     fields: dict[str, str]
 
 
 ROUTING = {
-    FACT_ORDERS.name: Routing(IS_ORDER, {"order_id": "order_id", "amount": "amount"}),
-    FACT_PAYMENTS.name: Routing(IS_PAYMENT, {"order_id": "order_id", "amount": "amount", "status": "status"}),
-    FACT_REFUNDS.name: Routing(IS_REFUND, {"order_id": "order_id", "amount": "amount", "reason": "reason"}),
-    FACT_SHIPMENTS.name: Routing(IS_SHIPMENT, {"order_id": "order_id", "carrier": "carrier", "status": "stage"}),
+    FACT_ORDERS.name: Routing("order", {"order_id": "order_id", "amount": "amount"}),
+    FACT_PAYMENTS.name: Routing("payment", {"order_id": "order_id", "amount": "amount", "status": "status"}),
+    FACT_REFUNDS.name: Routing("refund", {"order_id": "order_id", "amount": "amount", "reason": "reason"}),
+    FACT_SHIPMENTS.name: Routing("shipment", {"order_id": "order_id", "carrier": "carrier", "status": "stage"}),
 }
 
 
 def routed_to(events: DataFrame, *facts: TableSpec) -> DataFrame:
     """The events that feed at least one of ``facts``."""
-    return events.where(" OR ".join(ROUTING[fact.name].condition for fact in facts))
+    return events.where(has_kind(*(ROUTING[fact.name].kind for fact in facts)))
 
 
 def resolve_for(events: DataFrame, *facts: TableSpec) -> DataFrame:
     """Resolve what ``facts`` need in one pass. Only unsound events keep their payload, for quarantine."""
     fields = dict.fromkeys(field for fact in facts for field in ROUTING[fact.name].fields.values())
-    return resolve(events, *fields).withColumn("payload", F.expr(f"IF({IS_SOUND}, NULL, payload)"))
+    return without_sound_payloads(resolve(events, *fields))
+
+
+def without_sound_payloads(resolved: DataFrame) -> DataFrame:
+    """Drop what only quarantine needs from the sound events, which is most of their size."""
+    return resolved.withColumns({name: F.when(~is_sound(), F.col(name)) for name in ("payload", "ingested_at")})
 
 
 def fact_rows(resolved: DataFrame, fact: TableSpec) -> DataFrame:
     """The fact's declared columns: a row per sound event, or per order id for the order fact."""
-    routing = ROUTING[fact.name]
-    rows = current_order_events(resolved) if fact == FACT_ORDERS else resolved.where(IS_SOUND).where(routing.condition)
-    sources = routing.fields | {"event_time": "occurred_at"}
-    return rows.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in fact.names))
+    rows = current_order_events(resolved) if fact == FACT_ORDERS else routed_to(resolved, fact).where(is_sound())
+    sources = ROUTING[fact.name].fields | {"event_time": "occurred_at"}
+    return rows.select(*(sources.get(name, name) for name in fact.names)).toDF(*fact.names)
 
 
 def build_fact(events: DataFrame, fact: TableSpec) -> DataFrame:
@@ -56,15 +54,30 @@ def build_fact(events: DataFrame, fact: TableSpec) -> DataFrame:
     return fact_rows(resolve_for(routed_to(events, fact), fact), fact)
 
 
+def money_columns() -> list[Column | str]:
+    """The columns for listing payments and refunds together, with the status or reason as ``label``."""
+    return ["event_id", "order_id", "event_time", "amount", F.coalesce("status", "reason").alias("label"), "vendor"]
+
+
 def rejected_events(resolved: DataFrame) -> DataFrame:
     """Quarantine rows: the envelope of each unsound event, and the reason."""
-    return resolved.where(f"NOT {IS_SOUND}").selectExpr(*ENVELOPE, "problem AS reason")
+    return resolved.where(~is_sound()).select(*ENVELOPE, F.col("problem").alias("reason"))
+
+
+def order_event_rank() -> Column:
+    """Of an order's events, the current one ranks highest.
+
+    It has the greatest time *as it was written*, and one without a time beats all. Published revenue
+    figures rest on this rule, so mixed time formats are deliberately not reconciled.
+    """
+    return F.struct(F.isnull("event_time"), "event_time", "event_id")
 
 
 def current_order_events(resolved: DataFrame) -> DataFrame:
     """The current sound order event of each order id. Null and UNKNOWN are one id each."""
-    columns = ("order_id", "event_id", "event_time", "occurred_at", "amount", "vendor")
-    return last_per_key(resolved.where(IS_SOUND).where(IS_ORDER).select(*columns), ["order_id"], CURRENT_EVENT_ORDER)
+    candidates = routed_to(resolved, FACT_ORDERS).where(is_sound())
+    narrow = candidates.select("order_id", "event_id", "event_time", "occurred_at", "amount", "vendor")
+    return last_per_key(narrow, ["order_id"], [order_event_rank()])
 
 
 def placed_orders(events: DataFrame, *fields: str) -> DataFrame:
@@ -72,6 +85,6 @@ def placed_orders(events: DataFrame, *fields: str) -> DataFrame:
 
     Updates and repeated creations change nothing here.
     """
-    creations = timed(events.where(IS_CREATION), "order_id", *fields).where(HAS_KNOWN_ORDER)
+    creations = timed(events.where(is_creation()), "order_id", *fields).where(has_known_order())
     narrow = creations.select("order_id", "occurred_at", "event_id", "vendor", *fields)
     return first_per_key(narrow, ["order_id"], ["occurred_at", "event_id"]).drop("event_id")

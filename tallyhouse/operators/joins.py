@@ -1,6 +1,7 @@
 """Combining tables: joins in which a hot key doesn't end up in one task, and unions."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     when Spark has measured it as small.
     """
     aliases = {name: f"_{name}_looked_up" for name in key}
-    condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    same_key = reduce(operator.and_, (F.equal_null(name, alias) for name, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -25,6 +26,6 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def stack(label: str, parts: dict[str, DataFrame]) -> DataFrame:
+def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`union_all`, with each part's name in a first column called ``label``."""
-    return union_all(*(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in parts.items()))
+    return union_all(*(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))

@@ -1,66 +1,88 @@
-"""Turning raw events into typed columns, whatever keys and time formats their vendors used."""
+"""Turning raw events into typed columns, whatever keys and time formats their vendors used.
 
-from pyspark.sql import DataFrame
+An event is *sound* if its payload is a JSON object and its time is readable or absent. It is *timed*
+if it is sound and has a time.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values
 from tallyhouse.functions.fields import FIELDS, Field
-from tallyhouse.functions.sql import computed_once
 from tallyhouse.functions.times import to_time
 
-IS_SOUND = "(problem IS NULL)"
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns`` so that later filters don't compute them again.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, which
+    would parse the same JSON once per mention. Filters on a generator's output stay above it, so the
+    columns are passed through one. Filters on the other columns still reach the scan.
+    """
+    names = ", ".join(columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
+def with_members(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
+    """Add ``_parsed``, and ``_members`` with the variant under each key; null unless ``source`` is a JSON object."""
+    parsed = rows.withColumn("_parsed", F.expr(json_values.parse_guarded(source)))
+    return parsed.withColumn("_members", F.expr(json_values.members("_parsed", source, keys)))
 
 
 def with_fields(rows: DataFrame, *names: str, **custom: Field) -> DataFrame:
     """Add ``is_object`` and payload fields: those of ``FIELDS`` by name, and any ``custom`` ones.
 
     The ``payload`` column is parsed once and only the needed keys are read. All fields are null
-    unless it is a JSON object. Filters on the other columns still reach the scan.
+    unless it is a JSON object.
     """
     fields = {name: FIELDS[name] for name in names} | custom
     keys = [key for field in fields.values() for key in field.top_level_keys]
-    kept = rows.columns
-    choices = [f"{field.choose('_members')} AS _{name}" for name, field in fields.items()]
-    values = {name: f"IF(_is_object, {field.convert(f'_{name}')}, NULL)" for name, field in fields.items()}
-    return (
-        rows.selectExpr("*", f"{json_values.parse_guarded('payload')} AS _parsed")
-        .selectExpr(*kept, f"{json_values.members('_parsed', 'payload', keys)} AS _members")
-        .selectExpr(*kept, "_members IS NOT NULL AS _is_object", *choices)
-        .selectExpr(*kept, computed_once(is_object="_is_object", **values))
-    )
+    choices = {f"_{name}": F.expr(field.choose("_members")) for name, field in fields.items()}
+    typed = {name: F.expr(f"IF(_members IS NULL, NULL, {field.convert(f'_{name}')})") for name, field in fields.items()}
+    chosen = with_members(rows, "payload", keys).withColumns(choices)
+    return compute_once(chosen, is_object=F.isnotnull("_members"), **typed).drop("_parsed", "_members", *choices)
 
 
-def with_entries(rows: DataFrame) -> DataFrame:
-    """Keep rows whose payload is a JSON object, and add its top-level keys and values as ``entries``."""
-    return (
-        rows.selectExpr("*", f"{json_values.parse_guarded('payload')} AS _parsed")
-        .selectExpr(*rows.columns, computed_once(entries=json_values.entries("_parsed", "payload")))
-        .where("entries IS NOT NULL")
-    )
+def with_keys(rows: DataFrame) -> DataFrame:
+    """Keep rows whose payload is a JSON object, and add its distinct top-level ``keys``."""
+    # No value is needed, so values are read as a type that is quick to rule out.
+    return with_entries(rows, "STRUCT<_: INT>").withColumn("keys", F.map_keys("entries")).drop("entries")
+
+
+def with_entries(rows: DataFrame, value_type: str = "VARIANT") -> DataFrame:
+    """Keep rows whose payload is a JSON object, and add ``entries``, a map of its top-level keys and values."""
+    parsed = rows.withColumn("entries", F.expr(json_values.parse_guarded("payload")))
+    entries = F.expr(json_values.entries("entries", "payload", value_type))
+    return compute_once(parsed, entries=entries).where("entries IS NOT NULL")
 
 
 def with_times(rows: DataFrame, **texts: str) -> DataFrame:
     """Add timestamps read from text columns, as in ``with_times(events, arrived_at="ingested_at")``."""
-    return rows.selectExpr("*", computed_once(**{name: to_time(text) for name, text in texts.items()}))
+    return compute_once(rows, **{name: to_time(text) for name, text in texts.items()})
 
 
 def resolve(events: DataFrame, *names: str, **custom: Field) -> DataFrame:
-    """All events with ``occurred_at``, the asked payload fields, and the ``problem`` of unsound ones.
-
-    An event is sound if its payload is a JSON object and its time is readable or absent.
-    """
-    return with_fields(with_times(events, occurred_at="event_time"), *names, **custom).selectExpr(
-        "*",
+    """All events with ``occurred_at``, the asked payload fields, and the ``problem`` of unsound ones."""
+    problem = F.expr(
         """CASE WHEN NOT is_object THEN 'bad_payload'
-                WHEN event_time IS NOT NULL AND occurred_at IS NULL THEN 'bad_time' END AS problem""",
+                WHEN event_time IS NOT NULL AND occurred_at IS NULL THEN 'bad_time' END"""
     )
+    return with_fields(with_times(events, occurred_at="event_time"), *names, **custom).withColumn("problem", problem)
+
+
+def is_sound() -> Column:
+    """Whether a resolved event has no problem."""
+    return F.isnull("problem")
 
 
 def sound(events: DataFrame, *names: str, **custom: Field) -> DataFrame:
     """The sound events, resolved."""
-    return resolve(events, *names, **custom).where(IS_SOUND)
+    return resolve(events, *names, **custom).where(is_sound())
 
 
 def timed(events: DataFrame, *names: str, **custom: Field) -> DataFrame:
-    """The sound events that have a time, resolved."""
+    """The timed events, with ``occurred_at`` and the asked payload fields."""
     dated = with_times(events, occurred_at="event_time").where("occurred_at IS NOT NULL")
     return with_fields(dated, *names, **custom).where("is_object")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.running import sum_of_key, sum_so_far, with_running
+from tallyhouse.operators.running import SumOfKey, SumSoFar, with_running
+from tallyhouse.scratch import materialize
 
 
 def distribution(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -13,11 +14,11 @@ def distribution(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
     Spark's exact percentile keeps all values of a group in one task's memory; this spreads them.
     """
-    frequencies = rows.groupBy(*key, value).agg(*exprs("count(*) AS frequency"))
-    sums = {"at_or_below": sum_so_far("frequency"), "group_size": sum_of_key("frequency")}
+    frequencies = materialize(rows.groupBy(*key, value).agg(F.count("*").alias("frequency")), "frequencies")
+    sums = {"at_or_below": SumSoFar("frequency"), "group_size": SumOfKey("frequency")}
     return with_running(frequencies, key, [value], sums)
 
 
-def percentile(value: str, percent: int) -> str:
+def percentile(value: str, percent: int) -> Column:
     """An aggregate over :func:`distribution`: the smallest value that ``percent`` of rows don't exceed."""
-    return f"min({value}) FILTER (WHERE at_or_below * 100 >= group_size * {percent})"
+    return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col(value)))

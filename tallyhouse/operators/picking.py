@@ -1,32 +1,33 @@
 """One row, or the first few rows, per key. Each task reduces its own rows before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, struct_of
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that sorts last by ``order``. Also works on a stream."""
+    return _pick(F.max_by, rows, key, order)
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts last by the ``order`` expressions. Also works on a stream."""
-    return _pick("max_by", rows, key, order)
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that sorts first by ``order``."""
+    return _pick(F.min_by, rows, key, order)
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts first by the ``order`` expressions."""
-    return _pick("min_by", rows, key, order)
 
-
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each key by SQL sort terms, numbered in ``position``.
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each key, numbered in ``position``.
 
     Spark applies limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` on the map side too.
     """
-    position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{position} AS position").where(f"position <= {limit}")
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def _pick(aggregate: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(
+    aggregate: Callable[[Column, Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    picked = f"{aggregate}({struct_of(others)}, {struct_of(order)}) AS picked"
-    return rows.groupBy(*key).agg(*exprs(picked)).select(*key, "picked.*")
+    picked = aggregate(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*key).agg(picked.alias("picked")).select(*key, "picked.*")

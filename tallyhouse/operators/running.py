@@ -3,20 +3,18 @@
 A plain window sorts all rows of a key in one task. Here a small sample finds the hot keys and cuts
 their rows into consecutive blocks. Each block gets a window of its own, and what it needs from the
 other blocks (their sum, their last value) comes from a table with one row per block. The sample
-only decides where the cuts lie: any cuts give the same result.
+only decides where the cuts lie: any cuts give the same result, and no row is left out.
 """
 
+from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.sql import exprs, struct_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
 from tallyhouse.session import task_slots
 
 # Bounds the collected sample, and with it the broadcast table of blocks, at any data size.
@@ -25,68 +23,133 @@ CUTS_PER_TASK = 16
 # A key that is sampled this often holds a noticeable part of one task's share.
 HOT_KEY_HITS = 3
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+class Running(ABC):
+    """A running ``value``: how it is found within one block, and how the other blocks add to that."""
 
-class Running(NamedTuple):
-    """One running value, as SQL templates over the value ``x``, the window ``w`` and the sort ``order``."""
+    def __init__(self, value: Column | str):
+        self.value = F.col(value) if isinstance(value, str) else value
 
-    value: str
-    within_block: str
-    block_summary: str
-    from_other_blocks: str
-    combined: str = "coalesce({inner}, {outer})"
+    @abstractmethod
+    def within_block(self, rows: WindowSpec) -> Column:
+        """The result if the row's block were the whole sequence."""
 
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """An aggregate over a block: all that other blocks need to know about it."""
 
-def sum_so_far(value: str) -> Running:
-    """The sum of a non-null ``value`` up to and including the row."""
-    inner, outer = f"sum({{x}}) OVER ({{w}} {_SO_FAR})", f"sum({{x}}) OVER ({{w}} {_BEFORE})"
-    return Running(value, inner, "sum({x})", outer, "{inner} + coalesce({outer}, 0)")
+    @abstractmethod
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        """What a block takes from the summaries of its key's blocks."""
 
+    def combine(self, within_block: Column, carried: Column) -> Column:
+        """The result. ``carried`` is null for a key that wasn't cut."""
+        return F.coalesce(within_block, carried)
 
-def row_number() -> Running:
-    return sum_so_far("1")
 
+class SumSoFar(Running):
+    """The sum of a non-null value up to and including the row."""
 
-def sum_of_key(value: str) -> Running:
-    """The sum of a non-null ``value`` over all rows of the key."""
-    whole = f"sum({{x}}) OVER ({{w}} {_ALL})"
-    return Running(value, whole, "sum({x})", whole, "coalesce({outer}, {inner})")
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(_so_far(rows))
 
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
 
-def max_so_far(value: str) -> Running:
-    """The greatest ``value`` up to and including the row."""
-    inner, outer = f"max({{x}}) OVER ({{w}} {_SO_FAR})", f"max({{x}}) OVER ({{w}} {_BEFORE})"
-    return Running(value, inner, "max({x})", outer, "greatest({inner}, {outer})")
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(_before(blocks))
 
+    def combine(self, within_block: Column, carried: Column) -> Column:
+        return within_block + F.coalesce(carried, F.lit(0))
 
-def last_so_far(value: str) -> Running:
-    """The last non-null ``value`` up to and including the row."""
-    inner, outer = f"last({{x}}, true) OVER ({{w}} {_SO_FAR})", f"last({{x}}, true) OVER ({{w}} {_BEFORE})"
-    return Running(value, inner, "max_by({x}, {order}) FILTER (WHERE {x} IS NOT NULL)", outer)
 
+class RowNumber(SumSoFar):
+    """The row's place among those of its key, from 1."""
 
-def previous(value: str) -> Running:
-    """The non-null ``value`` of the row before; null on a key's first row."""
-    return Running(value, "lag({x}) OVER ({w})", "max_by({x}, {order})", "lag({x}) OVER ({w})")
+    def __init__(self):
+        super().__init__(F.lit(1))
 
 
-def following(value: str) -> Running:
-    """The non-null ``value`` of the row after; null on a key's last row."""
-    return Running(value, "lead({x}) OVER ({w})", "min_by({x}, {order})", "lead({x}) OVER ({w})")
+class SumOfKey(Running):
+    """The sum of a non-null value over all rows of the key."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(_whole(rows))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(_whole(blocks))
+
+    def combine(self, within_block: Column, carried: Column) -> Column:
+        return F.coalesce(carried, within_block)
+
+
+class MaxSoFar(Running):
+    """The greatest value up to and including the row."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(_so_far(rows))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.max(summary).over(_before(blocks))
+
+    def combine(self, within_block: Column, carried: Column) -> Column:
+        return F.greatest(within_block, carried)
+
+
+class LastSoFar(Running):
+    """The last non-null value up to and including the row."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(_so_far(rows))
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(_before(blocks))
+
+
+class Previous(Running):
+    """The non-null value of the row before; null on a key's first row."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.lag(self.value).over(rows)
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, position)
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.lag(summary).over(blocks)
+
+
+class Following(Running):
+    """The non-null value of the row after; null on a key's last row."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.lead(summary).over(blocks)
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *passes: dict[str, Running]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running]
 ) -> DataFrame:
     """Add running values per ``key``, along ascending ``order`` columns that are unique within a key.
 
     Each pass maps new column names to values and may use the columns of earlier passes; all passes
-    share one shuffle. With an empty key, the whole table is one sequence.
+    share one shuffle. With an empty key, the whole table is one sequence. ``rows`` is scanned several
+    times, so materialize it first if it is costly to compute.
     """
-    rows = materialize(rows, "sequence")
     rows = rows.withColumn("_block", _block_number(rows, key, order))
     for values in passes:
         rows = _add_values(rows, key, order, values)
@@ -95,42 +158,57 @@ def with_running(
 
 def _block_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     """For a row of a hot key, the number of cuts at or before it; null for other rows."""
-    key_hash = f"xxhash64({', '.join(key) or 0})"
+    key_hash = F.xxhash64(*key) if key else F.lit(0)
     position = F.struct(*key, *order)
     wanted = min(CUTS_PER_TASK * task_slots(rows.sparkSession), MAX_CUTS)
     fraction = wanted / max(rows.count(), wanted)
-    sample = rows.sample(fraction, seed=0).select(F.expr(key_hash), F.to_json(position)).collect()[:MAX_CUTS]
+    sample = rows.sample(fraction, seed=0).select(key_hash, F.to_json(position)).collect()[:MAX_CUTS]
     hits = Counter(hashed for hashed, _ in sample)
-    hot = {hashed for hashed, count in hits.items() if count >= HOT_KEY_HITS}
-    if not hot:
+    hot_keys = {hashed for hashed, count in hits.items() if count >= HOT_KEY_HITS}
+    if not hot_keys:
         return F.lit(None).cast("int")
 
-    points = [point for hashed, point in sample if hashed in hot]
-    cuts_type = ArrayType(rows.select(*key, *order).schema)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), cuts_type))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(points).bit_length())))
-    binary_search = F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda at, stride: F.when(F.try_element_at(cuts, at + stride) <= position, at + stride).otherwise(at),
-    )
-    return F.when(F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})"), binary_search)
+    points = [point for hashed, point in sample if hashed in hot_keys]
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(rows.select(*key, *order).schema)))
+    return F.when(key_hash.isin(*sorted(hot_keys)), _count_at_or_below(cuts, len(points), position))
 
 
-def _add_values(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: dict[str, Running]
-) -> DataFrame:
+def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
+    """A binary search in an array: take each halving stride unless it passes ``value``."""
+
+    def step(count: Column, stride: Column) -> Column:
+        further = count + stride
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
+
+    strides = [2**power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), step)
+
+
+def _add_values(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Running]) -> DataFrame:
     block = [*key, "_block"]
-    over_rows = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(order)}"
-    over_blocks = f"PARTITION BY {', '.join(key)} ORDER BY _block" if key else "ORDER BY _block"
-    inner, summaries, outer, combined = [], [], [], []
-    for name, running in values.items():
-        value = f"({running.value})"
-        inner.append(f"{running.within_block.format(x=value, w=over_rows)} AS _inner_{name}")
-        summaries.append(f"{running.block_summary.format(x=value, order=struct_of(order))} AS _of_{name}")
-        outer.append(f"{running.from_other_blocks.format(x=f'_of_{name}', w=over_blocks)} AS _outer_{name}")
-        combined.append(f"{running.combined.format(inner=f'_inner_{name}', outer=f'_outer_{name}')} AS {name}")
-
-    blocks = rows.where("_block IS NOT NULL").groupBy(*block).agg(*exprs(*summaries)).selectExpr(*block, *outer)
-    joined = lookup(rows.selectExpr("*", *inner), F.broadcast(blocks), block)
-    return joined.selectExpr(*rows.columns, *combined)
+    rows_of_block = Window.partitionBy(*block).orderBy(*order)
+    blocks_of_key = Window.partitionBy(*key).orderBy("_block")
+    position = F.struct(*order)
+
+    within = {f"_within_{name}": value.within_block(rows_of_block) for name, value in values.items()}
+    carried = [
+        value.carried(value.summary(position), blocks_of_key).alias(f"_carried_{name}")
+        for name, value in values.items()
+    ]
+    results = [
+        value.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name) for name, value in values.items()
+    ]
+    blocks = rows.where("_block IS NOT NULL").groupBy(*block).agg(*carried)
+    return lookup(rows.withColumns(within), F.broadcast(blocks), block).select(*rows.columns, *results)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -25,6 +25,11 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(rows, new_folder(spark, "order_lifecycle"))
 
 
+def order_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's orders have been paid, shipped, delivered and refunded, per vendor."""
+    return orders.weekly_funnel(tables.raw_events(spark, data_dir))
+
+
 def unpaid_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders waiting for payment at the end of each day, by vendor and age."""
     return orders.unpaid_backlog(tables.raw_events(spark, data_dir))
@@ -40,6 +45,11 @@ def delivery_times_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.delivery_times_by_region(tables.raw_events(spark, data_dir))
 
 
+def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, the share of parcels that get delivered and how long they are on the way."""
+    return fulfilment.carrier_performance(tables.raw_events(spark, data_dir))
+
+
 def line_items_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of the items of all orders and refunds."""
     rows = products.line_items(tables.raw_events(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.health import daily_activity
 from tallyhouse.jobs import incremental, raw_store, warehouse
 from tallyhouse.jobs.full_run import run_all_phases
-from tallyhouse.operators.facts import build_fact
+from tallyhouse.operators.facts import build_fact, money_columns
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.loads import RUN_STAMP
 from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, MONEY_FACTS
@@ -15,8 +15,6 @@ from tallyhouse.scratch import new_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources import tables
 
-MONEY_COLUMNS = ("fact", "event_id", "order_id", "event_time", "amount", "coalesce(status, reason) AS label", "vendor")
-
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each order, without writing it."""
@@ -45,7 +43,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_shipments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment fact after it has been rebuilt from the shipment events of all vendors."""
-    return warehouse.load_fact(tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"), FACT_SHIPMENTS).read()
+    folder = new_folder(spark, "warehouse")
+    return warehouse.load_fact(tables.raw_events(spark, data_dir), folder, FACT_SHIPMENTS).read()
 
 
 def warehouse_schema_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def money_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = zip((tables.payments(spark, data_dir), tables.refunds(spark, data_dir)), MONEY_FACTS)
     concurrently(spark, *(partial(warehouse.adopt_fact, rows, folder, fact) for rows, fact in existing))
     merged = zip(MONEY_FACTS, incremental.merge_money(tables.raw_events(spark, data_dir), folder))
-    return stack("fact", {fact.name: rows for fact, rows in merged}).selectExpr(*MONEY_COLUMNS, "action")
+    return stack("fact", {fact.name: rows for fact, rows in merged}).select("fact", *money_columns(), "action")
 
 
 def order_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import payments, revenue
+from tallyhouse.analytics import payments, reconciliation, revenue
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.tables import replace_table
 from tallyhouse.sources import tables
@@ -55,24 +55,34 @@ def fx_normalized_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.converted_amounts(tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir))
 
 
+def fx_settlement_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dollar orders gained or lost in naira between being placed and being paid."""
+    return revenue.exchange_gains(tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir))
+
+
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order against its payments and refunds, with what doesn't add up."""
-    return payments.reconciliation(*tables.facts(spark, data_dir))
+    return reconciliation.order_states(*tables.facts(spark, data_dir))
 
 
 def order_balance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's running balance of payments and refunds."""
-    return payments.balance_ledger(tables.payments(spark, data_dir), tables.refunds(spark, data_dir))
+    return reconciliation.balance_ledger(tables.payments(spark, data_dir), tables.refunds(spark, data_dir))
 
 
 def refund_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with its order's latest successful payment before it."""
-    return payments.match_refunds(tables.payments(spark, data_dir), tables.refunds(spark, data_dir))
+    return reconciliation.match_refunds(tables.payments(spark, data_dir), tables.refunds(spark, data_dir))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers charged the same amount twice within ten minutes."""
-    return payments.duplicate_charges(tables.payments(spark, data_dir))
+    return reconciliation.duplicate_charges(tables.payments(spark, data_dir))
+
+
+def reused_transaction_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction references that several successful payment events claim."""
+    return reconciliation.reused_transactions(tables.raw_events(spark, data_dir))
 
 
 def payment_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +92,7 @@ def payment_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_payment_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpaid order that each orphaned payment most likely belongs to."""
-    return payments.link_orphans(tables.orders(spark, data_dir), tables.payments(spark, data_dir))
+    return reconciliation.link_orphans(tables.orders(spark, data_dir), tables.payments(spark, data_dir))
 
 
 def payment_method_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +100,11 @@ def payment_method_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.method_success(tables.raw_events(spark, data_dir))
 
 
+def payment_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's payment attempts and success rate by weekday and hour."""
+    return payments.hour_profile(tables.payments(spark, data_dir))
+
+
 def refund_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund reasons ranked per month and vendor."""
     return payments.refund_reasons(tables.refunds(spark, data_dir))

@@ -1,6 +1,7 @@
 """Queries that load files and events into the raw store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.vocabulary import LIVE_VENDORS
 from tallyhouse.jobs import ingest, raw_store
@@ -45,16 +46,21 @@ def live_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     store, lines = new_folder(spark, "store"), tables.live_lines(spark, data_dir)
     raw_store.seed(tables.raw_events(spark, data_dir), store)
     ledger = FileLedger(spark, store)
-    newest = lines.where(live.IS_LIVE_FILE).selectExpr("max(file_path)").first()[0]
-    ledger.load_new_files(lines.where(lines.file_path < newest))
+    newest = lines.where(live.is_live_file()).agg(F.max("file_path")).first()[0]
+    ledger.load_new_files(lines.where(F.col("file_path") < newest))
     ledger.load_new_files(lines)
     return ledger.read()
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming file, record and line that a load rejects, with its reason."""
-    inputs = tables.live_lines(spark, data_dir), tables.legacy_exports(spark, data_dir), tables.fx_lines(spark, data_dir)
-    return ingest.validate_inputs(*inputs, new_folder(spark, "validation")).drop("text")
+    rejected = ingest.validate_inputs(
+        tables.live_lines(spark, data_dir),
+        tables.legacy_exports(spark, data_dir),
+        tables.fx_lines(spark, data_dir),
+        new_folder(spark, "validation"),
+    )
+    return rejected.drop("text")
 
 
 def fx_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +85,9 @@ def raw_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a store that was landed in one append per vendor's feed, and then compacted."""
     events = tables.raw_events(spark, data_dir)
     table = raw_store.events_table(spark, new_folder(spark, "store"))
-    for vendor in LIVE_VENDORS:
-        table.append(events.where(events.vendor == vendor))
-    table.append(events.where(f"vendor IS NULL OR vendor NOT IN {LIVE_VENDORS}"))
+    vendor = F.col("vendor")
+    for name in LIVE_VENDORS:
+        table.append(events.where(vendor == name))
+    table.append(events.where(vendor.isNull() | ~vendor.isin(*LIVE_VENDORS)))
     raw_store.compact(table)
     return raw_store.manifest(table)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import drift, feeds, health, orders, raw_events
+from tallyhouse.operators.joins import stack
+from tallyhouse.schemas import FACT_PAYMENTS, FACT_REFUNDS
 from tallyhouse.scratch import new_folder
 from tallyhouse.sinks.tables import replace_table, write_report
 from tallyhouse.sources import tables
@@ -23,6 +25,16 @@ def orphan_money_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.orphan_money_events(*tables.facts(spark, data_dir))
 
 
+def outdated_money_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payments and refunds whose raw event has since been corrected, and what a merge would change."""
+    events = tables.raw_events(spark, data_dir)
+    outdated = {
+        FACT_PAYMENTS.name: health.outdated_rows(tables.payments(spark, data_dir), events, FACT_PAYMENTS),
+        FACT_REFUNDS.name: health.outdated_rows(tables.refunds(spark, data_dir), events, FACT_REFUNDS),
+    }
+    return stack("fact", outdated)
+
+
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a health metric departs sharply from its recent level."""
     return health.daily_anomaly_flags(*tables.facts(spark, data_dir))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import raw_store
+from tallyhouse.operators.facts import money_columns
 from tallyhouse.operators.normalize import with_fields
-from tallyhouse.plans.facts import MONEY_COLUMNS
+from tallyhouse.schemas import ENVELOPE
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources import tables
 from tallyhouse.streaming.ingest import DriftAlerts, EventDedup, LiveIngest, MoneyFacts
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.orders import CurrentOrders, OrderDaily, OrderPaymentMatch, QualityReport, ShipmentTracker
+from tallyhouse.streaming.orders import CurrentOrders, OrderPaymentMatch, ShipmentTracker
 from tallyhouse.streaming.replay import replay_events, replay_lines
+from tallyhouse.streaming.totals import OrderDaily, QualityReport
 from tallyhouse.streaming.windows import ApproxDailyOrders, HourlyTakings, PaymentWindows
 
 
@@ -19,7 +21,7 @@ def stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_folder(spark, "store")
     raw_store.seed(tables.raw_events(spark, data_dir), store)
     events = with_fields(_over_lines(LiveIngest(spark, store), data_dir), "order_id", "amount")
-    return events.selectExpr("* EXCEPT (is_object, deliveries)", "deliveries")
+    return events.select(*ENVELOPE, "order_id", "amount", "deliveries")
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_money_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new payments and refunds of the live files, each appended exactly once."""
     job = MoneyFacts(spark, new_folder(spark, "money"), tables.raw_events(spark, data_dir))
-    return _over_lines(job, data_dir).selectExpr(*MONEY_COLUMNS)
+    return _over_lines(job, data_dir).select("fact", *money_columns())
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -19,18 +21,19 @@ TEXT, TIME, DATE, NUMBER, COUNT = StringType(), TimestampType(), DateType(), Dou
 
 
 def column(name: str, data_type: DataType, description: str | None = None) -> StructField:
+    """A nullable column, with a description that Parquet files keep."""
     return StructField(name, data_type, metadata={"comment": description} if description else {})
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table with one folder per day. ``day_of`` derives the folder column ``day_column`` from a row."""
+    """A table with one folder per day. The folder column ``day_column`` is the day of ``dated_by``."""
 
     name: str
     columns: tuple[StructField, ...]
     cluster_by: tuple[str, ...] = ()
     day_column: str = "event_date"
-    day_of: str = "to_date(event_time)"
+    dated_by: str = "event_time"
 
     @property
     def names(self) -> list[str]:
@@ -47,6 +50,11 @@ class TableSpec:
             ]
         )
 
+    def day(self) -> Column:
+        """The day that a row is filed under; null if its time is missing or unreadable."""
+        is_text = self.schema[self.dated_by].dataType == TEXT
+        return F.to_date(to_time(self.dated_by) if is_text else self.dated_by)
+
 
 RAW_EVENTS = TableSpec(
     "events_raw",
@@ -58,9 +66,8 @@ RAW_EVENTS = TableSpec(
         column("payload", TEXT, "The sender's JSON"),
         column("ingested_at", TEXT, "When it arrived, as stamped"),
     ),
-    cluster_by=("event_type", "event_id"),
     day_column="ingest_date",
-    day_of=f"to_date({to_time('ingested_at')})",
+    dated_by="ingested_at",
 )
 
 FACT_ORDERS = TableSpec(
@@ -125,12 +132,17 @@ ORDER_DAILY_BY_DAY = TableSpec(
     ),
     cluster_by=("vendor",),
     day_column="day",
-    day_of="order_date",
+    dated_by="order_date",
 )
 
 ENVELOPE = tuple(RAW_EVENTS.names)
 ENVELOPE_VALUES = ENVELOPE[1:]
 
+# How text input is held: line by line, or file by file.
 LINES = StructType([column("file_path", TEXT), column("line_no", COUNT), column("line_text", TEXT)])
 WHOLE_FILES = StructType([column("file_path", TEXT), column("file_text", TEXT)])
 READING_ORDER = ("file_path", "line_no")
+
+# How rejected input is quarantined: a piece of a file, or a whole event.
+REJECTED_PIECE = "file_path STRING, position BIGINT, reason STRING, text STRING"
+REJECTED_EVENT = ", ".join(f"{name} STRING" for name in (*ENVELOPE, "reason"))

@@ -16,8 +16,14 @@ REQUIRED_SETTINGS = {
 TUNING_DEFAULTS = {
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few bytes can mean hundreds of day files to write, so small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # The JVM never compiles a longer method, and reading many payload fields can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own case mappings spare every executor the seconds that loading ICU's takes.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep state per order, which outgrows the heap.
@@ -27,6 +33,17 @@ TUNING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen before a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line behind every expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream can need more generated classes than the usual hundred.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Spark would start one task per day folder to list a table.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -35,8 +52,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Every reader calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = TUNING_DEFAULTS | {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    for key, value in defaults.items():
+    for key, value in (TUNING_DEFAULTS | {LISTING_TASKS: str(task_slots(spark))}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -44,12 +60,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("tallyhouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("tallyhouse").config(map=STARTUP_DEFAULTS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -61,7 +72,10 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, so that one's slow tail doesn't idle the cluster."""
+    """Run independent Spark actions side by side, so that one's slow tail doesn't idle the cluster.
+
+    Returns their results in order. If any fails, its error is raised once all have ended.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

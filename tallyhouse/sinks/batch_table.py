@@ -25,6 +25,7 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def folder(self, batch: int | str) -> str:
+        """Where the rows of ``batch`` lie."""
         return f"{self.path}/batch={batch}"
 
     def batches(self, marker: str = "_SUCCESS") -> list[int]:
@@ -33,13 +34,18 @@ class BatchTable:
         return sorted(int(re.search(r"batch=(\d+)/[^/]+$", path)[1]) for path in paths)
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the content of ``batch``. Columns that the table doesn't declare are left out."""
         rows = rows.select(*self.schema.names)
         writer = day_writer(with_day(rows, self.spec), self.spec) if self.spec else rows.write
         writer.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.folder(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All complete batches, or the table as it was ``before`` a batch began."""
-        return self.read_batches([at for at in self.batches() if before is None or at < before]).drop("batch")
+        return self.read_batches(self._batches_before(before)).drop("batch")
+
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the last of those batches."""
+        return self.read_batches(self._batches_before(before)[-1:]).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of ``batches``, each with its number in ``batch``."""
@@ -48,6 +54,9 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, batches)).select(*self.schema.names, "batch")
 
+    def _batches_before(self, batch: int | None) -> list[int]:
+        return [at for at in self.batches() if batch is None or at < batch]
+
 
 class KeyedTable:
     """A table with one current row per ``key``, for consecutive batches that each change a small part.
@@ -63,12 +72,14 @@ class KeyedTable:
         self._versions = BatchTable(spark, path, schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace ``rows``, which have each key once."""
         if batch and batch % self.snapshot_every == 0:
             earlier = self._since_snapshot([at for at in self._versions.batches() if at < batch])
             rows = self._current(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
         self._versions.write(rows, batch)
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self._current(self._since_snapshot(self._versions.batches()))
 
     def _since_snapshot(self, batches: Sequence[int]) -> DataFrame:

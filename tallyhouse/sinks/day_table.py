@@ -6,10 +6,12 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
+from tallyhouse.functions.text import sql_string
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DATE, TableSpec
 from tallyhouse.session import concurrently, configure
 
@@ -27,21 +29,22 @@ class SchemaMismatch(ValueError):
     """Rows don't have the columns that their table declares."""
 
 
-def day_name(day: str) -> str:
-    """SQL for the name of a day's folder. Days are passed around under these names."""
-    return f"coalesce(string({day}), '{NULL_DAY}')"
+def day_name(day: Column) -> Column:
+    """The name of a day's folder. Days are passed around under these names."""
+    return F.coalesce(day.cast("string"), F.lit(NULL_DAY))
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[str]:
+def distinct_days(rows: DataFrame, day: Column | str) -> list[str]:
     """The names of the days that ``rows`` fall on; no more than the calendar has."""
-    return sorted(name for (name,) in rows.selectExpr(day_name(day)).distinct().collect())
+    days = rows.select(day).toDF("day").distinct()
+    return sorted(name for (name,) in days.select(day_name(F.col("day"))).collect())
 
 
-def on_days(day: str, days: Collection[str | date]) -> str:
-    """A SQL condition: ``day`` is one of ``days``. On a table's day column it prunes folders."""
-    dates = ", ".join(f"DATE '{name}'" for name in days if name != NULL_DAY)
-    dated = f"{day} IN ({dates})" if dates else "false"
-    return f"({dated} OR {day} IS NULL)" if NULL_DAY in days else dated
+def on_days(column: str, days: Collection[str | date]) -> Column:
+    """True where the date ``column`` is one of ``days``. On a table's day column this prunes folders."""
+    dates = ", ".join(f"DATE {sql_string(str(day))}" for day in days if day != NULL_DAY)
+    is_listed = F.expr(f"{column} IN ({dates})" if dates else "false")
+    return F.isnull(column) | is_listed if NULL_DAY in days else F.isnotnull(column) & is_listed
 
 
 def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -49,7 +52,7 @@ def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
     declared = [(field.name, field.dataType.simpleString()) for field in spec.columns]
     if rows.dtypes != declared:
         raise SchemaMismatch(f"{spec.name} declares {declared}, but the rows have {rows.dtypes}")
-    return rows.to(spec.schema).withColumn(spec.day_column, F.expr(spec.day_of))
+    return rows.to(spec.schema).withColumn(spec.day_column, spec.day())
 
 
 def day_writer(dated: DataFrame, spec: TableSpec) -> DataFrameWriter:
@@ -75,6 +78,7 @@ class DayTable:
         return cls(spark, f"{folder}/{spec.name}", spec)
 
     def exists(self) -> bool:
+        """Whether the table has been created, even without rows."""
         self._finish_pending()
         return filesystem.any_matching(self.spark, self._day_folder("*"))
 
@@ -91,31 +95,33 @@ class DayTable:
         return rows.drop(self.spec.day_column)
 
     def read_with_day(self) -> DataFrame:
+        """All rows, with the day column after the declared ones."""
         self._finish_pending()
         if not filesystem.exists(self.spark, self.path):
             return self._no_rows()
         return self.spark.read.schema(self._schema).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table. ``rows`` must come from elsewhere, so that a stopped run can be repeated."""
         writer = day_writer(with_day(rows, self.spec), self.spec)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files, without looking at what is stored."""
         self._finish_pending()
         day_writer(with_day(rows, self.spec), self.spec).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose key the table lacks, so that a repeated or resumed load doubles nothing."""
         if self.exists():
-            stored = self.read().selectExpr(f"{key} AS _stored")
-            rows = rows.join(stored, F.expr(f"{key} <=> _stored"), "left_anti")
+            rows = lookup(rows, self.read().select(key), [key], "left_anti")
         self.append(rows)
 
     def days_touched_by(self, rows: DataFrame, key: str) -> list[str]:
         """The days that ``rows`` fall on, and those that hold their keys now. Reads only the key column."""
-        entered = rows.selectExpr(f"{self.spec.day_of} AS day")
-        left = self.read_with_day().join(rows.select(key), key, "left_semi").select(self.spec.day_column)
-        return distinct_days(entered.union(left), "day")
+        holding = self.read_with_day().join(rows.select(key).distinct(), key, "left_semi")
+        days = holding.select(self.spec.day_column).union(rows.select(self.spec.day()))
+        return distinct_days(days, self.spec.day_column)
 
     def upsert(self, rows: DataFrame, key: str, days: Collection[str] | None = None) -> None:
         """Insert or replace by a unique, non-null ``key``, rewriting only the days that rows enter or leave.
@@ -136,8 +142,8 @@ class DayTable:
         self._finish_pending()
         stage = f"_staged/{uuid.uuid4().hex}"
         seen = Observation()
-        filled = F.expr(f"collect_set({day_name(self.spec.day_column)}) AS days")
-        observed = with_day(rows, self.spec).observe(seen, filled, F.expr("count(*) AS rows"))
+        filled = F.collect_set(day_name(F.col(self.spec.day_column)))
+        observed = with_day(rows, self.spec).observe(seen, filled.alias("days"), F.count("*").alias("rows"))
         observed.write.parquet(f"{self.path}/{stage}")
         written = seen.get
         if strays := set(written["days"]) - set(days):
@@ -164,7 +170,8 @@ class DayTable:
         filesystem.write_text(self.spark, self._pending, "")
 
     def _empty_day(self, day: str) -> None:
-        self._no_rows().drop(self.spec.day_column).write.mode("overwrite").parquet(self._day_folder(day))
+        if filesystem.exists(self.spark, self._day_folder(day)):
+            self._no_rows().drop(self.spec.day_column).write.mode("overwrite").parquet(self._day_folder(day))
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self._schema).limit(0)

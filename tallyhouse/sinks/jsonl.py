@@ -1,8 +1,8 @@
 """Events as JSON lines, in one folder per ingest day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import struct_of
 from tallyhouse.functions.times import iso_seconds
 from tallyhouse.operators.normalize import with_times
 from tallyhouse.schemas import RAW_EVENTS, TEXT
@@ -13,22 +13,22 @@ UNDATED = "undated"
 
 def write_jsonl(events: DataFrame, path: str) -> None:
     """Replace the export at ``path``. Payloads must be valid JSON; readable times are made uniform."""
-    envelope = struct_of(
-        [
-            "event_id",
-            "event_type",
-            f"coalesce({iso_seconds('occurred_at')}, event_time) AS event_time",
-            "vendor",
-            f"coalesce({iso_seconds('arrived_at')}, ingested_at) AS ingested_at",
-        ]
+    envelope = F.struct(
+        "event_id",
+        "event_type",
+        F.coalesce(iso_seconds("occurred_at"), "event_time").alias("event_time"),
+        "vendor",
+        F.coalesce(iso_seconds("arrived_at"), "ingested_at").alias("ingested_at"),
     )
-    # The payload's text goes in as it is. In valid JSON a raw line break is only ever white space.
-    line = rf"""concat(
-        '{{"payload":', replace(replace(payload, '\n', ' '), '\r', ' '), ',',
-        substr(to_json({envelope}, map('ignoreNullFields', 'false')), 2))"""
+    # The payload's text goes in as it is, so its numbers keep their spelling and content ids stay valid.
+    # In valid JSON a raw line break is only ever white space.
+    payload = F.replace(F.replace("payload", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    after_opening_brace = F.substr(F.to_json(envelope, {"ignoreNullFields": "false"}), F.lit(2))
+    line = F.concat(F.lit('{"payload":'), payload, F.lit(","), after_opening_brace)
+    folder = F.coalesce(F.to_date("arrived_at").cast("string"), F.lit(UNDATED))
     (
         with_times(events, occurred_at="event_time", arrived_at="ingested_at")
-        .selectExpr(f"coalesce(string(to_date(arrived_at)), '{UNDATED}') AS folder", f"{line} AS line")
+        .select(folder.alias("folder"), line.alias("line"))
         .hint("rebalance", "folder")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -1,14 +1,13 @@
 """Reading the legacy system's export files, each one JSON array of records, as events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values
 from tallyhouse.functions.content_ids import canonical_json, record_id
 from tallyhouse.functions.fields import Text
-from tallyhouse.functions.sql import exprs, quoted
 from tallyhouse.functions.vocabulary import LEGACY_VENDOR
 from tallyhouse.operators.normalize import with_fields
-from tallyhouse.operators.picking import last_per_key
 from tallyhouse.session import task_slots
 
 # File name prefix and event type of each export. A record found in several takes the type listed last.
@@ -22,41 +21,41 @@ EXPORT_TYPES = {
 # The keys under which a legacy record says when it happened, in order of precedence.
 RECORD_TIME_KEYS = ("created_at", "paid_at", "paidAt", "refundedAt")
 
-_FILE_PREFIX = r"regexp_extract(file_path, r'(?:^|/)([a-z]+)_[^/]*\.json\z', 1)"
-_EVENT_TYPE = f"element_at(array{tuple(EXPORT_TYPES.values())}, export_no)"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_FILE_NAME = r"(?:^|/)([a-z]+)_[^/]*\.json\z"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def export_files(files: DataFrame) -> DataFrame:
     """The files that are exports, with the position of their type in ``EXPORT_TYPES`` as ``export_no``."""
-    export_no = f"int(array_position(array{tuple(EXPORT_TYPES)}, {_FILE_PREFIX}))"
-    return files.selectExpr("*", f"{export_no} AS export_no").where("export_no > 0")
+    export_no = F.array_position(F.lit(list(EXPORT_TYPES)), F.regexp_extract("file_path", _FILE_NAME, 1))
+    return files.withColumn("export_no", export_no.cast("int")).where("export_no > 0")
 
 
 def split_exports(files: DataFrame) -> DataFrame:
-    """One row per array element, from ``position`` 1, or one at position 0 for a file that isn't an array.
+    """One piece per array element, from ``position`` 1, or one at position 0 for a file that isn't an array.
 
     ``reason`` is null for a record, else ``bad_json``, ``not_array`` or ``not_object``.
     """
+
+    def element_piece(text: Column, index: Column) -> Column:
+        value = F.get(F.get("variants", 0), index)
+        is_record = value.try_cast(json_values.members_type(())).isNotNull()
+        record, stray = _piece(index + 1, F.lit(None), text), _piece(index + 1, F.lit("not_object"), F.to_json(value))
+        return F.when(is_record, record).otherwise(stray)
+
     # As in parse_guarded, but element by element, since a whole file may not fit into one variant.
-    guarded = "concat('[', file_text, ',[', xxhash64(file_text), ']]')"
-    is_json = json_values.is_json(json_values.parse_guarded("file_text"), "file_text")
-    pieces = f"""IF(
-        get(get(texts, 1), 0) <=> string(xxhash64(file_text)) AND get(texts, 0) IS NOT NULL,
-        transform(texts[0], (text, i) -> named_struct(
-            'position', bigint(i + 1),
-            'reason', IF({json_values.is_object("typed[0][i]")}, NULL, 'not_object'),
-            'text', IF({json_values.is_object("typed[0][i]")}, text, to_json(typed[0][i])))),
-        array(named_struct(
-            'position', 0L, 'reason', IF({is_json}, 'not_array', 'bad_json'), 'text', file_text)))"""
+    # The texts keep the numbers' spelling, and the variants tell an object from a string that holds one.
+    checksum = F.xxhash64("file_text").cast("string")
+    guarded = F.concat(F.lit("["), "file_text", F.lit(",["), checksum, F.lit("]]"))
+    is_array = (F.get(F.get("texts", 1), 0) == checksum) & F.get("texts", 0).isNotNull()
+    is_json = F.expr(json_values.is_json(json_values.parse_guarded("file_text"), "file_text"))
+    whole_file = _piece(F.lit(0), F.when(is_json, "not_array").otherwise("bad_json"), F.col("file_text"))
+    pieces = F.when(is_array, F.transform(F.get("texts", 0), element_piece)).otherwise(F.array(whole_file))
     return (
         export_files(files)
-        .selectExpr(
-            "*",
-            f"from_json({guarded}, 'ARRAY<ARRAY<STRING>>', {_STRICT}) AS texts",
-            f"from_json({guarded}, 'ARRAY<ARRAY<VARIANT>>', {_STRICT}) AS typed",
-        )
-        .selectExpr("file_path", "export_no", f"inline({pieces})")
+        .withColumn("texts", F.from_json(guarded, "ARRAY<ARRAY<STRING>>", _STANDARD_JSON))
+        .withColumn("variants", F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", _STANDARD_JSON))
+        .select("file_path", "export_no", F.inline(pieces))
     )
 
 
@@ -67,26 +66,39 @@ def rejected_pieces(pieces: DataFrame) -> DataFrame:
 
 def records_per_file(files: DataFrame, pieces: DataFrame) -> DataFrame:
     """How many ``records`` and ``rejected`` pieces each export file has, empty exports included."""
-    counts = pieces.groupBy("file_path").agg(*exprs("count_if(reason IS NULL) AS records", "count(reason) AS rejected"))
-    listed = export_files(files).selectExpr("file_path", f"{_EVENT_TYPE} AS event_type")
+    counts = pieces.groupBy("file_path").agg(
+        F.count_if(F.isnull("reason")).alias("records"), F.count("reason").alias("rejected")
+    )
+    listed = export_files(files).select("file_path", _event_type().alias("event_type"))
     return listed.join(counts, "file_path", "left").fillna(0)
 
 
 def wrap_records(pieces: DataFrame, run_stamp: str) -> DataFrame:
-    """One event per distinct record. A record that names no time is dated with ``run_stamp``."""
+    """One event per distinct record, with an id made from its content.
+
+    A record that names no time is dated with ``run_stamp``.
+    """
     records = (
         pieces.where("reason IS NULL")
         # One file may hold a large share of all records.
         .repartition(task_slots(pieces.sparkSession), "file_path", "position")
-        .select("export_no", canonical_json("text").alias("payload"))
-        .selectExpr(f"{record_id('payload')} AS event_id", "export_no", "payload")
+        .select(canonical_json("text").alias("payload"), "export_no")
+        .groupBy("payload")
+        .agg(F.max("export_no").alias("export_no"))
     )
-    distinct = last_per_key(records, ["event_id"], ["export_no"])
-    return with_fields(distinct, event_time=Text(RECORD_TIME_KEYS, default=run_stamp)).selectExpr(
-        "event_id",
-        f"{_EVENT_TYPE} AS event_type",
+    return with_fields(records, event_time=Text(RECORD_TIME_KEYS, default=run_stamp)).select(
+        record_id("payload").alias("event_id"),
+        _event_type().alias("event_type"),
         "event_time",
-        f"'{LEGACY_VENDOR}' AS vendor",
+        F.lit(LEGACY_VENDOR).alias("vendor"),
         "payload",
-        f"{quoted(run_stamp)} AS ingested_at",
+        F.lit(run_stamp).alias("ingested_at"),
     )
+
+
+def _piece(position: Column, reason: Column, text: Column) -> Column:
+    return F.struct(position.cast("long").alias("position"), reason.cast("string").alias("reason"), text.alias("text"))
+
+
+def _event_type() -> Column:
+    return F.element_at(F.lit(list(EXPORT_TYPES.values())), F.col("export_no"))

@@ -1,6 +1,7 @@
 """Folders of text files, read into the same shapes as the stored line and file tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -11,11 +12,21 @@ LIVE_FILES = "*.jsonl"
 EXPORT_FILES = "*.json"
 RATE_FILES = "*.csv"
 
+_LINE_END = r"(?:\r\n|\r|\n)"
+
 
 def read_whole_files(spark: SparkSession, root: str, pattern: str = EXPORT_FILES) -> DataFrame:
-    """``file_path`` and ``file_text`` of the files at any depth under ``root`` whose name fits ``pattern``."""
-    files = configure(spark).read.text(root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path", "value AS file_text")
+    """``file_path`` and ``file_text`` of the files at any depth under ``root`` whose name fits ``pattern``.
+
+    Spark's readers skip a file of no bytes. An empty export is a failed one, so it is given a row here.
+    """
+    search = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    file_path = F.input_file_name().alias("file_path")
+    texts = configure(spark).read.text(root, wholetext=True, **search)
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
+    filled = spark.read.load(root, format="binaryFile", **search).select(file_path)
+    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    return texts.select(file_path, F.col("value").alias("file_text")).unionByName(empty)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = LIVE_FILES) -> DataFrame:
@@ -26,25 +37,18 @@ def read_lines(spark: SparkSession, root: str, pattern: str = LIVE_FILES) -> Dat
     """
     text = configure(spark).read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
     lines = materialize(
-        text.selectExpr(
+        text.select(
             "_metadata.file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
         ),
         "lines",
     )
-    shifts = (
-        lines.groupBy("file_path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .selectExpr(
-            "file_path",
-            "split",
-            "sum(lines) OVER (PARTITION BY file_path ORDER BY split) - last_serial AS shift",
-        )
-    )
-    numbered = lookup(lines, shifts, ["file_path", "split"])
-    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = lines.groupBy("file_path", "split").agg((last_line_no - F.max("serial")).alias("shift"))
+    line_no = F.col("serial") + F.col("shift")
+    return lookup(lines, shifts, ["file_path", "split"]).select("file_path", line_no.alias("line_no"), "line_text")
 
 
 def stream_lines(
@@ -59,7 +63,6 @@ def stream_lines(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = r"split(regexp_replace(value, r'(\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
-    return files.selectExpr("_metadata.file_path", f"posexplode({lines}) AS (index, line_text)").selectExpr(
-        "file_path", "bigint(index + 1) AS line_no", "line_text"
-    )
+    lines = F.split(F.regexp_replace("value", rf"{_LINE_END}\z", ""), _LINE_END)
+    numbered = files.select("_metadata.file_path", F.posexplode(lines).alias("index", "line_text"))
+    return numbered.select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "line_text")

@@ -2,17 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values
-from tallyhouse.functions.sql import computed_once, exprs, is_blank, struct_of
-from tallyhouse.schemas import ENVELOPE_VALUES, LINES, READING_ORDER
+from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.normalize import compute_once, with_members
+from tallyhouse.schemas import ENVELOPE_VALUES, READING_ORDER
 
-IS_LIVE_FILE = "endswith(file_path, '.jsonl')"
-IS_EVENT_LINE = "(verdict = 'event')"
-IS_REJECTED_LINE = "(verdict NOT IN ('event', 'blank'))"
-REJECTED_LINE = "file_path STRING, position BIGINT, reason STRING, text STRING"
+
+def is_live_file() -> Column:
+    """Whether a line lies in an event file. Notes and half-written files share the same folders."""
+    return F.col("file_path").endswith(".jsonl")
+
+
+def is_event_line() -> Column:
+    """Whether a parsed line is a JSON object with a string as ``event_id``."""
+    return F.col("verdict") == "event"
+
+
+def is_rejected_line() -> Column:
+    """Whether a parsed line is neither an event nor blank."""
+    return ~F.col("verdict").isin("event", "blank")
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> DataFrame:
@@ -21,56 +32,55 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> Da
     The verdict is ``event``, ``blank``, ``bad_json``, ``not_object`` or ``no_event_id``. A flag
     ``has_<field>`` tells a key that was sent as null from one that wasn't sent.
     """
-    verdict = f"""CASE
-        WHEN {json_values.is_string("envelope.event_id")} THEN 'event'
-        WHEN envelope IS NOT NULL THEN 'no_event_id'
-        WHEN {json_values.is_json("parsed", "line_text")} THEN 'not_object'
-        WHEN {is_blank("line_text")} THEN 'blank'
-        ELSE 'bad_json'
-    END"""
     keys = ["event_id", *fields]
-    values = {name: _envelope_value(name) for name in keys}
-    flags = {f"has_{name}": f"envelope.{name} IS NOT NULL" for name in fields}
-    return (
-        lines.where(IS_LIVE_FILE)
-        .selectExpr("*", f"{json_values.parse_guarded('line_text')} AS parsed")
-        .selectExpr("*", f"{json_values.members('parsed', 'line_text', keys)} AS envelope")
-        .selectExpr(*LINES.names, computed_once(verdict=verdict, **values, **flags))
+    verdict = (
+        F.when(F.expr(json_values.is_string("_members.event_id")), "event")
+        .when(F.isnotnull("_members"), "no_event_id")
+        .when(F.expr(json_values.is_json("_parsed", "line_text")), "not_object")
+        .when(is_blank("line_text"), "blank")
+        .otherwise("bad_json")
     )
+    values = {key: _envelope_value(key) for key in keys}
+    flags = {f"has_{key}": F.isnotnull(f"_members.{key}") for key in fields}
+    parsed = with_members(lines.where(is_live_file()), "line_text", keys)
+    return compute_once(parsed, verdict=verdict, **values, **flags).drop("_parsed", "_members")
 
 
 def event_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> DataFrame:
-    """Only the lines that are JSON objects with a text ``event_id``, parsed."""
-    return parse_lines(lines, fields).where(IS_EVENT_LINE)
+    """Only the event lines, parsed."""
+    return parse_lines(lines, fields).where(is_event_line())
 
 
 def without_event_text(parsed: DataFrame) -> DataFrame:
     """Keep ``line_text`` only where quarantine needs it, which halves the size of parsed lines."""
-    return parsed.withColumn("line_text", F.expr(f"IF({IS_REJECTED_LINE}, line_text, NULL)"))
+    return parsed.withColumn("line_text", F.when(is_rejected_line(), F.col("line_text")))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Quarantine rows for the parsed lines that are neither events nor blank."""
-    return parsed.where(IS_REJECTED_LINE).selectExpr(
-        "file_path", "line_no AS position", "verdict AS reason", "line_text AS text"
+    return set_aside(parsed.where(is_rejected_line()), reason="verdict")
+
+
+def set_aside(lines: DataFrame, reason: str) -> DataFrame:
+    """Quarantine rows for the lines that have a value in the column ``reason``."""
+    return lines.where(F.isnotnull(reason)).select(
+        "file_path", F.col("line_no").alias("position"), F.col(reason).alias("reason"), F.col("line_text").alias("text")
     )
 
 
 def patches(parsed: DataFrame) -> DataFrame:
     """Fold each event's ``lines`` into one row: every field as the last line that has its key sent it."""
-    position = struct_of(READING_ORDER)
-    values = [f"max_by({name}, {position}) FILTER (WHERE has_{name}) AS {name}" for name in ENVELOPE_VALUES]
-    flags = [f"bool_or(has_{name}) AS has_{name}" for name in ENVELOPE_VALUES]
-    return parsed.where(IS_EVENT_LINE).groupBy("event_id").agg(*exprs("count(*) AS lines", *values, *flags))
+    position = F.struct(*READING_ORDER)
+    values = [F.max_by(key, F.when(F.col(f"has_{key}"), position)).alias(key) for key in ENVELOPE_VALUES]
+    flags = [F.bool_or(f"has_{key}").alias(f"has_{key}") for key in ENVELOPE_VALUES]
+    return parsed.where(is_event_line()).groupBy("event_id").agg(F.count("*").alias("lines"), *values, *flags)
 
 
-def _envelope_value(name: str) -> str:
-    if name != "payload":
-        return json_values.as_text(f"envelope.{name}")
-    # A variant prints 7.0 as 7, which would change content ids, so the payload is cut from the text.
+def _envelope_value(key: str) -> Column:
+    sent = f"_members.{key}"
+    if key != "payload":
+        return F.expr(json_values.as_text(sent))
+    # A variant prints 7.0 as 7, which would change content ids, so the payload is cut from the line.
     # That way of reading unquotes a string, hence the second case.
-    return f"""CASE
-        WHEN {json_values.is_object("envelope.payload")} OR NOT {json_values.is_string("envelope.payload")}
-            THEN from_json(line_text, 'payload STRING').payload
-        ELSE to_json(envelope.payload)
-    END"""
+    is_no_string = F.expr(json_values.is_object(sent)) | ~F.expr(json_values.is_string(sent))
+    return F.when(is_no_string, F.from_json("line_text", "payload STRING")["payload"]).otherwise(F.to_json(sent))

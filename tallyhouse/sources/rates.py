@@ -1,32 +1,33 @@
 """Reading the CSV files of naira per US dollar."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import computed_once, exprs, finite, is_blank
+from tallyhouse.functions.money import finite
+from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.normalize import compute_once
+from tallyhouse.sources.live import set_aside
 
 HEADER = "date,USDNGN"
 RATE_SCHEMA = "rate_date DATE, usdngn DOUBLE"
 
 _RATE_LINE = r"^(?!0000)\d{4}-\d\d-\d\d,\d+(?:\.\d+)?\z"
-_IS_QUOTE = f"(({finite('quote.usdngn')} > 0) <=> true)"
 
 
 def quotes(lines: DataFrame) -> DataFrame:
     """One row per quoted ``rate_date`` with its highest ``usdngn``."""
-    valid = _with_quote(lines).where(_IS_QUOTE)
-    return valid.groupBy("quote.rate_date").agg(*exprs("max(quote.usdngn) AS usdngn"))
+    return _parsed(lines).where("is_quote").groupBy("quote.rate_date").agg(F.max("quote.usdngn").alias("usdngn"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Quarantine rows for the lines that are neither blank, the header, nor a real date with a rate."""
-    return (
-        _with_quote(lines)
-        .where(f"NOT ({_IS_QUOTE} OR line_text = '{HEADER}' OR {is_blank('line_text')})")
-        .selectExpr("file_path", "line_no AS position", "'bad_rate' AS reason", "line_text AS text")
-    )
-
-
-def _with_quote(lines: DataFrame) -> DataFrame:
-    well_formed = f"line_text RLIKE r'{_RATE_LINE}' AND try_cast(left(line_text, 10) AS DATE) IS NOT NULL"
-    quote = f"IF({well_formed}, from_csv(line_text, '{RATE_SCHEMA}'), NULL)"
-    return lines.selectExpr("*", computed_once(quote=quote))
+    """Quarantine rows for the lines that are neither blank, the header, nor a real date with a rate above 0."""
+    is_expected = F.col("is_quote") | (F.col("line_text") == HEADER) | is_blank("line_text")
+    return set_aside(_parsed(lines).withColumn("problem", F.when(~is_expected, "bad_rate")), reason="problem")
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    # The CSV parser would accept padding, quotes and the 30th of February.
+    is_real_date = F.substring("line_text", 1, 10).try_cast("date").isNotNull()
+    quote = F.when(F.col("line_text").rlike(_RATE_LINE) & is_real_date, F.from_csv("line_text", RATE_SCHEMA))
+    is_quote = (finite(F.col("quote.usdngn")) > 0).eqNullSafe(True)
+    return compute_once(lines, quote=quote).withColumn("is_quote", is_quote)

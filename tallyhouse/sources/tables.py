@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.sql import finite
+from tallyhouse.functions.money import finite
 from tallyhouse.session import configure
 from tallyhouse.sources import rates
 
@@ -64,7 +64,7 @@ def facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 
 
 def _fact(spark: SparkSession, data_dir: str, name: str, spec: schemas.TableSpec) -> DataFrame:
-    return read_table(spark, data_dir, name, spec.schema).withColumn("amount", F.expr(finite("amount")))
+    return read_table(spark, data_dir, name, spec.schema).withColumn("amount", finite(F.col("amount")))
 
 
 def _spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.drift import FEED, payload_keys
-from tallyhouse.functions.sql import exprs, struct_of
+from tallyhouse.functions.times import duration
 from tallyhouse.jobs.ingest import apply_lines
 from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.facts import fact_rows, resolve_for
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.normalize import IS_SOUND, with_times
+from tallyhouse.operators.normalize import is_sound, with_times
 from tallyhouse.operators.picking import first_per_key
-from tallyhouse.schemas import ENVELOPE, MONEY_FACTS, READING_ORDER
+from tallyhouse.schemas import ENVELOPE, LINES, MONEY_FACTS, READING_ORDER, REJECTED_PIECE
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_table import BatchTable
@@ -21,21 +22,6 @@ from tallyhouse.sources import live
 from tallyhouse.streaming.job import StreamJob
 
 
-def _not_yet_in(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose ``event_id`` isn't in ``known``.
-
-    The large side is first narrowed to the batch's ids. If those are few, Spark broadcasts them,
-    and the large side is scanned but not shuffled.
-    """
-    return rows.join(known.select("event_id").join(rows, "event_id", "left_semi"), "event_id", "left_anti")
-
-
-def _diverted(lines: DataFrame, reason: str) -> DataFrame:
-    return lines.where(f"{reason} IS NOT NULL").selectExpr(
-        "file_path", "line_no AS position", f"{reason} AS reason", "line_text AS text"
-    )
-
-
 class LiveIngest(StreamJob):
     """Upsert live lines into the raw store in ``folder``, and count how often each event was delivered."""
 
@@ -43,14 +29,14 @@ class LiveIngest(StreamJob):
         super().__init__(spark, folder)
         self.events = events_table(spark, folder)
         self.deliveries = BatchTable(spark, f"{folder}/deliveries", "event_id STRING, deliveries BIGINT")
-        self.quarantine = BatchTable(spark, quarantine_path(folder, "live_stream"), live.REJECTED_LINE)
+        self.quarantine = BatchTable(spark, quarantine_path(folder, "live_stream"), REJECTED_PIECE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return live.without_event_text(live.parse_lines(stream))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with staged(rows, "lines") as lines:
-            counts = lines.where(live.IS_EVENT_LINE).groupBy("event_id").agg(*exprs("count(*) AS deliveries"))
+            counts = lines.where(live.is_event_line()).groupBy("event_id").agg(F.count("*").alias("deliveries"))
             concurrently(
                 self.spark,
                 partial(apply_lines, lines, self.events),
@@ -59,7 +45,7 @@ class LiveIngest(StreamJob):
             )
 
     def read(self) -> DataFrame:
-        counts = self.deliveries.read().groupBy("event_id").agg(*exprs("sum(deliveries) AS deliveries"))
+        counts = self.deliveries.read().groupBy("event_id").agg(F.sum("deliveries").alias("deliveries"))
         return self.events.read().join(counts, "event_id", "left").fillna({"deliveries": 0})
 
 
@@ -70,35 +56,32 @@ class EventDedup(StreamJob):
     the stream, which would make the result depend on where batches end.
     """
 
+    columns = """event_id STRING, event_type STRING, event_time TIMESTAMP, vendor STRING, payload STRING,
+                 ingested_at TIMESTAMP"""
+
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = 8):
         super().__init__(spark, folder)
         self.max_delay_days = max_delay_days
-        columns = "event_id STRING, event_type STRING, event_time TIMESTAMP, vendor STRING, payload STRING, ingested_at TIMESTAMP"
-        self.events = BatchTable(spark, f"{folder}/events", columns)
-        self.diverted = BatchTable(spark, f"{folder}/diverted", live.REJECTED_LINE)
+        self.events = BatchTable(spark, f"{folder}/events", self.columns)
+        self.diverted = BatchTable(spark, f"{folder}/diverted", REJECTED_PIECE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        diversion = f"""CASE WHEN occurred_at IS NULL OR arrived_at IS NULL THEN 'untimed'
-                             WHEN arrived_at > occurred_at + INTERVAL {self.max_delay_days} DAYS THEN 'late' END"""
-        return with_times(live.event_lines(stream), occurred_at="event_time", arrived_at="ingested_at").selectExpr(
-            *READING_ORDER,
-            "event_id",
-            "event_type",
-            "occurred_at AS event_time",
-            "vendor",
-            "payload",
-            "arrived_at AS ingested_at",
-            f"{diversion} AS diversion",
-            f"IF({diversion} IS NULL, NULL, line_text) AS line_text",
+        occurred_at, arrived_at = F.col("event_time"), F.col("ingested_at")
+        is_late = arrived_at > occurred_at + duration(days=self.max_delay_days)
+        diversion = F.when(occurred_at.isNull() | arrived_at.isNull(), "untimed").when(is_late, "late")
+        return (
+            with_times(live.event_lines(stream), event_time="event_time", ingested_at="ingested_at")
+            .select(*LINES.names, *ENVELOPE, diversion.alias("diversion"))
+            .withColumn("line_text", F.when(F.isnotnull("diversion"), F.col("line_text")))
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with staged(rows, "lines") as lines:
-            unseen = _not_yet_in(lines.where("diversion IS NULL"), self.events.read(before=batch))
+            new = _first_of_new_ids(lines.where("diversion IS NULL"), self.events.read(before=batch))
             concurrently(
                 self.spark,
-                partial(self.events.write, first_per_key(unseen, ["event_id"], READING_ORDER), batch),
-                partial(self.diverted.write, _diverted(lines, "diversion"), batch),
+                partial(self.events.write, new, batch),
+                partial(self.diverted.write, live.set_aside(lines, reason="diversion"), batch),
             )
 
     def read(self) -> DataFrame:
@@ -117,22 +100,21 @@ class MoneyFacts(StreamJob):
         self.facts = [BatchTable(spark, f"{folder}/{fact.name}", fact) for fact in MONEY_FACTS]
         # Ids of every kind are noted, so that a later line can't turn a shipment into a payment.
         self.taken = BatchTable(spark, f"{folder}/taken_ids", "event_id STRING")
-        self.quarantine = BatchTable(spark, quarantine_path(folder, "money_lines"), live.REJECTED_LINE)
+        self.quarantine = BatchTable(spark, quarantine_path(folder, "money_lines"), REJECTED_PIECE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        resolved = resolve_for(live.event_lines(stream).select(*READING_ORDER, "line_text", *ENVELOPE), *MONEY_FACTS)
-        return resolved.selectExpr("* EXCEPT (payload, line_text)", f"IF({IS_SOUND}, NULL, line_text) AS line_text")
+        resolved = resolve_for(live.event_lines(stream).select(*LINES.names, *ENVELOPE), *MONEY_FACTS)
+        return resolved.drop("payload").withColumn("line_text", F.when(~is_sound(), F.col("line_text")))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with staged(rows, "lines") as lines:
-            unseen = _not_yet_in(lines.where(IS_SOUND), self.stored_ids.union(self.taken.read(before=batch)))
-            with staged(first_per_key(unseen, ["event_id"], READING_ORDER), "new-events") as new:
-                concurrently(
-                    self.spark,
-                    *(partial(table.write, fact_rows(new, table.spec), batch) for table in self.facts),
-                    partial(self.taken.write, new, batch),
-                    partial(self.quarantine.write, _diverted(lines, "problem"), batch),
-                )
+        known = self.stored_ids.union(self.taken.read(before=batch))
+        with staged(rows, "lines") as lines, staged(_first_of_new_ids(lines.where(is_sound()), known), "new") as new:
+            concurrently(
+                self.spark,
+                *(partial(table.write, fact_rows(new, table.spec), batch) for table in self.facts),
+                partial(self.taken.write, new, batch),
+                partial(self.quarantine.write, live.set_aside(lines, reason="problem"), batch),
+            )
 
     def read(self) -> DataFrame:
         return stack("fact", {table.spec.name: table.read() for table in self.facts})
@@ -154,17 +136,36 @@ class DriftAlerts(StreamJob):
         return payload_keys(live.event_lines(stream, (*FEED, "payload"))).select(*self.key, *READING_ORDER)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        per_file = rows.groupBy(*self.key, "file_path").agg(*exprs("min(line_no) AS line_no", "count(*) AS lines"))
+        per_file = rows.groupBy(*self.key, "file_path").agg(
+            F.min("line_no").alias("first_line"), F.count("*").alias("lines")
+        )
         unfamiliar = (
             lookup(per_file, self.known, self.key, "left_anti")
             .groupBy(*self.key)
-            .agg(*exprs(f"min({struct_of(READING_ORDER)}) AS first", "sum(lines) AS lines"))
-            .selectExpr(*self.key, "first.file_path AS first_file", "first.line_no AS first_line", "lines")
+            .agg(
+                F.min("file_path").alias("first_file"),
+                F.min_by("first_line", "file_path").alias("first_line"),
+                F.sum("lines").alias("lines"),
+            )
         )
         with staged(unfamiliar, "sightings") as sighted:
-            new = lookup(sighted, self.alerts.read(before=batch), self.key, "left_anti")
-            concurrently(self.spark, partial(self.alerts.write, new, batch), partial(self.sightings.write, sighted, batch))
+            not_yet_alerted = lookup(sighted, self.alerts.read(before=batch), self.key, "left_anti")
+            concurrently(
+                self.spark,
+                partial(self.alerts.write, not_yet_alerted, batch),
+                partial(self.sightings.write, sighted, batch),
+            )
 
     def read(self) -> DataFrame:
-        counts = self.sightings.read().groupBy(*self.key).agg(*exprs("sum(lines) AS lines"))
+        counts = self.sightings.read().groupBy(*self.key).agg(F.sum("lines").alias("lines"))
         return lookup(self.alerts.read(), counts, self.key)
+
+
+def _first_of_new_ids(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The first line of each ``event_id`` that ``known`` lacks.
+
+    The large side is first narrowed to the batch's ids. If those are few, Spark broadcasts them,
+    and the large side is scanned but not shuffled.
+    """
+    repeated = known.select("event_id").join(lines.select("event_id").distinct(), "event_id", "left_semi")
+    return first_per_key(lines, ["event_id"], READING_ORDER).join(repeated, "event_id", "left_anti")

@@ -1,36 +1,23 @@
-"""Jobs that follow each order through a stream of raw events, in whatever order those arrive."""
+"""Jobs that keep one row per order from a stream of raw events, in whatever order those arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.fulfilment import stage_updates
-from tallyhouse.analytics.health import METRICS, metric_lines
-from tallyhouse.analytics.revenue import order_daily
-from tallyhouse.functions.sql import exprs, struct_of, total
+from tallyhouse.functions.times import duration
 from tallyhouse.functions.vocabulary import (
-    HAS_KNOWN_ORDER,
-    IS_CREATION,
-    IS_ORDER,
-    IS_PAYMENT,
-    IS_REFUND,
-    IS_SUCCESSFUL_PAYMENT,
+    DELIVERED,
+    has_kind,
+    has_known_order,
+    is_creation,
+    is_successful_payment,
     stage_name,
 )
-from tallyhouse.operators.facts import (
-    CURRENT_EVENT_ORDER,
-    REJECTED_EVENT,
-    current_order_events,
-    rejected_events,
-    resolve_for,
-    routed_to,
-)
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.normalize import resolve, sound, timed
-from tallyhouse.operators.picking import last_per_key
-from tallyhouse.schemas import FACT_ORDERS, ORDER_DAILY_BY_DAY
-from tallyhouse.scratch import staged
+from tallyhouse.operators.facts import current_order_events, rejected_events, resolve_for, routed_to
+from tallyhouse.operators.normalize import resolve, timed
+from tallyhouse.schemas import FACT_ORDERS, REJECTED_EVENT
 from tallyhouse.sinks.batch_table import BatchTable
-from tallyhouse.sinks.day_table import DayTable, distinct_days, on_days
 from tallyhouse.sinks.tables import quarantine_path
 from tallyhouse.streaming.job import AggregateJob, StreamJob
 
@@ -43,7 +30,7 @@ class OrderQuarantine(StreamJob):
         self.table = BatchTable(spark, quarantine_path(folder, "order_stream"), REJECTED_EVENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return rejected_events(resolve(stream.where(IS_ORDER)))
+        return rejected_events(resolve(routed_to(stream, FACT_ORDERS)))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.write(rows, batch)
@@ -53,7 +40,10 @@ class OrderQuarantine(StreamJob):
 
 
 class CurrentOrders(AggregateJob):
-    """The current state of every order, by the same rule as the batch load. Unsound events go to quarantine."""
+    """The current state of every order, by the same rule as the batch load.
+
+    Unsound events go to quarantine through a second, stateless query, so that they never take up state.
+    """
 
     table_name = "orders_current"
     key = ("order_id",)
@@ -65,7 +55,7 @@ class CurrentOrders(AggregateJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         current = current_order_events(resolve_for(routed_to(stream, FACT_ORDERS), FACT_ORDERS))
-        return current.selectExpr("order_id", "event_id", "occurred_at AS event_time", "amount", "vendor")
+        return current.select("order_id", "event_id", F.col("occurred_at").alias("event_time"), "amount", "vendor")
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         return super().start(stream, **trigger) + self.quarantine.start(stream, **trigger)
@@ -80,26 +70,28 @@ class OrderPaymentMatch(AggregateJob):
     table_name = "payment_outcomes"
     key = ("order_id",)
     columns = "order_id STRING, created_at TIMESTAMP, paid_at TIMESTAMP, payment_id STRING, outcome STRING"
+    due_hours = 24
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        outcome = """CASE WHEN created_at IS NULL THEN 'no_order'
-                          WHEN paid_at IS NULL THEN 'unpaid'
-                          WHEN paid_at < created_at THEN 'paid_early'
-                          WHEN paid_at <= created_at + INTERVAL 24 HOURS THEN 'paid_in_time'
-                          ELSE 'paid_late' END"""
-        payment = "struct(occurred_at AS paid_at, event_id AS payment_id)"
+        created_at, paid_at = F.col("created_at"), F.col("paid_at")
+        outcome = (
+            F.when(created_at.isNull(), "no_order")
+            .when(paid_at.isNull(), "unpaid")
+            .when(paid_at < created_at, "paid_early")
+            .when(paid_at <= created_at + duration(hours=self.due_hours), "paid_in_time")
+            .otherwise("paid_late")
+        )
+        payment = F.struct(F.col("occurred_at").alias("paid_at"), F.col("event_id").alias("payment_id"))
         return (
-            timed(stream.where(f"{IS_CREATION} OR {IS_PAYMENT}"), "order_id", "full_status")
-            .where(f"{HAS_KNOWN_ORDER} AND ({IS_CREATION} OR {IS_SUCCESSFUL_PAYMENT})")
+            timed(stream.where(is_creation() | has_kind("payment")), "order_id", "full_status")
+            .where(has_known_order() & (is_creation() | is_successful_payment()))
             .groupBy("order_id")
             .agg(
-                *exprs(
-                    f"min(IF({IS_CREATION}, occurred_at, NULL)) AS created_at",
-                    f"min(IF({IS_CREATION}, NULL, {payment})) AS payment",
-                )
+                F.min(F.when(is_creation(), F.col("occurred_at"))).alias("created_at"),
+                F.min(F.when(~is_creation(), payment)).alias("payment"),
             )
             .select("order_id", "created_at", "payment.*")
-            .selectExpr("*", f"{outcome} AS outcome")
+            .withColumn("outcome", outcome)
         )
 
 
@@ -112,110 +104,20 @@ class ShipmentTracker(AggregateJob):
     quiet_hours = 72
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        first_at_furthest_stage = F.min(F.struct(-F.col("stage_no"), "occurred_at"))["occurred_at"]
         return (
             stage_updates(stream)
             .groupBy("order_id")
             .agg(
-                *exprs(
-                    "count(*) AS updates",
-                    f"{stage_name('max(stage_no)')} AS stage",
-                    "min(struct(-stage_no, occurred_at)).occurred_at AS reached_at",
-                    "max(occurred_at) AS last_seen_at",
-                )
+                F.count("*").alias("updates"),
+                stage_name(F.max("stage_no")).alias("stage"),
+                first_at_furthest_stage.alias("reached_at"),
+                F.max("occurred_at").alias("last_seen_at"),
             )
         )
 
     def read(self) -> DataFrame:
         """A parcel stalls as *other* parcels' events move the clock on, so that is worked out on reading."""
         parcels = self.table.read()
-        stalled = f"stage != 'DELIVERED' AND last_seen_at < now - INTERVAL {self.quiet_hours} HOURS AS stalled"
-        return parcels.withColumn("now", parcels.selectExpr("max(last_seen_at)").scalar()).selectExpr(*parcels.columns, stalled)
-
-
-class OrderDaily(StreamJob):
-    """Exact orders and revenue per day and vendor, although an update moves its order to another day.
-
-    A log holds every event that became an order's current one, with the event that it displaced.
-    After each batch, the days that orders entered or left are summed anew from the log.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.daily = DayTable.inside(spark, folder, ORDER_DAILY_BY_DAY)
-        self.moves = BatchTable(
-            spark,
-            f"{folder}/order_moves",
-            """order_id STRING, event_id STRING, event_time STRING, day DATE, amount DOUBLE, vendor STRING,
-               displaced_id STRING, displaced_day DATE""",
-        )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return resolve_for(routed_to(stream, FACT_ORDERS), FACT_ORDERS).drop("payload")
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with staged(current_order_events(rows), "newest") as newest:
-            self.moves.write(self._displacing(newest, self.moves.read(before=batch)), batch)
-
-        touched = "explode(IF(displaced_id IS NULL, array(day), array(day, displaced_day))) AS touched"
-        days = distinct_days(self.moves.read_batches([batch]).selectExpr(touched), "touched")
-        log = self.moves.read()
-        displaced = log.where(on_days("displaced_day", days)).selectExpr("displaced_id AS event_id")
-        current = log.where(on_days("day", days)).join(displaced, "event_id", "left_anti")
-        self.daily.replace_days(order_daily(current.selectExpr("order_id", "day AS event_time", "amount", "vendor")), days)
-
-    def read(self) -> DataFrame:
-        return self.daily.read()
-
-    @staticmethod
-    def _displacing(newest: DataFrame, log: DataFrame) -> DataFrame:
-        """Those of a batch's ``newest`` events that beat their order's current one, or have none to beat."""
-        rank = struct_of(CURRENT_EVENT_ORDER)
-        holders = last_per_key(lookup(log, newest, ["order_id"], "left_semi"), ["order_id"], CURRENT_EVENT_ORDER)
-        held = holders.selectExpr("order_id", f"{rank} AS to_beat", "event_id AS displaced_id", "day AS displaced_day")
-        return (
-            lookup(newest, held, ["order_id"])
-            .where(f"to_beat IS NULL OR {rank} > to_beat")
-            .selectExpr("*", "to_date(occurred_at) AS day")
-        )
-
-
-class QualityReport(StreamJob):
-    """The four health metrics after every batch. A payment stops being an orphan when its order arrives."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.tallies = BatchTable(
-            spark, f"{folder}/order_tallies", "order_id STRING, ordered BOOLEAN, payments BIGINT, refunds BIGINT"
-        )
-        self.metrics = BatchTable(spark, f"{folder}/running_metrics", ", ".join(f"{name} BIGINT" for name in METRICS))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return sound(stream.where(f"{IS_ORDER} OR {IS_PAYMENT} OR {IS_REFUND}"), "order_id").select("order_id", "event_type")
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        counts = exprs(f"bool_or({IS_ORDER}) AS ordered", f"count_if({IS_PAYMENT}) AS payments", f"count_if({IS_REFUND}) AS refunds")
-        self.tallies.write(rows.groupBy("order_id").agg(*counts), batch)
-        new = self.tallies.read_batches([batch])
-        earlier = (
-            lookup(self.tallies.read(before=batch), new, ["order_id"], "left_semi")
-            .groupBy("order_id")
-            .agg(*exprs("bool_or(ordered) AS was_ordered", "sum(payments) AS earlier_payments"))
-        )
-        changes = lookup(new, earlier, ["order_id"]).selectExpr(
-            "bigint(ordered AND NOT was_ordered <=> true) AS orders",
-            "payments",
-            "refunds",
-            """CASE WHEN order_id IS NULL THEN payments
-                    WHEN was_ordered THEN 0
-                    WHEN ordered THEN -earlier_payments
-                    ELSE payments END AS orphaned_payments""",
-        )
-        so_far = self.metrics.read_batches([at for at in self.metrics.batches() if at < batch][-1:])
-        self.metrics.write(self._summed(union_all(changes, so_far)), batch)
-
-    def read(self) -> DataFrame:
-        return metric_lines(self._summed(self.metrics.read_batches(self.metrics.batches()[-1:])))
-
-    @staticmethod
-    def _summed(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"{total(name)} AS {name}" for name in METRICS))
+        quiet_since = parcels.select(F.max("last_seen_at")).scalar() - duration(hours=self.quiet_hours)
+        return parcels.withColumn("stalled", (F.col("stage") != DELIVERED) & (F.col("last_seen_at") < quiet_since))

@@ -1,6 +1,9 @@
-"""Running a streaming job over a stored table, to backfill its tables or to try it on past data."""
+"""Running a streaming job over a stored table, to backfill its tables or to try it on past data.
 
-from collections.abc import Sequence
+Calling a replay again on the same job folder resumes it where it stopped.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,37 +21,39 @@ def replay_events(job: StreamJob, path: str, batches: int = DEFAULT_BATCHES) ->
 
     Their order doesn't matter, so a table that has enough files is streamed where it lies.
     """
-    events = job.spark.read.schema(RAW_EVENTS.schema).parquet(path)
-    files = len(events.inputFiles())
-    if files >= batches:
-        job.catch_up(job.spark.readStream.schema(events.schema).option("maxFilesPerTrigger", files // batches).parquet(path))
-    else:
-        _replay_in_slices(job, events, ["ingested_at", "event_id"], batches)
+    spark = job.spark
+    read = spark.read.schema(RAW_EVENTS.schema).parquet
+    if len(read(path).inputFiles()) < batches:
+        path = _copy_in_parts(read(path), f"{job.folder}/replay", batches * task_slots(spark))
+    files_per_batch = math.ceil(len(read(path).inputFiles()) / batches)
+    job.catch_up(spark.readStream.schema(RAW_EVENTS.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
     return job.read()
 
 
 def replay_lines(job: StreamJob, path: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream the live lines stored at ``path`` through ``job`` in reading order, and return its result."""
-    _replay_in_slices(job, job.spark.read.schema(LINES).parquet(path), READING_ORDER, batches)
-    return job.read()
+    """Stream the live lines stored at ``path`` through ``job`` in reading order, and return its result.
 
-
-def _replay_in_slices(job: StreamJob, rows: DataFrame, order: Sequence[str], batches: int) -> None:
-    """Copy ``rows`` into consecutive slices and hand them over one by one. A stopped replay resumes."""
+    The lines are cut into consecutive slices, which are put into the job's inbox one at a time.
+    """
     spark, waiting, inbox = job.spark, f"{job.folder}/replay/waiting", f"{job.folder}/replay/inbox"
     if not filesystem.exists(spark, inbox):
-        files = -(-task_slots(spark) // 2)
-        sliced = rows.repartitionByRange(batches * files, *order).withColumn("slice", F.expr(f"spark_partition_id() DIV {files}"))
+        files_per_slice = task_slots(spark)
+        ordered = spark.read.schema(LINES).parquet(path).repartitionByRange(batches * files_per_slice, *READING_ORDER)
+        sliced = ordered.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
         sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
         filesystem.make_folder(spark, inbox)
 
-    queries = job.start(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
-    try:
-        for name in (f"slice={number}" for number in range(batches)):
-            if filesystem.exists(spark, f"{waiting}/{name}"):
-                filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+    lines = spark.readStream.schema(LINES).parquet(inbox, recursiveFileLookup=True)
+    for name in (f"slice={number}" for number in range(batches)):
+        if filesystem.exists(spark, f"{waiting}/{name}"):
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        job.catch_up(lines)
+    return job.read()
+
+
+def _copy_in_parts(rows: DataFrame, path: str, parts: int) -> str:
+    marker = f"{path}/_copied"
+    if not filesystem.exists(rows.sparkSession, marker):
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows.count() // parts + 1).parquet(path)
+        filesystem.write_text(rows.sparkSession, marker)
+    return path

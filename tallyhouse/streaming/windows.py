@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.estimates import ORDER_SKETCH
-from tallyhouse.functions.sql import exprs, money_total, total
-from tallyhouse.functions.vocabulary import IS_ORDER, IS_PAYMENT, IS_REFUND, IS_SUCCESSFUL_PAYMENT
+from tallyhouse.analytics.estimates import order_sketch
+from tallyhouse.functions.money import to_cents, total
+from tallyhouse.functions.vocabulary import has_kind, is_successful_payment
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.normalize import timed
 from tallyhouse.scratch import materialize
@@ -13,7 +13,10 @@ from tallyhouse.streaming.job import AggregateJob
 
 
 class PaymentWindows(AggregateJob):
-    """Payment attempts and failures in one-hour windows that start every quarter hour, with an alert flag."""
+    """Payment attempts and failures in one-hour windows that start every quarter hour.
+
+    A window raises an ``alert`` if it has at least ``alert_attempts`` and ``alert_percent`` of them failed.
+    """
 
     table_name = "payment_windows"
     key = ("window_start", "vendor")
@@ -22,12 +25,13 @@ class PaymentWindows(AggregateJob):
     alert_percent = 30
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        alert = f"attempts >= {self.alert_attempts} AND failures * 100 >= attempts * {self.alert_percent}"
+        attempts, failures = F.col("attempts"), F.col("failures")
+        alert = (attempts >= self.alert_attempts) & (failures * 100 >= attempts * self.alert_percent)
         return (
-            timed(stream.where(IS_PAYMENT), "full_status")
+            timed(stream.where(has_kind("payment")), "full_status")
             .groupBy(F.window("occurred_at", "1 hour", "15 minutes"), "vendor")
-            .agg(*exprs("count(*) AS attempts", "count_if(lower(full_status) = 'failed') AS failures"))
-            .selectExpr("window.start AS window_start", "vendor", "attempts", "failures", f"{alert} AS alert")
+            .agg(F.count("*").alias("attempts"), F.count_if(F.lower("full_status") == "failed").alias("failures"))
+            .select(F.col("window.start").alias("window_start"), "vendor", attempts, failures, alert.alias("alert"))
         )
 
 
@@ -44,22 +48,17 @@ class HourlyTakings(AggregateJob):
         self.quotes = materialize(quotes, "quotes")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        money = (
-            timed(stream.where(f"{IS_PAYMENT} OR {IS_REFUND}"), "full_status", "full_amount", "currency")
-            .selectExpr("*", f"{IS_SUCCESSFUL_PAYMENT} AS paid", f"{IS_REFUND} AS refunded")
-            .where("paid OR refunded")
-        )
+        is_paid, is_refund = is_successful_payment(), has_kind("refund")
+        money = timed(stream.where(has_kind("payment", "refund")), "full_status", "full_amount", "currency")
         return (
-            with_naira(money, self.quotes)
-            .groupBy(*exprs("date_trunc('hour', occurred_at) AS hour_start", "vendor"))
+            with_naira(money.where(is_paid | is_refund), self.quotes)
+            .groupBy(F.date_trunc("hour", "occurred_at").alias("hour_start"), "vendor")
             .agg(
-                *exprs(
-                    "count_if(paid) AS payments",
-                    "count_if(refunded) AS refunds",
-                    f"{total('IF(paid, naira, 0)')} AS paid_ngn",
-                    f"{total('IF(refunded, naira, 0)')} AS refunded_ngn",
-                    "count_if(naira IS NULL) AS unconverted",
-                )
+                F.count_if(is_paid).alias("payments"),
+                F.count_if(is_refund).alias("refunds"),
+                total("naira", where=is_paid).alias("paid_ngn"),
+                total("naira", where=is_refund).alias("refunded_ngn"),
+                F.count_if(F.isnull("naira")).alias("unconverted"),
             )
         )
 
@@ -73,14 +72,12 @@ class ApproxDailyOrders(AggregateJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            timed(stream.where(IS_ORDER), "order_id", "amount")
+            timed(stream.where(has_kind("order")), "order_id", "amount")
             .where("order_id IS NOT NULL")
-            .groupBy(*exprs("to_date(occurred_at) AS day", "vendor"))
+            .groupBy(F.to_date("occurred_at").alias("day"), "vendor")
             .agg(
-                *exprs(
-                    "count(*) AS events",
-                    f"{money_total('amount')} AS amount",
-                    f"hll_sketch_estimate({ORDER_SKETCH}) AS approx_orders",
-                )
+                F.count("*").alias("events"),
+                to_cents(total("amount")).alias("amount"),
+                F.hll_sketch_estimate(order_sketch()).alias("approx_orders"),
             )
         )

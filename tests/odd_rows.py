@@ -209,7 +209,8 @@ def _live_lines(rng, stored):
         {key: value for key, value in _event(rng, rng.choice(ids)).items() if key == "event_id" or rng.random() < 0.85}
         for _ in range(300)
     )
-    respelled = (event | {"payload": (event["payload"] or "").replace(": ", ":")} for event in stored[-2 * len(PAYLOADS) :])
+    with_odd_payloads = stored[-2 * len(PAYLOADS) :]
+    respelled = (event | {"payload": (event["payload"] or "").replace(": ", ":")} for event in with_odd_payloads)
     texts = [
         *map(_as_line, partial),
         *(_as_line(event).replace("\r\n", " ") for event in respelled),
@@ -254,7 +255,7 @@ def _fx_lines():
         *("2025-02-30,5", "2025-01-30,0.0", "2025-01-30,-5", "2025-01-30,5.", "2025-01-30,5e2", "2025-01-30,5,"),
         *("2025-01-30,5\r", " 2025-01-30,5", '"2025-01-30",5', "0000-01-30,5"),
     ]
-    return [{"file_path": "rates/odd.csv", "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    return [{"file_path": "rates/odd.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)]
 
 
 def _facts(rng):

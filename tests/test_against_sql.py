@@ -8,7 +8,8 @@ import pytest
 from tallyhouse.plans import facts, finance, loads, quality, sql
 from tests.helpers import assert_same
 
-STATED = sorted({path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")} - {"clean_facts"})
+SQL_FILES = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
+STATED = sorted(SQL_FILES - {"clean_facts"})
 
 
 @pytest.mark.parametrize("name", STATED)

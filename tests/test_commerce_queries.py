@@ -75,20 +75,25 @@ def test_delivery_times_by_region(run, data):
     timelines, expected = data.timelines(), []
     for key, orders in grouped(data.placed, lambda o: (o.region, o.vendor)).items():
         paid = sum(any(e.successful for e in timelines[o.order_id]) for o in orders)
-        waits = ([(e.time - o.time) / HOUR for e in timelines[o.order_id] if e.delivery and e.time >= o.time] for o in orders)
+        waits = (
+            [(e.time - o.time) / HOUR for e in timelines[o.order_id] if e.delivery and e.time >= o.time] for o in orders
+        )
         hours = [min(wait) for wait in waits if wait]
         expected.append((*key, len(orders), paid, len(hours), percentile(hours, 50), percentile(hours, 90)))
     assert_same(run(commerce.delivery_times_by_region), expected)
 
 
 def test_line_items_flatten(run, data):
+    def line_total(item):
+        return None if None in (item.qty, item.price) else item.qty * item.price
+
     expected = []
     for e in data.events:
         if e.sound and (e.creation or "refund" in e.kinds):
             kind = "order" if e.creation else "refund"
             expected += [
-                (e.event_id, at, kind, e.order_id, i.sku, i.qty, i.price, None if None in (i.qty, i.price) else i.qty * i.price)
-                for at, i in enumerate(e.items, 1)
+                (e.event_id, at, kind, e.order_id, item.sku, item.qty, item.price, line_total(item))
+                for at, item in enumerate(e.items, 1)
             ] or [(e.event_id, 0, kind, e.order_id, None, None, None, None)]
     assert_same(run(commerce.line_items_flatten), expected)
 
@@ -96,7 +101,8 @@ def test_line_items_flatten(run, data):
 def test_top_skus_by_region(run, data):
     expected = []
     for key, orders in grouped(data.placed, lambda o: (month_of(o.time), o.region)).items():
-        sold = grouped(((o, i) for o in orders for i in o.items if None not in vars(i).values()), lambda pair: pair[1].sku)
+        priced = ((o, i) for o in orders for i in o.items if None not in vars(i).values())
+        sold = grouped(priced, lambda pair: pair[1].sku)
         figures = [
             (sku, total(i.qty for _, i in lines), round(total(i.qty * i.price for _, i in lines), 2), len(dict(lines)))
             for sku, lines in sold.items()
@@ -153,8 +159,8 @@ def test_customer_dimension(run, data):
     for email, orders in grouped((o for o in data.placed if o.email), lambda o: o.email).items():
         regions, times = Counter(o.region for o in orders if o.region is not None), [o.time for o in orders]
         usual = min(regions, key=lambda region: (-regions[region], region), default=None)
-        vendors = {o.vendor for o in orders} - {None}
-        expected.append((email, len(orders), min(times), max(times), len(vendors), usual, total(map(data.naira, orders))))
+        vendors, spend = {o.vendor for o in orders} - {None}, total(map(data.naira, orders))
+        expected.append((email, len(orders), min(times), max(times), len(vendors), usual, spend))
     assert_same(run(commerce.customer_dimension), expected)
 
 
@@ -166,13 +172,15 @@ def test_customer_cohort_retention(run, data):
             cells[cohort, 12 * (o.time.year - cohort.year) + o.time.month - cohort.month].append(email)
     sizes = {cohort: len(set(emails)) for (cohort, months), emails in cells.items() if months == 0}
     expected = [
-        (*key, len(set(emails)), len(emails), sizes[key[0]], len(set(emails)) / sizes[key[0]]) for key, emails in cells.items()
+        (*key, len(set(emails)), len(emails), sizes[key[0]], len(set(emails)) / sizes[key[0]])
+        for key, emails in cells.items()
     ]
     assert_same(run(commerce.customer_cohort_retention), expected)
 
 
 def test_customer_identity_groups(run, data):
-    uses = [e for e in data.sound("order") if e.creation and known(e.order_id) and e.email not in (None, "guest@checkout.example")]
+    creations = (e for e in data.sound("order") if e.creation and known(e.order_id))
+    uses = [e for e in creations if e.email not in (None, "guest@checkout.example")]
     by_email, by_order = grouped(uses, lambda e: e.email), grouped(uses, lambda e: e.order_id)
     expected = {}
     for start in sorted(by_email):
@@ -184,3 +192,29 @@ def test_customer_identity_groups(run, data):
                     emails += {e.email for e in by_order[order_id]} - set(emails)
             expected |= {email: (email, start, len(emails), len(orders)) for email in emails}
     assert_same(run(commerce.customer_identity_groups), expected.values())
+
+
+def test_order_funnel_weekly(run, data):
+    steps = (
+        lambda e: e.successful,
+        lambda e: "shipment" in e.kinds,
+        lambda e: e.delivery,
+        lambda e: "refund" in e.kinds,
+    )
+    timelines, expected = data.timelines(), []
+    for key, orders in grouped(data.placed, lambda o: (o.day - timedelta(days=o.day.weekday()), o.vendor)).items():
+        reached = [sum(any(map(step, timelines[o.order_id])) for o in orders) for step in steps]
+        expected.append((*key, len(orders), *reached, reached[0] / len(orders)))
+    assert_same(run(commerce.order_funnel_weekly), expected)
+
+
+def test_carrier_performance(run, data):
+    journeys, expected = defaultdict(list), []
+    for updates in data.timelines("shipment").values():
+        for carrier, parcel in grouped(updates, lambda e: e.carrier).items():
+            journeys[carrier].append(next(((e.time - parcel[0].time) / HOUR for e in parcel if e.delivery), None))
+    for carrier, parcels in journeys.items():
+        hours = [value for value in parcels if value is not None]
+        counts = len(parcels), len(hours), len(hours) / len(parcels)
+        expected.append((carrier, *counts, percentile(hours, 50), percentile(hours, 90)))
+    assert_same(run(commerce.carrier_performance), expected)

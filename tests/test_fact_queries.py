@@ -48,10 +48,11 @@ def test_fact_shipments_load(run, data):
 
 
 def test_warehouse_schema_setup(run, data):
+    money = "event_id order_id event_time amount"
     declared = {
         "fact_orders": ("order_id event_time amount vendor", {"vendor": 1, "order_id": 2}, data.orders),
-        "fact_payments": ("event_id order_id event_time amount status vendor", {"status": 1, "vendor": 2}, data.payments),
-        "fact_refunds": ("event_id order_id event_time amount reason vendor", {"reason": 1, "vendor": 2}, data.refunds),
+        "fact_payments": (f"{money} status vendor", {"status": 1, "vendor": 2}, data.payments),
+        "fact_refunds": (f"{money} reason vendor", {"reason": 1, "vendor": 2}, data.refunds),
         "fact_shipments": ("event_id order_id event_time carrier status", {}, []),
     }
     types = {"event_time": "timestamp", "amount": "double"}
@@ -70,7 +71,9 @@ def test_end_to_end_run(run, data):
     rows += [(kind, e) for e in events if e.sound for kind in ("payment", "refund") if kind in e.kinds]
     expected = []
     for key, group in grouped(rows, lambda row: (row[1].day, row[1].vendor)).items():
-        ordered, paid, refunded = ([e for kind, e in group if kind == wanted] for wanted in ("order", "payment", "refund"))
+        ordered, paid, refunded = (
+            [e for kind, e in group if kind == wanted] for wanted in ("order", "payment", "refund")
+        )
         with_id = sum(e.order_id is not None for e in ordered)
         orphans = sum(e.order_id is None or e.order_id not in orders for e in paid)
         expected.append((*key, with_id, total_or_none(e.amount for e in ordered), len(paid), len(refunded), orphans))

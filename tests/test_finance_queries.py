@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from tallyhouse.plans import finance
 from tests.helpers import assert_same, rows_of
-from tests.plain import daily_totals, grouped, latest_by_text, total
+from tests.plain import daily_totals, grouped, known, latest_by_text, month_of, total
 
 
 def test_daily_revenue_report(run, data):
@@ -68,3 +68,28 @@ def test_payment_method_success(run, data):
         attempts, successes = len(group), sum(e.successful for e in group)
         expected.append((*group_key, attempts, successes, successes / attempts, attempts / weekly[group_key[:2]]))
     assert_same(run(finance.payment_method_success), expected)
+
+
+def test_fx_settlement_gains(run, data):
+    timelines, settled = data.timelines(), []
+    for order in data.placed:
+        paid_on = next((e.day for e in timelines[order.order_id] if e.successful), None)
+        rate = paid_on and data.rate_on(paid_on)[1]
+        if order.currency == "USD" and rate and data.naira(order) is not None:
+            values = order.full_amount, data.naira(order), order.full_amount * rate
+            settled.append((month_of(order.time), order.vendor, *values, values[2] - values[1]))
+    expected = [
+        (*key, len(group), *map(total, zip(*(row[2:] for row in group))))
+        for key, group in grouped(settled, lambda row: row[:2]).items()
+    ]
+    assert_same(run(finance.fx_settlement_gains), expected)
+
+
+def test_reused_transaction_refs(run, data):
+    claims, expected = (e for e in data.sound("payment") if e.successful and e.transaction_ref), []
+    for key, group in grouped(claims, lambda e: (e.vendor, e.transaction_ref)).items():
+        if len(group) > 1:
+            orders, times = {e.order_id for e in group if known(e.order_id)}, [e.time for e in group if e.time]
+            span = min(times, default=None), max(times, default=None)
+            expected.append((*key, len(group), len(orders), total(e.full_amount for e in group), *span))
+    assert_same(run(finance.reused_transaction_refs), expected)

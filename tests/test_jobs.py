@@ -42,7 +42,8 @@ def test_loading_exports_twice_leaves_the_same_store(spark, tmp_path):
     for _ in range(2):
         ingest.load_exports(files, store, STAMP)
         assert_same(table.read().select("event_type", "event_time"), [ORDER[1:3], ("historical_refund", STAMP)])
-    assert_same(quarantined(spark, store, "legacy_exports", "reason", "text"), [("not_object", "7"), ("bad_json", "[{")])
+    rejected = quarantined(spark, store, "legacy_exports", "reason", "text")
+    assert_same(rejected, [("not_object", "7"), ("bad_json", "[{")])
     records = {row["file_path"]: row["records"] for row in read_report(tmp_path, "records_per_export")}
     assert records == {"orders_1.json": 1, "refunds_1.json": 1, "orders_2.json": 0}
 
@@ -75,7 +76,8 @@ def test_the_ledger_counts_each_file_once_across_a_stop(spark, tmp_path, monkeyp
 
 def test_rate_load_quarantines_unusable_lines(spark, tmp_path):
     texts = ["date,USDNGN", "2026-12-30,900", "", "2026-12-31,none"]
-    calendar = ingest.load_rates(spark.createDataFrame([("r.csv", *line) for line in enumerate(texts, 1)], LINES), str(tmp_path))
+    lines = spark.createDataFrame([("r.csv", *line) for line in enumerate(texts, 1)], LINES)
+    calendar = ingest.load_rates(lines, str(tmp_path))
     assert_same(calendar.dropna().select("usdngn", "rate_is_stale"), [(900.0, False), (900.0, True)])
     assert_same(quarantined(spark, tmp_path, "fx_lines", "position"), [(4,)])
 
@@ -93,7 +95,8 @@ def test_a_rebuild_stopped_between_facts_is_completed_by_the_next(spark, tmp_pat
 
 def test_a_full_run_resumes_at_the_phase_that_stopped(spark, tmp_path, monkeypatch):
     files = spark.createDataFrame([("orders_1.json", '[{"order_id": "A", "total": 3}]')], WHOLE_FILES)
-    arguments = files, lines_frame(spark, day=[line_text(PAYMENT)]), str(tmp_path / "store"), str(tmp_path / "wh"), STAMP
+    lines = lines_frame(spark, day=[line_text(PAYMENT)])
+    arguments = files, lines, str(tmp_path / "store"), str(tmp_path / "wh"), STAMP
     stop_once(monkeypatch, warehouse, "load_facts")
     with pytest.raises(Stop):
         run_all_phases(*arguments)
@@ -158,14 +161,18 @@ def test_compaction_merges_small_files_and_survives_a_stop(spark, tmp_path, monk
         raw_store.compact(table)
     assert raw_store.compact(table) == []
     after = data_files(tmp_path / "events_raw")
-    assert (len(before["2025-03-01"]), len(after["2025-03-01"])) == (3, 1) and before["2025-03-02"] == after["2025-03-02"]
+    assert (len(before["2025-03-01"]), len(after["2025-03-01"])) == (3, 1)
+    assert before["2025-03-02"] == after["2025-03-02"]
     assert_same(table.read(), [ORDER, PAYMENT, REFUND, alone])
 
 
-def test_an_export_nests_payloads_unchanged_and_replaces_the_last(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
+def test_an_export_nests_payloads_unchanged_and_replaces_the_last(spark, tmp_path, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(raw_store, "MAX_BROADCAST_IDS", max_broadcast_ids)
     payload = '{"fee": 7.00,\r\n "note": "two\\nlines é"}'
     raw_store.export_jsonl(events_frame(spark, ORDER), str(tmp_path))
-    raw_store.export_jsonl(events_frame(spark, ("e", "", None, None, payload, "?"), (*ORDER[:4], "[]", None)), str(tmp_path))
+    events = events_frame(spark, ("e", "", None, None, payload, "?"), (*ORDER[:4], "[]", None))
+    raw_store.export_jsonl(events, str(tmp_path))
     (part,) = (tmp_path / "events").glob("*/part-*")
     (line,) = part.read_text("utf-8").splitlines()
     envelope = {"event_id": "e", "event_type": "", "event_time": None, "vendor": None, "ingested_at": "?"}

@@ -68,7 +68,8 @@ def test_ingest_quarantine(run, data):
 
 def test_events_normalized(run, data):
     expected = [
-        (e.event_id, e.vendor, e.time, e.arrived, ",".join(e.kinds), e.order_id, e.amount, e.currency, e.method, e.email)
+        (e.event_id, e.vendor, e.time, e.arrived, ",".join(e.kinds))
+        + (e.order_id, e.amount, e.currency, e.method, e.email)
         + (None if e.sound else "bad_time" if e.is_object else "bad_payload",)
         for e in data.events
     ]

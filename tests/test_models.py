@@ -53,7 +53,9 @@ def test_refund_risk(spark, either, large, tmp_path):
 
 
 def test_delivery_time(spark, either, large, tmp_path):
-    delivered = {o: next((e.time for e in events if e.delivery and e.time >= o.time), None) for o, events in live_orders(either)}
+    delivered = {
+        o: next((e.time for e in events if e.delivery and e.time >= o.time), None) for o, events in live_orders(either)
+    }
     hours = {o: time and (time - o.time) / timedelta(hours=1) for o, time in delivered.items()}
     rows = rows_of(delivery_time.predict_orders(tables.raw_events(spark, either.path), MARCH.date(), str(tmp_path)))
     assert_same([row[:2] for row in rows], [(o.order_id, wait) for o, wait in hours.items() if o.time >= MARCH])
@@ -73,7 +75,8 @@ def test_daily_orders_forecast(spark, either, large):
     recent = Counter(vendor for vendor, day in counts.elements() if 0 < (start - day).days <= 28)
     days = [start + timedelta(days=n) for n in range(14)]
     rows = rows_of(predictions.daily_orders_forecast(spark, either.path))
-    assert_same([row[:4] for row in rows], [(v, day, counts[v, day], n / 28) for v, n in recent.items() for day in days])
+    expected = [(vendor, day, counts[vendor, day], n / 28) for vendor, n in recent.items() for day in days]
+    assert_same([row[:4] for row in rows], expected)
     assert all(0 <= row[4] < math.inf for row in rows)
     if either is large:
         assert sum(abs(row[4] - row[2]) for row in rows) <= 0.9 * sum(abs(row[3] - row[2]) for row in rows)
@@ -115,7 +118,8 @@ def test_recommendations(spark, either, large, tmp_path):
     if either is large:
         chart = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
         returning = set(later) & set(owned)
-        baseline = sum(bool(later[email] & set([sku for sku in chart if sku not in owned[email]][:10])) for email in returning)
+        best_sellers = {email: [sku for sku in chart if sku not in owned[email]][:10] for email in returning}
+        baseline = sum(not later[email].isdisjoint(skus) for email, skus in best_sellers.items())
         hits = sum(any(row[2] in later[email] for row in offered[email]) for email in returning)
         assert hits >= 1.15 * baseline
         assert read_report(tmp_path, "recommendations") == [{"model_hits": hits, "best_sellers_hits": baseline}]
@@ -182,8 +186,15 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 
 def test_alias_suggestions_find_the_renamed_keys_and_no_others(spark, data_root):
-    found = predictions.drift_alias_suggestions(spark, str(data_root / "sf0.01"))
-    expected = [("vendor_b", "payment", "amount_paid", "amount"), ("vendor_c", "payment", "payment_state", "status")]
+    data, renamed = Data(data_root / "sf0.01"), {"amount_paid": "amount", "payment_state": "status"}
+    expected = {
+        (e.vendor.lower(), "payment", key, field)
+        for e in data.sound("payment")
+        for key, field in renamed.items()
+        if e.vendor and key in e.body
+    }
+    assert {row[0] for row in expected} == {"vendor_b", "vendor_c", "historical_legacy"}
+    found = predictions.drift_alias_suggestions(spark, data.path)
     assert_same(found.where("vendor IS NOT NULL").select("vendor", "kind", "payload_key", "field"), expected)
 
 
@@ -191,4 +202,5 @@ def test_alias_suggestions_rediscover_forgotten_keys(spark, data_root):
     forgetful = FIELDS | {"currency": Code(("currencyCode", "ccy")), "reason": Text(("refund_reason",))}
     events = tables.raw_events(spark, str(data_root / "sf0.01")).where("vendor = 'vendor_b'")
     found = alias_suggestions.suggest_aliases(events, forgetful).select("kind", "payload_key", "field")
-    assert_same(found, [("order", "currency", "currency"), ("payment", "amount_paid", "amount"), ("refund", "reason", "reason")])
+    expected = [("order", "currency", "currency"), ("payment", "amount_paid", "amount"), ("refund", "reason", "reason")]
+    assert_same(found, expected)

@@ -32,15 +32,15 @@ def skewed(spark):
 @pytest.mark.parametrize("key", [["key"], []])
 def test_running_values_equal_plain_windows(skewed, key):
     first = {
-        "number": running.row_number(),
-        "sum": running.sum_so_far("n"),
-        "whole": running.sum_of_key("n"),
-        "greatest": running.max_so_far("rare"),
-        "carried": running.last_so_far("rare"),
-        "before": running.previous("tie"),
-        "after": running.following("tie"),
+        "number": running.RowNumber(),
+        "sum": running.SumSoFar("n"),
+        "whole": running.SumOfKey("n"),
+        "greatest": running.MaxSoFar("rare"),
+        "carried": running.LastSoFar("rare"),
+        "before": running.Previous("tie"),
+        "after": running.Following("tie"),
     }
-    actual = running.with_running(skewed, key, ["at", "tie"], first, {"nested": running.sum_so_far("sum")})
+    actual = running.with_running(skewed, key, ["at", "tie"], first, {"nested": running.SumSoFar("sum")})
     partition = "PARTITION BY key" if key else ""
     over = f"OVER ({partition} ORDER BY at, tie)"
     expected = skewed.selectExpr(
@@ -54,7 +54,7 @@ def test_running_values_equal_plain_windows(skewed, key):
 
 
 def test_running_values_spread_a_hot_key_even_within_one_instant(skewed):
-    numbered = running.with_running(skewed, ["key"], ["at", "tie"], {"number": running.row_number()})
+    numbered = running.with_running(skewed, ["key"], ["at", "tie"], {"number": running.RowNumber()})
     tasks = grouped(rows_of(numbered.select(F.spark_partition_id(), "number")), lambda row: row[0])
     assert max(map(len, tasks.values())) < 0.3 * 30_000
 
@@ -73,7 +73,8 @@ def test_lookup_splits_the_hot_key_of_a_join_with_its_own_aggregate(spark, skewe
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1200)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    star, ring = [(1000, leaf) for leaf in range(1001, 1200)], [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    links = [*zip(chain, chain[1:]), *star, *ring]
     found = rows_of(connected_components(spark.createDataFrame([*links, (5000, 5000)], "a INT, b INT")))
     members = sorted(sorted(node for node, _ in group) for group in grouped(found, lambda row: row[1]).values())
     assert members == [[-3, -2, -1], list(range(300)), list(range(1000, 1200))]
@@ -83,7 +84,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_page_rank_by_broadcast_and_by_joins(spark, max_broadcast_nodes):
     numbers = [0, 63, 64, 2**33, 2**33 + 1]
     sets = [([0, 1, 2], 2), ([2, 3], 1), ([4], 3), ([0], 1)]
-    groups = spark.createDataFrame([([numbers[at] for at in s], w) for s, w in sets], "members ARRAY<BIGINT>, weight BIGINT")
+    rows = [([numbers[at] for at in members], weight) for members, weight in sets]
+    groups = spark.createDataFrame(rows, "members ARRAY<BIGINT>, weight BIGINT")
     nodes = spark.createDataFrame([(number,) for number in numbers], "node BIGINT")
     passed = np.array([[0, 2, 2, 0, 1], [2, 0, 2, 0, 1], [2, 2, 0, 1, 1], [0, 0, 1, 0, 1], [0, 0, 0, 0, 1]])
     exact = np.linalg.solve(np.eye(5) - 0.5 * passed / passed.sum(axis=0), np.full(5, 0.1))

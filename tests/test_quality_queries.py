@@ -41,7 +41,8 @@ def test_lateness_profile(run, data):
     for key, group in grouped((e for e in data.events if e.time and e.arrived), feed).items():
         lags = [int((e.arrived.replace(microsecond=0) - e.time.replace(microsecond=0)).total_seconds()) for e in group]
         early, late = sum(lag < 0 for lag in lags), sum(lag > 86_400 for lag in lags)
-        expected.append((*key, len(lags), early, late, late / len(lags), percentile(lags, 50), percentile(lags, 95), max(lags)))
+        spread = percentile(lags, 50), percentile(lags, 95), max(lags)
+        expected.append((*key, len(lags), early, late, late / len(lags), *spread))
     assert_same(run(quality.lateness_profile), expected)
 
 
@@ -92,7 +93,8 @@ def test_schema_drift_timeline(run, data):
             for found in set().union(*(walk(*member) for member in e.body.items())):
                 seen[found].append(e.day)
         expected += [
-            (*key, *found, len(days), min(days), max(days), (min(days) - start).days > 30) for found, days in seen.items()
+            (*key, *found, len(days), min(days), max(days), (min(days) - start).days > 30)
+            for found, days in seen.items()
         ]
     assert_same(run(quality.schema_drift_timeline), expected)
 
@@ -172,3 +174,15 @@ def test_order_total_check(run, data):
                 continue
             expected.append((e.event_id, e.order_id, e.amount, len(e.items), items_total, problem))
     assert_same(run(quality.order_total_check), expected)
+
+
+def test_outdated_money_facts(run, data):
+    expected = []
+    for kind, label, rows in (("payment", "status", data.payments), ("refund", "reason", data.refunds)):
+        columns = {"order_id": "order_id", "event_time": "time", "amount": "amount", label: label, "vendor": "vendor"}
+        stored = {row.event_id: row for row in rows}
+        for new, old in ((e, stored[e.event_id]) for e in data.sound(kind) if e.event_id in stored):
+            if changed := [name for name, source in columns.items() if getattr(old, source) != getattr(new, source)]:
+                difference = (new.amount or 0) - (old.amount or 0)
+                expected.append((f"fact_{kind}s", new.event_id, ",".join(changed), difference))
+    assert_same(run(quality.outdated_money_facts), expected)

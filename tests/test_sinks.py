@@ -40,7 +40,8 @@ def test_days_are_folders_of_clustered_and_described_rows(table, tmp_path):
 
 def test_rows_of_another_schema_are_refused(table, orders):
     rows = orders(CHANGES)
-    for wrong in (rows.drop("vendor"), rows.withColumn("amount", rows.amount.cast("string")), rows.selectExpr("*", "1")):
+    retyped = rows.withColumn("amount", rows.amount.cast("string"))
+    for wrong in (rows.drop("vendor"), retyped, rows.selectExpr("*", "1")):
         with pytest.raises(SchemaMismatch):
             table.append(wrong)
 

@@ -14,14 +14,16 @@ def first_of_each_id(events):
 
 def test_stream_live_ingest(run, data):
     deliveries = Counter(line.event.event_id for line in data.event_lines)
-    expected = [(*e.envelope.values(), e.order_id, e.amount, deliveries[e.event_id]) for e in data.apply_lines(data.stored())]
+    store = data.apply_lines(data.stored())
+    expected = [(*e.envelope.values(), e.order_id, e.amount, deliveries[e.event_id]) for e in store]
     assert_same(store_rows(rows_of(run(streams.stream_live_ingest))), store_rows(expected))
 
 
 def test_stream_event_dedup(run, data):
     events = (line.event for line in data.event_lines)
     kept = first_of_each_id(e for e in events if e.time and e.arrived and e.arrived - e.time <= timedelta(days=8))
-    assert_same(run(streams.stream_event_dedup), [(e.event_id, e.event_type, e.time, e.vendor, e.arrived) for e in kept])
+    expected = [(e.event_id, e.event_type, e.time, e.vendor, e.arrived) for e in kept]
+    assert_same(run(streams.stream_event_dedup), expected)
 
 
 def test_stream_money_facts(run, data):
@@ -81,7 +83,8 @@ def test_stream_order_payment_match(run, data):
         created = next((e.time for e in events if e.creation), None)
         paid, payment_id = next(((e.time, e.event_id) for e in events if e.successful), (None, None))
         if created and paid:
-            outcome = "paid_early" if paid < created else "paid_late" if paid - created > timedelta(days=1) else "paid_in_time"
+            due = created + timedelta(days=1)
+            outcome = "paid_early" if paid < created else "paid_late" if paid > due else "paid_in_time"
             expected.append((order_id, created, paid, payment_id, outcome))
         elif created or paid:
             expected.append((order_id, created, paid, payment_id, "unpaid" if created else "no_order"))

@@ -9,8 +9,9 @@ from tallyhouse.schemas import FACT_REFUNDS, RAW_EVENTS
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sources.files import stream_lines
 from tallyhouse.streaming.ingest import DriftAlerts, EventDedup, LiveIngest, MoneyFacts
-from tallyhouse.streaming.orders import CurrentOrders, OrderDaily, OrderPaymentMatch, QualityReport
+from tallyhouse.streaming.orders import CurrentOrders, OrderPaymentMatch
 from tallyhouse.streaming.replay import replay_events
+from tallyhouse.streaming.totals import OrderDaily, QualityReport
 from tallyhouse.streaming.windows import ApproxDailyOrders
 from tests.helpers import Stop, assert_same, data_files, event, events_frame, line_text, stop_once
 
@@ -82,13 +83,15 @@ def test_money_facts_stopped_between_the_two_facts(spark, two_runs, monkeypatch)
     again, stored = event("q", "payment_failed", None), event("s", "payment_failed", None)
     second = [line_text(row) for row in (PAID, again, REFUNDED, stored, UNSOUND)]
     job = two_runs(MoneyFacts, [line_text(PAID)], second, events_frame(spark, stored), stop=stop)
-    assert_same(job.read().select("fact", "event_id"), [("fact_payments", "p"), ("fact_payments", "q"), ("fact_refunds", "r")])
+    expected = [("fact_payments", "p"), ("fact_payments", "q"), ("fact_refunds", "r")]
+    assert_same(job.read().select("fact", "event_id"), expected)
     assert_same(job.quarantine.read().select("reason", "text"), [("bad_time", line_text(UNSOUND))])
 
 
 def test_drift_alerts(spark, two_runs):
     first, second = event("1", "ping", None, old=1, fee=None), event("2", "ping", None, fee=2, tip=3)
-    job = two_runs(DriftAlerts, [line_text(first)], [line_text(second)], events_frame(spark, event("0", "ping", None, old=0)))
+    stored = events_frame(spark, event("0", "ping", None, old=0))
+    job = two_runs(DriftAlerts, [line_text(first)], [line_text(second)], stored)
     alerts = job.read().selectExpr("payload_key", "right(first_file, 7)", "lines")
     assert_same(alerts, [("fee", "1.jsonl", 2), ("tip", "2.jsonl", 1)])
 
