@@ -143,7 +143,7 @@ FIELDS: dict[str, Field] = {
     "change": Text(("change", "change_type")),
     "currency": Code(("currency", "currencyCode", "ccy")),
     "method": Text(("method", "channel", "paymentMethod")),
-    "transaction_ref": Text(("txRef", "transaction_id", "txn")),
+    "transaction_ref": Text(("txRef", "transaction_id", "txn", "txnId")),
     "email": Email(("customer.email", "buyer.email", "buyerEmail", "email")),
     "region": Text(("region", "geo.region", "state")),
     "items": Items(("items", "line_items", "refunded_items", "items_refunded")),

@@ -139,7 +139,7 @@ class Event:
         self.carrier = self._field(text, "carrier")
         self.change = self._field(text, "change change_type")
         self.method = self._field(text, "method channel paymentMethod")
-        self.transaction_ref = self._field(text, "txRef transaction_id txn")
+        self.transaction_ref = self._field(text, "txRef transaction_id txn txnId")
         self.region = self._field(text, "region geo.region state")
         self.currency = (self._field(text, "currency currencyCode ccy") or "").upper() or None
         self.email = trim(self._field(text, "customer.email buyer.email buyerEmail email") or "").lower() or None
