@@ -1,6 +1,6 @@
 """Small marker files and folder listings, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -10,6 +10,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
     return system.exists(location)
 
@@ -21,22 +22,31 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
     system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
+def count_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing parents."""
     system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
     system, location = locate(spark, source)
     if not system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Make ``text`` the content of a small file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:

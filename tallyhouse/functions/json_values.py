@@ -8,6 +8,9 @@ nodes, which Spark parses far faster than Python could hand them over one by one
 
 from collections.abc import Iterable
 
+# Options that keep ``from_json`` to standard JSON.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # How a variant prints the values that count as "nothing here".
 EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -25,6 +28,7 @@ def parse_guarded(text: str) -> str:
 
 
 def is_json(guarded: str, text: str) -> str:
+    """Whether ``text`` is exactly one JSON value, given what :func:`parse_guarded` made of it."""
     return f"(try_variant_get({guarded}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
@@ -59,8 +63,7 @@ def is_string(value: str) -> str:
 
 def unless_empty(value: str) -> str:
     """``value``, or null if it is null, false, zero, or an empty string, array or object."""
-    empties = ", ".join(f"'{text}'" for text in EMPTY_VALUES)
-    return f"IF(to_json({value}) IN ({empties}), NULL, {value})"
+    return f"IF(array_contains(array{EMPTY_VALUES}, to_json({value})), NULL, {value})"
 
 
 def as_text(value: str) -> str:
@@ -72,9 +75,7 @@ def as_text(value: str) -> str:
 
 def as_number(value: str) -> str:
     """A finite number, or a string of digits with optional minus and decimals; null for any other value."""
-    printed = f"try_cast(to_json({value}) AS DOUBLE)"
-    return f"""CASE schema_of_variant({value})
-        WHEN 'STRING' THEN try_cast(regexp_substr(CAST({value} AS STRING), r'{_NUMERIC_TEXT}') AS DOUBLE)
-        WHEN 'DOUBLE' THEN IF(abs({printed}) < double('inf'), {printed}, NULL)
-        ELSE {printed}
-    END"""
+    from_string = f"regexp_extract(CAST({value} AS STRING), r'{_NUMERIC_TEXT}', 0)"
+    # Of all other values only numbers print as numbers; one that is too large for a double prints as Infinity.
+    printed = f"replace(to_json({value}), 'Infinity')"
+    return f"try_cast(IF({is_string(value)}, {from_string}, {printed}) AS DOUBLE)"

@@ -39,6 +39,7 @@ def compact(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[s
 
     The old files are given up only after the copy has been found to have the same number of rows.
     """
+    table.finish_pending()
     crowded_days = (
         table.read_with_day()
         .groupBy(table.spec.day_column, "_metadata.file_path", "_metadata.file_size")

@@ -17,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     links = materialize(_distinct_links(links), "links")
     while not links.isEmpty():
-        names = materialize(_draw_names(links, step=len(renamings)), "names")
+        drawn = _draw_names(links, step=len(renamings))
+        # Also taking over the namesake's new name shrinks a chain about twice as fast.
+        names = materialize(_rename(drawn, "component", drawn), "names")
         renamings.append(names)
         links = materialize(_distinct_links(_rename(_rename(links, "a", names), "b", names)), "links")
 

@@ -21,14 +21,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would parse the same JSON once per mention. Filters on a generator's output stay above it, so the
     columns are passed through one. Filters on the other columns still reach the scan.
     """
+    if not columns:
+        return rows
     names = ", ".join(columns)
     return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def with_members(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
-    """Add ``_parsed``, and ``_members`` with the variant under each key; null unless ``source`` is a JSON object."""
-    parsed = rows.withColumn("_parsed", F.expr(json_values.parse_guarded(source)))
-    return parsed.withColumn("_members", F.expr(json_values.members("_parsed", source, keys)))
+    """Add ``_members``, a struct with the variant under each of ``keys``; null unless ``source`` is a JSON object."""
+    parsed = rows.withColumn("_members", F.expr(json_values.parse_guarded(source)))
+    return parsed.withColumn("_members", F.expr(json_values.members("_members", source, keys)))
 
 
 def with_fields(rows: DataFrame, *names: str, **custom: Field) -> DataFrame:
@@ -39,10 +41,11 @@ def with_fields(rows: DataFrame, *names: str, **custom: Field) -> DataFrame:
     """
     fields = {name: FIELDS[name] for name in names} | custom
     keys = [key for field in fields.values() for key in field.top_level_keys]
-    choices = {f"_{name}": F.expr(field.choose("_members")) for name, field in fields.items()}
-    typed = {name: F.expr(f"IF(_members IS NULL, NULL, {field.convert(f'_{name}')})") for name, field in fields.items()}
-    chosen = with_members(rows, "payload", keys).withColumns(choices)
-    return compute_once(chosen, is_object=F.isnotnull("_members"), **typed).drop("_parsed", "_members", *choices)
+    choices = {name: F.expr(field.choose("_members")) for name, field in fields.items()}
+    typed = {name: F.expr(f"IF(is_object, {field.convert(name)}, NULL)") for name, field in fields.items()}
+    # Each step becomes a generated method of its own. Together they can be too long for the JVM to compile.
+    chosen = compute_once(with_members(rows, "payload", keys), is_object=F.isnotnull("_members"), **choices)
+    return compute_once(chosen.drop("_members"), **typed)
 
 
 def with_keys(rows: DataFrame) -> DataFrame:

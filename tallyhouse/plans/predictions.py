@@ -14,7 +14,7 @@ from tallyhouse.models import (
     refund_risk,
     segments,
 )
-from tallyhouse.scratch import new_folder
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.sources import live, tables
 
 ORDER_MODELS_CUTOFF = date(2025, 3, 1)
@@ -63,5 +63,5 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfamiliar payload keys, stored or newly arrived, that probably rename a known field."""
     columns = ("vendor", "event_type", "payload")
-    arrived = live.event_lines(tables.live_lines(spark, data_dir), columns).select(*columns)
+    arrived = materialize(live.event_lines(tables.live_lines(spark, data_dir), columns).select(*columns), "arrived")
     return alias_suggestions.suggest_aliases(tables.raw_events(spark, data_dir).select(*columns).union(arrived))

@@ -19,9 +19,7 @@ TUNING_DEFAULTS = {
     # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few bytes can mean hundreds of day files to write, so small shuffles still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    # The JVM never compiles a longer method, and reading many payload fields can generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # The JVM's own case mappings spare every executor the seconds that loading ICU's takes.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.

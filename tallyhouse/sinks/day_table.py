@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from tallyhouse import filesystem
 from tallyhouse.functions.text import sql_string
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DATE, TableSpec
-from tallyhouse.session import concurrently, configure
+from tallyhouse.session import concurrently, configure, task_slots
 
 # The name that Spark gives to the folder of rows without a day.
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Days are hashed into at least this many buckets, so that adaptive execution can pack them into even tasks.
+MIN_DAY_BUCKETS = 64
+
 # Parquet pages carry checksums of their own, so mounted disks need no second file beside each data file.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -29,6 +33,14 @@ class SchemaMismatch(ValueError):
     """Rows don't have the columns that their table declares."""
 
 
+class _Pending(NamedTuple):
+    """A replacement of ``days`` by the rows in the folder ``stage``, which has none for the ``emptied`` days."""
+
+    stage: str
+    days: list[str]
+    emptied: list[str]
+
+
 def day_name(day: Column) -> Column:
     """The name of a day's folder. Days are passed around under these names."""
     return F.coalesce(day.cast("string"), F.lit(NULL_DAY))
@@ -57,20 +69,23 @@ def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def day_writer(dated: DataFrame, spec: TableSpec) -> DataFrameWriter:
     """A writer of clustered day folders. A small day becomes one file; a large one is split over tasks."""
-    clustered = dated.hint("rebalance", spec.day_column).sortWithinPartitions(spec.day_column, *spec.cluster_by)
+    by_day = dated.hint("rebalance", max(task_slots(dated.sparkSession), MIN_DAY_BUCKETS), spec.day_column)
+    clustered = by_day.sortWithinPartitions(spec.day_column, *spec.cluster_by)
     return clustered.write.partitionBy(spec.day_column).options(**_NO_CHECKSUM_FILES)
 
 
 class DayTable:
     """A table at ``path`` with the columns and layout of ``spec``, for one writer at a time.
 
-    Overwriting days in place loses them if the job stops halfway. So new contents are first written
-    beside the table and noted in a ``_pending`` file, and whoever uses the table next finishes the job.
+    Overwriting days in place loses them if the job stops halfway. So new contents are first staged
+    beside the table and noted in a ``_pending`` file. While that note stands, readers take those days
+    from the staged copy, and the next writer finishes the job.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = configure(spark), path, spec
         self._schema = spec.schema.add(spec.day_column, DATE)
+        self._note_path = f"{path}/_pending"
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "DayTable":
@@ -79,8 +94,7 @@ class DayTable:
 
     def exists(self) -> bool:
         """Whether the table has been created, even without rows."""
-        self._finish_pending()
-        return filesystem.any_matching(self.spark, self._day_folder("*"))
+        return filesystem.any_matching(self.spark, self._day_folder("*")) or self._pending() is not None
 
     def create_if_missing(self) -> None:
         """Give a new table one file without rows, so that any reader finds its columns."""
@@ -96,10 +110,13 @@ class DayTable:
 
     def read_with_day(self) -> DataFrame:
         """All rows, with the day column after the declared ones."""
-        self._finish_pending()
         if not filesystem.exists(self.spark, self.path):
             return self._no_rows()
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        rows = self._read_folder(self.path)
+        if pending := self._pending():
+            staged = self._read_folder(f"{self.path}/{pending.stage}")
+            rows = rows.where(~on_days(self.spec.day_column, pending.days)).unionByName(staged)
+        return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must come from elsewhere, so that a stopped run can be repeated."""
@@ -108,7 +125,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without looking at what is stored."""
-        self._finish_pending()
+        self.finish_pending()
         day_writer(with_day(rows, self.spec), self.spec).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
@@ -139,7 +156,7 @@ class DayTable:
         """
         if not days:
             return
-        self._finish_pending()
+        self.finish_pending()
         stage = f"_staged/{uuid.uuid4().hex}"
         seen = Observation()
         filled = F.collect_set(day_name(F.col(self.spec.day_column)))
@@ -152,22 +169,31 @@ class DayTable:
             raise ValueError(f"expected {expected_rows} rows for {self.path}, but got {written['rows']}")
 
         emptied = sorted(set(days) - set(written["days"]))
-        filesystem.write_text(self.spark, self._pending, json.dumps({"stage": stage, "emptied": emptied}))
-        self._finish_pending()
+        filesystem.write_text(self.spark, self._note_path, json.dumps(_Pending(stage, sorted(days), emptied)._asdict()))
+        self.finish_pending()
         system, own_stage = filesystem.locate(self.spark, f"{self.path}/{stage}")
         system.delete(own_stage, True)
 
-    def _finish_pending(self) -> None:
-        try:
-            pending = json.loads(filesystem.read_text(self.spark, self._pending))
-        except json.JSONDecodeError:
-            # No note, or one that was cut short before any day had been touched.
+    def finish_pending(self) -> None:
+        """Complete a replacement that was staged but not finished. Every change to the table starts with this."""
+        pending = self._pending()
+        if pending is None:
             return
-        staged = self.spark.read.schema(self._schema).parquet(f"{self.path}/{pending['stage']}")
+        staged = self._read_folder(f"{self.path}/{pending.stage}")
         writer = day_writer(staged, self.spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        emptying = [partial(self._empty_day, day) for day in pending["emptied"]]
+        emptying = [partial(self._empty_day, day) for day in pending.emptied]
         concurrently(self.spark, partial(writer.parquet, self.path), *emptying)
-        filesystem.write_text(self.spark, self._pending, "")
+        filesystem.write_text(self.spark, self._note_path, "")
+
+    def _pending(self) -> _Pending | None:
+        try:
+            return _Pending(**json.loads(filesystem.read_text(self.spark, self._note_path)))
+        except json.JSONDecodeError:
+            # No note, or one that was cut short before any day had been touched.
+            return None
+
+    def _read_folder(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(path)
 
     def _empty_day(self, day: str) -> None:
         if filesystem.exists(self.spark, self._day_folder(day)):
@@ -178,7 +204,3 @@ class DayTable:
 
     def _day_folder(self, day: str) -> str:
         return f"{self.path}/{self.spec.day_column}={day}"
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_pending"

@@ -22,7 +22,6 @@ EXPORT_TYPES = {
 RECORD_TIME_KEYS = ("created_at", "paid_at", "paidAt", "refundedAt")
 
 _FILE_NAME = r"(?:^|/)([a-z]+)_[^/]*\.json\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def export_files(files: DataFrame) -> DataFrame:
@@ -53,8 +52,8 @@ def split_exports(files: DataFrame) -> DataFrame:
     pieces = F.when(is_array, F.transform(F.get("texts", 0), element_piece)).otherwise(F.array(whole_file))
     return (
         export_files(files)
-        .withColumn("texts", F.from_json(guarded, "ARRAY<ARRAY<STRING>>", _STANDARD_JSON))
-        .withColumn("variants", F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", _STANDARD_JSON))
+        .withColumn("texts", F.from_json(guarded, "ARRAY<ARRAY<STRING>>", json_values.STANDARD_JSON))
+        .withColumn("variants", F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", json_values.STANDARD_JSON))
         .select("file_path", "export_no", F.inline(pieces))
     )
 

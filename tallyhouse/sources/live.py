@@ -1,6 +1,8 @@
 """Reading the lines of live JSON-lines files as event envelopes."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.normalize import compute_once, with_members
 from tallyhouse.schemas import ENVELOPE_VALUES, READING_ORDER
 
+# Everything that a container, a boolean or a number can look like when it is read as text.
+_MAYBE_NO_STRING = r'^(?:[\[{]|(?:[-+.\deE]+|true|false|"?-?Infinity"?)\z)'
+
 
 def is_live_file() -> Column:
     """Whether a line lies in an event file. Notes and half-written files share the same folders."""
@@ -31,19 +36,26 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> Da
 
     The verdict is ``event``, ``blank``, ``bad_json``, ``not_object`` or ``no_event_id``. A flag
     ``has_<field>`` tells a key that was sent as null from one that wasn't sent.
+
+    Nearly every line is ordinary, and its values can be taken straight from one pass of ``from_json``.
+    Only the others are parsed again into variants, which are exact about types but slower.
     """
     keys = ["event_id", *fields]
+    is_ordinary = F.isnull("_unusual")
     verdict = (
-        F.when(F.expr(json_values.is_string("_members.event_id")), "event")
+        F.when(is_ordinary | F.expr(json_values.is_string("_members.event_id")), "event")
         .when(F.isnotnull("_members"), "no_event_id")
-        .when(F.expr(json_values.is_json("_parsed", "line_text")), "not_object")
         .when(is_blank("line_text"), "blank")
+        .when(F.expr(json_values.is_json(json_values.parse_guarded("line_text"), "line_text")), "not_object")
         .otherwise("bad_json")
     )
-    values = {key: _envelope_value(key) for key in keys}
-    flags = {f"has_{key}": F.isnotnull(f"_members.{key}") for key in fields}
-    parsed = with_members(lines.where(is_live_file()), "line_text", keys)
-    return compute_once(parsed, verdict=verdict, **values, **flags).drop("_parsed", "_members")
+    values = {key: F.when(is_ordinary, F.col(f"_texts.{key}")).otherwise(_exact_value(key)) for key in keys}
+    flags = {f"has_{key}": is_ordinary | F.isnotnull(f"_members.{key}") for key in fields}
+
+    read = _with_texts(lines.where(is_live_file()), keys)
+    marked = read.withColumn("_unusual", F.when(_is_ordinary(keys), None).otherwise(F.col("line_text")))
+    parsed = with_members(marked, "_unusual", keys)
+    return compute_once(parsed, verdict=verdict, **values, **flags).drop("_texts", "_unusual", "_members")
 
 
 def event_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> DataFrame:
@@ -76,11 +88,35 @@ def patches(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_event_line()).groupBy("event_id").agg(F.count("*").alias("lines"), *values, *flags)
 
 
-def _envelope_value(key: str) -> Column:
+def _with_texts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_texts``, a struct with the text of each key's value; null unless the line is one JSON object.
+
+    As in ``parse_guarded``, a checksum that is read after the line shows that nothing else followed it.
+    """
+    checksum = F.xxhash64("line_text").cast("string")
+    guarded = F.concat(F.lit('{"pair":['), "line_text", F.lit(',{"event_id":"'), checksum, F.lit('"}]}'))
+    schema = f"pair ARRAY<STRUCT<{', '.join(f'{key}: STRING' for key in keys)}>>, _corrupt_record STRING"
+    is_whole = F.isnull("_texts._corrupt_record") & (F.get("_texts.pair", 1)["event_id"] == checksum)
+    parsed = lines.withColumn("_texts", F.from_json(guarded, schema, json_values.STANDARD_JSON))
+    return parsed.withColumn("_texts", F.when(is_whole, F.get("_texts.pair", 0)))
+
+
+def _is_ordinary(keys: Sequence[str]) -> Column:
+    """Whether the texts show beyond doubt that the payload is an object and every other key has a string."""
+
+    def leaves_no_doubt(key: str) -> Column:
+        text, line = F.col(f"_texts.{key}"), F.col("line_text")
+        if key == "payload":
+            has_string_with_brace = line.contains('"{') | line.contains(r'"\u007')
+            return text.startswith("{") & ~has_string_with_brace
+        return ~text.rlike(_MAYBE_NO_STRING)
+
+    return reduce(operator.and_, map(leaves_no_doubt, keys))
+
+
+def _exact_value(key: str) -> Column:
     sent = f"_members.{key}"
     if key != "payload":
         return F.expr(json_values.as_text(sent))
-    # A variant prints 7.0 as 7, which would change content ids, so the payload is cut from the line.
-    # That way of reading unquotes a string, hence the second case.
-    is_no_string = F.expr(json_values.is_object(sent)) | ~F.expr(json_values.is_string(sent))
-    return F.when(is_no_string, F.from_json("line_text", "payload STRING")["payload"]).otherwise(F.to_json(sent))
+    # A variant prints 7.0 as 7, which would change content ids. The text doesn't, but it unquotes a string.
+    return F.when(F.expr(json_values.is_string(sent)), F.to_json(sent)).otherwise(F.col("_texts.payload"))

@@ -70,4 +70,8 @@ def _fact(spark: SparkSession, data_dir: str, name: str, spec: schemas.TableSpec
 def _spread(rows: DataFrame, *key: str) -> DataFrame:
     """Let every core parse JSON when the table has fewer splits than cores. Larger tables are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
+    splits = rows.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Parquet can only be split between row groups, so with large ones most splits are empty.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if splits > cores / 2 else rows.repartition(cores, *key)

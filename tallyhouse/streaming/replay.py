@@ -23,9 +23,9 @@ def replay_events(job: StreamJob, path: str, batches: int = DEFAULT_BATCHES) ->
     """
     spark = job.spark
     read = spark.read.schema(RAW_EVENTS.schema).parquet
-    if len(read(path).inputFiles()) < batches:
+    if filesystem.count_files(read(path)) < batches:
         path = _copy_in_parts(read(path), f"{job.folder}/replay", batches * task_slots(spark))
-    files_per_batch = math.ceil(len(read(path).inputFiles()) / batches)
+    files_per_batch = math.ceil(filesystem.count_files(read(path)) / batches)
     job.catch_up(spark.readStream.schema(RAW_EVENTS.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
     return job.read()
 

@@ -219,6 +219,9 @@ def _live_lines(rng, stored):
         '{"event_id": "typed", "event_type": 5, "event_time": 1740355200, "vendor": 1.5, "ingested_at": true}',
         '{"event_id": 1, "event_id": "twice", "payload": {"amt": 1}, "payload": {"order": 12.0, "amt": 2.0}}',
         '{"event_id": "undone", "payload": {"amt": 1}, "payload": null, "vendor": "x", "vendor": {}}',
+        *(_as_line(_event(rng, f"quoted-{n}") | {"payload": text}) for n, text in enumerate(('"{}"', r'"\u007B}"'))),
+        *(_as_line(_event(rng, f"typed-{n}") | {"vendor": value}) for n, value in enumerate((7, 7.0, True, [], {}))),
+        _as_line(_event(rng, 12)),
         '{"event_id": "drifted", "vendor": null, "payload": {"brand_new": null, "brand_new": 1}}',
     ]
     files = ["live_events/2025-04-01/odd.jsonl", "live_events/2025-05-10/a b/Ö.jsonl", "odd.jsonl", "odd.JSONL"]

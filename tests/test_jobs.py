@@ -128,6 +128,17 @@ def test_merging_orders_keeps_the_daily_table_in_step_across_a_stop(spark, tmp_p
     assert_same(quarantined(spark, folder, "orders_without_id", "*"), stored[2:])
 
 
+def test_refreshing_the_daily_table_again_changes_no_totals(spark, tmp_path):
+    stored = [("A", datetime(2024, 1, 1), 1.0, "x"), ("B", datetime(2024, 1, 2), 2.0, "x")]
+    orders, folder = spark.createDataFrame(stored, FACT_ORDERS.schema), str(tmp_path)
+    incremental.start_order_daily(orders, folder)
+    untouched = data_files(tmp_path / ORDER_DAILY_BY_DAY.name)["2024-01-02"]
+    for _ in range(2):
+        daily = incremental.refresh_order_daily(events_frame(spark, ORDER), orders, folder)
+        assert_same(daily, [(date(2025, 1, 1), "vendor_a", 1, 10.0, True), (date(2024, 1, 2), "x", 1, 2.0, False)])
+    assert data_files(tmp_path / ORDER_DAILY_BY_DAY.name)["2024-01-02"] == untouched
+
+
 def test_a_corrected_payment_leaves_its_old_day(spark, tmp_path):
     incremental.merge_money(events_frame(spark, PAYMENT, REFUND), str(tmp_path))
     untouched = data_files(tmp_path / FACT_REFUNDS.name)

@@ -67,13 +67,20 @@ def test_a_stop_before_the_note_changes_nothing(table, orders, monkeypatch):
     assert_same(table.read(), STORED)
 
 
-def test_a_stop_with_a_day_half_replaced_is_repaired_by_the_next_use(table, orders, monkeypatch, tmp_path):
+def test_a_half_replaced_day_reads_whole_and_is_repaired_by_the_next_writer(table, orders, monkeypatch, tmp_path):
     changes = [*CHANGES, ("b", FIRST, 9.0, "y")]
     stop_once(monkeypatch, day_table, "concurrently")
     with pytest.raises(Stop):
         table.upsert(orders(changes), "order_id")
     shutil.rmtree(tmp_path / "event_date=2025-01-01")
-    assert_same(DayTable(table.spark, table.path, FACT_ORDERS).read(), [STORED[0], STORED[2], *changes])
+    reopened, expected = DayTable(table.spark, table.path, FACT_ORDERS), [STORED[0], STORED[2], *changes]
+    half_replaced = data_files(tmp_path)
+    assert_same(reopened.read(), expected)
+    assert data_files(tmp_path) == half_replaced
+
+    reopened.upsert(orders([("e", FIRST, 6.0, "x")]), "order_id")
+    plain_parquet = table.spark.read.parquet(table.path).drop("event_date")
+    assert_same(plain_parquet, [*expected, ("e", FIRST, 6.0, "x")])
 
 
 def test_replacements_are_checked_before_anything_is_given_up(table, orders):
