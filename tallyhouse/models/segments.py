@@ -1,6 +1,8 @@
 """Customer segments: k-means on how recently, how often and how much each customer buys."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,12 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.currency import with_naira
 from tallyhouse.operators.facts import placed_orders
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import replace_table
 
 MEASURES = ("recency_days", "orders", "spend_ngn")
+# One start can spend a whole segment on an outlier such as the guest address.
+STARTS = 3
 
 
 def segment_customers(events: DataFrame, quotes: DataFrame, folder: str, segments: int = 5) -> DataFrame:
@@ -26,8 +31,7 @@ def segment_customers(events: DataFrame, quotes: DataFrame, folder: str, segment
     points = customers.withColumn("point", F.array(*axes))
     if any(spread for _, spread in moments):
         features = points.withColumn("features", array_to_vector("point"))
-        model = KMeans(k=segments, seed=0, tol=1e-2, predictionCol="segment").fit(features)
-        assigned = model.transform(features).drop("features")
+        assigned = _tightest_clustering(features, segments).transform(features).drop("features")
     else:
         assigned = points.withColumn("segment", F.lit(0))
 
@@ -41,6 +45,12 @@ def segment_customers(events: DataFrame, quotes: DataFrame, folder: str, segment
     return written.drop("point")
 
 
+def _tightest_clustering(features: DataFrame, segments: int) -> KMeansModel:
+    starts = (KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(STARTS))
+    models = concurrently(features.sparkSession, *(partial(start.fit, features) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _measures(events: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each email's ``MEASURES``. Recency counts back from the latest order of all, and spend skips credits."""
     orders = placed_orders(events, "email", "full_amount", "currency").where("email IS NOT NULL")

@@ -1,9 +1,18 @@
-"""Plain DuckDB statements of the queries on stored facts, for checking the Spark jobs against."""
+"""Plain DuckDB statements of named queries, for checking the Spark jobs against another engine.
+
+Each statement may use the common table expressions in ``shared``.
+"""
 
 from importlib.resources import files
 
+_SHARED = ("shared/stored_facts", "shared/sound_events")
+
 
 def duckdb_sql(name: str) -> str:
     """The statement for a named query, over views that are named like the input tables."""
-    facts, query = (files(__name__).joinpath(f"{part}.sql").read_text("utf-8") for part in ("clean_facts", name))
-    return f"{facts}SELECT * FROM (\n{query})"
+    shared = ",\n".join(_read(part) for part in _SHARED)
+    return f"WITH\n{shared}\nSELECT * FROM (\n{_read(name)}\n)"
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8").strip()

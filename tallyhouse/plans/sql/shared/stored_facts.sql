@@ -1,5 +1,5 @@
 -- The stored facts with UTC times, a day, finite amounts, and a flag for ids that name a real order.
-WITH all_facts AS (
+all_facts AS (
     SELECT * REPLACE (
             make_timestamp(epoch_us(event_time)) AS event_time,
             CASE WHEN isfinite(amount) THEN amount END AS amount

@@ -8,8 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import filesystem
-
-_ONE_MACHINE = ("local", "local-cluster")
+from tallyhouse.session import is_on_one_machine
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] not in _ONE_MACHINE:
+    if not is_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -16,8 +16,6 @@ REQUIRED_SETTINGS = {
 TUNING_DEFAULTS = {
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few bytes can mean hundreds of day files to write, so small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # The JVM's own case mappings spare every executor the seconds that loading ICU's takes.
@@ -43,6 +41,7 @@ STARTUP_DEFAULTS = {
 
 # Spark would start one task per day folder to list a table.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -50,9 +49,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Every reader calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in (TUNING_DEFAULTS | {LISTING_TASKS: str(task_slots(spark))}).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in TUNING_DEFAULTS.items():
+        _set_default(spark, key, value)
+    if is_on_one_machine(spark):
+        _set_default(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    _set_default(spark, LISTING_TASKS, task_slots(spark))
     return spark
 
 
@@ -64,9 +65,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine, and so see its disk."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -77,3 +83,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _set_default(spark: SparkSession, key: str, value: str | int) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

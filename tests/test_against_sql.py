@@ -5,16 +5,16 @@ from importlib.resources import files
 import duckdb
 import pytest
 
-from tallyhouse.plans import facts, finance, loads, quality, sql
+from tallyhouse.cli import named_queries
+from tallyhouse.plans import sql
 from tests.helpers import assert_same
 
-SQL_FILES = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
-STATED = sorted(SQL_FILES - {"clean_facts"})
+STATED = sorted(path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql"))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(run, data, name):
-    query = next(getattr(module, name) for module in (facts, finance, loads, quality) if hasattr(module, name))
+    query = named_queries()[name]
     with duckdb.connect() as database:
         for table in ("events_raw", "fx_lines", "wh_orders", "wh_payments", "wh_refunds"):
             database.read_parquet(f"{data.path}/{table}.parquet").create_view(table)

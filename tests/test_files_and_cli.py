@@ -62,6 +62,26 @@ def test_from_files_to_the_daily_revenue_table(spark, tmp_path, capsys):
     assert_same(copy.select("event_id", "payload"), rows_of(original.select("event_id", "payload")))
 
 
+def test_from_a_stream_of_files_to_a_rebuilt_warehouse(spark, tmp_path):
+    live, store, warehouse = (tmp_path / name for name in ("live", "store", "wh"))
+    parcel = event("s", "shipment_updated", "2025-01-02", order_id="A", status="DELIVERED", carrier="post")
+    write(live / "a.jsonl", f"{line_text(parcel)}\n{line_text(parcel)}")
+
+    tallyhouse("stream", "ingest", live, store)
+    tallyhouse("compact", store)
+    tallyhouse("setup", warehouse)
+    tallyhouse("rebuild", store, warehouse)
+    statement = "SELECT carrier, status, year FROM fact_shipments JOIN dim_date ON date_id = event_date"
+    tallyhouse("sql", warehouse, statement, "--out", tmp_path / "answer")
+    assert_same(spark.read.parquet(str(tmp_path / "answer")), [("post", "DELIVERED", 2025)])
+
+
+def test_a_named_query_is_written_where_asked(spark, data, tmp_path):
+    tallyhouse("query", "quality_report", data.path, "--out", tmp_path / "report")
+    values = spark.read.parquet(str(tmp_path / "report")).where("position <= 3").select("position", "value")
+    assert_same(values, [(1, len(data.orders)), (2, len(data.payments)), (3, len(data.refunds))])
+
+
 def test_unknown_names_and_missing_options_are_explained(spark, tmp_path):
     with pytest.raises(SystemExit, match="daily_revenue_report"):
         tallyhouse("query", "nonsense", tmp_path)
