@@ -36,11 +36,11 @@ def load_exports(spark: SparkSession, source: str, store: str, *, run_stamp: str
 
 def load_live(spark: SparkSession, source: str, store: str, *, new_files_only: bool = False) -> None:
     """Upsert the .jsonl files under SOURCE into STORE; or only those that its ledger doesn't have."""
-    lines = files.read_lines(spark, source)
     if new_files_only:
-        FileLedger(spark, store).load_new_files(lines)
+        ledger = FileLedger(spark, store)
+        ledger.load_new_files(files.read_new_lines(spark, source, ledger.read()))
     else:
-        ingest.load_live(lines, store)
+        ingest.load_live(files.read_lines(spark, source), store)
 
 
 def load_rates(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -75,10 +75,12 @@ def rebuild(spark: SparkSession, store: str, warehouse: str) -> None:
 
 
 def merge(spark: SparkSession, store: str, warehouse: str, *, ingest_days: Sequence[str] = ()) -> None:
-    """Merge the events of STORE, or of some of its ingest days, into the existing facts."""
+    """Merge the events of STORE, or of some of its ingest days, into the facts, and update the daily table."""
     events = raw_store.events_table(spark, store).read(ingest_days or None)
     incremental.merge_orders(events, warehouse)
     incremental.merge_money(events, warehouse)
+    incremental.merge_shipments(events, warehouse)
+    warehouse_jobs.build_order_daily(DayTable.inside(spark, warehouse, FACT_ORDERS).read(), warehouse)
 
 
 def backfill(
@@ -166,7 +168,12 @@ def stream(
         spark.streams.awaitAnyTermination()
     else:
         chosen.catch_up(rows)
-        _deliver(chosen.read())
+        print(f"caught up; the tables are in {out}")
+
+
+def publish(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Declare the warehouse's tables and their days in DATABASE of the Spark catalog."""
+    warehouse_jobs.publish(spark, warehouse, database)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, *, out: str = "") -> None:
@@ -191,13 +198,28 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 COMMANDS = (
-    *(load_exports, load_live, load_rates, validate),
-    *(setup, rebuild, merge, backfill, health, run),
-    *(compact, export, restore, stream, sql, query),
+    validate,
+    load_exports,
+    load_live,
+    load_rates,
+    setup,
+    rebuild,
+    merge,
+    backfill,
+    health,
+    run,
+    compact,
+    export,
+    restore,
+    stream,
+    publish,
+    sql,
+    query,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name; by default, those of the command line."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

@@ -53,11 +53,8 @@ def member(value: str, key: str) -> str:
     return f"try_cast({value} AS {members_type([key])}).`{key}`"
 
 
-def is_object(value: str) -> str:
-    return f"(try_cast({value} AS {members_type(())}) IS NOT NULL)"
-
-
 def is_string(value: str) -> str:
+    """Whether the variant ``value`` is a JSON string."""
     return f"(schema_of_variant({value}) <=> 'STRING')"
 
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.fields import AMOUNT, RENAMED_AMOUNT_KEYS, RENAMED_STA
 from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to, without_sound_payloads
 from tallyhouse.operators.normalize import is_sound, resolve, sound
 from tallyhouse.operators.picking import last_per_key
-from tallyhouse.schemas import FACT_ORDERS, FACT_PAYMENTS, MONEY_FACTS, ORDER_DAILY_BY_DAY, TableSpec
+from tallyhouse.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_SHIPMENTS, MONEY_FACTS, ORDER_DAILY_BY_DAY, TableSpec
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable, distinct_days, on_days
@@ -72,13 +72,12 @@ def merge_money(events: DataFrame, warehouse: str) -> list[DataFrame]:
 
     An event replaces its stored row whole, since a second version of an event is a correction.
     """
-    with staged(resolve_for(routed_to(events, *MONEY_FACTS), *MONEY_FACTS), "money-events") as resolved:
-        *merged, _ = concurrently(
-            events.sparkSession,
-            *(partial(_merge_fact, resolved, warehouse, fact) for fact in MONEY_FACTS),
-            lambda: write_quarantine(rejected_events(resolved), warehouse, "money_events"),
-        )
-    return merged
+    return _merge_by_event(events, warehouse, MONEY_FACTS, quarantine="money_events")
+
+
+def merge_shipments(events: DataFrame, warehouse: str) -> DataFrame:
+    """Like :func:`merge_money`, for the shipment fact."""
+    return _merge_by_event(events, warehouse, [FACT_SHIPMENTS], quarantine="shipment_events")[0]
 
 
 def backfill_payments(
@@ -110,6 +109,16 @@ def backfill_payments(
     return audit.select(*columns, on_days("event_date", days).alias("day_rewritten"))
 
 
+def _merge_by_event(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> list[DataFrame]:
+    with staged(resolve_for(routed_to(events, *facts), *facts), "resolved") as resolved:
+        *merged, _ = concurrently(
+            events.sparkSession,
+            *(partial(_merge_fact, resolved, warehouse, fact) for fact in facts),
+            lambda: write_quarantine(rejected_events(resolved), warehouse, quarantine),
+        )
+    return merged
+
+
 def _merge_fact(resolved: DataFrame, warehouse: str, fact: TableSpec) -> DataFrame:
     table = DayTable.inside(resolved.sparkSession, warehouse, fact)
     changes = materialize(_beside_stored(fact_rows(resolved, fact), table.read(), "event_id", "replaced"), "changes")

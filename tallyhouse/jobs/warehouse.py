@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse import filesystem
 from tallyhouse.analytics.health import quality_report
 from tallyhouse.analytics.revenue import order_daily
+from tallyhouse.functions.text import sql_string
+from tallyhouse.jobs.incremental import start_order_daily
 from tallyhouse.operators.calendars import date_dimension
 from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to
 from tallyhouse.operators.joins import stack
-from tallyhouse.schemas import CORE_FACTS, FACTS, TableSpec
+from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, FACTS, ORDER_DAILY_BY_DAY, TableSpec
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable
@@ -61,8 +63,12 @@ def load_facts(events: DataFrame, warehouse: str) -> None:
     """Rebuild the order, payment and refund facts from the raw store, and quarantine their unsound events.
 
     Payloads are parsed once for all three. Each table is replaced whole, so a stopped run is just run again.
+    If the warehouse keeps ``order_daily_by_day``, that starts afresh from the new orders.
     """
+    spark = events.sparkSession
     _rebuild(events, warehouse, CORE_FACTS, quarantine="events")
+    if DayTable.inside(spark, warehouse, ORDER_DAILY_BY_DAY).exists():
+        start_order_daily(DayTable.inside(spark, warehouse, FACT_ORDERS).read(), warehouse)
 
 
 def load_fact(events: DataFrame, warehouse: str, fact: TableSpec) -> DayTable:
@@ -102,6 +108,29 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
             spark.read.parquet(f"{warehouse}/{name}").createOrReplaceTempView(name)
 
 
+def publish(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Declare the warehouse's tables in a ``database`` of the session's catalog, where other tools find them.
+
+    The tables stay where they are. A catalog only knows the days it was told of, so call this after each load.
+    """
+    if not database.isidentifier():
+        raise ValueError(f"not a database name: {database!r}")
+    create_facts(spark, warehouse)
+    root = filesystem.absolute(spark, warehouse)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for fact in FACTS:
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {database}.{fact.name} ({fact.schema.toDDL()}, {fact.day_column} DATE)
+                USING parquet PARTITIONED BY ({fact.day_column}) LOCATION {sql_string(f"{root}/{fact.name}")}"""
+        )
+        spark.sql(f"REPAIR TABLE {database}.{fact.name} SYNC PARTITIONS")
+    for name in DERIVED_TABLES:
+        if filesystem.exists(spark, f"{root}/{name}"):
+            location = sql_string(f"{root}/{name}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION {location}")
+            spark.catalog.refreshTable(f"{database}.{name}")
+
+
 def _rebuild(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> None:
     spark = events.sparkSession
     tables = [DayTable.inside(spark, warehouse, fact) for fact in facts]

@@ -14,6 +14,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def report_path(folder: str, name: str) -> str:
+    """Where a store or warehouse keeps the report ``name``."""
     return f"{folder}/reports/{name}"
 
 
@@ -26,6 +27,7 @@ def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def quarantine_path(folder: str, name: str) -> str:
+    """Where a store or warehouse keeps the rejected input ``name``."""
     return f"{folder}/quarantine/{name}"
 
 

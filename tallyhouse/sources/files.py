@@ -20,35 +20,29 @@ def read_whole_files(spark: SparkSession, root: str, pattern: str = EXPORT_FILES
 
     Spark's readers skip a file of no bytes. An empty export is a failed one, so it is given a row here.
     """
-    search = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
     file_path = F.input_file_name().alias("file_path")
-    texts = configure(spark).read.text(root, wholetext=True, **search)
+    texts = configure(spark).read.text(root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
-    filled = spark.read.load(root, format="binaryFile", **search).select(file_path)
+    filled = _non_empty_files(spark, root, pattern).select(file_path)
     empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
     return texts.select(file_path, F.col("value").alias("file_text")).unionByName(empty)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = LIVE_FILES) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of the fitting files at any depth under ``root``.
+    """``file_path``, ``line_no`` and ``line_text`` of the fitting files at any depth under ``root``."""
+    return _numbered(configure(spark).read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True))
 
-    A large file is read in splits by many tasks. Lines are numbered within their split, then moved
-    up by the number of lines in the file's earlier splits.
+
+def read_new_lines(spark: SparkSession, root: str, known_files: DataFrame, pattern: str = LIVE_FILES) -> DataFrame:
+    """Like :func:`read_lines`, without the files whose ``file_path`` is in ``known_files``.
+
+    Files that are older than every new one aren't opened, so the cost follows the new files, not the history.
     """
-    text = configure(spark).read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
-    )
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = lines.groupBy("file_path", "split").agg((last_line_no - F.max("serial")).alias("shift"))
-    line_no = F.col("serial") + F.col("shift")
-    return lookup(lines, shifts, ["file_path", "split"]).select("file_path", line_no.alias("line_no"), "line_text")
+    listed = _non_empty_files(configure(spark), root, pattern).select("_metadata.file_path", "modificationTime")
+    oldest_new = listed.join(known_files, "file_path", "left_anti").agg(F.unix_micros(F.min("modificationTime")))
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest_new.first()[0]))
+    text = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _numbered(text.where(is_recent)).join(known_files, "file_path", "left_anti")
 
 
 def stream_lines(
@@ -66,3 +60,28 @@ def stream_lines(
     lines = F.split(F.regexp_replace("value", rf"{_LINE_END}\z", ""), _LINE_END)
     numbered = files.select("_metadata.file_path", F.posexplode(lines).alias("index", "line_text"))
     return numbered.select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "line_text")
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of each file, although a large one is read in splits by many tasks.
+
+    Lines are numbered within their split, then moved up by the number of lines in the file's earlier splits.
+    """
+    lines = materialize(
+        text.select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        ),
+        "lines",
+    )
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = lines.groupBy("file_path", "split").agg((last_line_no - F.max("serial")).alias("shift"))
+    line_no = F.col("serial") + F.col("shift")
+    return lookup(lines, shifts, ["file_path", "split"]).select("file_path", line_no.alias("line_no"), "line_text")
+
+
+def _non_empty_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """One row per file. No file is opened unless its content is selected."""
+    return spark.read.load(root, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)

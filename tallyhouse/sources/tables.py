@@ -11,10 +11,12 @@ from tallyhouse.sources import rates
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table with its declared ``schema``, which spares a job to infer it."""
     return configure(spark).read.schema(schema).parquet(table_path(data_dir, name))
 
 

@@ -1,5 +1,7 @@
 """From folders of real files to answers, through the command line. The files' contents are made up."""
 
+import os
+
 import pytest
 
 from tallyhouse.cli import main
@@ -28,6 +30,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same(lines.selectExpr("right(file_path, 11)", "line_no", "line_text"), expected)
 
 
+def test_only_new_files_are_read(spark, tmp_path):
+    for age, name in enumerate(["known new.jsonl", "late.jsonl", "known old.jsonl"]):
+        write(tmp_path / name, name)
+        os.utime(tmp_path / name, (1000 - age, 1000 - age))
+    everything = files.read_lines(spark, str(tmp_path))
+    new = files.read_new_lines(spark, str(tmp_path), everything.where("line_text LIKE 'known%'"))
+    assert_same(new.select("line_no", "line_text"), [(1, "late.jsonl")])
+    assert files.read_new_lines(spark, str(tmp_path), everything).isEmpty()
+
+
 def test_from_files_to_the_daily_revenue_table(spark, tmp_path, capsys):
     exports, live, rates, store, warehouse = (tmp_path / name for name in ("exports", "live", "rates", "store", "wh"))
     write(exports / "orders_2023.json", '[\n {"orderRef": "A", "total": 30, "created_at": "2023-05-01 10:11"}\n]')
@@ -49,9 +61,13 @@ def test_from_files_to_the_daily_revenue_table(spark, tmp_path, capsys):
     assert_same(spark.read.parquet(str(tmp_path / "answer")), [("2023-05-01", 30 / 900, 10.0)])
 
     order = event("o", "order_created", "2025-01-01", ingested_at="2025-03-05", order_id="B", total=10)
-    write(live / "2025-03-05" / "events.jsonl", line_text(order))
-    tallyhouse("load-live", live, store, "--new-files-only")
+    parcel = event("s", "shipment_updated", "2025-01-03", ingested_at="2025-03-05", order_id="B")
+    write(live / "2025-03-05" / "events.jsonl", f"{line_text(order)}\n{line_text(parcel)}")
+    for _ in range(2):
+        tallyhouse("load-live", live, store, "--new-files-only")
     tallyhouse("merge", store, warehouse, "--ingest-days", "2025-03-05")
+    assert_same(spark.read.parquet(str(warehouse / "fact_order_daily")).select("gross_revenue"), [(30.0,), (10.0,)])
+    assert_same(spark.read.parquet(str(warehouse / "fact_shipments")).select("event_id"), [("s",)])
     capsys.readouterr()
     tallyhouse("health", warehouse)
     assert [line.rpartition(": ")[2] for line in capsys.readouterr().out.splitlines()] == ["2", "1", "0", "0"]
@@ -75,6 +91,12 @@ def test_from_a_stream_of_files_to_a_rebuilt_warehouse(spark, tmp_path):
     tallyhouse("sql", warehouse, statement, "--out", tmp_path / "answer")
     assert_same(spark.read.parquet(str(tmp_path / "answer")), [("post", "DELIVERED", 2025)])
 
+    for _ in range(2):
+        tallyhouse("publish", warehouse, "shop")
+    assert_same(spark.sql("SELECT event_id FROM shop.fact_shipments WHERE event_date = '2025-01-02'"), [("s",)])
+    assert spark.table("shop.dim_date").count() == 1461
+    assert all(column.description or column.isPartition for column in spark.catalog.listColumns("shop.fact_orders"))
+
 
 def test_a_named_query_is_written_where_asked(spark, data, tmp_path):
     tallyhouse("query", "quality_report", data.path, "--out", tmp_path / "report")
