@@ -94,21 +94,26 @@ def outdated_rows(stored: DataFrame, events: DataFrame, fact: TableSpec) -> Data
 
 
 def daily_activity(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The health metrics, the orders that have an id, and gross revenue, per day and vendor."""
-    one = F.lit(1)
-    matched = payments.join(orders.select("order_id", one.alias("has_order")), "order_id", "left")
+    """The health metrics, the orders that have an id, and gross revenue, per day and vendor.
+
+    Payments are counted before they are matched with orders, so a hot order id is one row per day and vendor.
+    """
+    one, day = F.lit(1), F.to_date("event_time").alias("day")
+    matched = (
+        payments.groupBy(day, "vendor", "order_id")
+        .agg(F.count("*").alias("payments"))
+        .join(orders.select("order_id", one.alias("has_order")), "order_id", "left")
+        .withColumn("orphaned_payments", F.when(F.isnull("has_order"), F.col("payments")))
+    )
     activity = union_all(
-        orders.select("event_time", "vendor", "order_id", "amount", one.alias("orders")),
-        matched.select("event_time", "vendor", one.alias("payments"), "has_order"),
-        refunds.select("event_time", "vendor", one.alias("refunds")),
+        orders.select(day, "vendor", "order_id", "amount", one.alias("orders")),
+        matched.select("day", "vendor", "payments", "orphaned_payments"),
+        refunds.select(day, "vendor", one.alias("refunds")),
     )
-    return activity.groupBy(F.to_date("event_time").alias("day"), "vendor").agg(
+    return activity.groupBy("day", "vendor").agg(
         F.count("order_id").alias("total_orders"),
         F.sum("amount").alias("gross_revenue"),
-        F.count("orders").alias("orders"),
-        F.count("payments").alias("payments"),
-        F.count("refunds").alias("refunds"),
-        (F.count("payments") - F.count("has_order")).alias("orphaned_payments"),
+        *(total(name).alias(name) for name in METRICS),
     )
 
 

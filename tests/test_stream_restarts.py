@@ -10,10 +10,10 @@ from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sources.files import stream_lines
 from tallyhouse.streaming.ingest import DriftAlerts, EventDedup, LiveIngest, MoneyFacts
 from tallyhouse.streaming.orders import CurrentOrders, OrderPaymentMatch
-from tallyhouse.streaming.replay import replay_events
+from tallyhouse.streaming.replay import replay_events, replay_lines
 from tallyhouse.streaming.totals import OrderDaily, QualityReport
 from tallyhouse.streaming.windows import ApproxDailyOrders
-from tests.helpers import Stop, assert_same, data_files, event, events_frame, line_text, stop_once
+from tests.helpers import Stop, assert_same, data_files, event, events_frame, line_text, lines_frame, stop_once
 
 CREATED = event("c", "order_created", "2025-02-25", order_id="A", total=10)
 OTHER = event("b", "order_created", "2025-02-24", order_id="B", total=5)
@@ -131,3 +131,14 @@ def test_a_table_of_many_files_is_replayed_where_it_lies_and_only_once(spark, tm
         totals = replay_events(ApproxDailyOrders(spark, str(tmp_path / "job")), str(tmp_path / "events"))
         assert_same(totals, [(date(2025, 2, 25), "vendor_a", 3, 30.0, 1)])
     assert len(list(tmp_path.glob("job/*/batch=*"))) == 3 and not (tmp_path / "job" / "replay").exists()
+
+
+def test_a_stopped_replay_of_lines_resumes_in_reading_order(spark, tmp_path, monkeypatch):
+    versions = [line_text(event(f"id{line // 7}", f"line{line}", "2025-02-28")) for line in range(70)]
+    path, folder = str(tmp_path / "lines"), str(tmp_path / "job")
+    lines_frame(spark, day=versions).write.parquet(path)
+    stop_once(monkeypatch, EventDedup, "write_batch", lambda job, rows, batch: batch == 1)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        replay_lines(EventDedup(spark, folder), path)
+    passed_on = replay_lines(EventDedup(spark, folder), path).select("event_id", "event_type")
+    assert_same(passed_on, [(f"id{number}", f"line{7 * number}") for number in range(10)])
