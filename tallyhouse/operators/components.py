@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Also taking over the namesake's new name shrinks a chain about twice as fast.
         names = materialize(_rename(drawn, "component", drawn), "names")
         renamings.append(names)
-        links = materialize(_distinct_links(_rename(_rename(links, "a", names), "b", names)), "links")
+        contracted = materialize(_distinct_links(_rename(_rename(links, "a", names), "b", names)), "links")
+        release(links)
+        links = contracted
 
     # Going backwards, each renaming is joined only with the smaller ones that came after it.
     components = renamings.pop() if renamings else links.toDF("node", "component")

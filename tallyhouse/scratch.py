@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import filesystem
 from tallyhouse.session import is_on_one_machine
 
+# Where each materialized table lies. Only these folders, which this run made, are ever released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
@@ -29,7 +33,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a written table that lasts until the application ends.
+    """Compute ``rows`` once and return them as a written table that lasts until released or the application ends.
 
     Besides cutting lineage, the table gives the planner true sizes and lets readers prune columns.
     """
@@ -37,9 +41,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     written = _write(rows, path)
     system, location = filesystem.locate(rows.sparkSession, path)
     system.deleteOnExit(location)
+    _folders[written] = path
     return written
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned, once nothing reads them any more."""
+    for table in tables:
+        system, location = filesystem.locate(table.sparkSession, _folders.pop(table))
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only inside a ``with`` block."""
