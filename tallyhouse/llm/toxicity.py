@@ -42,6 +42,8 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A term must be this many times as common under one label. Everyday words aren't, which keeps the features sparse.
+MIN_LIFT = 1.5
 
 # A term has two features: its count, and its share of the words, damped in texts shorter than this.
 _DAMPING_WORDS = 100
@@ -131,7 +133,9 @@ def _telling_terms(examples: DataFrame, totals: dict[int, int], max_terms: int)
     cells = [(F.col(name), share * totals[label]) for label, name in enumerate(("clean", "toxic"))]
     cells += [(totals[label] - seen, totals[label] - expected) for label, (seen, expected) in enumerate(cells)]
     evidence = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    rated = holders.where("clean + toxic > 1").select("term", F.greatest(evidence, F.lit(1e-6)).alias("evidence"))
+    rates = [F.col("clean") / totals[0], F.col("toxic") / totals[1]]
+    telling = holders.where(F.expr("clean + toxic > 1") & (F.greatest(*rates) >= MIN_LIFT * F.least(*rates)))
+    rated = telling.select("term", F.greatest(evidence, F.lit(1e-6)).alias("evidence"))
     best = rated.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
     return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
 
