@@ -18,6 +18,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few bytes can mean hundreds of day files to write, so small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Ten thousand long texts in one Arrow batch would take Python workers hundreds of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The JVM's own case mappings spare every executor the seconds that loading ICU's takes.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
