@@ -8,49 +8,49 @@ its own part, so one multiplication with the link matrix costs only as much as t
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
-
-# Up to this many nodes, a vector with one number per node (16 MB) is broadcast instead of joined.
-MAX_BROADCAST_NODES = 2_000_000
+from tallyhouse.scratch import materialize, release, staged
+from tallyhouse.session import task_slots
 
 
 def neighbour_counts(groups: DataFrame) -> DataFrame:
-    """How many other nodes share a group with each ``node``, as the union of its groups' bitmaps.
+    """How many other nodes share a group with each ``node``, as the size of the union of its groups.
 
-    A bitmap is held as its non-zero 64-bit words, one row each, so a popular node is spread over tasks.
+    There is one row per membership. A popular node's rows are first united in many tasks, and then those unions.
     """
+    share = F.pmod(F.xxhash64("members"), F.lit(task_slots(groups.sparkSession)))
+    memberships = groups.select(F.explode("members").alias("node"), "members")
+    united = _unite_per_node(_unite_per_node(memberships.repartition("node", share)).repartition("node"))
+    return united.select("node", (F.size("members") - 1).cast("long").alias("neighbours"))
 
-    def word_of(member: Column) -> Column:
-        return F.shiftright(member, 6)
 
-    def with_member(bits: Column, member: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), member.bitwiseAND(63).cast("int"))
-        return F.when(word_of(member) == F.col("word"), bits.bitwiseOR(bit)).otherwise(bits)
+def _unite_per_node(sets: DataFrame) -> DataFrame:
+    """One row for each node of a partition. A task holds one batch, and the union of the node that it ends with."""
 
-    return (
-        groups.select("members", F.explode(F.array_distinct(F.transform("members", word_of))).alias("word"))
-        .withColumn("bits", F.aggregate("members", F.lit(0).cast("long"), with_member))
-        .select(F.explode("members").alias("node"), "word", "bits")
-        .groupBy("node", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("found"))
-        .groupBy("node")
-        .agg((F.sum("found") - 1).alias("neighbours"))
-    )
+    # Defined here so that it is shipped by value: executors needn't have the package installed.
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            flat = pa.concat_tables(
+                pa.table({"node": part[0].take(pc.list_parent_indices(part[1])), "member": part[1].flatten()})
+                for part in (*unfinished, batch)
+            )
+            united = flat.group_by("node", use_threads=False).aggregate([("member", "distinct")])
+            united = united.select(["node", "member_distinct"]).rename_columns(["node", "members"])
+            is_last = pc.equal(united["node"], batch["node"][-1])
+            unfinished = united.filter(is_last).to_batches()
+            yield from united.filter(pc.invert(is_last)).to_batches()
+        yield from unfinished
+
+    return sets.sortWithinPartitions("node").mapInArrow(unite, "node BIGINT, members ARRAY<BIGINT>")
 
 
-def page_rank(
-    nodes: DataFrame,
-    groups: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Add each ``node``'s weighted PageRank ``score``, to a relative error of at most ``tolerance``.
 
     A node without links spreads its score over all nodes, so every node gets the same ``floor`` from
@@ -66,76 +66,47 @@ def page_rank(
     )
     size, linked = max(nodes.count(), 1), degrees.count()
     floor = (1 - damping) / (size - damping * (size - linked))
-    solve = _solve_by_broadcast if linked <= max_broadcast_nodes else _solve_by_joins
-    multiples = solve(groups, degrees, damping, tolerance)
+    multiples = _solve(groups, degrees, damping, tolerance)
+    release(degrees)
     score = F.coalesce("multiple", F.lit(1.0)) * floor
     return nodes.join(multiples, "node", "left").withColumn("score", score).drop("multiple")
 
 
-def _solve_by_broadcast(groups: DataFrame, degrees: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients on ``(D - damping * W) y = 1``, with one pass over the groups per step."""
-    table = degrees.toArrow().sort_by("node")
-    nodes, degree = table["node"].to_numpy(), table["degree"].to_numpy()
-    solution, residual = np.zeros(len(nodes)), np.ones(len(nodes))
-    direction = residual / degree
-    size = residual @ direction
-    while np.abs(residual).max(initial=0) > tolerance:
-        pushed = degree * direction - damping * _multiply(groups, nodes, direction)
-        step = size / (direction @ pushed)
-        solution, residual = solution + step * direction, residual - step * pushed
-        size, last_size = residual @ (residual / degree), size
-        direction = residual / degree + size / last_size * direction
-    return groups.sparkSession.createDataFrame(pa.table({"node": nodes, "multiple": solution * degree}))
-
-
-def _multiply(groups: DataFrame, nodes: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """``W @ vector``, where ``vector`` has one entry for each of the sorted ``nodes``."""
-    shared = groups.sparkSession.sparkContext.broadcast((nodes, vector))
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, values = shared.value
-        received = np.zeros(len(numbers))
-        for batch in batches:
-            member = np.searchsorted(numbers, batch["members"].flatten().to_numpy())
-            group = batch["members"].value_parent_indices().to_numpy()
-            from_others = np.bincount(group, values[member])[group] - values[member]
-            np.add.at(received, member, batch["weight"].to_numpy()[group] * from_others)
-        touched = np.flatnonzero(received)
-        yield pa.record_batch({"index": touched, "received": received[touched]})
-
-    partial_sums = groups.where("size(members) > 1").mapInArrow(receive, "index BIGINT, received DOUBLE")
-    sums = partial_sums.groupBy("index").sum("received").toArrow()
-    shared.destroy()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(nodes))
-
-
-def _solve_by_joins(groups: DataFrame, degrees: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The same solution with the scores as a table: power iteration with Chebyshev acceleration."""
-    numbered = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
-    memberships = numbered.select("group", "weight", F.explode("members").alias("node"))
-    multiple, earlier, target, part = map(F.col, ("multiple", "earlier", "target", "part"))
-    from_others = F.sum(part).over(Window.partitionBy("group")) - part
-
-    state = degrees.withColumns({"multiple": F.lit(1.0), "earlier": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
-    while True:
-        targets = (
-            lookup(memberships, state.select("node", (multiple / F.col("degree")).alias("part")), ["node"], "inner")
-            .select("node", (F.col("weight") * from_others).alias("received"))
-            .groupBy("node")
-            .agg((1 + damping * F.sum("received")).alias("target"))
-        )
-        state = materialize(state.join(targets, "node"), "scores")
-        if state.where(F.abs(target - multiple) > tolerance).isEmpty():
-            return state.select("node", "multiple")
-        advanced = earlier + next(weights) * (target - earlier)
-        state = state.select("node", "degree", advanced.alias("multiple"), multiple.alias("earlier"))
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    """How far each step overshoots its target."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+def _solve(groups: DataFrame, degrees: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients on ``(D - damping * W) y = 1``, with every vector as a column of one table of nodes.
+
+    In the arrangement of Chronopoulos and Gear (1989), a step takes one pass over the memberships and brings
+    back just three numbers.
+    """
+    degree, residual, pushed = F.col("degree"), F.col("residual"), F.col("pushed")
+    scaled = residual / degree
+    numbered = groups.where("size(members) > 1").withColumn("group", F.monotonically_increasing_id())
+    zeros = dict.fromkeys(("solution", "direction", "pushed_direction"), F.lit(0.0))
+    state, tables, size, step = degrees.withColumns(zeros | {"residual": F.lit(1.0)}), [], float("inf"), 1.0
+
+    with staged(numbered.select("group", "weight", F.explode("members").alias("node")), "members") as memberships:
+        while True:
+            received = _multiply(memberships, state.select("node", scaled.alias("part")))
+            applied = state.join(received, "node").withColumn("pushed", residual - damping * F.col("received"))
+            state = materialize(applied.drop("received"), "scores")
+            release(*tables)
+            tables, last_size = [state], size
+            error, size, curve = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(pushed * scaled)).first()
+            if (error or 0) <= tolerance:
+                return state.select("node", (F.col("solution") * degree).alias("multiple"))
+            carry = size / last_size
+            step = size / (curve - carry * size / step)
+            direction, pushed_direction = scaled + carry * F.col("direction"), pushed + carry * F.col("pushed_direction")
+            moved = {"solution": F.col("solution") + step * direction, "residual": residual - step * pushed_direction}
+            state = state.withColumns(moved | {"direction": direction, "pushed_direction": pushed_direction})
+
+
+def _multiply(memberships: DataFrame, parts: DataFrame) -> DataFrame:
+    """``W @ parts``: what each ``node`` has ``received`` from the other members of its groups."""
+    from_others = F.sum("part").over(Window.partitionBy("group")) - F.col("part")
+    return (
+        lookup(memberships, parts, ["node"], "inner")
+        .select("node", (F.col("weight") * from_others).alias("received"))
+        .groupBy("node")
+        .agg(F.sum("received").alias("received"))
+    )

@@ -80,18 +80,17 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert members == [[-3, -2, -1], list(range(300)), list(range(1000, 1200))]
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [100, 0])
-def test_page_rank_by_broadcast_and_by_joins(spark, max_broadcast_nodes):
+def test_page_rank_equals_the_exact_solution(spark):
     numbers = [0, 63, 64, 2**33, 2**33 + 1]
     sets = [([0, 1, 2], 2), ([2, 3], 1), ([4], 3), ([0], 1)]
     rows = [([numbers[at] for at in members], weight) for members, weight in sets]
     groups = spark.createDataFrame(rows, "members ARRAY<BIGINT>, weight BIGINT")
     nodes = spark.createDataFrame([(number,) for number in numbers], "node BIGINT")
     passed = np.array([[0, 2, 2, 0, 1], [2, 0, 2, 0, 1], [2, 2, 0, 1, 1], [0, 0, 1, 0, 1], [0, 0, 0, 0, 1]])
-    exact = np.linalg.solve(np.eye(5) - 0.5 * passed / passed.sum(axis=0), np.full(5, 0.1))
-    ranked = page_rank(nodes, groups, damping=0.5, tolerance=1e-4, max_broadcast_nodes=max_broadcast_nodes)
-    assert_same(ranked, zip(numbers, exact.tolist()), tolerance=1e-4)
-    assert_same(neighbour_counts(groups), zip(numbers, [2, 2, 3, 1, 0]))
+    exact = np.linalg.solve(np.eye(5) - 0.85 * passed / passed.sum(axis=0), np.full(5, 0.03))
+    assert_same(page_rank(nodes, groups), zip(numbers, exact.tolist()))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same(neighbour_counts(groups), zip(numbers, [2, 2, 3, 1, 0]))
 
 
 def test_bloom_filter_is_small_and_never_forgets(spark, tmp_path):
