@@ -78,6 +78,9 @@ class Number(Field):
     def typed(self, chosen: str) -> str:
         return json_values.as_number(chosen)
 
+    def _unless_skipped(self, value: str) -> str:
+        return value if self.by_presence else json_values.unless_empty_or_infinite(value)
+
 
 class Code(Field):
     """Text whose case carries no meaning, upper-cased."""
@@ -110,6 +113,13 @@ class Items(Field):
         return f"IF({length} > 0, {value}, {json_values.unless_empty(value)})"
 
 
+class Elements(Items):
+    """The elements of an array as JSON texts, whatever keys they have; null unless the chosen value is an array."""
+
+    def typed(self, chosen: str) -> str:
+        return f"transform(try_cast({chosen} AS ARRAY<VARIANT>), element -> to_json(element))"
+
+
 class FirstTime(Field):
     """``struct(key, time)`` of the first key whose text is a readable time; null if none is."""
 
@@ -140,6 +150,7 @@ FIELDS: dict[str, Field] = {
     "reason": Text(("reason", "refund_reason"), default=UNKNOWN),
     "stage": Text(("shipment_status", "status", "state"), default=UNKNOWN),
     "carrier": Text(("carrier",)),
+    "tracking": Text(("tracking", "tracking_code")),
     "change": Text(("change", "change_type")),
     "currency": Code(("currency", "currencyCode", "ccy")),
     "method": Text(("method", "channel", "paymentMethod")),

@@ -63,6 +63,13 @@ def unless_empty(value: str) -> str:
     return f"IF(array_contains(array{EMPTY_VALUES}, to_json({value})), NULL, {value})"
 
 
+def unless_empty_or_infinite(value: str) -> str:
+    """Like :func:`unless_empty`; a number too large for a double, which prints like a string, is null too."""
+    zeros_and_infinities = (*EMPTY_VALUES, '"Infinity"', '"-Infinity"')
+    skipped = f"""IF({is_string(value)}, array('""'), array{zeros_and_infinities})"""
+    return f"IF(array_contains({skipped}, to_json({value})), NULL, {value})"
+
+
 def as_text(value: str) -> str:
     """A string's content or an integer's digits; null for any other value."""
     text = f"CAST({value} AS STRING)"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTES = r"[T ]\d\d:\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_SECONDS = r":\d\d(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 # The accepted spellings of a time.
-ISO = rf"^{_DATE}(?:{_MINUTES}(?::\d\d(?:\.\d{{1,6}})?{_ZONE}?)?)?\z"
-ISO_ZONED_MINUTES = rf"^{_DATE}{_MINUTES}{_ZONE}\z"
+ISO = rf"^{_DATE}(?:{_MINUTES}(?:{_SECONDS}Z?)?)?\z"
+ISO_ZONED = rf"^({_DATE}{_MINUTES}(?:{_SECONDS})?)(?:Z\z|{_OFFSET})"
 SLASHED = r"^(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d:\d\d\z"
 EPOCH_SECONDS = r"^\d{9,10}\z"
 
@@ -25,11 +26,14 @@ def to_time(name: str) -> Column:
 
 def time_sql(text: str) -> str:
     """:func:`to_time` as SQL. Spark's cast is lenient (``2023`` is a time), so the spelling is checked first."""
+    # The cast knows only offsets of up to 18 hours, so they are subtracted here.
+    offset = f"try_cast(regexp_extract({text}, r'{_OFFSET}', 0) AS INTERVAL HOUR TO MINUTE)"
+    local = f"try_cast(regexp_extract({text}, r'{ISO_ZONED}', 1) AS TIMESTAMP)"
     return f"""CASE
         WHEN {text} RLIKE r'{ISO}' THEN try_cast({text} AS TIMESTAMP)
         WHEN {text} RLIKE r'{SLASHED}' THEN try_cast(replace({text}, '/', '-') AS TIMESTAMP)
         WHEN {text} RLIKE r'{EPOCH_SECONDS}' THEN timestamp_seconds(try_cast({text} AS BIGINT))
-        WHEN {text} RLIKE r'{ISO_ZONED_MINUTES}' THEN try_cast(overlay({text}, ':00', 17, 0) AS TIMESTAMP)
+        WHEN {text} RLIKE r'{ISO_ZONED}' THEN {local} - coalesce({offset}, INTERVAL '0:00' HOUR TO MINUTE)
     END"""
 
 

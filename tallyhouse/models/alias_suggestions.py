@@ -8,6 +8,7 @@ least one of them:
 - ``value_similarity``: its values look like the field's.
 
 The first two need only the keys. Values are then read just for the few pairs that pass them.
+The items nested in orders and refunds are examined in the same way, as payloads of the kind ``item``.
 """
 
 from collections.abc import Mapping
@@ -16,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import FIELDS, Field
+from tallyhouse.functions.fields import FIELDS, ITEM_FIELDS, Elements, Field
 from tallyhouse.functions.money import total
 from tallyhouse.functions.vocabulary import KINDS, kinds_among
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.normalize import compute_once, with_entries, with_keys
+from tallyhouse.operators.normalize import compute_once, with_entries, with_fields, with_keys
 from tallyhouse.operators.picking import last_per_key
 from tallyhouse.scratch import materialize
 
@@ -29,7 +30,8 @@ FIELDS_OF_KIND = {
     "order": ("order_id", "own_time", "amount", "currency", "email", "region", "items", "change"),
     "payment": ("order_id", "own_time", "amount", "currency", "status", "method", "transaction_ref"),
     "refund": ("order_id", "own_time", "amount", "currency", "reason", "items"),
-    "shipment": ("order_id", "own_time", "stage", "carrier"),
+    "shipment": ("order_id", "own_time", "stage", "carrier", "tracking"),
+    "item": tuple(ITEM_FIELDS),
 }
 
 _SENDER = ("vendor", "kind")
@@ -37,13 +39,15 @@ _PAIR = (*_SENDER, "payload_key", "field")
 
 
 def suggest_aliases(events: DataFrame, fields: Mapping[str, Field] = FIELDS, min_confidence: float = 0.5) -> DataFrame:
-    """Per vendor and kind, each unfamiliar top-level key that probably renames one of ``fields``, with evidence."""
+    """Per vendor and kind, each unfamiliar key that probably renames one of ``fields``, with evidence."""
     of_one_kind = compute_once(events, kinds=kinds_among(*KINDS)).where("size(kinds) = 1")
     payloads = of_one_kind.select(
         F.lower("vendor").alias("vendor"), F.get("kinds", 0).alias("kind"), "event_type", "payload"
     )
+    baskets = with_fields(payloads.where("kind IN ('order', 'refund')"), items=Elements(fields["items"].keys))
+    payloads = payloads.union(baskets.select("vendor", F.lit("item"), "event_type", F.explode("items")))
     by_keys = F.col("exclusivity") * F.sqrt("gap_coverage")
-    pairs = _key_evidence(payloads, _known_fields(events.sparkSession, fields))
+    pairs = _key_evidence(payloads, _known_fields(events.sparkSession, {**ITEM_FIELDS, **fields}))
     candidates = materialize(pairs.where(by_keys >= min_confidence), "candidates")
     evidence = (
         lookup(candidates, _value_similarity(payloads, candidates), _PAIR)

@@ -1,6 +1,7 @@
 """Each vendor's daily orders in the near future: a weekly trend times a weekday pattern.
 
-Days and weeks are counted from the start of the forecast, so those of the past are negative.
+Days and weeks are counted from the start of the forecast, so those of the past are negative. All of the past
+is learned from, each week with a weight that halves as it ages.
 """
 
 from datetime import date
@@ -12,8 +13,8 @@ from tallyhouse.functions.money import total
 from tallyhouse.scratch import materialize
 
 BASELINE_DAYS = 28
-TREND_WEEKS = 16
-PATTERN_WEEKS = 52
+TREND_HALF_LIFE_WEEKS = 6
+PATTERN_HALF_LIFE_WEEKS = 26
 # A vendor's own weekday pattern counts as much as the marketplace's once it rests on this many orders.
 PATTERN_PRIOR_ORDERS = 2_000
 
@@ -25,7 +26,7 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 14) -> DataFrame
     """
     daily = materialize(
         orders.withColumn("ahead", F.datediff("event_time", F.lit(start)))
-        .where(F.isnotnull("vendor") & F.col("ahead").between(-7 * PATTERN_WEEKS, days - 1))
+        .where(F.isnotnull("vendor") & (F.col("ahead") < days))
         .groupBy("vendor", "ahead")
         .agg(F.count("*").alias("orders")),
         "daily-orders",
@@ -55,29 +56,42 @@ def _weekday() -> Column:
 
 def _vendor_histories(past: DataFrame) -> DataFrame:
     """Per vendor, the sums that its trend and its weekday pattern are made of."""
-    is_recent = _week() >= -TREND_WEEKS
-    by_weekday = [total("orders", where=_weekday() == weekday) for weekday in range(7)]
-    usual_shares = past.select(F.array(*(orders / F.sum("orders") for orders in by_weekday))).scalar()
+    week, week_weight = _week(), _weight(_week(), TREND_HALF_LIFE_WEEKS)
+    aged = F.col("orders") * _weight(week, PATTERN_HALF_LIFE_WEEKS)
+    by_weekday = [total(aged, where=_weekday() == weekday) for weekday in range(7)]
+    usual_shares = past.select(F.array(*(F.try_divide(orders, F.sum(aged)) for orders in by_weekday))).scalar()
     return (
         past.groupBy("vendor")
         .agg(
             (total("orders", where=F.col("ahead") >= -BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_orders"),
-            F.least(-F.min(_week()), F.lit(TREND_WEEKS)).alias("recent_weeks"),
-            total("orders", where=is_recent).alias("recent_orders"),
-            total(F.col("orders") * _week(), where=is_recent).alias("recent_moment"),
-            F.sum("orders").alias("past_orders"),
+            F.min(week).alias("first_week"),
+            F.sum(F.col("orders") * week_weight).alias("trend_orders"),
+            F.sum(F.col("orders") * week_weight * week).alias("trend_moment"),
+            F.sum(aged).alias("past_orders"),
             F.array(*by_weekday).alias("weekday_orders"),
         )
         .withColumn("usual_shares", usual_shares)
     )
 
 
+def _weight(week: Column, half_life_weeks: int) -> Column:
+    return F.pow(2.0, week / half_life_weeks)
+
+
 def _weekly_trend() -> Column:
-    """The least-squares line through the recent weekly totals. A week without rows counts as 0."""
-    weeks, orders = F.col("recent_weeks"), F.col("recent_orders")
-    middle_week = -(weeks + 1) / 2
-    slope = F.try_divide(F.col("recent_moment") - middle_week * orders, weeks * (weeks * weeks - 1) / 12)
-    return F.greatest(orders / weeks + F.zeroifnull(slope) * (_week() - middle_week), F.lit(0.0))
+    """The weighted least-squares line through all weekly totals since the first. A week without rows counts as 0."""
+
+    def moment(power: int) -> Column:
+        def add(so_far: Column, week: Column) -> Column:
+            return so_far + _weight(week, TREND_HALF_LIFE_WEEKS) * F.pow(week, power)
+
+        return F.aggregate(F.sequence("first_week", F.lit(-1)), F.lit(0.0), add)
+
+    weight, orders = moment(0), F.col("trend_orders")
+    middle_week = moment(1) / weight
+    slope = F.try_divide(F.col("trend_moment") - middle_week * orders, moment(2) - middle_week * moment(1))
+    rise = F.when(F.col("first_week") < -1, slope * (_week() - middle_week)).otherwise(0)
+    return F.greatest(orders / weight + rise, F.lit(0.0))
 
 
 def _weekday_share() -> Column:

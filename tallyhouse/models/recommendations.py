@@ -23,6 +23,8 @@ from tallyhouse.sinks.tables import replace_table, write_report
 SHOP_WEIGHT = 0.3
 # Purchases added to every family's total, so that a product isn't pushed for leading a tiny family.
 FAMILY_PRIOR_PURCHASES = 50
+# The guest address looks far down every chart, so its places are dealt to tasks in runs of this length.
+PLACES_PER_TASK = 1024
 
 
 def recommend(events: DataFrame, cutoff: date, folder: str, places: int = 10) -> DataFrame:
@@ -40,7 +42,7 @@ def recommend(events: DataFrame, cutoff: date, folder: str, places: int = 10) ->
     )
     past, later = purchases.where("is_past").drop("is_past"), purchases.where("NOT is_past").drop("is_past")
     offers = materialize(_offers(past, _families(past), places), "offers")
-    scores = offers.repartition("email").groupBy("email", "sku").agg(F.max("score").alias("score"))
+    scores = offers.groupBy("email", "sku").agg(F.max("score").alias("score"))
     best = top_per_key(scores, ["email"], [F.desc("score"), "sku"], places).select("email", "position", "sku")
     written = replace_table(best, f"{folder}/recommendations")
 
@@ -94,15 +96,17 @@ def _offers(purchases: DataFrame, products: DataFrame, places: int) -> DataFrame
         ["fewer_buyers", "sku"],
         {"place": RowNumber(), "family_buyers": SumOfKey("buyers")},
     )
-    owned = F.col("owned")
-    taste = F.when(F.isnull("family"), 0).otherwise(owned / F.max(owned).over(Window.partitionBy("email")))
+    counts = lookup(purchases, products, ["sku"]).withColumn("family", on_both_charts).groupBy("email", "family").count()
+    owned = materialize(counts, "owned")
+    everything = owned.where("family IS NULL").select("email", F.col("count").alias("all_owned"))
+    taste = F.when(F.isnull("family"), 0).otherwise(F.col("count") / F.col("all_owned"))
+    first, depth = F.col("first_place"), F.col("count") + places
+    run = F.sequence(first, F.least(first + PLACES_PER_TASK - 1, depth))
     tastes = (
-        lookup(purchases, products, ["sku"])
-        .withColumn("family", on_both_charts)
-        .groupBy("email", "family")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("taste", taste)
-        .select("email", "family", "taste", F.explode(F.sequence(F.lit(1), owned + places)).alias("place"))
+        lookup(owned, everything, ["email"])
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_TASK))))
+        .repartition("email", "family", first)
+        .select("email", "family", taste.alias("taste"), F.explode(run).alias("place"))
     )
     share_of_family = F.col("buyers") / (F.col("family_buyers") + FAMILY_PRIOR_PURCHASES)
     score = F.col("taste") * share_of_family + SHOP_WEIGHT * F.col("share")

@@ -204,3 +204,9 @@ def test_alias_suggestions_rediscover_forgotten_keys(spark, data_root):
     found = alias_suggestions.suggest_aliases(events, forgetful).select("kind", "payload_key", "field")
     expected = [("order", "currency", "currency"), ("payment", "amount_paid", "amount"), ("refund", "reason", "reason")]
     assert_same(found, expected)
+
+
+def test_alias_suggestions_look_inside_items(spark, data_root):
+    events = tables.raw_events(spark, str(data_root / "sf0.01")).where("vendor = 'vendor_c'")
+    found = alias_suggestions.suggest_aliases(events, FIELDS | {"sku": Text(("sku",))}).where("kind = 'item'")
+    assert_same(found.select("payload_key", "field"), [("productSku", "sku")])
