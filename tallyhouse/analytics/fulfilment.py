@@ -30,7 +30,7 @@ def stage_updates(events: DataFrame) -> DataFrame:
 
 def stage_transitions(events: DataFrame) -> DataFrame:
     """Moves between an order's consecutive shipment stages per vendor, with their mean duration and direction."""
-    updates = materialize(stage_updates(events), "updates")
+    updates = stage_updates(events)
     before = {"before": Previous(F.struct("stage_no", "occurred_at"))}
     from_no, to_no = F.col("from_no"), F.col("stage_no")
     return (

@@ -53,7 +53,7 @@ def history_versions(events: DataFrame) -> DataFrame:
         "change",
     )
     values = {"version": RowNumber(), "valid_to": Following("valid_from"), "amount": LastSoFar("stated")}
-    versions = with_running(materialize(changes, "changes"), ["order_id"], ["valid_from", "event_id"], values)
+    versions = with_running(changes, ["order_id"], ["valid_from", "event_id"], values)
     return versions.select("order_id", "version", "event_id", "valid_from", "valid_to", "vendor", "amount", "change")
 
 

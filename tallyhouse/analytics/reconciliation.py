@@ -13,7 +13,6 @@ from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_succes
 from tallyhouse.operators.joins import stack, union_all
 from tallyhouse.operators.normalize import sound
 from tallyhouse.operators.running import LastSoFar, Previous, RowNumber, SumSoFar, with_running
-from tallyhouse.scratch import materialize
 
 # At one instant, payments sort before refunds.
 _TIMELINE = ("event_time", "kind", "event_id")
@@ -147,7 +146,7 @@ def link_orphans(orders: DataFrame, payments: DataFrame, within_hours: int = 24)
         .select("vendor", "amount", ends, F.col("event_id").alias("id"), F.lit(0).alias("orders"))
     )
 
-    timeline = materialize(union_all(unpaid, ranges), "timeline")
+    timeline = union_all(unpaid, ranges)
     is_order = F.col("step") == ordered
     values = {"seen": SumSoFar("orders"), "latest": LastSoFar(F.when(is_order, F.struct("id", "moment")))}
     candidates = F.max("seen") - F.min("seen")

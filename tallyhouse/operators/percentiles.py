@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.running import SumOfKey, SumSoFar, with_running
-from tallyhouse.scratch import materialize
 
 
 def distribution(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -14,7 +13,7 @@ def distribution(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
     Spark's exact percentile keeps all values of a group in one task's memory; this spreads them.
     """
-    frequencies = materialize(rows.groupBy(*key, value).agg(F.count("*").alias("frequency")), "frequencies")
+    frequencies = rows.groupBy(*key, value).agg(F.count("*").alias("frequency"))
     sums = {"at_or_below": SumSoFar("frequency"), "group_size": SumOfKey("frequency")}
     return with_running(frequencies, key, [value], sums)
 

@@ -6,18 +6,19 @@ other blocks (their sum, their last value) comes from a table with one row per b
 only decides where the cuts lie: any cuts give the same result, and no row is left out.
 """
 
+import operator
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize, release, staged
 from tallyhouse.session import task_slots
 
-# Bounds the collected sample, and with it the broadcast table of blocks, at any data size.
+# Bounds the sample, and with it the broadcast table of blocks, at any data size.
 MAX_CUTS = 65_536
 CUTS_PER_TASK = 16
 # A key that is sampled this often holds a noticeable part of one task's share.
@@ -146,42 +147,45 @@ def with_running(
 ) -> DataFrame:
     """Add running values per ``key``, along ascending ``order`` columns that are unique within a key.
 
-    Each pass maps new column names to values and may use the columns of earlier passes; all passes
-    share one shuffle. With an empty key, the whole table is one sequence. ``rows`` is scanned several
-    times, so materialize it first if it is costly to compute.
+    Each pass maps new column names to values and may use the columns of earlier passes. With an empty
+    key, the whole table is one sequence. ``rows`` is computed once. A pass reads a written copy and
+    shuffles it once; the summaries of the blocks are combined before theirs.
     """
-    rows = rows.withColumn("_block", _block_number(rows, key, order))
-    for values in passes:
-        rows = _add_values(rows, key, order, values)
-    return rows.drop("_block")
+    with staged(rows, "sequence") as written, staged(_cuts(written, key, order), "cuts") as cuts:
+        blocked = materialize(_with_block(written, cuts, key, order), "blocks")
+    for values in passes[:-1]:
+        extended = materialize(_add_values(blocked, key, order, values), "blocks")
+        release(blocked)
+        blocked = extended
+    return _add_values(blocked, key, order, passes[-1]).drop("_block")
 
 
-def _block_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
-    """For a row of a hot key, the number of cuts at or before it; null for other rows."""
-    key_hash = F.xxhash64(*key) if key else F.lit(0)
-    position = F.struct(*key, *order)
+def _cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row with the sampled positions of the hot keys, ascending."""
     wanted = min(CUTS_PER_TASK * task_slots(rows.sparkSession), MAX_CUTS)
-    fraction = wanted / max(rows.count(), wanted)
-    sample = rows.sample(fraction, seed=0).select(key_hash, F.to_json(position)).collect()[:MAX_CUTS]
-    hits = Counter(hashed for hashed, _ in sample)
-    hot_keys = {hashed for hashed, count in hits.items() if count >= HOT_KEY_HITS}
-    if not hot_keys:
-        return F.lit(None).cast("int")
+    sample = rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    by_key = sample.groupBy(*key).agg(F.collect_list(F.struct(*key, *order)).alias("_cuts"))
+    hot = by_key.where(F.size("_cuts") >= HOT_KEY_HITS)
+    return hot.agg(F.sort_array(F.flatten(F.collect_list("_cuts"))).alias("cuts"))
 
-    points = [point for hashed, point in sample if hashed in hot_keys]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(rows.select(*key, *order).schema)))
-    return F.when(key_hash.isin(*sorted(hot_keys)), _count_at_or_below(cuts, len(points), position))
 
+def _with_block(rows: DataFrame, table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``: for a row of a hot key, the number of cuts at or before it; null for other rows.
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """A binary search in an array: take each halving stride unless it passes ``value``."""
-
-    def step(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
-
-    strides = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), step)
+    The cuts come in as a subquery, so the plan doesn't grow with them.
+    """
+    cuts, block, position = table.scalar(), F.col("_block"), F.struct(*key, *order)
+    rows = rows.withColumn("_block", F.lit(0))
+    # A binary search: take each halving stride unless it passes the row.
+    for power in reversed(range(table.select(F.size("cuts")).first()[0].bit_length())):
+        further = block + 2**power
+        rows = rows.withColumn("_block", F.when(F.get(cuts, further - 1) <= position, further).otherwise(block))
+
+    def has_own_key(cut: Column) -> Column:
+        return reduce(operator.and_, (cut[name].eqNullSafe(F.col(name)) for name in key), cut.isNotNull())
+
+    is_hot = has_own_key(F.get(cuts, block - 1)) | has_own_key(F.get(cuts, block))
+    return rows.withColumn("_block", F.when(is_hot, block))
 
 
 def _add_values(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Running]) -> DataFrame:

@@ -22,17 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event received so far, one row per ``event_id``, as it was sent."""
-    return _spread(read_table(spark, data_dir, "events_raw", schemas.RAW_EVENTS.schema), "event_id")
+    return read_table(spark, data_dir, "events_raw", schemas.RAW_EVENTS.schema)
 
 
 def live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newly arrived event files."""
-    return _spread(read_table(spark, data_dir, "live_lines", schemas.LINES), *schemas.READING_ORDER)
+    return read_table(spark, data_dir, "live_lines", schemas.LINES)
 
 
 def legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files of the legacy system, one row per file."""
-    return _spread(read_table(spark, data_dir, "legacy_exports", schemas.WHOLE_FILES), "file_path")
+    return read_table(spark, data_dir, "legacy_exports", schemas.WHOLE_FILES)
 
 
 def fx_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +67,3 @@ def facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 
 def _fact(spark: SparkSession, data_dir: str, name: str, spec: schemas.TableSpec) -> DataFrame:
     return read_table(spark, data_dir, name, spec.schema).withColumn("amount", finite(F.col("amount")))
-
-
-def _spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Let every core parse JSON when the table has fewer splits than cores. Larger tables are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = rows.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        # Parquet can only be split between row groups, so with large ones most splits are empty.
-        splits = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if splits > cores / 2 else rows.repartition(cores, *key)
