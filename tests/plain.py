@@ -65,7 +65,8 @@ def dig(record, path):
 
 
 def chosen(record, keys, default=None):
-    return next(filter(None, (dig(record, key) for key in keys.split())), default)
+    values = (dig(record, key) for key in keys.split())
+    return next((value for value in values if value and value not in (math.inf, -math.inf)), default)
 
 
 def text(value):
@@ -137,6 +138,7 @@ class Event:
         self.reason = self._field(text, "reason refund_reason", "UNKNOWN")
         self.stage = self._field(text, "shipment_status status state", "UNKNOWN")
         self.carrier = self._field(text, "carrier")
+        self.tracking = self._field(text, "tracking tracking_code")
         self.change = self._field(text, "change change_type")
         self.method = self._field(text, "method channel paymentMethod")
         self.transaction_ref = self._field(text, "txRef transaction_id txn txnId")
