@@ -5,16 +5,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import filesystem
 from tallyhouse.functions.fields import RENAMED_AMOUNT_KEYS, RENAMED_STATUS_KEYS
-from tallyhouse.jobs import incremental, ingest, raw_store
+from tallyhouse.jobs import daily_sync, derived, incremental, ingest, raw_store
 from tallyhouse.jobs import warehouse as warehouse_jobs
 from tallyhouse.jobs.full_run import run_all_phases
 from tallyhouse.jobs.ledger import FileLedger
+from tallyhouse.jobs.revisions import RevisionHistory
 from tallyhouse.plans import commerce, facts, finance, loads, predictions, quality, sketches, streams
-from tallyhouse.schemas import FACT_ORDERS, FACT_SHIPMENTS, RAW_EVENTS
+from tallyhouse.schemas import FACT_ORDERS, FACTS, RAW_EVENTS
 from tallyhouse.session import build_session
 from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sinks.jsonl import read_jsonl
@@ -38,9 +41,11 @@ def load_live(spark: SparkSession, source: str, store: str, *, new_files_only: b
     """Upsert the .jsonl files under SOURCE into STORE; or only those that its ledger doesn't have."""
     if new_files_only:
         ledger = FileLedger(spark, store)
-        ledger.load_new_files(files.read_new_lines(spark, source, ledger.read()))
+        known = ledger.read()
+        ledger.load_new_files(files.read_new_lines(spark, source, known))
+        _deliver(ledger.read().join(known, "file_path", "left_anti"))
     else:
-        ingest.load_live(files.read_lines(spark, source), store)
+        _deliver(ingest.load_live(files.read_lines(spark, source), store))
 
 
 def load_rates(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -67,22 +72,55 @@ def setup(spark: SparkSession, warehouse: str) -> None:
 
 def rebuild(spark: SparkSession, store: str, warehouse: str) -> None:
     """Rebuild the four facts, the date dimension and the daily table from STORE."""
-    events = raw_store.events_table(spark, store).read()
-    warehouse_jobs.load_facts(events, warehouse)
-    warehouse_jobs.load_fact(events, warehouse, FACT_SHIPMENTS)
+    events = _stored(spark, store).read()
+    warehouse_jobs.load_facts(events, warehouse, FACTS)
     warehouse_jobs.build_date_dimension(spark, warehouse)
     warehouse_jobs.build_order_daily(DayTable.inside(spark, warehouse, FACT_ORDERS).read(), warehouse)
 
 
 def merge(spark: SparkSession, store: str, warehouse: str, *, ingest_days: Sequence[str] = ()) -> None:
     """Merge the events of STORE, or of some of its ingest days, into the facts, and update the daily table."""
-    events = raw_store.events_table(spark, store).read(ingest_days or None)
+    events = _stored(spark, store).read(ingest_days or None)
     incremental.merge_orders(events, warehouse)
     incremental.merge_money(events, warehouse)
     incremental.merge_shipments(events, warehouse)
     warehouse_jobs.build_order_daily(DayTable.inside(spark, warehouse, FACT_ORDERS).read(), warehouse)
 
 
+def sync(spark: SparkSession, source: str, store: str, warehouse: str) -> None:
+    """Load the new .jsonl files under SOURCE, and carry new, corrected and withdrawn rows into WAREHOUSE."""
+    synced = daily_sync.synced_files(spark, warehouse)
+    known = synced.read()
+    daily_sync.sync(files.read_new_lines(spark, source, known), store, warehouse)
+    _deliver(synced.read().join(known, "file_path", "left_anti"))
+
+
+def derive(spark: SparkSession, store: str, warehouse: str, *, tables: Sequence[str] = (), rates: str = "") -> None:
+    """Rebuild derived tables such as line_items and dim_parcel; by default all. Those in naira need --rates."""
+    events = _stored(spark, store).read()
+    builders = {name: partial(derived.build_table, name, events, warehouse) for name in derived.FROM_EVENTS}
+    if set(tables or derived.TABLES) & set(derived.FROM_EVENTS_AND_RATES):
+        rate_quotes = quotes(files.read_lines(spark, _required(rates, "--rates"), files.RATE_FILES))
+        for name in derived.FROM_EVENTS_AND_RATES:
+            builders[name] = partial(derived.build_table, name, events, warehouse, rate_quotes)
+    orders = DayTable.inside(spark, warehouse, FACT_ORDERS).read()
+    builders[derived.PARCELS] = partial(derived.build_parcels, events, orders, warehouse)
+    for build in [_choose(builders, name) for name in tables or derived.TABLES]:
+        build()
+
+
+def keep_revisions(spark: SparkSession, source: str, store: str) -> None:
+    """Add the .jsonl files under SOURCE to the revision history of STORE. Run it before loading them."""
+    history = RevisionHistory(spark, store)
+    history.start(_stored(spark, store).read())
+    history.load(files.read_lines(spark, source))
+
+
+def roll_back(spark: SparkSession, store: str, file: str, out: str) -> None:
+    """Make OUT the store that STORE was once FILE had been loaded, from its revision history."""
+    RevisionHistory(spark, store).restore(out, after_file=filesystem.absolute(spark, file))
+
+
 def backfill(
     spark: SparkSession,
     store: str,
@@ -92,7 +130,7 @@ def backfill(
     status_keys: Sequence[str] = RENAMED_STATUS_KEYS,
 ) -> None:
     """Repair payments whose amount or status came under a renamed key."""
-    events = raw_store.events_table(spark, store).read()
+    events = _stored(spark, store).read()
     audit = incremental.backfill_payments(events, warehouse, amount_keys, status_keys)
     _deliver(audit.groupBy("changed").count())
 
@@ -113,12 +151,12 @@ def run(spark: SparkSession, exports: str, live: str, store: str, warehouse: str
 
 def compact(spark: SparkSession, store: str) -> None:
     """Replace the small files of each day of STORE with fewer, larger ones."""
-    print(f"days compacted: {len(raw_store.compact(raw_store.events_table(spark, store)))}")
+    print(f"days compacted: {len(raw_store.compact(_stored(spark, store)))}")
 
 
 def export(spark: SparkSession, store: str, out: str) -> None:
     """Export STORE to OUT as daily JSON-lines folders."""
-    raw_store.export_jsonl(raw_store.events_table(spark, store).read(), out)
+    raw_store.export_jsonl(_stored(spark, store).read(), out)
 
 
 def restore(spark: SparkSession, source: str, store: str) -> None:
@@ -137,7 +175,7 @@ def stream(
     """
 
     def stored_events() -> DataFrame:
-        return raw_store.events_table(spark, _required(store, "--store")).read()
+        return _stored(spark, _required(store, "--store")).read()
 
     def rate_quotes() -> DataFrame:
         return quotes(files.read_lines(spark, _required(rates, "--rates"), files.RATE_FILES))
@@ -205,6 +243,10 @@ COMMANDS = (
     setup,
     rebuild,
     merge,
+    sync,
+    derive,
+    keep_revisions,
+    roll_back,
     backfill,
     health,
     run,
@@ -252,6 +294,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stored(spark: SparkSession, store: str) -> DayTable:
+    return raw_store.events_table(spark, store).required()
+
+
 def _choose(choices: dict[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise SystemExit(f"{name!r} is none of: {', '.join(choices)}")

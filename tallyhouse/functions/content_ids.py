@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,9 +17,24 @@ def canonical_json(text: Column | str) -> Column:
     Keys are sorted, non-ASCII characters are escaped and ``7.00`` is ``7.0``. Stored ids are hashes of
     exactly these bytes, and Spark's JSON writers can't produce them (they print ``7.0`` as ``7``).
     """
+    return _rewriting(lambda value, encode: encode(value), "string", pa.string())(text)
+
+
+def canonical_members(text: Column | str, without: Collection[str]) -> Column:
+    """The ``field_name`` and canonical ``value_json`` of each key of a JSON object, except those ``without``."""
+
+    def members(value, encode):
+        return [(key.encode(errors="replace"), encode(member)) for key, member in value.items() if key not in without]
+
+    member_type = pa.struct({"field_name": pa.string(), "value_json": pa.string()})
+    return _rewriting(members, "array<struct<field_name: string, value_json: string>>", pa.list_(member_type))(text)
+
+
+def _rewriting(convert: Callable, spark_type: str, arrow_type: pa.DataType) -> Callable[[Column | str], Column]:
+    """A UDF that gives ``convert`` each decoded value and the canonical encoder."""
 
     # Defined here so that it is shipped by value: executors needn't have the package installed.
-    @F.arrow_udf("string")
+    @F.arrow_udf(spark_type)
     def canonical(texts: pa.Array) -> pa.Array:
         def finite_or_null(digits):
             number = float(digits)
@@ -32,13 +48,13 @@ def canonical_json(text: Column | str) -> Column:
 
         def rewrite(value):
             try:
-                return None if value is None else encode(decode(value))
+                return None if value is None else convert(decode(value), encode)
             except (ValueError, RecursionError):
                 return None
 
-        return pa.array([rewrite(value) for value in texts.to_pylist()], pa.string())
+        return pa.array([rewrite(value) for value in texts.to_pylist()], arrow_type)
 
-    return canonical(text)
+    return canonical
 
 
 def record_id(canonical_text: Column | str) -> Column:

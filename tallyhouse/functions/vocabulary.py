@@ -14,6 +14,8 @@ DELIVERED = STAGES[-1]
 LIVE_VENDORS = ("vendor_a", "vendor_b", "vendor_c")
 LEGACY_VENDOR = "historical_legacy"
 UNKNOWN = "UNKNOWN"
+# What senders put in place of an order id that they have lost.
+DEFAULT_ORDER_ID = "ORD-240101-00000000"
 
 
 def has_kind(*kinds: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import filesystem
 from tallyhouse.jobs import ingest, raw_store, warehouse
-from tallyhouse.schemas import FACT_ORDERS
+from tallyhouse.schemas import FACT_ORDERS, FACTS
 from tallyhouse.sinks.day_table import DayTable
 
 log = logging.getLogger(__name__)
@@ -22,11 +22,12 @@ def run_all_phases(
     at the first unfinished phase; a new stamp starts a new run.
     """
     spark = export_files.sparkSession
+    events = raw_store.events_table(spark, store)
     orders = DayTable.inside(spark, warehouse_folder, FACT_ORDERS)
     phases = {
         "legacy_load": lambda: ingest.load_exports(export_files, store, run_stamp),
         "live_load": lambda: ingest.load_live(live_lines, store),
-        "facts": lambda: warehouse.load_facts(raw_store.events_table(spark, store).read(), warehouse_folder),
+        "facts": lambda: warehouse.load_facts(events.required().read(), warehouse_folder, FACTS),
         "date_dimension": lambda: warehouse.build_date_dimension(spark, warehouse_folder),
         "daily_table": lambda: warehouse.build_order_daily(orders.read(), warehouse_folder),
         "health_check": lambda: warehouse.check_health(spark, warehouse_folder),

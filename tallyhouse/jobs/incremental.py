@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import order_daily
-from tallyhouse.functions.fields import AMOUNT, RENAMED_AMOUNT_KEYS, RENAMED_STATUS_KEYS, STATUS
+from tallyhouse.functions.fields import RENAMED_AMOUNT_KEYS, RENAMED_STATUS_KEYS
+from tallyhouse.jobs.added_keys import add_payment_keys, payment_fields
 from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to, without_sound_payloads
 from tallyhouse.operators.normalize import is_sound, resolve, sound
 from tallyhouse.operators.picking import last_per_key
@@ -88,13 +89,13 @@ def backfill_payments(
 ) -> DataFrame:
     """Repair payments whose amount or status was sent under a key that the load doesn't read.
 
-    The added keys are tried last, so a value found under the usual keys stays. Returns old and new
-    values of every stored payment that has an event; payments without one are left as they are.
+    The added keys are tried last, so a value found under the usual keys stays. The warehouse remembers
+    them for later merges and rebuilds. Returns old and new values of every stored payment that has an
+    event; payments without one are left as they are.
     """
     table = DayTable.inside(events.sparkSession, warehouse, FACT_PAYMENTS)
-    reread = sound(
-        routed_to(events, FACT_PAYMENTS), amount=AMOUNT.extended(*amount_keys), status=STATUS.extended(*status_keys)
-    )
+    fields = add_payment_keys(events.sparkSession, warehouse, amount=amount_keys, status=status_keys)
+    reread = sound(routed_to(events, FACT_PAYMENTS), **fields)
     is_same = F.equal_null("amount", "old_amount") & F.equal_null("status", "old_status")
     audit = materialize(
         table.read_with_day()
@@ -110,7 +111,8 @@ def backfill_payments(
 
 
 def _merge_by_event(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> list[DataFrame]:
-    with staged(resolve_for(routed_to(events, *facts), *facts), "resolved") as resolved:
+    fields = payment_fields(events.sparkSession, warehouse)
+    with staged(resolve_for(routed_to(events, *facts), *facts, payment_fields=fields), "resolved") as resolved:
         *merged, _ = concurrently(
             events.sparkSession,
             *(partial(_merge_fact, resolved, warehouse, fact) for fact in facts),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.currency import rate_calendar
-from tallyhouse.operators.joins import stack
-from tallyhouse.schemas import ENVELOPE_VALUES
+from tallyhouse.operators.joins import paired, stack
+from tallyhouse.operators.picking import last_per_key
+from tallyhouse.schemas import ENVELOPE, ENVELOPE_VALUES, EXTRA_FIELDS, READING_ORDER
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable
-from tallyhouse.sinks.tables import replace_table, write_quarantine, write_report
+from tallyhouse.sinks.tables import replace_quarantine, replace_table, write_quarantine, write_report
 from tallyhouse.sources import exports, live, rates
 
 
@@ -34,33 +35,59 @@ def load_exports(files: DataFrame, store: str, run_stamp: str) -> DataFrame:
 def upsert_events(events: DataFrame, store: str) -> None:
     """Put whole events, one per id, into the store in place of any that have the same id."""
     with staged(events, "events") as written:
-        events_table(events.sparkSession, store).upsert(written, "event_id")
+        events_table(events.sparkSession, store).merge(written, written.select("event_id"))
 
 
-def load_live(lines: DataFrame, store: str) -> None:
-    """Apply the event lines of live files to the store in reading order, and quarantine the other lines."""
-    spark = lines.sparkSession
+def load_live(lines: DataFrame, store: str) -> DataFrame:
+    """Apply the event lines of live files to the store in reading order, and report the lines of each file."""
     with staged(live.without_event_text(live.parse_lines(lines)), "lines") as parsed:
-        concurrently(
-            spark,
-            lambda: apply_lines(parsed, events_table(spark, store)),
-            lambda: write_quarantine(live.rejected_lines(parsed), store, "live_lines"),
+        _, report = concurrently(
+            lines.sparkSession,
+            lambda: store_lines(parsed, store),
+            lambda: write_report(live.lines_per_file(parsed), store, "lines_per_file"),
         )
+    return report
+
+
+def store_lines(parsed: DataFrame, store: str) -> None:
+    """Store the envelopes and the extra fields of event lines, and quarantine the rejected lines."""
+    concurrently(
+        parsed.sparkSession,
+        lambda: apply_lines(parsed, store),
+        lambda: write_quarantine(live.rejected_lines(parsed), store, "live_lines"),
+    )
 
 
-def apply_lines(parsed: DataFrame, table: DayTable) -> None:
-    """Set the fields that event lines have keys for; the others keep their value, or are null for a new id.
+def apply_lines(parsed: DataFrame, store: str) -> None:
+    """Store all that event lines hold. ``parsed`` is scanned more than once, so it should be a written table."""
+    concurrently(
+        parsed.sparkSession,
+        lambda: apply_patches(live.patches(parsed), events_table(parsed.sparkSession, store)),
+        lambda: keep_extra_fields(parsed, store),
+    )
 
-    Only the ingest days that hold or receive these events are read in full and written again.
-    ``parsed`` is scanned more than once, so it should be a written table.
+
+def apply_patches(patches: DataFrame, table: DayTable) -> None:
+    """Set the fields that ``patches`` have keys for; the others keep their value, or are null for a new id.
+
+    New ids are appended and unchanged repeats are dropped, so only days with a corrected event are rewritten.
     """
-    days = table.days_touched_by(parsed.where(live.is_event_line()), "event_id")
-    both = table.read(days).alias("stored").join(live.patches(parsed).alias("patch"), "event_id", "full")
-    fields = [
-        F.when(F.col(f"has_{name}"), F.col(f"patch.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+    stored = table.rows_with(patches.select("event_id")).select("event_id", F.struct(*ENVELOPE).alias("old"))
+    fields = (
+        F.when(F.col(f"has_{name}"), F.col(name)).otherwise(F.col(f"old.{name}")).alias(name)
         for name in ENVELOPE_VALUES
-    ]
-    table.replace_days(both.select("event_id", *fields), days)
+    )
+    changes = patches.join(stored, "event_id", "left").withColumn("new", F.struct("event_id", *fields))
+    table.apply_changes(changes, ["event_id"])
+
+
+def keep_extra_fields(parsed: DataFrame, store: str) -> None:
+    """Upsert the fields beyond the envelope into the store's side table. The last line in reading order wins."""
+    table, key = DayTable.inside(parsed.sparkSession, store, EXTRA_FIELDS), ["event_id", "field_name"]
+    with staged(live.extra_fields(parsed), "extra-fields") as sent:
+        if not sent.isEmpty():
+            stored = table.rows_with(sent.select(*key))
+            table.apply_changes(paired(stored, last_per_key(stored.unionByName(sent), key, READING_ORDER), key), key)
 
 
 def load_rates(lines: DataFrame, warehouse: str) -> DataFrame:
@@ -80,6 +107,6 @@ def validate_inputs(live_lines: DataFrame, export_files: DataFrame, fx_lines: Da
         "legacy_exports": exports.rejected_pieces(exports.split_exports(export_files)),
         "fx_lines": rates.rejected_lines(fx_lines),
     }
-    written = write_quarantine(stack("source", rejected), folder, "inputs")
+    written = replace_quarantine(stack("source", rejected), folder, "inputs")
     write_report(written.groupBy("source", "reason").agg(F.count("*").alias("pieces")), folder, "rejected_inputs")
     return written

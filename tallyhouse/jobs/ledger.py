@@ -26,7 +26,7 @@ class FileLedger:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.spark, self.events = spark, events_table(spark, store)
+        self.spark, self.store, self.events = spark, store, events_table(spark, store)
         self.quarantine = BatchTable(spark, quarantine_path(store, "ledger"), REJECTED_PIECE)
         self._entries = BatchTable(spark, f"{store}/ledger", _ENTRY)
 
@@ -70,7 +70,7 @@ class FileLedger:
     def _store(self, parsed: DataFrame, run: int) -> None:
         concurrently(
             self.spark,
-            lambda: apply_lines(parsed, self.events),
+            lambda: apply_lines(parsed, self.store),
             lambda: self.quarantine.write(live.rejected_lines(parsed), run),
         )
         filesystem.write_text(self.spark, f"{self._entries.folder(run)}/{_LOADED}")

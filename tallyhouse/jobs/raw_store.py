@@ -13,10 +13,9 @@ from tallyhouse.operators.normalize import resolve, with_fields, with_times
 from tallyhouse.schemas import ENVELOPE, RAW_EVENTS
 from tallyhouse.sinks.day_table import DayTable, day_name
 from tallyhouse.sinks.jsonl import read_jsonl, write_jsonl
-from tallyhouse.sinks.tables import replace_table, write_quarantine, write_report
+from tallyhouse.sinks.tables import replace_quarantine, replace_table, write_report
 
 SMALL_FILE_BYTES = 8 * 2**20
-MAX_BROADCAST_IDS = 500_000
 
 
 def events_table(spark: SparkSession, store: str) -> DayTable:
@@ -71,17 +70,12 @@ def manifest(table: DayTable) -> DataFrame:
 def export_jsonl(events: DataFrame, folder: str) -> DataFrame:
     """Export events to ``<folder>/events`` for audit or replay, and return what the files hold.
 
-    Events whose payload isn't a JSON object go to quarantine. While those are few, the export leaves
-    them out by id; otherwise it checks every payload again, which still needs no shuffle.
+    Events whose payload isn't a JSON object go to the export's quarantine.
     """
     checked = with_fields(events)
     unusable = checked.where("NOT is_object").select(*ENVELOPE, F.lit("bad_payload").alias("reason"))
-    rejected_ids = write_quarantine(unusable, folder, "events").select("event_id")
-    if rejected_ids.count() <= MAX_BROADCAST_IDS:
-        usable = events.join(F.broadcast(rejected_ids), "event_id", "left_anti")
-    else:
-        usable = checked.where("is_object")
-    write_jsonl(usable, f"{folder}/events")
+    replace_quarantine(unusable, folder, "events")
+    write_jsonl(checked.where("is_object"), f"{folder}/events")
     return read_jsonl(events.sparkSession, f"{folder}/events")
 
 

@@ -10,6 +10,8 @@ from tallyhouse import filesystem
 from tallyhouse.analytics.health import quality_report
 from tallyhouse.analytics.revenue import order_daily
 from tallyhouse.functions.text import sql_string
+from tallyhouse.jobs import derived
+from tallyhouse.jobs.added_keys import payment_fields
 from tallyhouse.jobs.incremental import start_order_daily
 from tallyhouse.operators.calendars import date_dimension
 from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to
@@ -19,8 +21,9 @@ from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sinks.tables import replace_table, report_path, write_quarantine, write_report
+from tallyhouse.streaming.current import current_tables
 
-DERIVED_TABLES = ("dim_date", "dim_fx_rate", "fact_order_daily")
+DERIVED_TABLES = ("dim_date", "dim_fx_rate", "fact_order_daily", *derived.TABLES, derived.PARCEL_ORPHANS)
 
 
 def read_facts(spark: SparkSession, warehouse: str, facts: Sequence[TableSpec] = CORE_FACTS) -> list[DataFrame]:
@@ -59,14 +62,17 @@ def describe_facts(spark: SparkSession, warehouse: str) -> DataFrame:
     return stack("table_name", {fact.name: rows for fact, rows in zip(FACTS, described)})
 
 
-def load_facts(events: DataFrame, warehouse: str) -> None:
-    """Rebuild the order, payment and refund facts from the raw store, and quarantine their unsound events.
+def load_facts(events: DataFrame, warehouse: str, facts: Sequence[TableSpec] = CORE_FACTS) -> None:
+    """Rebuild ``facts``, by default orders, payments and refunds, and quarantine their unsound events.
 
-    Payloads are parsed once for all three. Each table is replaced whole, so a stopped run is just run again.
-    If the warehouse keeps ``order_daily_by_day``, that starts afresh from the new orders.
+    Payloads are parsed once for all. Each table is replaced whole, so a stopped run is just run again.
     """
-    spark = events.sparkSession
-    _rebuild(events, warehouse, CORE_FACTS, quarantine="events")
+    _rebuild(events, warehouse, facts, quarantine="events")
+    restart_order_daily(events.sparkSession, warehouse)
+
+
+def restart_order_daily(spark: SparkSession, warehouse: str) -> None:
+    """If the warehouse keeps ``order_daily_by_day``, start that afresh from the order fact."""
     if DayTable.inside(spark, warehouse, ORDER_DAILY_BY_DAY).exists():
         start_order_daily(DayTable.inside(spark, warehouse, FACT_ORDERS).read(), warehouse)
 
@@ -106,12 +112,15 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
     for name in DERIVED_TABLES:
         if filesystem.exists(spark, f"{warehouse}/{name}"):
             spark.read.parquet(f"{warehouse}/{name}").createOrReplaceTempView(name)
+    for name, rows in current_tables(spark, warehouse).items():
+        rows.createOrReplaceTempView(name)
 
 
 def publish(spark: SparkSession, warehouse: str, database: str) -> None:
     """Declare the warehouse's tables in a ``database`` of the session's catalog, where other tools find them.
 
     The tables stay where they are. A catalog only knows the days it was told of, so call this after each load.
+    Tables that streams keep in the folder are published as copies of their current rows.
     """
     if not database.isidentifier():
         raise ValueError(f"not a database name: {database!r}")
@@ -124,16 +133,19 @@ def publish(spark: SparkSession, warehouse: str, database: str) -> None:
                 USING parquet PARTITIONED BY ({fact.day_column}) LOCATION {sql_string(f"{root}/{fact.name}")}"""
         )
         spark.sql(f"REPAIR TABLE {database}.{fact.name} SYNC PARTITIONS")
-    for name in DERIVED_TABLES:
-        if filesystem.exists(spark, f"{root}/{name}"):
-            location = sql_string(f"{root}/{name}")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION {location}")
-            spark.catalog.refreshTable(f"{database}.{name}")
+    paths = {name: f"{root}/{name}" for name in DERIVED_TABLES if filesystem.exists(spark, f"{root}/{name}")}
+    for name, rows in current_tables(spark, root).items():
+        paths[name] = f"{root}/published/{name}"
+        replace_table(rows, paths[name])
+    for name, path in paths.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION {sql_string(path)}")
+        spark.catalog.refreshTable(f"{database}.{name}")
 
 
 def _rebuild(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> None:
     spark = events.sparkSession
     tables = [DayTable.inside(spark, warehouse, fact) for fact in facts]
-    with staged(resolve_for(routed_to(events, *facts), *facts), "resolved") as resolved:
+    fields = payment_fields(spark, warehouse)
+    with staged(resolve_for(routed_to(events, *facts), *facts, payment_fields=fields), "resolved") as resolved:
         loads = [partial(table.overwrite, fact_rows(resolved, table.spec)) for table in tables]
         concurrently(spark, *loads, partial(write_quarantine, rejected_events(resolved), warehouse, quarantine))

@@ -1,10 +1,12 @@
 """The rules that turn resolved events into rows of the order, payment, refund and shipment facts."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fields import Field
 from tallyhouse.functions.vocabulary import has_kind, has_known_order, is_creation
 from tallyhouse.operators.normalize import is_sound, resolve, timed
 from tallyhouse.operators.picking import first_per_key, last_per_key
@@ -31,10 +33,14 @@ def routed_to(events: DataFrame, *facts: TableSpec) -> DataFrame:
     return events.where(has_kind(*(ROUTING[fact.name].kind for fact in facts)))
 
 
-def resolve_for(events: DataFrame, *facts: TableSpec) -> DataFrame:
-    """Resolve what ``facts`` need in one pass. Only unsound events keep their payload, for quarantine."""
+def resolve_for(events: DataFrame, *facts: TableSpec, payment_fields: Mapping[str, Field] | None = None) -> DataFrame:
+    """Resolve what ``facts`` need in one pass. Only unsound events keep their payload, for quarantine.
+
+    ``payment_fields`` take the place of the usual ones in the payment fact alone, so they get columns of their own.
+    """
     fields = dict.fromkeys(field for fact in facts for field in ROUTING[fact.name].fields.values())
-    return without_sound_payloads(resolve(events, *fields))
+    own = {f"{FACT_PAYMENTS.name}_{name}": field for name, field in (payment_fields or {}).items()}
+    return without_sound_payloads(resolve(events, *fields, **own))
 
 
 def without_sound_payloads(resolved: DataFrame) -> DataFrame:
@@ -46,6 +52,7 @@ def fact_rows(resolved: DataFrame, fact: TableSpec) -> DataFrame:
     """The fact's declared columns: a row per sound event, or per order id for the order fact."""
     rows = current_order_events(resolved) if fact == FACT_ORDERS else routed_to(resolved, fact).where(is_sound())
     sources = ROUTING[fact.name].fields | {"event_time": "occurred_at"}
+    sources |= {name: own for name in fact.names if (own := f"{fact.name}_{name}") in resolved.columns}
     return rows.select(*(sources.get(name, name) for name in fact.names)).toDF(*fact.names)
 
 

@@ -21,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def paired(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The whole ``old`` and ``new`` row of each key as structs, null where a side lacks it. Null is a key too."""
+    sides = {"old": old, "new": new}
+    left, right = (
+        rows.select(F.struct(*key).alias("key"), F.struct(*old.columns).alias(side)) for side, rows in sides.items()
+    )
+    return left.join(right, "key", "full").drop("key")
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """The rows of all ``parts``; a column that a part lacks is null in its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

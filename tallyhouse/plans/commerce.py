@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, fulfilment, orders, products
+from tallyhouse.jobs import derived
 from tallyhouse.scratch import new_folder
-from tallyhouse.sinks.tables import replace_table
 from tallyhouse.sources import tables
 
 
@@ -15,14 +15,12 @@ def orders_carry_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every version of each order, with its period of validity."""
-    rows = orders.history_versions(tables.raw_events(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "order_history"))
+    return derived.build_table("order_history", tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"))
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of each order's milestones from creation to refund."""
-    rows = orders.lifecycle(tables.raw_events(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "order_lifecycle"))
+    return derived.build_table("order_lifecycle", tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"))
 
 
 def order_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +48,15 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.carrier_performance(tables.raw_events(spark, data_dir))
 
 
+def parcel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written parcel dimension: each tracking number with its order, furthest stage and orphan events."""
+    events, stored_orders = tables.raw_events(spark, data_dir), tables.orders(spark, data_dir)
+    return derived.build_parcels(events, stored_orders, new_folder(spark, "warehouse"))
+
+
 def line_items_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of the items of all orders and refunds."""
-    rows = products.line_items(tables.raw_events(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "line_items"))
+    return derived.build_table("line_items", tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"))
 
 
 def top_skus_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +81,8 @@ def sku_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written customer dimension, with activity and spend in naira."""
-    rows = customers.customer_dimension(tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "dim_customer"))
+    events, quotes = tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir)
+    return derived.build_table("dim_customer", events, new_folder(spark, "warehouse"), quotes)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +92,4 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written mapping from each email to the customer it belongs to."""
-    rows = customers.identity_groups(tables.raw_events(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "customer_emails"))
+    return derived.build_table("customer_emails", tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"))

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.health import daily_activity
-from tallyhouse.jobs import incremental, raw_store, warehouse
+from tallyhouse.jobs import daily_sync, incremental, raw_store, warehouse
 from tallyhouse.jobs.full_run import run_all_phases
 from tallyhouse.operators.facts import build_fact, money_columns
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.loads import RUN_STAMP
-from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, MONEY_FACTS
-from tallyhouse.scratch import new_folder
+from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, FACTS, MONEY_FACTS
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.session import concurrently
-from tallyhouse.sources import tables
+from tallyhouse.sources import live, tables
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,17 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_activity(*warehouse.read_facts(spark, folder)).drop("orders")
 
 
+def daily_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the four facts with what became of it over three daily syncs of the live files."""
+    store, folder = new_folder(spark, "store"), new_folder(spark, "warehouse")
+    events = tables.raw_events(spark, data_dir)
+    concurrently(spark, partial(raw_store.seed, events, store), partial(warehouse.load_facts, events, folder, FACTS))
+    before = materialize(daily_sync.fact_listing(spark, folder), "facts")
+    for lines in live.in_loads(tables.live_lines(spark, data_dir), 3):
+        daily_sync.sync(lines, store, folder)
+    return daily_sync.compare_listings(before, daily_sync.fact_listing(spark, folder))
+
+
 def orders_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing order table after new order events have been merged into it."""
     folder = new_folder(spark, "warehouse")

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import payments, reconciliation, revenue
+from tallyhouse.jobs import derived
 from tallyhouse.scratch import new_folder
-from tallyhouse.sinks.tables import replace_table
 from tallyhouse.sources import tables
 
 # The Mondays that the weekly audit covers.
@@ -21,8 +21,8 @@ def daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_ngn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of daily order revenue per vendor, all in naira."""
-    rows = revenue.daily_revenue_ngn(tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir))
-    return replace_table(rows, new_folder(spark, "daily_revenue_ngn"))
+    events, quotes = tables.raw_events(spark, data_dir), tables.fx_quotes(spark, data_dir)
+    return derived.build_table("daily_revenue_ngn", events, new_folder(spark, "warehouse"), quotes)
 
 
 def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.vocabulary import LIVE_VENDORS
 from tallyhouse.jobs import ingest, raw_store
 from tallyhouse.jobs.ledger import FileLedger
+from tallyhouse.jobs.revisions import RevisionHistory
 from tallyhouse.operators.normalize import with_fields
+from tallyhouse.schemas import EXTRA_FIELDS
 from tallyhouse.scratch import new_folder
+from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sources import exports, live, tables
 
 # Fixed, so that a query gives the same rows whenever it runs.
@@ -52,6 +55,23 @@ def live_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read()
 
 
+def live_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side table of top-level fields beyond the envelope, after two live loads."""
+    store = new_folder(spark, "store")
+    for lines in live.in_loads(tables.live_lines(spark, data_dir), 2):
+        ingest.load_live(lines, store)
+    return DayTable.inside(spark, store, EXTRA_FIELDS).read().drop("ingested_at")
+
+
+def raw_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each raw event has had, after two live loads, with its amount."""
+    history = RevisionHistory(spark, new_folder(spark, "store"))
+    history.start(tables.raw_events(spark, data_dir))
+    for lines in live.in_loads(tables.live_lines(spark, data_dir), 2):
+        history.load(lines)
+    return with_fields(history.read(), "amount").drop("is_object")
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming file, record and line that a load rejects, with its reason."""
     rejected = ingest.validate_inputs(

@@ -70,6 +70,20 @@ RAW_EVENTS = TableSpec(
     dated_by="ingested_at",
 )
 
+EXTRA_FIELDS = TableSpec(
+    "event_extra_fields",
+    (
+        column("event_id", TEXT, "The event that carried the field"),
+        column("field_name", TEXT, "A top-level key beyond the envelope"),
+        column("value_json", TEXT, "Its latest value as canonical JSON"),
+        column("file_path", TEXT, "The file that brought that value"),
+        column("line_no", COUNT, "Its line in that file"),
+        column("ingested_at", TEXT, "When that line arrived, as stamped"),
+    ),
+    day_column="ingest_date",
+    dated_by="ingested_at",
+)
+
 FACT_ORDERS = TableSpec(
     "fact_orders",
     (

@@ -73,6 +73,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which have each key once."""
+        rows = rows.select(*self._versions.schema.names)
         if batch and batch % self.snapshot_every == 0:
             earlier = self._since_snapshot([at for at in self._versions.batches() if at < batch])
             rows = self._current(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))

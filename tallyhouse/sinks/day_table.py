@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.functions.text import sql_string
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, paired
 from tallyhouse.schemas import DATE, TableSpec
+from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently, configure, task_slots
 
 # The name that Spark gives to the folder of rows without a day.
@@ -33,6 +34,10 @@ class SchemaMismatch(ValueError):
     """Rows don't have the columns that their table declares."""
 
 
+class MissingTable(FileNotFoundError):
+    """A job's source table doesn't exist."""
+
+
 class _Pending(NamedTuple):
     """A replacement of ``days`` by the rows in the folder ``stage``, which has none for the ``emptied`` days."""
 
@@ -96,6 +101,12 @@ class DayTable:
         """Whether the table has been created, even without rows."""
         return filesystem.any_matching(self.spark, self._day_folder("*")) or self._pending() is not None
 
+    def required(self) -> "DayTable":
+        """The table, which must exist. Sources are opened this way, so that a mistyped path isn't read as empty."""
+        if not filesystem.exists(self.spark, self.path):
+            raise MissingTable(f"there is no table at {self.path}")
+        return self
+
     def create_if_missing(self) -> None:
         """Give a new table one file without rows, so that any reader finds its columns."""
         if not self.exists():
@@ -114,26 +125,59 @@ class DayTable:
             return self._no_rows()
         rows = self._read_folder(self.path)
         if pending := self._pending():
-            staged = self._read_folder(f"{self.path}/{pending.stage}")
-            rows = rows.where(~on_days(self.spec.day_column, pending.days)).unionByName(staged)
+            replacement = self._read_folder(f"{self.path}/{pending.stage}")
+            rows = rows.where(~on_days(self.spec.day_column, pending.days)).unionByName(replacement)
         return rows
 
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. Only the days that hold one are read beyond the key columns."""
+        keys = keys.distinct()
+        days = distinct_days(lookup(self.read_with_day(), keys, keys.columns, "left_semi"), self.spec.day_column)
+        return lookup(self.read(days), keys, keys.columns, "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` must come from elsewhere, so that a stopped run can be repeated."""
-        writer = day_writer(with_day(rows, self.spec), self.spec)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Replace the whole table. The old rows are given up only once the new ones have been written."""
+        if not self.exists():
+            return self.append(rows)
+        with staged(rows, "replacement") as written:
+            days = self.read_with_day().select(self.spec.day_column).union(written.select(self.spec.day()))
+            self.replace_days(written, distinct_days(days, self.spec.day_column))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without looking at what is stored."""
         self.finish_pending()
         day_writer(with_day(rows, self.spec), self.spec).mode("append").parquet(self.path)
 
-    def insert_missing(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose key the table lacks, so that a repeated or resumed load doubles nothing."""
+    def insert_missing(self, rows: DataFrame, key: str, days: Collection[str] | None = None) -> None:
+        """Append the rows whose key the table lacks, or lacks on ``days``, so that a repeat doubles nothing."""
         if self.exists():
-            rows = lookup(rows, self.read().select(key), [key], "left_anti")
+            rows = lookup(rows, self.read(days).select(key), [key], "left_anti")
         self.append(rows)
 
+    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for ``keys``; a key without a row is deleted."""
+        self.apply_changes(paired(self.rows_with(keys), rows, keys.columns), keys.columns)
+
+    def apply_changes(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Put each ``new`` row in place of its ``old`` one; both are structs, and either may be null.
+
+        Equal pairs cost nothing and rows without an old one are appended. Only the days that a stored row
+        leaves or moves to are rewritten.
+        """
+        day = self.spec.day_column
+
+        def side(pairs: DataFrame, name: str) -> DataFrame:
+            return pairs.where(F.isnotnull(name)).select(f"{name}.*").withColumn(day, self.spec.day())
+
+        with staged(changes.where("NOT old <=> new").select("old", "new"), "changes") as real:
+            self.finish_pending()
+            old, new = side(real, "old"), side(real, "new")
+            days = distinct_days(old.select(day).union(side(real.where("old IS NOT NULL"), "new").select(day)), day)
+            if days:
+                staying = lookup(self.read(days), old.select(*key), key, "left_anti")
+                self.replace_days(staying.unionByName(new.where(on_days(day, days)).drop(day)), days)
+            self.append(new.where(~on_days(day, days)).drop(day))
+
     def days_touched_by(self, rows: DataFrame, key: str) -> list[str]:
         """The days that ``rows`` fall on, and those that hold their keys now. Reads only the key column."""
         holding = self.read_with_day().join(rows.select(key).distinct(), key, "left_semi")
@@ -179,8 +223,8 @@ class DayTable:
         pending = self._pending()
         if pending is None:
             return
-        staged = self._read_folder(f"{self.path}/{pending.stage}")
-        writer = day_writer(staged, self.spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacement = self._read_folder(f"{self.path}/{pending.stage}")
+        writer = day_writer(replacement, self.spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         emptying = [partial(self._empty_day, day) for day in pending.emptied]
         concurrently(self.spark, partial(writer.parquet, self.path), *emptying)
         filesystem.write_text(self.spark, self._note_path, "")

@@ -1,8 +1,11 @@
-"""Tables and reports that are rebuilt whole on every run."""
+"""Tables and reports that are rebuilt whole on every run, and the quarantine, which runs add to."""
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +34,16 @@ def quarantine_path(folder: str, name: str) -> str:
     return f"{folder}/quarantine/{name}"
 
 
-def write_quarantine(rejected: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the input that a run rejected to ``<folder>/quarantine/<name>``."""
+def write_quarantine(rejected: DataFrame, folder: str, name: str) -> None:
+    """Add the input that a run rejected to ``<folder>/quarantine/<name>``. Earlier rejects stay, each once."""
+    spark, path = rejected.sparkSession, quarantine_path(folder, name)
+    if filesystem.exists(spark, path):
+        digest = F.sha2(F.to_json(F.struct(*rejected.columns)), 256)
+        earlier = spark.read.schema(rejected.schema).parquet(path).select(digest.alias("_digest"))
+        rejected = rejected.withColumn("_digest", digest).join(earlier, "_digest", "left_anti").drop("_digest")
+    rejected.hint("rebalance").write.mode("append").parquet(path)
+
+
+def replace_quarantine(rejected: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like :func:`write_quarantine`, for a job whose whole output is replaced; returns the written rejects."""
     return replace_table(rejected.hint("rebalance"), quarantine_path(folder, name))

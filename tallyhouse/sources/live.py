@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values
+from tallyhouse.functions.content_ids import canonical_members
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.normalize import compute_once, with_members
-from tallyhouse.schemas import ENVELOPE_VALUES, READING_ORDER
+from tallyhouse.schemas import ENVELOPE, ENVELOPE_VALUES, READING_ORDER
 
 # Everything that a container, a boolean or a number can look like when it is read as text.
 _MAYBE_NO_STRING = r'^(?:[\[{]|(?:[-+.\deE]+|true|false|"?-?Infinity"?)\z)'
@@ -64,8 +65,31 @@ def event_lines(lines: DataFrame, fields: Sequence[str] = ENVELOPE_VALUES) -> Da
 
 
 def without_event_text(parsed: DataFrame) -> DataFrame:
-    """Keep ``line_text`` only where quarantine needs it, which halves the size of parsed lines."""
-    return parsed.withColumn("line_text", F.when(is_rejected_line(), F.col("line_text")))
+    """Keep ``line_text`` only for rejected lines and those with extra fields, which halves the size of lines."""
+    has_extra_fields = F.size(F.array_except(F.json_object_keys("line_text"), F.lit(list(ENVELOPE)))) > 0
+    return parsed.withColumn("line_text", F.when(is_rejected_line() | has_extra_fields, F.col("line_text")))
+
+
+def extra_fields(parsed: DataFrame) -> DataFrame:
+    """One row per event line and top-level key beyond the envelope, with its ``field_name`` and ``value_json``."""
+    fields = F.inline_outer(canonical_members("line_text", without=ENVELOPE))
+    lines = parsed.where(is_event_line() & F.isnotnull("line_text"))
+    return lines.select("event_id", fields, *READING_ORDER, "ingested_at").where("field_name IS NOT NULL")
+
+
+def lines_per_file(parsed: DataFrame) -> DataFrame:
+    """How many ``event_lines`` and ``rejected_lines`` each file has."""
+    return parsed.groupBy("file_path").agg(
+        F.count_if(is_event_line()).alias("event_lines"), F.count_if(is_rejected_line()).alias("rejected_lines")
+    )
+
+
+def in_loads(lines: DataFrame, loads: int) -> list[DataFrame]:
+    """``lines`` as consecutive runs of whole files in reading order, to replay them as so many daily loads."""
+    paths = lines.select("file_path").distinct().repartitionByRange(loads, "file_path")
+    firsts = sorted(path for _, path in paths.groupBy(F.spark_partition_id()).agg(F.min("file_path")).collect())
+    load = sum(((F.col("file_path") >= first).cast("int") for first in firsts[1:loads]), F.lit(0))
+    return [lines.where(load == number) for number in range(loads)]
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -82,10 +106,15 @@ def set_aside(lines: DataFrame, reason: str) -> DataFrame:
 
 def patches(parsed: DataFrame) -> DataFrame:
     """Fold each event's ``lines`` into one row: every field as the last line that has its key sent it."""
+    return parsed.where(is_event_line()).groupBy("event_id").agg(*patch_aggregates())
+
+
+def patch_aggregates() -> list[Column]:
+    """The aggregates behind :func:`patches`."""
     position = F.struct(*READING_ORDER)
     values = [F.max_by(key, F.when(F.col(f"has_{key}"), position)).alias(key) for key in ENVELOPE_VALUES]
     flags = [F.bool_or(f"has_{key}").alias(f"has_{key}") for key in ENVELOPE_VALUES]
-    return parsed.where(is_event_line()).groupBy("event_id").agg(F.count("*").alias("lines"), *values, *flags)
+    return [F.count("*").alias("lines"), *values, *flags]
 
 
 def _with_texts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs on a stream of live lines. Batches are expected to follow reading order, as arriving files do."""
+"""Jobs on a stream of live lines. What they must remember about an event id lives in Spark's state store.
+
+A line that is set aside passes through the same aggregate as a key of its own, so lines are parsed once.
+"""
 
 from functools import partial
 
@@ -7,23 +10,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.drift import FEED, payload_keys
 from tallyhouse.functions.times import duration
-from tallyhouse.jobs.ingest import apply_lines
+from tallyhouse.jobs.ingest import apply_patches, keep_extra_fields
 from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.facts import fact_rows, resolve_for
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.normalize import is_sound, with_times
-from tallyhouse.operators.picking import first_per_key
 from tallyhouse.schemas import ENVELOPE, LINES, MONEY_FACTS, READING_ORDER, REJECTED_PIECE
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.sinks.day_table import DayTable, distinct_days
 from tallyhouse.sinks.tables import quarantine_path
 from tallyhouse.sources import live
 from tallyhouse.streaming.job import StreamJob
 
 
 class LiveIngest(StreamJob):
-    """Upsert live lines into the raw store in ``folder``, and count how often each event was delivered."""
+    """Upsert live lines into the raw store in ``folder``, and count how often each event was delivered.
+
+    Each field is folded over all lines so far by reading order, so files may arrive in any order.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -32,20 +40,26 @@ class LiveIngest(StreamJob):
         self.quarantine = BatchTable(spark, quarantine_path(folder, "live_stream"), REJECTED_PIECE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return live.without_event_text(live.parse_lines(stream))
+        lines = live.without_event_text(live.parse_lines(stream))
+        # A line with extra fields goes both ways: into its event's patch, and whole to the side table.
+        ways = F.array(F.when(live.is_event_line(), False), F.when(F.isnotnull("line_text"), True))
+        line = F.struct(*LINES.names, "verdict", "event_id", "ingested_at")
+        routed = lines.withColumn("is_whole", F.explode(F.array_compact(ways)))
+        return routed.groupBy("event_id", F.when(F.col("is_whole"), line).alias("line")).agg(*live.patch_aggregates())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with staged(rows, "lines") as lines:
-            counts = lines.where(live.is_event_line()).groupBy("event_id").agg(F.count("*").alias("deliveries"))
+        with staged(rows, "patches") as changed:
+            patches, lines = changed.where("line IS NULL"), changed.where("line IS NOT NULL").select("line.*")
             concurrently(
                 self.spark,
-                partial(apply_lines, lines, self.events),
-                partial(self.deliveries.write, counts, batch),
+                partial(apply_patches, patches, self.events),
+                partial(keep_extra_fields, lines, self.folder),
+                partial(self.deliveries.write, patches.withColumnRenamed("lines", "deliveries"), batch),
                 partial(self.quarantine.write, live.rejected_lines(lines), batch),
             )
 
     def read(self) -> DataFrame:
-        counts = self.deliveries.read().groupBy("event_id").agg(F.sum("deliveries").alias("deliveries"))
+        counts = self.deliveries.read().groupBy("event_id").agg(F.max("deliveries").alias("deliveries"))
         return self.events.read().join(counts, "event_id", "left").fillna({"deliveries": 0})
 
 
@@ -56,6 +70,7 @@ class EventDedup(StreamJob):
     the stream, which would make the result depend on where batches end.
     """
 
+    output_mode = "update"
     columns = """event_id STRING, event_type STRING, event_time TIMESTAMP, vendor STRING, payload STRING,
                  ingested_at TIMESTAMP"""
 
@@ -69,18 +84,18 @@ class EventDedup(StreamJob):
         occurred_at, arrived_at = F.col("event_time"), F.col("ingested_at")
         is_late = arrived_at > occurred_at + duration(days=self.max_delay_days)
         diversion = F.when(occurred_at.isNull() | arrived_at.isNull(), "untimed").when(is_late, "late")
-        return (
+        lines = (
             with_times(live.event_lines(stream), event_time="event_time", ingested_at="ingested_at")
             .select(*LINES.names, *ENVELOPE, diversion.alias("diversion"))
             .withColumn("line_text", F.when(F.isnotnull("diversion"), F.col("line_text")))
         )
+        return _first_lines(lines, reason="diversion")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with staged(rows, "lines") as lines:
-            new = _first_of_new_ids(lines.where("diversion IS NULL"), self.events.read(before=batch))
             concurrently(
                 self.spark,
-                partial(self.events.write, new, batch),
+                partial(self.events.write, lines.where("diversion IS NULL"), batch),
                 partial(self.diverted.write, live.set_aside(lines, reason="diversion"), batch),
             )
 
@@ -91,30 +106,35 @@ class EventDedup(StreamJob):
 class MoneyFacts(StreamJob):
     """Append each new payment and refund to its fact once, from its first sound line.
 
-    Ids among ``stored_events`` are skipped, since the batch load has brought those.
+    Ids among ``stored_events`` are skipped, since the batch load has brought those. The facts have the
+    warehouse's own layout, so ``folder`` may be a warehouse.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, stored_events: DataFrame):
         super().__init__(spark, folder)
         self.stored_ids = stored_events.select("event_id")
-        self.facts = [BatchTable(spark, f"{folder}/{fact.name}", fact) for fact in MONEY_FACTS]
-        # Ids of every kind are noted, so that a later line can't turn a shipment into a payment.
-        self.taken = BatchTable(spark, f"{folder}/taken_ids", "event_id STRING")
+        self.facts = [DayTable.inside(spark, folder, fact) for fact in MONEY_FACTS]
         self.quarantine = BatchTable(spark, quarantine_path(folder, "money_lines"), REJECTED_PIECE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         resolved = resolve_for(live.event_lines(stream).select(*LINES.names, *ENVELOPE), *MONEY_FACTS)
-        return resolved.drop("payload").withColumn("line_text", F.when(~is_sound(), F.col("line_text")))
+        lines = resolved.drop("payload").withColumn("line_text", F.when(~is_sound(), F.col("line_text")))
+        # Ids of every kind are remembered, so that a later line can't turn a shipment into a payment.
+        return _first_lines(lines, reason="problem")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        known = self.stored_ids.union(self.taken.read(before=batch))
-        with staged(rows, "lines") as lines, staged(_first_of_new_ids(lines.where(is_sound()), known), "new") as new:
-            concurrently(
-                self.spark,
-                *(partial(table.write, fact_rows(new, table.spec), batch) for table in self.facts),
-                partial(self.taken.write, new, batch),
-                partial(self.quarantine.write, live.set_aside(lines, reason="problem"), batch),
-            )
+        with staged(rows, "lines") as lines:
+            # Narrowed to the batch's ids first, the stored ones are scanned but not shuffled.
+            repeated = self.stored_ids.join(lines.select("event_id"), "event_id", "left_semi")
+            with staged(lines.where(is_sound()).join(repeated, "event_id", "left_anti"), "new") as new:
+                days = distinct_days(new, F.to_date("occurred_at"))
+                concurrently(
+                    self.spark,
+                    *(partial(fact.insert_missing, fact_rows(new, fact.spec), "event_id", days) for fact in self.facts),
+                    partial(self.quarantine.write, live.set_aside(lines, reason="problem"), batch),
+                )
 
     def read(self) -> DataFrame:
         return stack("fact", {table.spec.name: table.read() for table in self.facts})
@@ -161,11 +181,22 @@ class DriftAlerts(StreamJob):
         return lookup(self.alerts.read(), counts, self.key)
 
 
-def _first_of_new_ids(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The first line of each ``event_id`` that ``known`` lacks.
+def _first_lines(lines: DataFrame, reason: str) -> DataFrame:
+    """Of a stream in update mode: each id's first line, once, and every line that has a ``reason`` to be set aside.
 
-    The large side is first narrowed to the batch's ids. If those are few, Spark broadcasts them,
-    and the large side is scanned but not shuffled.
+    What was passed on can't be taken back, so a line that arrives later but comes earlier in reading order is
+    set aside as ``out_of_order``. Batches are told apart by their time, which Spark keeps when it repeats one.
     """
-    repeated = known.select("event_id").join(lines.select("event_id").distinct(), "event_id", "left_semi")
-    return first_per_key(lines, ["event_id"], READING_ORDER).join(repeated, "event_id", "left_anti")
+    position = F.struct(*READING_ORDER)
+    seen = (
+        lines.withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.col("event_id").alias("id"), F.when(F.isnotnull(reason), position).alias("aside"))
+        .agg(
+            F.min_by(F.struct(*lines.columns, "batch_time"), position).alias("line"),
+            F.min("batch_time").alias("first_seen"),
+            F.max("batch_time").alias("last_seen"),
+        )
+    )
+    firsts = seen.select("line.*", "first_seen", "last_seen").where("batch_time = last_seen")
+    out_of_order = F.when(F.col("first_seen") != F.col("last_seen"), "out_of_order")
+    return firsts.withColumn(reason, F.coalesce(reason, out_of_order)).select(*lines.columns)

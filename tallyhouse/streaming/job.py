@@ -71,4 +71,9 @@ class AggregateJob(StreamJob):
         self.table.upsert(rows, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.current_rows(self.spark, self.folder)
+
+    @classmethod
+    def current_rows(cls, spark: SparkSession, folder: str) -> DataFrame:
+        """The current row of every key in a job's ``folder``, without starting the job."""
+        return KeyedTable(spark, f"{folder}/{cls.table_name}", cls.columns, cls.key).read()

@@ -1,8 +1,9 @@
 """Jobs that keep one row per order from a stream of raw events, in whatever order those arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.fulfilment import stage_updates
 from tallyhouse.functions.times import duration
@@ -14,35 +15,21 @@ from tallyhouse.functions.vocabulary import (
     is_successful_payment,
     stage_name,
 )
-from tallyhouse.operators.facts import current_order_events, rejected_events, resolve_for, routed_to
-from tallyhouse.operators.normalize import resolve, timed
+from tallyhouse.operators.facts import order_event_rank, rejected_events, resolve_for, routed_to
+from tallyhouse.operators.normalize import is_sound, timed
+from tallyhouse.operators.picking import last_per_key
 from tallyhouse.schemas import FACT_ORDERS, REJECTED_EVENT
+from tallyhouse.scratch import staged
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.tables import quarantine_path
-from tallyhouse.streaming.job import AggregateJob, StreamJob
-
-
-class OrderQuarantine(StreamJob):
-    """Keep the order events that aren't sound, each with its reason."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = BatchTable(spark, quarantine_path(folder, "order_stream"), REJECTED_EVENT)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return rejected_events(resolve(routed_to(stream, FACT_ORDERS)))
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.write(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+from tallyhouse.streaming.job import AggregateJob
 
 
 class CurrentOrders(AggregateJob):
     """The current state of every order, by the same rule as the batch load.
 
-    Unsound events go to quarantine through a second, stateless query, so that they never take up state.
+    An unsound event passes through the aggregate as a key of its own, so the source is read and parsed once.
     """
 
     table_name = "orders_current"
@@ -51,14 +38,21 @@ class CurrentOrders(AggregateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quarantine = OrderQuarantine(spark, folder)
+        self.quarantine = BatchTable(spark, quarantine_path(folder, "order_stream"), REJECTED_EVENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        current = current_order_events(resolve_for(routed_to(stream, FACT_ORDERS), FACT_ORDERS))
-        return current.select("order_id", "event_id", F.col("occurred_at").alias("event_time"), "amount", "vendor")
+        resolved = resolve_for(routed_to(stream, FACT_ORDERS), FACT_ORDERS)
+        keyed = resolved.withColumn("rejected_id", F.when(~is_sound(), F.col("event_id")))
+        return last_per_key(keyed, ["order_id", "problem", "rejected_id"], [order_event_rank()])
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        return super().start(stream, **trigger) + self.quarantine.start(stream, **trigger)
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        with staged(rows, "orders") as changed:
+            current = changed.where(is_sound()).withColumn("event_time", F.col("occurred_at"))
+            concurrently(
+                self.spark,
+                partial(self.table.upsert, current, batch),
+                partial(self.quarantine.write, rejected_events(changed), batch),
+            )
 
 
 class OrderPaymentMatch(AggregateJob):
@@ -116,8 +110,9 @@ class ShipmentTracker(AggregateJob):
             )
         )
 
-    def read(self) -> DataFrame:
+    @classmethod
+    def current_rows(cls, spark: SparkSession, folder: str) -> DataFrame:
         """A parcel stalls as *other* parcels' events move the clock on, so that is worked out on reading."""
-        parcels = self.table.read()
+        parcels = super().current_rows(spark, folder)
         quiet_since = parcels.select(F.max("last_seen_at")).scalar() - duration(hours=self.quiet_hours)
         return parcels.withColumn("stalled", (F.col("stage") != DELIVERED) & (F.col("last_seen_at") < quiet_since))

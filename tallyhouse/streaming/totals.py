@@ -1,9 +1,6 @@
-"""Exact running totals that a later event can lower again, which a streaming aggregate can't express.
+"""Exact running totals that a later event can lower again, which a single streaming aggregate can't express."""
 
-Each job keeps a narrow log of what its batches changed, and looks up only the batch's own orders in it.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.health import METRICS, metric_lines
@@ -72,52 +69,43 @@ def _displacing(newest: DataFrame, log: DataFrame) -> DataFrame:
 
 
 class QualityReport(StreamJob):
-    """The four health metrics after every batch. A payment stops being an orphan when its order arrives."""
+    """The four health metrics after every batch. A payment stops being an orphan when its order arrives.
+
+    The state store counts each order id's events, in all and per batch. The difference is what the id had
+    before the batch, so a batch changes the metrics by what it knows of its own ids alone.
+    """
 
-    tally_columns = "order_id STRING, ordered BOOLEAN, payments BIGINT, refunds BIGINT"
+    output_mode = "update"
+    kinds = ("order", "payment", "refund")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.tallies = BatchTable(spark, f"{folder}/order_tallies", self.tally_columns)
         self.metrics = BatchTable(spark, f"{folder}/running_metrics", ", ".join(f"{name} BIGINT" for name in METRICS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return sound(routed_to(stream, *CORE_FACTS), "order_id").select("order_id", "event_type")
+        return (
+            sound(routed_to(stream, *CORE_FACTS), "order_id")
+            .withColumn("batch_time", F.explode(F.array(F.lit(None), F.current_timestamp())))
+            .groupBy("order_id", "batch_time")
+            .agg(*(F.count_if(has_kind(kind)).alias(kind) for kind in self.kinds))
+        )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        tallies = rows.groupBy("order_id").agg(
-            F.bool_or(has_kind("order")).alias("ordered"),
-            F.count_if(has_kind("payment")).alias("payments"),
-            F.count_if(has_kind("refund")).alias("refunds"),
-        )
-        self.tallies.write(tallies, batch)
-        changes = _metric_changes(self.tallies.read_batches([batch]), self.tallies.read(before=batch))
-        self.metrics.write(_summed(union_all(changes, self.metrics.read_latest(before=batch))), batch)
+        is_total = F.isnull("batch_time")
+        now = [total(kind, where=is_total) for kind in self.kinds]
+        before = [count - total(kind, where=~is_total) for kind, count in zip(self.kinds, now)]
+        changes = ((new - old).alias(name) for name, new, old in zip(METRICS, _metrics(*now), _metrics(*before)))
+        earlier = self.metrics.read_batches([batch - 1] if batch else [])
+        self.metrics.write(_summed(union_all(rows.groupBy("order_id").agg(*changes), earlier)), batch)
 
     def read(self) -> DataFrame:
         return metric_lines(_summed(self.metrics.read_latest()))
 
 
-def _metric_changes(tallies: DataFrame, log: DataFrame) -> DataFrame:
-    """What each order id among a batch's ``tallies`` adds to the metrics, given the earlier ones in ``log``."""
-    earlier = (
-        lookup(log, tallies, ["order_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.bool_or("ordered").alias("was_ordered"), F.sum("payments").alias("earlier_payments"))
-    )
-    was_ordered, payments = F.col("was_ordered").eqNullSafe(True), F.col("payments")
-    orphaned = (
-        F.when(F.isnull("order_id"), payments)
-        .when(was_ordered, 0)
-        .when(F.col("ordered"), -F.col("earlier_payments"))
-        .otherwise(payments)
-    )
-    return lookup(tallies, earlier, ["order_id"]).select(
-        (F.col("ordered") & ~was_ordered).cast("long").alias("orders"),
-        "payments",
-        "refunds",
-        orphaned.alias("orphaned_payments"),
-    )
+def _metrics(order_events: Column, payments: Column, refunds: Column) -> list[Column]:
+    """What one order id with so many events adds to each metric."""
+    orphaned = F.when(F.isnull("order_id") | (order_events == 0), payments).otherwise(0)
+    return [F.least(order_events, F.lit(1)), payments, refunds, orphaned]
 
 
 def _summed(rows: DataFrame) -> DataFrame:

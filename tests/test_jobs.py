@@ -95,7 +95,7 @@ def test_a_rebuild_stopped_between_facts_is_completed_by_the_next(spark, tmp_pat
 
 def test_a_full_run_resumes_at_the_phase_that_stopped(spark, tmp_path, monkeypatch):
     files = spark.createDataFrame([("orders_1.json", '[{"order_id": "A", "total": 3}]')], WHOLE_FILES)
-    lines = lines_frame(spark, day=[line_text(PAYMENT)])
+    lines = lines_frame(spark, day=[line_text(PAYMENT), line_text(event("s", "shipment_updated", "2025-01-03"))])
     arguments = files, lines, str(tmp_path / "store"), str(tmp_path / "wh"), STAMP
     stop_once(monkeypatch, warehouse, "load_facts")
     with pytest.raises(Stop):
@@ -103,6 +103,7 @@ def test_a_full_run_resumes_at_the_phase_that_stopped(spark, tmp_path, monkeypat
     assert run_all_phases(*arguments) == ["facts", "date_dimension", "daily_table", "health_check"]
     assert run_all_phases(*arguments) == []
     assert [row["value"] for row in read_report(tmp_path / "wh", "quality")] == [1, 1, 0, 0]
+    assert spark.read.parquet(str(tmp_path / "wh" / "fact_shipments")).count() == 1
 
 
 def test_merging_orders_keeps_the_daily_table_in_step_across_a_stop(spark, tmp_path, monkeypatch):
@@ -177,9 +178,7 @@ def test_compaction_merges_small_files_and_survives_a_stop(spark, tmp_path, monk
     assert_same(table.read(), [ORDER, PAYMENT, REFUND, alone])
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
-def test_an_export_nests_payloads_unchanged_and_replaces_the_last(spark, tmp_path, monkeypatch, max_broadcast_ids):
-    monkeypatch.setattr(raw_store, "MAX_BROADCAST_IDS", max_broadcast_ids)
+def test_an_export_nests_payloads_unchanged_and_replaces_the_last(spark, tmp_path):
     payload = '{"fee": 7.00,\r\n "note": "two\\nlines é"}'
     raw_store.export_jsonl(events_frame(spark, ORDER), str(tmp_path))
     events = events_frame(spark, ("e", "", None, None, payload, "?"), (*ORDER[:4], "[]", None))

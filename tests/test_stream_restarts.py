@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.jobs import warehouse
 from tallyhouse.schemas import FACT_REFUNDS, RAW_EVENTS
-from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.sinks.day_table import DayTable
 from tallyhouse.sources.files import stream_lines
 from tallyhouse.streaming.ingest import DriftAlerts, EventDedup, LiveIngest, MoneyFacts
 from tallyhouse.streaming.orders import CurrentOrders, OrderPaymentMatch
@@ -76,7 +77,7 @@ def test_event_dedup(two_runs):
 
 def test_money_facts_stopped_between_the_two_facts(spark, two_runs, monkeypatch):
     def stop(job, stream):
-        stop_once(monkeypatch, BatchTable, "write", lambda table, *_: table.spec == FACT_REFUNDS)
+        stop_once(monkeypatch, DayTable, "insert_missing", lambda table, *_: table.spec == FACT_REFUNDS)
         with pytest.raises(StreamingQueryException, match="Stop"):
             job.catch_up(stream)
 
@@ -86,6 +87,7 @@ def test_money_facts_stopped_between_the_two_facts(spark, two_runs, monkeypatch)
     expected = [("fact_payments", "p"), ("fact_payments", "q"), ("fact_refunds", "r")]
     assert_same(job.read().select("fact", "event_id"), expected)
     assert_same(job.quarantine.read().select("reason", "text"), [("bad_time", line_text(UNSOUND))])
+    assert [line.value for line in warehouse.check_health(spark, job.folder).collect()] == [0, 2, 1, 2]
 
 
 def test_drift_alerts(spark, two_runs):
@@ -96,10 +98,26 @@ def test_drift_alerts(spark, two_runs):
     assert_same(alerts, [("fee", "1.jsonl", 2), ("tip", "2.jsonl", 1)])
 
 
-def test_current_orders(two_runs):
+def test_current_orders(spark, two_runs):
     job = two_runs(CurrentOrders, [UPDATED], [CREATED, OTHER, UNSOUND])
     assert_same(job.read().select("order_id", "event_id", "amount"), [("A", "u", 0.0), ("B", "b", 5.0)])
     assert_same(job.quarantine.read(), [(*UNSOUND, "bad_time")])
+    warehouse.register_views(spark, job.folder)
+    warehouse.publish(spark, job.folder, "streamed")
+    assert spark.table("orders_current").count() == spark.table("streamed.orders_current").count() == 2
+
+
+def test_a_file_that_arrives_out_of_order(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    ingest, dedup = LiveIngest(spark, str(tmp_path / "store")), EventDedup(spark, str(tmp_path / "dedup"))
+    for name in "ba":
+        (inbox / f"{name}.jsonl").write_text(line_text(event("e", f"from_{name}", "2025-02-28")))
+        for job in (ingest, dedup):
+            job.catch_up(stream_lines(spark, str(inbox)))
+    assert_same(ingest.read().select("event_type", "deliveries"), [("from_b", 2)])
+    assert_same(dedup.read().select("event_type"), [("from_b",)])
+    assert_same(dedup.diverted.read().selectExpr("right(file_path, 7)", "reason"), [("a.jsonl", "out_of_order")])
 
 
 def test_order_daily_takes_an_order_off_its_old_day(two_runs, tmp_path):
