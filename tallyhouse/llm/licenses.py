@@ -85,6 +85,8 @@ class LicenseScanner:
     def ranking(self, words: list[str]) -> list[tuple[int, int]]:
         """The bytes saved and the number of each winning template, best first."""
         block = _spaced(words)
+        # A block that shrinks by under 1/64 is stored as it is, which would hide a short notice. Zeros always shrink.
+        block += bytes(len(block) // 32 + 64)
         unaided = len(self.unaided.compress(block))
         savings = (unaided - len(compressor.compress(block)) for compressor in self.compressors)
         winners = ((saved, n) for n, saved in enumerate(savings) if saved >= MIN_SAVING * len(self.dictionaries[n]))
@@ -148,8 +150,9 @@ def _spaced(words: list[str]) -> bytes:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    # Blocks are short, so small tables and a thorough search cost little.
+    # The fast strategy with a target length leaves unmatched bytes uncoded. Only matches then change the size, whereas
+    # the tables of an entropy coder vary by as many bytes as a short notice saves.
     settings = zstandard.ZstdCompressionParameters(
-        window_log=13, hash_log=12, chain_log=12, search_log=5, min_match=5, strategy=zstandard.STRATEGY_LAZY2
+        window_log=13, hash_log=13, min_match=5, strategy=zstandard.STRATEGY_FAST, target_length=1
     )
     return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)

@@ -25,7 +25,15 @@ def test_every_template_is_told_from_all_the_others(scanner, words_around):
     for seed, template in enumerate(TEMPLATES):
         before = prose(words_around, seed) + "\n"
         notices = scanner.notices(f"{before}{template.wording}\n{prose(words_around, -seed)}")
-        assert [(n["license"], n["start"], n["missing_words"]) for n in notices] == [(template.license, len(before), [])]
+        found = [(notice["license"], notice["start"], notice["missing_words"]) for notice in notices]
+        assert found == [(template.license, len(before), [])]
+
+
+@pytest.mark.parametrize("notice", ["All rights reserved.", "Licensed under CC BY-NC 4.0."])
+def test_a_short_notice_is_found_whatever_stands_around_it(scanner, notice):
+    for seed in range(300):
+        around = prose(seed % 60, seed, vocabulary=10**6)
+        assert len(scanner.notices(f"{around}\n{notice}")) == len(scanner.notices(f"{notice}\n{around}")) == 1
 
 
 @pytest.mark.parametrize(
@@ -33,7 +41,7 @@ def test_every_template_is_told_from_all_the_others(scanner, words_around):
     [
         (" * LICENCED UNDER THE\n * APACHE LICENCE, v2", ["Apache-2.0"]),
         ("This is distributed under the MIT licence.", ["MIT"]),
-        ("Licensed under CC BY 4.0. All rights reserved. All rights reserved.", ["CC-BY-4.0"] + ["All-Rights-Reserved"] * 2),
+        ("Licensed under CC BY 4.0." + " All rights reserved." * 2, ["CC-BY-4.0"] + ["All-Rights-Reserved"] * 2),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("It is not released under the MIT License.", []),
         ("She studied at MIT and has a driving license.", []),
@@ -60,7 +68,8 @@ def test_odd_rows(spark):
     rows = scan_licenses(with_extra_columns(frame(spark, [*ODD_ROWS, last]), "notices", "family")).collect()
     assert [(row.family, row.notices) for row in rows if row.doc_id != 1] == [(None, [])] * len(ODD_ROWS)
     (row,) = (row for row in rows if row.doc_id == 1)
-    assert row.family == "restricted" and row.text[row.notices[0].start : row.notices[0].end] == "Released under the MIT License"
+    assert row.family == "restricted"
+    assert row.text[row.notices[0].start : row.notices[0].end] == "Released under the MIT License"
     assert scan_licenses(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="cue word"):
         scan_licenses(frame(spark, []), [Template("Own", "permissive", "Do as you please.")])
