@@ -9,9 +9,10 @@ from functools import partial
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import value_udf
-from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.columns import let, whole_text
 
 # The standard error of a likeness is at most 0.5 over the root of this.
 SIGNATURE_SIZE = 128
@@ -32,9 +33,19 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     """The estimated share of phrases that two texts have in common, from fingerprints of the given ``size``.
 
     It is exact for texts with at most ``size`` phrases between them, 1 for two empty texts, and null if either
-    fingerprint is null.
+    fingerprint is null. It uses built-in functions only, so stored fingerprints are compared without Python.
     """
-    return value_udf(partial(_shared_share, size=size), "double")(first, second)
+
+    def shared_share(hashes: Column) -> Column:
+        def among(sample: Column) -> Column:
+            distinct = F.array_size(sample)
+            held = F.array_size(F.filter(hashes, lambda value: value <= F.element_at(sample, -1)))
+            return F.when(distinct == 0, 1.0).otherwise((held - distinct) / distinct)
+
+        # The smallest hashes of the union are a uniform sample of it, and a shared one is held twice.
+        return let(F.slice(F.array_distinct(hashes), 1, size), among)
+
+    return let(F.sort_array(F.regexp_extract_all(F.concat(first, second), F.lit(".{8}"), 0)), shared_share)
 
 
 def phrases(text: str) -> set[str]:
@@ -51,11 +62,3 @@ def phrases(text: str) -> set[str]:
 def _signature(text: str, size: int) -> str:
     hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, phrases(text)), np.int64))
     return hashes[np.diff(hashes, prepend=-1) > 0][:size].astype(">u4").tobytes().hex()
-
-
-def _shared_share(first: str | None, second: str | None, size: int) -> float | None:
-    """The smallest hashes of the union are a uniform sample of it, and each signature shows which it has."""
-    if first is None or second is None:
-        return None
-    _, holders = np.unique(np.frombuffer(bytes.fromhex(first + second), ">u4"), return_counts=True)
-    return np.count_nonzero(holders[:size] == 2) / len(holders[:size]) if len(holders) else 1.0
