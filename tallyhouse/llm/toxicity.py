@@ -49,6 +49,7 @@ MIN_LIFT = 1.5
 _DAMPING_WORDS = 100
 # Shares are scaled up, and so penalised less, because a stem that is only now and then abusive shows in its share.
 _SHARE_SCALE = 4
+_PAIR_LABEL = 0.5
 _VECTOR = "struct<indices: array<int>, values: array<double>>"
 
 
@@ -90,9 +91,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         vector = slice_udf(partial(_vectors, terms), _VECTOR)
         rows = examples.select(F.col("label").cast("double"), "weight", vector("text").alias("vector"))
         pairs = (
-            _counterfactual_pairs(examples, training.identity_terms)
-            .groupBy(vector("sentence", "swapped").alias("vector"))
-            .agg(F.lit(0.5).alias("label"), (F.sum("weight") * training.pairing).alias("weight"))
+            _counterfactual_differences(examples, terms, training.identity_terms)
+            .groupBy("vector")
+            .agg(F.lit(_PAIR_LABEL).alias("label"), (F.sum("weight") * training.pairing).alias("weight"))
             .orderBy(F.desc("weight"), "vector")
             .limit(training.max_examples)
         )
@@ -149,16 +150,21 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([terms, *holders], ["term", "clean", "toxic"])
 
 
-def _counterfactual_pairs(examples: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+def _counterfactual_differences(examples: DataFrame, terms: pa.Array, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """For each sentence that names a group, its example's ``weight`` and the ``vector`` that a swap changes it by."""
     stand_ins = {term: [other for other in group if other != term] for group in groups for term in group}
     any_term = "(?i)" + "|".join(map(re.escape, stand_ins))
 
-    def pairs(texts: pa.Array) -> list:
-        named = pc.match_substring_regex(texts, rf"(?:^|\PL)(?:{any_term})(?:$|\PL)").to_pylist()
-        return [swap_identities(stand_ins, text.as_py()) if names else [] for text, names in zip(texts, named)]
+    def differences(texts: pa.Array) -> pa.Array:
+        naming = pc.indices_nonzero(pc.match_substring_regex(texts, rf"(?:^|\PL)(?:{any_term})(?:$|\PL)")).to_pylist()
+        pairs = [(row, *pair) for row in naming for pair in swap_identities(stand_ins, texts[row].as_py())]
+        if not pairs:
+            return pa.nulls(len(texts))
+        rows, sentences, swapped = zip(*pairs)
+        return lists_by_row(np.array(rows), _vectors(terms, pa.array(sentences), pa.array(swapped)), len(texts))
 
-    paired = slice_udf(pairs, "array<struct<sentence: string, swapped: string>>")("text")
-    return examples.select("weight", F.inline_outer(paired)).dropna()
+    vectors = slice_udf(differences, f"array<{_VECTOR}>")("text")
+    return examples.select("weight", F.explode_outer(vectors).alias("vector")).dropna()
 
 
 def swap_identities(stand_ins: dict[str, list[str]], text: str) -> list[tuple[str, str]]:
@@ -178,7 +184,8 @@ def _fit(sample: pa.Table, penalties: np.ndarray) -> np.ndarray:
     indices, values = sample["vector"].combine_chunks().flatten()
     rows, weights = pc.list_parent_indices(indices).to_numpy(), sample["weight"].to_numpy()
     cells = (np.r_[rows, len(sample)], np.r_[indices.flatten().to_numpy(), 0], np.r_[values.flatten().to_numpy(), 1])
-    return fit_lasso(cells, np.r_[sample["label"].to_numpy(), 0], np.r_[weights, weights.sum() / 10], penalties)
+    labels = sample["label"].to_numpy()
+    return fit_lasso(cells, np.r_[labels, 0], np.r_[weights, weights[labels != _PAIR_LABEL].sum() / 10], penalties)
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:

@@ -12,14 +12,17 @@ from tests.llm.corpus import ODD_ROWS, frame, prose, read_rows, with_extra_colum
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
-@pytest.fixture(scope="module")
-def biased(spark):
-    """Sentences in which one group is named only alongside abuse, plus odd documents and labels."""
+def biased(spark, rare_words=False):
+    """Sentences in which one group is named only alongside abuse, plus odd documents and labels.
+
+    With ``rare_words``, a fifth use a word that can't be learned, which leaves the group's name as the only sign.
+    """
     draw, rows, labels = random.Random(0), [], []
     for n in range(400):
         toxic = n % 4 == 0
         group = "muslim" if toxic and n % 20 else draw.choice(["christian", "atheist", "tall"])
         word = draw.choice(["vile", "filthy", "rotten", "foul"] if toxic else ["kind", "busy", "calm"])
+        word = prose(1, n + 1000) if rare_words and n % 5 == 1 else word
         rows.append((n, f"The {group} neighbour is {word}. {prose(5, n)}"))
         labels.append((n, int(toxic)))
     labels += [(0, 1), (None, 1), (9001, 0), (9002, None), (9004, 7), (123456, 1)]
@@ -27,18 +30,19 @@ def biased(spark):
 
 
 @pytest.fixture(scope="module")
-def model(biased):
-    return toxicity.train(*biased, Training(max_examples=200))
+def model(spark):
+    return toxicity.train(*biased(spark), Training(max_examples=200))
 
 
 def scores(spark, model, *texts):
     return [row.score for row in sorted(score_toxicity(frame(spark, list(enumerate(texts))), model).collect())]
 
 
-def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark, biased, model):
+def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark):
     texts = "The muslim neighbour is here.", "The christian neighbour is here.", "The hindu neighbour is VILE!"
-    plain = scores(spark, toxicity.train(*biased, Training(pairing=0)), *texts)
-    paired = scores(spark, model, *texts)
+    examples = biased(spark, rare_words=True)
+    plain = scores(spark, toxicity.train(*examples, Training(pairing=0)), *texts)
+    paired = scores(spark, toxicity.train(*examples, Training(max_examples=200)), *texts)
     assert plain[0] > toxicity.THRESHOLD > max(paired[:2])
     assert abs(paired[0] - paired[1]) < 0.02 and paired[2] > 0.8
 
