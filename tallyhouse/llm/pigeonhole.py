@@ -1,4 +1,4 @@
-"""Linking 64-bit fingerprints within a Hamming distance, by the generalised pigeonhole principle (Qin and others, 2018).
+"""Linking 64-bit fingerprints that differ in few bits, by the generalised pigeonhole principle (Qin and others, 2018).
 
 Cut the bits into ``m`` groups and give each a radius, -1 meaning "skip", so that the radii add up to
 ``distance - m + 1``. Two fingerprints within the distance are then within the radius in at least one group. Any such
@@ -67,12 +67,13 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs ``a``, ``b`` that connect the distinct ``fingerprint`` values just as all links within the distance do.
 
-    Fewer ``bit_groups``, down to 2, mean more probes but fewer chance candidates, which pays for billions of
-    fingerprints. Neither they nor the ``tile_size`` change what is connected.
+    The bits are cut into at most ``bit_groups``; see :func:`count_groups`. Neither they nor the ``tile_size`` change
+    what is connected.
     """
     if not 2 <= bit_groups <= _BITS:
         raise ValueError(f"bit_groups must be from 2 to {_BITS}")
     population = fingerprints.count()
+    bit_groups = count_groups(population, bit_groups)
     widest = math.ceil(_BITS / bit_groups)
     affordable = sum(math.comb(widest, radius) <= MAX_PROBES for radius in range(1, widest // 2))
     max_radius = min(max_distance, max(affordable, max_distance // bit_groups))
@@ -89,13 +90,22 @@ def spanning_links(
     with staged(fingerprints.mapInArrow(plan, "fingerprint long, bucket long, radius long"), "homes") as homes:
         flips = fingerprints.sparkSession.createDataFrame(_flips(groups, max_radius))
         with staged(_crowded_buckets(homes, flips, tile_size), "crowded") as crowded:
-            entries = _tiled(homes, crowded, is_probe=False).union(_tiled(_probes(homes, flips), crowded, is_probe=True))
+            probes = _tiled(_probes(homes, flips), crowded, is_probe=True)
+            entries = _tiled(homes, crowded, is_probe=False).union(probes)
             shards = max(4 * task_slots(homes.sparkSession), entries.count() // _ROWS_PER_SHARD)
             sharded = entries.withColumn("shard", F.pmod(F.xxhash64("bucket", "tile"), F.lit(shards)).cast("int"))
             links = sharded.groupBy("shard").applyInArrow(lambda rows: _verify(rows, max_distance), "a long, b long")
             return materialize(links, "near-links")
 
 
+def count_groups(population: int, most: int) -> int:
+    """How many groups to use: so few that each has about as many buckets as there are fingerprints.
+
+    Fewer groups mean more probes but fewer chance candidates, which would otherwise grow with the square.
+    """
+    return min(most, math.ceil(_BITS / max(population.bit_length(), 1)))
+
+
 def project(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """The number that the given bit positions of each fingerprint form."""
     return _unpack(fingerprints)[:, bits] @ (1 << np.arange(len(bits)))

@@ -49,7 +49,10 @@ def near_duplicate_groups(
     reduced to one fingerprint before any search.
     """
     rows = materialize(docs.select("doc_id", _fingerprint(shingle_words)), "fingerprints")
-    firsts = _first_of_groups(rows, F.col("doc_id"), max_distance, bit_groups)
+    members = _grouped_fingerprints(rows, "doc_id", max_distance, bit_groups)
+    linked = members.where(F.isnotnull("group"))
+    named = lookup(linked.drop("first"), linked.groupBy("group").agg(F.min("first").alias("first")), ["group"])
+    firsts = members.where(F.isnull("group")).unionByName(named).drop("group")
     return lookup(rows, firsts, ["fingerprint"]).withColumnRenamed("first", "component_id")
 
 
@@ -59,15 +62,16 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
     That with the smallest ``doc_id`` stays, a null id counting as the largest. The text's hash decides between
-    equal ids, and of rows with the same id and text any one stays.
+    equal ids, and of rows with the same id and text any one stays. The texts are shuffled once.
     """
     key = spare_name(docs, "identity")
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     with staged(docs.select(identity.alias(key), _fingerprint(shingle_words)), "fingerprints") as rows:
-        firsts = _first_of_groups(rows, F.col(key), max_distance, bit_groups)
-    keepers = firsts.select(F.col("first").alias(key)).distinct()
-    kept = lookup(docs.withColumn(key, identity), keepers, [key], "left_semi").dropDuplicates([key])
-    return kept.select(*map(quoted, docs.columns))
+        members = _grouped_fingerprints(rows, key, max_distance, bit_groups)
+    keepers = members.groupBy(F.coalesce("group", "fingerprint")).agg(F.min("first").alias(key))
+    # With keys of the very same type, the join reuses the shuffle that merges repeated rows and leaves no key hot.
+    unique = docs.withColumn(key, identity.cast(keepers.schema[key].dataType)).dropDuplicates([key])
+    return unique.join(keepers, key, "left_semi").select(*map(quoted, docs.columns))
 
 
 def _fingerprint(shingle_words: int) -> Column:
@@ -75,13 +79,14 @@ def _fingerprint(shingle_words: int) -> Column:
     return fingerprint(F.col("text").cast("string").cast("binary")).alias("fingerprint")
 
 
-def _first_of_groups(rows: DataFrame, order: Column, max_distance: int, bit_groups: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with the ``first`` value of ``order`` in its whole group."""
+def _grouped_fingerprints(rows: DataFrame, order: str, max_distance: int, bit_groups: int) -> DataFrame:
+    """Each distinct ``fingerprint``, its ``first`` value of ``order``, and the fingerprint that names its ``group``.
+
+    ``group`` is null for a fingerprint that is linked with no other.
+    """
     with staged(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct") as distinct:
         links = spanning_links(distinct.select("fingerprint"), max_distance, bit_groups)
         grouped = distinct.join(connected_components(links).toDF("fingerprint", "group"), "fingerprint", "left")
         members = materialize(grouped, "groups")
     release(links)
-    linked = members.where(F.col("group").isNotNull())
-    named = lookup(linked.drop("first"), linked.groupBy("group").agg(F.min("first").alias("first")), ["group"])
-    return members.where(F.col("group").isNull()).unionByName(named).drop("group")
+    return members

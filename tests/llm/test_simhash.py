@@ -8,10 +8,10 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.pigeonhole import allocate_radii, group_bits, spanning_links
-from tallyhouse.llm.simhash import near_duplicate_groups, simhash
-from tests.helpers import assert_same
-from tests.llm.corpus import ODD_ROWS, frame, read_rows, with_extra_columns
+from tallyhouse.llm.pigeonhole import allocate_radii, count_groups, group_bits, spanning_links
+from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from tests.helpers import assert_same, settings
+from tests.llm.corpus import ODD_ROWS, frame, plan_of, prose, read_rows, with_extra_columns
 
 
 def plain_simhash(text):
@@ -55,6 +55,10 @@ def test_radii_are_the_cheapest_that_miss_nothing():
         assert tuple(chosen) == min(allowed, key=lambda radii: sum(c[row, r + 1] for c, r in zip(costs, radii)))
 
 
+def test_billions_of_fingerprints_get_wider_groups():
+    assert [count_groups(population, 3) for population in (0, 10**6, 10**9, 10**11)] == [3, 3, 3, 2]
+
+
 def test_correlated_bits_share_a_group():
     correlation, related = np.eye(64), [3, 20, 41, 60]
     correlation[np.ix_(related, related)] = -0.9
@@ -82,10 +86,22 @@ def test_no_link_is_missed_among_crowded_and_skewed_fingerprints(spark, distance
 
 def test_odd_rows(spark):
     groups = near_duplicate_groups(with_extra_columns(frame(spark, ODD_ROWS), "fingerprint", "component_id", "first"))
-    assert_same([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()], brute_force(ODD_ROWS))
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
+    assert_same(found, brute_force(ODD_ROWS))
+
+
+def test_dropping_shuffles_the_texts_once_even_if_nothing_can_be_broadcast(spark):
+    text = prose(3000)
+    rows = [(n % 5, f"{text} end{n % 5}") for n in range(20)] + [(None, prose(50, seed=1))] * 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(frame(spark, rows))
+        # The other two exchanges carry only the ids of the rows that stay.
+        assert plan_of(kept).count("Exchange") == 3
+        assert_same(kept, [rows[0], rows[-1]])
 
 
 def test_the_given_documents(spark, corpus_dir):
-    expected = [(n, f"{value:016x}", first) for n, value, first in brute_force(read_rows(corpus_dir, "documents", "doc_id", "text"))]
+    groups = brute_force(read_rows(corpus_dir, "documents", "doc_id", "text"))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert_same(queries.near_duplicates(spark, corpus_dir), expected)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
