@@ -96,7 +96,8 @@ def _spans(text: Column, model: SpanModel) -> Column:
     thresholds = F.lit([model.thresholds[kind] for kind in KINDS])
 
     def scored(span: Column) -> Column:
-        score = F.when(span["strict"], span["valid"].cast("double")).otherwise(model.trees.probability(span["features"]))
+        learned = model.trees.probability(span["features"])
+        score = F.when(span["strict"], span["valid"].cast("double")).otherwise(learned)
         place = F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"))
         return F.struct(place.alias("place"), (~span["strict"]).alias("guessed"), score.alias("score"))
 

@@ -89,7 +89,12 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, alpha: float = ALPHA, seed: int = 0, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    alpha: float = ALPHA,
+    seed: int = 0,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Add ``piece_ids``, a spelling of each text drawn with its probability to the power ``alpha``.
 

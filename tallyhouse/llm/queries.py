@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, licenses, main_text, personal_data, pieces, sharding, simhash, tables, toxicity
+from tallyhouse.llm import (
+    decontamination,
+    licenses,
+    main_text,
+    personal_data,
+    pieces,
+    sharding,
+    simhash,
+    tables,
+    toxicity,
+)
 from tallyhouse.scratch import new_folder
 
 SHARDS = 8

@@ -55,7 +55,8 @@ def made_up_sentences(spark: SparkSession, count: int, seed: int = 0) -> DataFra
     """``count`` rows of a ``text`` and its ``spans``, structs of ``kind``, ``start`` and ``end``."""
     rows = spark.range(count, numPartitions=4).withColumn("case", _pick(_cases(), seed, "case"))
     case, chance = F.col("case"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(4))
-    cue = F.concat(F.nullif(_pick(case["cues"], seed, "cue"), F.lit("")), _pick(F.lit([" ", ": ", " is "]), seed, "gap"))
+    gap = _pick(F.lit([" ", ": ", " is "]), seed, "gap")
+    cue = F.concat(F.nullif(_pick(case["cues"], seed, "cue"), F.lit("")), gap)
     unit = F.when(case["kind"].isNull() & (chance == 0), F.concat(F.lit(" "), _pick(F.lit(list(UNITS)), seed, "unit")))
     parts = rows.select(
         case["kind"].alias("kind"),

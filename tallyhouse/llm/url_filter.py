@@ -119,5 +119,6 @@ def _with_features(rows: DataFrame, url: Column, suffixes: DataFrame, blocked_sh
     rows = rows.withColumn(output, _lexical_features(url))
     for suffix in _suffixes(url):
         rows = lookup(rows.withColumn(key, suffix), suffixes.toDF(key, found), [key])
-        rows = rows.withColumn(output, F.concat(output, F.coalesce(found, F.lit([blocked_share, 0.0])))).drop(key, found)
+        statistics = F.coalesce(found, F.lit([blocked_share, 0.0]))
+        rows = rows.withColumn(output, F.concat(output, statistics)).drop(key, found)
     return rows

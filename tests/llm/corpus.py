@@ -41,7 +41,8 @@ def with_extra_columns(rows, *names):
 
 
 def read_rows(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def plan_of(rows):

@@ -52,7 +52,8 @@ def test_the_search_skips_no_occurrence(seed):
 def test_odd_rows_in_one_pass_or_several(spark, max_pass_bytes):
     passage = prose(14, seed=3)
     nine = " ".join(passage.split()[:9])
-    items = [("2", passage), ("10", passage), ("10", passage), ("3", "Row, twice"), ("4", None), ("5", "?"), (None, "an id")]
+    items = [("2", passage), ("10", passage), ("10", passage), ("3", "Row, twice")]
+    items += [("4", None), ("5", "?"), (None, "an id")]
     rows = [*ODD_ROWS, (1, f"x {passage.upper()}! y"), (2, nine), (3, passage.removeprefix(nine)), (4, "arrow twice")]
     docs = with_extra_columns(frame(spark, rows), "n_words", "_found")
     found = find_contamination(docs, frame(spark, items, ITEMS), max_pass_bytes=max_pass_bytes)

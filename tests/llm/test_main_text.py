@@ -21,7 +21,7 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>Small print.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now</table>",
     "long comments": f'<div class="post">{STORY}</div><div id="readerComments">{COMMENTS}</div>',
-    "split by an advert": f'<div><div><p>{A}<p>{B}</div></div><div class="ad-slot">{A}</div><div><div><p>{C}</div></div>',
+    "advert between": f'<div><div><p>{A}<p>{B}</div></div><div class="ad-slot">{A}</div><div><div><p>{C}</div></div>',
     "sections": f"<article><section><div><p>{A}<p>{B}</div></section><section><p>{C}</section></article><p>Beside.</p>",
     "furniture inside": f"<div><p>{A}</p><aside>{B}</aside><p>{B}</p><form><p>Join</form>{LINKS}<p>{C}</p></div>",
     "page in a form": f"<form><article>{STORY}</article></form>",
@@ -36,7 +36,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_story_is_found_in_any_layout(layout):
-    assert main_text(f"<html><head><title>T</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}") == f"{A}\n{B}\n{C}"
+    page = f"<html><head><title>T</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}"
+    assert main_text(page) == f"{A}\n{B}\n{C}"
 
 
 def test_references_white_space_and_inline_markup():

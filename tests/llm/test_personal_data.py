@@ -55,7 +55,8 @@ def jumbled(spark, span_model):
     parts = "a@b.c", "_", "x.y", "@", ".", "-", " ", " ", "\n", "😀", "1.2.3.4", "0255", "256", "4111111111111111", "+1"
     parts += "+49 (30) 1234-5678", "4111-1111-1111-1111", "7", "(", "é", "z" * 700 + " "
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(500)]
-    docs = with_extra_columns(frame(spark, [*enumerate(texts), *ODD_ROWS]), "spans", "x").selectExpr("*", "text AS original")
+    docs = with_extra_columns(frame(spark, [*enumerate(texts), *ODD_ROWS]), "spans", "x")
+    docs = docs.selectExpr("*", "text AS original")
     return redact(find_personal_data(docs, span_model), span_model).collect()
 
 
@@ -82,7 +83,8 @@ def test_the_model_reads_format_and_context(spark, span_model):
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "ssn 078-05-1120": "ssn [NATIONAL_ID]",
     }
-    harmless = "order 2125550142", "on 2024-03-15 10:30", "code 9807915762804490 here", "1.250.000 people", "version 2.0."
+    harmless = "order 2125550142", "on 2024-03-15 10:30", "code 9807915762804490 here"
+    harmless += "1.250.000 people", "version 2.0."
     cases |= {text: text for text in harmless}
     redacted = redact(frame(spark, list(enumerate(cases))), span_model)
     assert [row.text for row in sorted(redacted.collect())] == list(cases.values())

@@ -21,14 +21,16 @@ def all_spellings(vocabulary, data):
 
     def spell(rest):
         heads = (rest[:size] for size in range(1, len(rest) + 1))
-        return [(ids[head], *tail) for head in heads if head in ids for tail in spell(rest[len(head) :])] if rest else [()]
+        spellings = [(ids[head], *tail) for head in heads if head in ids for tail in spell(rest[len(head) :])]
+        return spellings if rest else [()]
 
     return spell(data)
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.2])
 def test_spellings_are_drawn_with_their_exact_probabilities(vocabulary, alpha):
-    weights = {ids: math.exp(alpha * vocabulary.log_weights[list(ids)].sum()) for ids in all_spellings(vocabulary, b" to to")}
+    spellings = all_spellings(vocabulary, b" to to")
+    weights = {ids: math.exp(alpha * vocabulary.log_weights[list(ids)].sum()) for ids in spellings}
     drawn = Counter(map(tuple, sample(vocabulary, ["to to"] * 20_000, alpha).to_pylist()))
     assert drawn.keys() <= weights.keys() and len(weights) > 10
     assert sum(abs(drawn[ids] / 20_000 - weight / sum(weights.values())) for ids, weight in weights.items()) < 0.04

@@ -31,7 +31,7 @@ def test_the_order_is_mixed_and_is_that_of_the_files(written):
     folder, rows = written
     assert_even_and_gapless(rows, 5)
     assert abs(np.corrcoef(order_of(rows), range(len(rows)))[0, 1]) < 0.1
-    files = sorted(folder.glob("*/*/*.parquet"), key=lambda file: [int(part.split("=")[1]) for part in file.parts[-3:-1]])
+    files = sorted(folder.glob("*/*/*.parquet"), key=lambda file: [int(p.split("=")[1]) for p in file.parts[-3:-1]])
     assert [doc_id for file in files for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()] == order_of(rows)
 
 
