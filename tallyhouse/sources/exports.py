@@ -38,14 +38,18 @@ def split_exports(files: DataFrame) -> DataFrame:
 
     def element_piece(text: Column, index: Column) -> Column:
         value = F.get(F.get("variants", 0), index)
-        is_record = value.try_cast(json_values.members_type(())).isNotNull()
+        is_record = ~F.col("may_have_strays") | value.try_cast(json_values.members_type(())).isNotNull()
         record, stray = _piece(index + 1, F.lit(None), text), _piece(index + 1, F.lit("not_object"), F.to_json(value))
         return F.when(is_record, record).otherwise(stray)
 
     # As in parse_guarded, but element by element, since a whole file may not fit into one variant.
-    # The texts keep the numbers' spelling, and the variants tell an object from a string that holds one.
+    # The texts keep the numbers' spelling but lose a string's quotes. So only a file that may hold other values
+    # than objects is parsed again, into variants, which tell an object from a string that holds one.
+    lacks_brace = F.exists(F.get("texts", 0), lambda text: text.isNull() | ~text.startswith("{"))
+    quotes_brace = F.col("file_text").contains('"{') | F.col("file_text").contains(r'"\u007')
     checksum = F.xxhash64("file_text").cast("string")
     guarded = F.concat(F.lit("["), "file_text", F.lit(",["), checksum, F.lit("]]"))
+    variants = F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", json_values.STANDARD_JSON)
     is_array = (F.get(F.get("texts", 1), 0) == checksum) & F.get("texts", 0).isNotNull()
     is_json = F.expr(json_values.is_json(json_values.parse_guarded("file_text"), "file_text"))
     whole_file = _piece(F.lit(0), F.when(is_json, "not_array").otherwise("bad_json"), F.col("file_text"))
@@ -53,7 +57,8 @@ def split_exports(files: DataFrame) -> DataFrame:
     return (
         export_files(files)
         .withColumn("texts", F.from_json(guarded, "ARRAY<ARRAY<STRING>>", json_values.STANDARD_JSON))
-        .withColumn("variants", F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", json_values.STANDARD_JSON))
+        .withColumn("may_have_strays", lacks_brace | quotes_brace)
+        .withColumn("variants", F.when(F.col("may_have_strays"), variants))
         .select("file_path", "export_no", F.inline(pieces))
     )
 

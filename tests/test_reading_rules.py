@@ -2,15 +2,14 @@
 
 import json
 import random
-import re
 from dataclasses import dataclass
 
 import pytest
 
 from tallyhouse.functions.fields import FIELDS, ITEM_FIELDS, Text
 from tallyhouse.operators.normalize import with_fields, with_keys, with_times
-from tallyhouse.schemas import LINES
-from tallyhouse.sources import live
+from tallyhouse.schemas import LINES, WHOLE_FILES
+from tallyhouse.sources import exports, live
 from tests.helpers import assert_same, by_value, rows_of
 from tests.plain import ENVELOPE, Event, read_line, read_time
 
@@ -89,14 +88,24 @@ def test_live_lines(spark, writer):
 
 def test_times(spark, writer):
     spellings = ["2024-02-29", "2025-02-24 10:11", "2025-12-31T23:59:59.123456Z", "2025/02/24 10:11:12", "1740355200"]
-    spellings += ["2025-02-24T10:11+01:00", "2025-02-24 10:11:12.5-05:30"]
+    spellings += ["2025-02-24T10:11+01:00", "2025-02-24 10:11:12.5-05:30", "2025-02-24T10:11:12+19:00"]
     texts = {writer.damaged(writer.rng.choice(spellings), "0123456789-/:. TZ+", share=0.9) for _ in range(CASES)}
-    # Python also takes offsets beyond the 18 hours that any time zone has.
-    texts = [text for text in texts if not re.search(r":\d\d(\.\d+)?[+-](19|2\d):\d\d$", text)]
     found = with_times(spark.createDataFrame([(text,) for text in texts], "text STRING"), time="text")
     assert_same(found, [(text, read_time(text)) for text in texts])
 
 
+def test_a_string_that_holds_an_object_is_no_export_record(spark):
+    elements = ['{"a": 1}', '{"a": "{b}"}', '"{}"', r'"\u007B}"', r'"\u007b}"', '" {}"', "null", "[{}]", "7"]
+    files = [(f"orders_{number}.json", f"[{{}}, {element}]") for number, element in enumerate(elements)]
+    pieces = exports.split_exports(spark.createDataFrame(files, WHOLE_FILES))
+    expected = [
+        (path, position, None if isinstance(value, dict) else "not_object")
+        for path, text in files
+        for position, value in enumerate(json.loads(text), 1)
+    ]
+    assert_same(pieces.select("file_path", "position", "reason"), expected)
+
+
 def test_a_key_that_could_break_the_generated_sql_is_refused():
     with pytest.raises(ValueError, match="unsupported payload key"):
         Text(("status",)).extended("it's")
