@@ -22,9 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """Full paths that match a glob pattern."""
+    """Full paths that match a glob pattern. They are fetched from the JVM in one piece, not one by one."""
     system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def any_matching(spark: SparkSession, pattern: str) -> bool:

@@ -149,6 +149,22 @@ ORDER_DAILY_BY_DAY = TableSpec(
     dated_by="order_date",
 )
 
+ORDER_MOVES = TableSpec(
+    "order_moves",
+    (
+        column("order_id", TEXT, "The order that got a new current event"),
+        column("event_id", TEXT, "That event"),
+        column("event_time", TEXT, "When it happened, as sent"),
+        column("day", DATE, "The day that the order entered"),
+        column("amount", NUMBER, "The order's value from then on"),
+        column("vendor", TEXT, "Who sent the event"),
+        column("batch", COUNT, "The batch of the stream that brought it"),
+        column("filed_under", DATE, "The day that the order entered, the day it left, or its home day"),
+    ),
+    day_column="filing_date",
+    dated_by="filed_under",
+)
+
 ENVELOPE = tuple(RAW_EVENTS.names)
 ENVELOPE_VALUES = ENVELOPE[1:]
 
@@ -157,6 +173,11 @@ LINES = StructType([column("file_path", TEXT), column("line_no", COUNT), column(
 WHOLE_FILES = StructType([column("file_path", TEXT), column("file_text", TEXT)])
 READING_ORDER = ("file_path", "line_no")
 
+# A carrier's report that it took charge of a parcel.
+HANDOVERS = StructType(
+    [column("handover_id", COUNT), column("tracking", TEXT), column("carrier", TEXT), column("handed_at", TIME)]
+)
+
 # How rejected input is quarantined: a piece of a file, or a whole event.
 REJECTED_PIECE = "file_path STRING, position BIGINT, reason STRING, text STRING"
 REJECTED_EVENT = ", ".join(f"{name} STRING" for name in (*ENVELOPE, "reason"))

@@ -9,19 +9,15 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem
 from tallyhouse.operators.picking import last_per_key
-from tallyhouse.schemas import TableSpec
-from tallyhouse.sinks.day_table import day_writer, with_day
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 class BatchTable:
-    """An append-only table. Given a :class:`TableSpec`, each batch is divided by day as well."""
+    """An append-only table."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableSpec | StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
-        self.spec = layout if isinstance(layout, TableSpec) else None
-        schema = layout.schema if self.spec else layout
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def folder(self, batch: int | str) -> str:
@@ -35,17 +31,15 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the content of ``batch``. Columns that the table doesn't declare are left out."""
-        rows = rows.select(*self.schema.names)
-        writer = day_writer(with_day(rows, self.spec), self.spec) if self.spec else rows.write
-        writer.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.folder(batch))
+        rows.select(*self.schema.names).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.folder(batch))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All complete batches, or the table as it was ``before`` a batch began."""
-        return self.read_batches(self._batches_before(before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_batches(self.batches()).drop("batch")
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the last of those batches."""
-        return self.read_batches(self._batches_before(before)[-1:]).drop("batch")
+    def read_latest(self) -> DataFrame:
+        """The rows of the last complete batch."""
+        return self.read_batches(self.batches()[-1:]).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of ``batches``, each with its number in ``batch``."""
@@ -54,9 +48,6 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, batches)).select(*self.schema.names, "batch")
 
-    def _batches_before(self, batch: int | None) -> list[int]:
-        return [at for at in self.batches() if batch is None or at < batch]
-
 
 class KeyedTable:
     """A table with one current row per ``key``, for consecutive batches that each change a small part.
@@ -75,17 +66,17 @@ class KeyedTable:
         """Insert or replace ``rows``, which have each key once."""
         rows = rows.select(*self._versions.schema.names)
         if batch and batch % self.snapshot_every == 0:
-            earlier = self._since_snapshot([at for at in self._versions.batches() if at < batch])
+            earlier = self._since_snapshot(batch - 1)
             rows = self._current(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
         self._versions.write(rows, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._since_snapshot(self._versions.batches()))
+        return self._current(self._since_snapshot(max(self._versions.batches(), default=-1)))
 
-    def _since_snapshot(self, batches: Sequence[int]) -> DataFrame:
-        snapshot = max((at for at in batches if at % self.snapshot_every == 0), default=0)
-        return self._versions.read_batches([at for at in batches if at >= snapshot])
+    def _since_snapshot(self, last: int) -> DataFrame:
+        snapshot = max(last - last % self.snapshot_every, 0)
+        return self._versions.read_batches(range(snapshot, last + 1))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.key, ["batch"]).select(*self._versions.schema.names)

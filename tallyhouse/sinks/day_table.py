@@ -114,20 +114,15 @@ class DayTable:
 
     def read(self, days: Collection[str | date] | None = None) -> DataFrame:
         """The declared columns, of all days or only of ``days``. A missing table has no rows."""
-        rows = self.read_with_day()
-        if days is not None:
-            rows = rows.where(on_days(self.spec.day_column, days))
-        return rows.drop(self.spec.day_column)
+        return self.read_with_day(days).drop(self.spec.day_column)
 
-    def read_with_day(self) -> DataFrame:
-        """All rows, with the day column after the declared ones."""
-        if not filesystem.exists(self.spark, self.path):
-            return self._no_rows()
-        rows = self._read_folder(self.path)
+    def read_with_day(self, days: Collection[str | date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the day column after the declared ones. Other days' files aren't even listed."""
+        reader, folders = self.spark.read.schema(self._schema).option("basePath", self.path), self._folders(days)
+        rows = reader.parquet(*folders) if folders else self._no_rows()
         if pending := self._pending():
-            replacement = self._read_folder(f"{self.path}/{pending.stage}")
-            rows = rows.where(~on_days(self.spec.day_column, pending.days)).unionByName(replacement)
-        return rows
+            rows = rows.where(~on_days(self.spec.day_column, pending.days)).unionByName(self._read_stage(pending))
+        return rows if days is None else rows.where(on_days(self.spec.day_column, days))
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``. Only the days that hold one are read beyond the key columns."""
@@ -223,7 +218,7 @@ class DayTable:
         pending = self._pending()
         if pending is None:
             return
-        replacement = self._read_folder(f"{self.path}/{pending.stage}")
+        replacement = self._read_stage(pending)
         writer = day_writer(replacement, self.spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         emptying = [partial(self._empty_day, day) for day in pending.emptied]
         concurrently(self.spark, partial(writer.parquet, self.path), *emptying)
@@ -236,8 +231,14 @@ class DayTable:
             # No note, or one that was cut short before any day had been touched.
             return None
 
-    def _read_folder(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(path)
+    def _folders(self, days: Collection[str | date] | None) -> list[str]:
+        if days is None:
+            return [self.path] if filesystem.exists(self.spark, self.path) else []
+        stored = {path.rpartition("=")[2] for path in filesystem.matching(self.spark, self._day_folder("*"))}
+        return [self._day_folder(day) for day in sorted(stored.intersection(map(str, days)))]
+
+    def _read_stage(self, pending: _Pending) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{pending.stage}")
 
     def _empty_day(self, day: str) -> None:
         if filesystem.exists(self.spark, self._day_folder(day)):

@@ -18,7 +18,7 @@ from tallyhouse.operators.normalize import is_sound, with_times
 from tallyhouse.schemas import ENVELOPE, LINES, MONEY_FACTS, READING_ORDER, REJECTED_PIECE
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import concurrently
-from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.sinks.batch_table import BatchTable, KeyedTable
 from tallyhouse.sinks.day_table import DayTable, distinct_days
 from tallyhouse.sinks.tables import quarantine_path
 from tallyhouse.sources import live
@@ -143,42 +143,40 @@ class MoneyFacts(StreamJob):
 class DriftAlerts(StreamJob):
     """Alert once for each payload key that ``stored_events`` never had for that vendor and event type."""
 
+    output_mode = "update"
     key = (*FEED, "payload_key")
 
     def __init__(self, spark: SparkSession, folder: str, stored_events: DataFrame):
         super().__init__(spark, folder)
         self.known = materialize(payload_keys(stored_events).select(*self.key).distinct(), "known-keys")
-        key_columns = ", ".join(f"{name} STRING" for name in self.key)
-        self.alerts = BatchTable(spark, f"{folder}/alerts", f"{key_columns}, first_file STRING, first_line BIGINT")
-        self.sightings = BatchTable(spark, f"{folder}/sightings", f"{key_columns}, lines BIGINT")
+        alert = ", ".join(f"{name} STRING" for name in (*self.key, "first_file")) + ", first_line BIGINT"
+        self.alerts = BatchTable(spark, f"{folder}/alerts", alert)
+        self.sightings = KeyedTable(spark, f"{folder}/sightings", f"{alert}, lines BIGINT", self.key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return payload_keys(live.event_lines(stream, (*FEED, "payload"))).select(*self.key, *READING_ORDER)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        per_file = rows.groupBy(*self.key, "file_path").agg(
-            F.min("line_no").alias("first_line"), F.count("*").alias("lines")
-        )
-        unfamiliar = (
-            lookup(per_file, self.known, self.key, "left_anti")
+        first = F.min(F.struct(*READING_ORDER))
+        return (
+            payload_keys(live.event_lines(stream, (*FEED, "payload")))
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*self.key)
             .agg(
-                F.min("file_path").alias("first_file"),
-                F.min_by("first_line", "file_path").alias("first_line"),
-                F.sum("lines").alias("lines"),
+                first["file_path"].alias("first_file"),
+                first["line_no"].alias("first_line"),
+                F.count("*").alias("lines"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
-        with staged(unfamiliar, "sightings") as sighted:
-            not_yet_alerted = lookup(sighted, self.alerts.read(before=batch), self.key, "left_anti")
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        with staged(lookup(rows, self.known, self.key, "left_anti"), "sightings") as unfamiliar:
             concurrently(
                 self.spark,
-                partial(self.alerts.write, not_yet_alerted, batch),
-                partial(self.sightings.write, sighted, batch),
+                partial(self.alerts.write, unfamiliar.where("is_new"), batch),
+                partial(self.sightings.upsert, unfamiliar, batch),
             )
 
     def read(self) -> DataFrame:
-        counts = self.sightings.read().groupBy(*self.key).agg(F.sum("lines").alias("lines"))
-        return lookup(self.alerts.read(), counts, self.key)
+        return self.sightings.read()
 
 
 def _first_lines(lines: DataFrame, reason: str) -> DataFrame:

@@ -7,11 +7,11 @@ from tallyhouse.analytics.health import METRICS, metric_lines
 from tallyhouse.analytics.revenue import order_daily
 from tallyhouse.functions.money import total
 from tallyhouse.functions.vocabulary import has_kind
-from tallyhouse.operators.facts import current_order_events, order_event_rank, resolve_for, routed_to
+from tallyhouse.operators.facts import order_event_rank, routed_to
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.normalize import sound
 from tallyhouse.operators.picking import last_per_key
-from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, ORDER_DAILY_BY_DAY
+from tallyhouse.schemas import CORE_FACTS, FACT_ORDERS, ORDER_DAILY_BY_DAY, ORDER_MOVES
 from tallyhouse.scratch import staged
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.day_table import DayTable, distinct_days, on_days
@@ -21,51 +21,54 @@ from tallyhouse.streaming.job import StreamJob
 class OrderDaily(StreamJob):
     """Exact orders and revenue per day and vendor, although an update moves its order to another day.
 
-    The log holds every event that became an order's current one, with the event that it displaced.
-    After each batch, the days that orders entered or left are summed anew from it.
+    The state store holds each order's current event and its home day, the one it was first seen on. A new current
+    event is logged under the day that the order enters, the day it leaves and its home day. So a batch learns what
+    its orders leave from their home days alone, and sums a touched day anew from that day's folder alone.
     """
 
-    move_columns = """order_id STRING, event_id STRING, event_time STRING, day DATE, amount DOUBLE, vendor STRING,
-                      displaced_id STRING, displaced_day DATE"""
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.daily = DayTable.inside(spark, folder, ORDER_DAILY_BY_DAY)
-        self.moves = BatchTable(spark, f"{folder}/order_moves", self.move_columns)
+        self.log = DayTable.inside(spark, folder, ORDER_MOVES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return resolve_for(routed_to(stream, FACT_ORDERS), FACT_ORDERS).drop("payload")
+        event = F.struct("event_id", "event_time", "day", "amount", "vendor")
+        return (
+            sound(routed_to(stream, FACT_ORDERS), "order_id", "amount")
+            .withColumns({"day": F.to_date("occurred_at"), "batch_time": F.current_timestamp()})
+            .groupBy("order_id")
+            .agg(
+                F.max_by(event, order_event_rank()).alias("current"),
+                F.min(F.struct("batch_time", "day"))["day"].alias("home_day"),
+            )
+            .select("order_id", "home_day", "current.*")
+        )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with staged(current_order_events(rows), "newest") as newest:
-            self.moves.write(_displacing(newest, self.moves.read(before=batch)), batch)
-
-        moved = self.moves.read_batches([batch])
-        left = moved.where("displaced_id IS NOT NULL").select("displaced_day")
-        days = distinct_days(moved.select("day").union(left), "day")
-        log = self.moves.read()
-        displaced = log.where(on_days("displaced_day", days)).select(F.col("displaced_id").alias("event_id"))
-        current = log.where(on_days("day", days)).join(displaced, "event_id", "left_anti")
+        with staged(rows, "orders") as orders, staged(self._moves(orders, batch), "moves") as moves:
+            days = distinct_days(moves, F.explode("days"))
+            filed = moves.withColumn("filed_under", F.explode(F.array_union("days", F.array("home_day"))))
+            # A repeated batch logs its moves again, which is harmless: only one per order is ever counted.
+            self.log.append(filed.select(*ORDER_MOVES.names))
+        current = last_per_key(self.log.read(days), ["order_id"], ["batch"]).where(on_days("day", days))
         self.daily.replace_days(order_daily(current.withColumn("event_time", F.col("day"))), days)
 
     def read(self) -> DataFrame:
         return self.daily.read()
 
-
-def _displacing(newest: DataFrame, log: DataFrame) -> DataFrame:
-    """Those of a batch's ``newest`` events that beat their order's current one, or have none to beat."""
-    earlier = lookup(log, newest, ["order_id"], "left_semi")
-    held = last_per_key(earlier, ["order_id"], [order_event_rank()]).select(
-        "order_id",
-        order_event_rank().alias("to_beat"),
-        F.col("event_id").alias("displaced_id"),
-        F.col("day").alias("displaced_day"),
-    )
-    return (
-        lookup(newest, held, ["order_id"])
-        .where(F.isnull("to_beat") | (order_event_rank() > F.col("to_beat")))
-        .withColumn("day", F.to_date("occurred_at"))
-    )
+    def _moves(self, orders: DataFrame, batch: int) -> DataFrame:
+        """Those ``orders`` whose current event is new in this batch, with the ``days`` that they enter and leave."""
+        earlier = self.log.read(distinct_days(orders, "home_day")).where(F.col("batch") < batch)
+        state = F.struct(order_event_rank().alias("rank"), "day")
+        before = earlier.groupBy("order_id").agg(F.max_by(state, "batch").alias("before"))
+        return (
+            lookup(orders, before, ["order_id"])
+            .where(F.isnull("before") | (order_event_rank() > F.col("before.rank")))
+            .withColumn("days", F.array("day", F.nvl2("before", "before.day", "day")))
+            .withColumn("batch", F.lit(batch).cast("long"))
+        )
 
 
 class QualityReport(StreamJob):

@@ -38,6 +38,12 @@ def test_days_are_folders_of_clustered_and_described_rows(table, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in final_plan(table.read(["2025-01-02"]))
 
 
+def test_reading_some_days_lists_no_others(table):
+    some = table.read([SECOND.date(), "2025-01-09"])
+    assert {path.split("/")[-2] for path in some.inputFiles()} == {"event_date=2025-01-02"}
+    assert_same(some, STORED[3:])
+
+
 def test_rows_of_another_schema_are_refused(table, orders):
     rows = orders(CHANGES)
     retyped = rows.withColumn("amount", rows.amount.cast("string"))
@@ -102,7 +108,7 @@ def test_a_repeated_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tm
         table.write(spark.range(batch, batch + 1), batch)
     (tmp_path / "batch=2" / "_SUCCESS").unlink()
     assert_same(table.read(), [(0,), (1,)])
-    assert_same(table.read(before=1), [(0,)])
+    assert_same(table.read_latest(), [(1,)])
 
 
 def test_keyed_table_reads_no_further_back_than_its_snapshot(spark, tmp_path):

@@ -96,6 +96,7 @@ def test_drift_alerts(spark, two_runs):
     job = two_runs(DriftAlerts, [line_text(first)], [line_text(second)], stored)
     alerts = job.read().selectExpr("payload_key", "right(first_file, 7)", "lines")
     assert_same(alerts, [("fee", "1.jsonl", 2), ("tip", "2.jsonl", 1)])
+    assert_same(job.alerts.read_batches([0, 1]).select("payload_key", "batch"), [("fee", 0), ("tip", 1)])
 
 
 def test_current_orders(spark, two_runs):
@@ -120,11 +121,13 @@ def test_a_file_that_arrives_out_of_order(spark, tmp_path):
     assert_same(dedup.diverted.read().selectExpr("right(file_path, 7)", "reason"), [("a.jsonl", "out_of_order")])
 
 
-def test_order_daily_takes_an_order_off_its_old_day(two_runs, tmp_path):
+def test_order_daily_takes_an_order_off_its_old_day_and_reads_no_other(two_runs, tmp_path):
     folder, before = tmp_path / "job" / "order_daily_by_day", {}
 
     def stop(job, stream):
         before.update(data_files(folder))
+        (untouched,) = data_files(folder.parent / "order_moves")["2025-02-24"]
+        untouched.write_text("corrupted for the test, so that reading it fails")
         stop_after_writing(job, stream)
 
     job = two_runs(OrderDaily, [CREATED, OTHER], [UPDATED], stop=stop)
