@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import customers, fulfilment, orders, products
+from tallyhouse.analytics import custody, customers, fulfilment, orders, products
 from tallyhouse.jobs import derived
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources import tables
@@ -54,6 +54,16 @@ def parcel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.build_parcels(events, stored_orders, new_folder(spark, "warehouse"))
 
 
+def parcel_custody_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's stretches with one carrier after another, from the carriers' reports."""
+    return custody.custody_legs(tables.carrier_handovers(spark, data_dir))
+
+
+def shipment_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment event with the carrier that had its parcel at the time."""
+    return custody.shipment_carriers(tables.raw_events(spark, data_dir), tables.carrier_handovers(spark, data_dir))
+
+
 def line_items_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of the items of all orders and refunds."""
     return derived.build_table("line_items", tables.raw_events(spark, data_dir), new_folder(spark, "warehouse"))

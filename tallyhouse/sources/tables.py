@@ -45,6 +45,11 @@ def fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.quotes(fx_lines(spark, data_dir))
 
 
+def carrier_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers' reports of taking charge of a parcel."""
+    return read_table(spark, data_dir, "carrier_handovers", schemas.HANDOVERS)
+
+
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact as an earlier load left it."""
     return _fact(spark, data_dir, "wh_orders", schemas.FACT_ORDERS)
