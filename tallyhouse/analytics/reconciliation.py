@@ -122,6 +122,11 @@ def reused_transactions(events: DataFrame) -> DataFrame:
     )
 
 
+def paid_without_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The successful payments whose order id is that of no real order."""
+    return payments.where(is_success("status")).join(orders.where(has_known_order()), "order_id", "left_anti")
+
+
 def link_orphans(orders: DataFrame, payments: DataFrame, within_hours: int = 24) -> DataFrame:
     """For each payment without a real order, the unpaid orders of its vendor and amount shortly before it.
 
@@ -141,8 +146,8 @@ def link_orphans(orders: DataFrame, payments: DataFrame, within_hours: int = 24)
     range_start = F.col("event_time") - duration(hours=within_hours)
     ends = F.explode(F.create_map(F.lit(opens), range_start, F.lit(closes), "event_time")).alias("step", "moment")
     ranges = (
-        paid.where(is_comparable)
-        .join(real_orders, "order_id", "left_anti")
+        paid_without_order(orders, payments)
+        .where(is_comparable)
         .select("vendor", "amount", ends, F.col("event_id").alias("id"), F.lit(0).alias("orders"))
     )
 

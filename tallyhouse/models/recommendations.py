@@ -96,8 +96,8 @@ def _offers(purchases: DataFrame, products: DataFrame, places: int) -> DataFrame
         ["fewer_buyers", "sku"],
         {"place": RowNumber(), "family_buyers": SumOfKey("buyers")},
     )
-    counts = lookup(purchases, products, ["sku"]).withColumn("family", on_both_charts).groupBy("email", "family").count()
-    owned = materialize(counts, "owned")
+    charted = lookup(purchases, products, ["sku"]).withColumn("family", on_both_charts)
+    owned = materialize(charted.groupBy("email", "family").count(), "owned")
     everything = owned.where("family IS NULL").select("email", F.col("count").alias("all_owned"))
     taste = F.when(F.isnull("family"), 0).otherwise(F.col("count") / F.col("all_owned"))
     first, depth = F.col("first_place"), F.col("count") + places

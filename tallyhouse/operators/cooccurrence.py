@@ -91,12 +91,14 @@ def _solve(groups: DataFrame, degrees: DataFrame, damping: float, tolerance: flo
             state = materialize(applied.drop("received"), "scores")
             release(*tables)
             tables, last_size = [state], size
-            error, size, curve = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(pushed * scaled)).first()
+            measures = F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(pushed * scaled)
+            error, size, curve = state.agg(*measures).first()
             if (error or 0) <= tolerance:
                 return state.select("node", (F.col("solution") * degree).alias("multiple"))
             carry = size / last_size
             step = size / (curve - carry * size / step)
-            direction, pushed_direction = scaled + carry * F.col("direction"), pushed + carry * F.col("pushed_direction")
+            direction = scaled + carry * F.col("direction")
+            pushed_direction = pushed + carry * F.col("pushed_direction")
             moved = {"solution": F.col("solution") + step * direction, "residual": residual - step * pushed_direction}
             state = state.withColumns(moved | {"direction": direction, "pushed_direction": pushed_direction})
 

@@ -53,7 +53,8 @@ def test_a_checkout_run_survives_a_pause_of_exactly_half_an_hour(facts):
 
 def test_an_orphan_looks_back_exactly_one_day(facts):
     placed = {"early": at(hours=-24, microseconds=-1), "edge": at(hours=-24), "same": MONDAY, "late": at(seconds=1)}
-    orders, payments, _ = facts([order(*pair) for pair in placed.items()], [money("p", "?"), money("q", "?", amount=1.0)])
+    orphans = [money("p", "?"), money("q", "?", amount=1.0)]
+    orders, payments, _ = facts([order(*pair) for pair in placed.items()], orphans)
     assert_same(reconciliation.link_orphans(orders, payments), [("p", 2, "same", 0), ("q", 0, None, None)])
 
 
@@ -135,4 +136,5 @@ def test_the_audit_sample_takes_the_smallest_hashes_of_each_feed(spark):
 def test_far_offsets_and_infinite_numbers(spark):
     times = {"2025-01-02T00:00:00+19:00": at(days=366, hours=5), "2024-12-31 23:30-23:59": datetime(2025, 1, 1, 23, 29)}
     rows = [(*event(text, None, text)[:4], '{"totalAmount": -1e999, "amount": 5}', None) for text in times]
-    assert_same(resolve(events_frame(spark, *rows), "amount").select("occurred_at", "amount"), [(t, 5.0) for t in times.values()])
+    resolved = resolve(events_frame(spark, *rows), "amount")
+    assert_same(resolved.select("occurred_at", "amount"), [(t, 5.0) for t in times.values()])
