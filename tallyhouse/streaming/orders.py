@@ -114,5 +114,5 @@ class ShipmentTracker(AggregateJob):
     def current_rows(cls, spark: SparkSession, folder: str) -> DataFrame:
         """A parcel stalls as *other* parcels' events move the clock on, so that is worked out on reading."""
         parcels = super().current_rows(spark, folder)
-        quiet_since = parcels.select(F.max("last_seen_at")).scalar() - duration(hours=self.quiet_hours)
+        quiet_since = parcels.select(F.max("last_seen_at")).scalar() - duration(hours=cls.quiet_hours)
         return parcels.withColumn("stalled", (F.col("stage") != DELIVERED) & (F.col("last_seen_at") < quiet_since))
