@@ -106,4 +106,5 @@ def _with_check_number(kind: Column, value: Column) -> Column:
     numbers = F.sequence(F.lit(0), F.pow(10, width).cast("int") - 1)
     tries = F.transform(numbers, lambda n: F.replace(value, F.lit("?"), F.lpad(n.cast("string"), width, "0")))
     fitting = F.filter(tries, lambda tried: passes_check(kind, tried))
-    return F.when(value.contains("?"), F.get(fitting, 0)).otherwise(value)
+    # A look-alike may have too many digits for any check number to fit.
+    return F.coalesce(F.when(value.contains("?"), F.get(fitting, 0)), F.translate(value, "?", "0"))
