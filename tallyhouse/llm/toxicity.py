@@ -80,8 +80,9 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Null labels and ids are ignored, and repeated rows count once. Unless both labels occur, the model gives
-    every text the same score: near 1 if all examples are toxic, and otherwise near 0.
+    Null labels and ids are ignored. A label gives one example however many rows have its id: the text that sorts
+    last. Unless both labels occur, the model gives every text the same score: near 1 if all examples are toxic,
+    and otherwise near 0.
     """
     with staged(_sample(docs, labels, training.max_examples), "labelled") as examples:
         counts = dict(examples.groupBy("label").count().collect())
@@ -123,7 +124,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
         for label in (0, 1)
     )
     texts = docs.select("doc_id", whole_text("text").alias("text"))
-    return texts.join(F.broadcast(union_all(*drawn)), "doc_id").distinct()
+    labelled = texts.join(F.broadcast(union_all(*drawn)), "doc_id")
+    return labelled.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text"))
 
 
 def _telling_terms(examples: DataFrame, totals: dict[int, int], max_terms: int) -> tuple[pa.Array, np.ndarray]:

@@ -65,6 +65,21 @@ def test_without_labels_nothing_is_toxic(spark):
     assert max(scores(spark, untrained, "vile", None)) < 0.001
 
 
+def test_an_id_shared_by_many_texts_does_not_swell_the_sample(spark, monkeypatch):
+    fit, sizes = toxicity.fit_lasso, []
+
+    def measured_fit(cells, labels, weights, penalties):
+        sizes.append(len(labels))
+        return fit(cells, labels, weights, penalties)
+
+    monkeypatch.setattr(toxicity, "fit_lasso", measured_fit)
+    labels = frame(spark, [(0, 0), (1, 0), (2, 1), (3, 1)], LABELS)
+    for texts in (1, 500):
+        rows = [(0, f"calm {prose(5, n)}") for n in range(texts)] + [(1, "calm"), (2, "vile"), (3, "so vile")]
+        toxicity.train(frame(spark, rows), labels)
+    assert sizes[0] == sizes[1]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = dict(read_rows(folder, "labels", "doc_id", "toxic"))
