@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import distinct_pairs, flat_bytes, lists_by_row, ranges, slice_udf, slices
 from tallyhouse.llm.columns import spare_name, whole_text, with_fields
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, release
 
 WINDOW_WORDS = 10
 # The tables for this much benchmark text take about ten times its size.
@@ -47,16 +47,19 @@ def find_contamination(
     each and as sorted strings. Items without words match nothing; one without an id matches but isn't listed.
 
     The benchmark's size is measured, and about ``max_pass_bytes`` of it go to the executors at a time. A larger
-    one takes several passes over the documents, with the same result. Documents are never shuffled.
+    one takes several passes over the documents, with the same result. Each pass frees the copy of the documents
+    that the one before it wrote. Documents are never shuffled.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
     passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / max_pass_bytes))
-    found = spare_name(docs, "found")
+    found, earlier = spare_name(docs, "found"), ()
     for number in range(passes):
         share = items.where((F.col("text") != "") & (F.pmod(F.xxhash64("item_id", "text"), passes) == number))
         result = slice_udf(WindowSearch(share.toArrow(), window_words).find, _FOUND)(whole_text(text))
         if number:
             docs, result = materialize(docs, "searched"), _united(F.col(found), result)
+            release(*earlier)
+            earlier = (docs,)
         docs = docs.withColumn(found, result)
     return with_fields(docs, F.col(found)).drop(found).withColumn("contaminated", F.size("hit_words") > 0)
 

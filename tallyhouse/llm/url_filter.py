@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.boosting import BoostedTrees, fit_trees
 from tallyhouse.llm.columns import ascii_lower, let, spare_name, whole_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, release
 
 MAX_EXAMPLES = 50_000
 # A suffix's share of blocked URLs is drawn towards the overall share, as if by this many more URLs.
@@ -52,7 +52,9 @@ def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> UrlModel:
 
     sample = urls.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
     examples = _with_features(sample, F.col("url"), suffixes, share, "features")
-    return UrlModel(fit_trees(examples, trees=12, depth=4, step=0.4), suffixes, share)
+    trees = fit_trees(examples, trees=12, depth=4, step=0.4)
+    release(urls)
+    return UrlModel(trees, suffixes, share)
 
 
 def filter_urls(

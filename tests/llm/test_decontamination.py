@@ -6,8 +6,10 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
+from tallyhouse import filesystem
 from tallyhouse.llm import queries
 from tallyhouse.llm.decontamination import WindowSearch, find_contamination
+from tallyhouse.scratch import shared_root
 from tests.helpers import assert_same
 from tests.llm.corpus import ODD_ROWS, frame, plan_of, prose, read_rows, with_extra_columns
 
@@ -81,3 +83,14 @@ def test_the_given_documents(spark, corpus_dir):
     assert_same(overlap, expected)
     assert any(row[-1] for row in expected)
     assert "Exchange" not in plan_of(overlap) and plan_of(overlap).count("ArrowEvalPython") == 1
+
+
+def test_many_passes_leave_one_copy_of_the_documents(spark):
+    def copies():
+        return len(filesystem.matching(spark, f"{shared_root(spark)}/tallyhouse/searched-*"))
+
+    before, texts = copies(), [prose(12, seed) for seed in range(4)]
+    benchmark = frame(spark, list(enumerate(texts))).toDF("item_id", "text")
+    found = find_contamination(frame(spark, [(1, " ".join(texts))]), benchmark, max_pass_bytes=80)
+    assert found.first().item_ids == ["0", "1", "2", "3"]
+    assert copies() == before + 1
