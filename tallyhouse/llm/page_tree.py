@@ -79,6 +79,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     builder.close()
     builder.end_block()
     elements = builder.elements
+    _reprieve_layout(elements)
     for element in elements:
         element.is_furniture |= elements[element.parent].is_furniture
 
@@ -159,6 +160,17 @@ class _TreeBuilder(HTMLParser):
                 self.elements[position].is_furniture = False
 
 
+def _reprieve_layout(elements: list[Element]) -> None:
+    """A ``div`` around the article with the page's only headline is layout, even if named "content-sidebar-wrap"."""
+    headlines = [element for element in elements if element.tag == "h1"]
+    position, is_around_article = headlines[0].parent if len(headlines) == 1 else 0, False
+    while position:
+        element = elements[position]
+        if is_around_article and element.tag == "div":
+            element.is_furniture = False
+        position, is_around_article = element.parent, is_around_article or element.is_article
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS or not attributes:
         return tag in FURNITURE_TAGS

@@ -69,3 +69,11 @@ def test_every_given_page_gives_its_article_element(spark, corpus_dir):
     result = queries.page_texts(spark, corpus_dir)
     assert_same(result, expected)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
+
+
+def test_a_wrapper_named_after_furniture_does_not_hide_the_article():
+    story = "The ferry left at dawn, as it always had, and came back at noon."
+    teaser = "<div class='sidebar'><article><h2>Also</h2><p>Cheap, cheerful, and close to home.</p></article></div>"
+    page = f"<div class='content-sidebar-wrap'><article><h1>Ferry</h1><p>{story}</p></article>{teaser}</div>"
+    assert main_text(page) == f"Ferry\n{story}"
+    assert main_text(teaser) == ""
