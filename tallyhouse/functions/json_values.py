@@ -16,6 +16,25 @@ EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 _LONG_INTEGER = r"^-?\d{19,}\z"
 _NUMERIC_TEXT = r"^-?0*\d{1,308}(?:\.\d+)?\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def with_exact_integers(text: str) -> str:
+    """The JSON ``text``, spelt so that :func:`as_text` is right about numbers of any length.
+
+    A variant rounds an integer of over 38 digits, so those are quoted. It also forgets the ``.0`` of a number too
+    long for a ``BIGINT``, so those get an exponent. Text that isn't JSON doesn't become JSON.
+    """
+    quoted = _respelt(text, r"-?[1-9]\d{38,}+", '"$2"')
+    exact = _respelt(quoted, r"-?[1-9]\d{18,}+\.0++", "$2e0")
+    return f"IF({text} RLIKE '[0-9]{{19}}', {exact}, {text})"
+
+
+def _respelt(text: str, number: str, spelling: str) -> str:
+    """Each match goes on from the last and skips whole strings and other numbers, so nothing inside those changes."""
+    value = rf"{number}(?=\s*+[,\]}}])"
+    skipped = rf'(?:{_STRING}|[^"\d-]++|(?!{value})[\d.eE+-]++)*+'
+    return rf"regexp_replace({text}, r'\G({skipped})({value})', '$1{spelling}')"
 
 
 def parse_guarded(text: str) -> str:

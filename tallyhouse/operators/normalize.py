@@ -44,8 +44,9 @@ def with_fields(rows: DataFrame, *names: str, **custom: Field) -> DataFrame:
     choices = {name: F.expr(field.choose("_members")) for name, field in fields.items()}
     typed = {name: F.expr(f"IF(is_object, {field.convert(name)}, NULL)") for name, field in fields.items()}
     # Each step becomes a generated method of its own. Together they can be too long for the JVM to compile.
-    chosen = compute_once(with_members(rows, "payload", keys), is_object=F.isnotnull("_members"), **choices)
-    return compute_once(chosen.drop("_members"), **typed)
+    exact = compute_once(rows, _exact=F.expr(json_values.with_exact_integers("payload")))
+    chosen = compute_once(with_members(exact, "_exact", keys), is_object=F.isnotnull("_members"), **choices)
+    return compute_once(chosen.drop("_exact", "_members"), **typed)
 
 
 def with_keys(rows: DataFrame) -> DataFrame:

@@ -65,6 +65,8 @@ PAYLOADS = [
     '{"order": false}',
     '{"order": "12.0", "status": "false", "reason": "[]", "method": "null", "ccy": "0"}',
     '{"order": 123456789012345678901234, "status": 7, "reason": true, "method": 1.5, "ccy": {"a": 1}}',
+    '{"order_id": 1234567890123456789012345678901234567890, "status": 1000000000000000000.0}',
+    '{"order_id": 1000000000000000000.0, "reason": -1234567890123456789012345678901234567890}',
     '{"order_id": "", "amount_paid": 9, "payment_state": "Success"}',
     '{"totalAmount": 0, "amount": 5}',
     '{"totalAmount": "0", "amount": 5}',

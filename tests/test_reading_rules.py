@@ -68,6 +68,18 @@ def test_payload_fields(spark, writer):
     assert_same(keys, [(e.payload, sorted(e.body)) for e in events if e.is_object])
 
 
+def test_very_long_numbers_are_read_as_they_were_spelt(spark, writer):
+    integers = [sign + "1234567890123456789012345678901234567890"[:n] for sign in ("", "-") for n in (19, 38, 39, 40)]
+    numbers = [integer + ending for integer in integers for ending in ("", ".0", ".000", ".5", "e0")]
+    values = numbers + ["0." + "1" * 40, *(json.dumps(f'\\", [{number}]') for number in numbers)]
+    texts = [writer.members(zip(("order_id", "status"), writer.rng.choices(values, k=2))) for _ in range(CASES)]
+    texts = [*map(writer.damaged, texts), *(writer.members([("amount", value)]) for value in values)]
+    texts.append(writer.members([("notes", json.dumps(["a\n", 1] * 50_000)), ("order_id", integers[3])]))
+    events = [Event(payload=text) for text in texts]
+    found = with_fields(spark.createDataFrame(zip(texts), "payload STRING"), "order_id", "status", "amount")
+    assert_same(found, [(e.payload, e.is_object, e.order_id, e.status, e.amount) for e in events])
+
+
 def test_live_lines(spark, writer):
     def line_text():
         usual = {key: writer.object(INNER_KEYS, 1) if key == "payload" else '"text"' for key in ENVELOPE}
