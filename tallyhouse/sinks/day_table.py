@@ -38,6 +38,14 @@ class MissingTable(FileNotFoundError):
     """A job's source table doesn't exist."""
 
 
+class _Stage(NamedTuple):
+    """New contents that lie in ``folder``: the ``days`` that they fall on, and their number of ``rows``."""
+
+    folder: str
+    days: set[str]
+    rows: int
+
+
 class _Pending(NamedTuple):
     """A replacement of ``days`` by the rows in the folder ``stage``, which has none for the ``emptied`` days."""
 
@@ -134,9 +142,8 @@ class DayTable:
         """Replace the whole table. The old rows are given up only once the new ones have been written."""
         if not self.exists():
             return self.append(rows)
-        with staged(rows, "replacement") as written:
-            days = self.read_with_day().select(self.spec.day_column).union(written.select(self.spec.day()))
-            self.replace_days(written, distinct_days(days, self.spec.day_column))
+        stage = self._write_stage(rows)
+        self._swap_in(stage, stage.days.union(distinct_days(self.read_with_day(), self.spec.day_column)))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without looking at what is stored."""
@@ -195,23 +202,12 @@ class DayTable:
         """
         if not days:
             return
-        self.finish_pending()
-        stage = f"_staged/{uuid.uuid4().hex}"
-        seen = Observation()
-        filled = F.collect_set(day_name(F.col(self.spec.day_column)))
-        observed = with_day(rows, self.spec).observe(seen, filled.alias("days"), F.count("*").alias("rows"))
-        observed.write.parquet(f"{self.path}/{stage}")
-        written = seen.get
-        if strays := set(written["days"]) - set(days):
+        stage = self._write_stage(rows)
+        if strays := stage.days - set(days):
             raise ValueError(f"rows of {sorted(strays)} lie outside the days to replace in {self.path}")
-        if expected_rows not in (None, written["rows"]):
-            raise ValueError(f"expected {expected_rows} rows for {self.path}, but got {written['rows']}")
-
-        emptied = sorted(set(days) - set(written["days"]))
-        filesystem.write_text(self.spark, self._note_path, json.dumps(_Pending(stage, sorted(days), emptied)._asdict()))
-        self.finish_pending()
-        system, own_stage = filesystem.locate(self.spark, f"{self.path}/{stage}")
-        system.delete(own_stage, True)
+        if expected_rows not in (None, stage.rows):
+            raise ValueError(f"expected {expected_rows} rows for {self.path}, but got {stage.rows}")
+        self._swap_in(stage, set(days))
 
     def finish_pending(self) -> None:
         """Complete a replacement that was staged but not finished. Every change to the table starts with this."""
@@ -224,6 +220,22 @@ class DayTable:
         concurrently(self.spark, partial(writer.parquet, self.path), *emptying)
         filesystem.write_text(self.spark, self._note_path, "")
 
+    def _write_stage(self, rows: DataFrame) -> _Stage:
+        self.finish_pending()
+        folder, seen = f"_staged/{uuid.uuid4().hex}", Observation()
+        filled = F.collect_set(day_name(F.col(self.spec.day_column)))
+        observed = with_day(rows, self.spec).observe(seen, filled.alias("days"), F.count("*").alias("rows"))
+        observed.write.parquet(f"{self.path}/{folder}")
+        written = seen.get
+        return _Stage(folder, set(written["days"]), written["rows"])
+
+    def _swap_in(self, stage: _Stage, days: set[str]) -> None:
+        pending = _Pending(stage.folder, sorted(days), emptied=sorted(days - stage.days))
+        filesystem.write_text(self.spark, self._note_path, json.dumps(pending._asdict()))
+        self.finish_pending()
+        system, own_stage = filesystem.locate(self.spark, f"{self.path}/{stage.folder}")
+        system.delete(own_stage, True)
+
     def _pending(self) -> _Pending | None:
         try:
             return _Pending(**json.loads(filesystem.read_text(self.spark, self._note_path)))

@@ -102,6 +102,13 @@ def test_days_can_be_replaced_by_nothing(table):
     assert_same(table.read(), STORED[3:])
 
 
+def test_overwriting_leaves_only_the_new_rows_even_if_there_are_none(table, orders, tmp_path):
+    for rows in (CHANGES, [], [], STORED):
+        table.overwrite(orders(rows).limit(len(rows)))
+        assert_same(table.read(), rows)
+    assert not list(tmp_path.glob("_staged/*"))
+
+
 def test_a_repeated_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id BIGINT")
     for batch in (0, 1, 1, 2):
