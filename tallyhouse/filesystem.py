@@ -42,6 +42,14 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that ``rows`` are read from. Spark's own listing is used and stays in the JVM."""
+    spark = rows.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(paths, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and any missing parents."""
     system, location = locate(spark, path)

@@ -1,9 +1,9 @@
 """Folders of text files, read into the same shapes as the stored line and file tables."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import filesystem
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.session import configure
@@ -22,9 +22,8 @@ def read_whole_files(spark: SparkSession, root: str, pattern: str = EXPORT_FILES
     """
     file_path = F.input_file_name().alias("file_path")
     texts = configure(spark).read.text(root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
     filled = _non_empty_files(spark, root, pattern).select(file_path)
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    empty = filesystem.input_files(texts).join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
     return texts.select(file_path, F.col("value").alias("file_text")).unionByName(empty)
 
 
