@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import filesystem
 from tallyhouse.functions.fields import RENAMED_AMOUNT_KEYS, RENAMED_STATUS_KEYS
-from tallyhouse.jobs import daily_sync, derived, incremental, ingest, raw_store
+from tallyhouse.jobs import daily_sync, derived, incremental, ingest, raw_store, trained_models
 from tallyhouse.jobs import warehouse as warehouse_jobs
 from tallyhouse.jobs.full_run import run_all_phases
 from tallyhouse.jobs.ledger import FileLedger
@@ -100,7 +100,7 @@ def derive(spark: SparkSession, store: str, warehouse: str, *, tables: Sequence[
     events = _stored(spark, store).read()
     builders = {name: partial(derived.build_table, name, events, warehouse) for name in derived.FROM_EVENTS}
     if set(tables or derived.TABLES) & set(derived.FROM_EVENTS_AND_RATES):
-        rate_quotes = quotes(files.read_lines(spark, _required(rates, "--rates"), files.RATE_FILES))
+        rate_quotes = _rate_quotes(spark, rates)
         for name in derived.FROM_EVENTS_AND_RATES:
             builders[name] = partial(derived.build_table, name, events, warehouse, rate_quotes)
     orders = DayTable.inside(spark, warehouse, FACT_ORDERS).read()
@@ -109,6 +109,20 @@ def derive(spark: SparkSession, store: str, warehouse: str, *, tables: Sequence[
         build()
 
 
+def train(spark: SparkSession, model: str, store: str, warehouse: str, *, cutoff: str = "", rates: str = "") -> None:
+    """Train a MODEL on STORE, and keep it in WAREHOUSE with a table of predictions under the same name.
+
+    refund_risk, delivery_hours and recommendations learn from the days before --cutoff 2025-03-01.
+    customer_segments needs --rates, and event_kinds neither.
+    """
+    trainer, inputs = _choose(trained_models.TRAINERS, model), [_stored(spark, store).read()]
+    if model in trained_models.WITH_CUTOFF:
+        inputs.append(date.fromisoformat(_required(cutoff, "--cutoff")))
+    if model in trained_models.WITH_RATES:
+        inputs.append(_rate_quotes(spark, rates))
+    _deliver(trainer(*inputs, trained_models.model_folder(warehouse, model)))
+
+
 def keep_revisions(spark: SparkSession, source: str, store: str) -> None:
     """Add the .jsonl files under SOURCE to the revision history of STORE. Run it before loading them."""
     history = RevisionHistory(spark, store)
@@ -177,9 +191,6 @@ def stream(
     def stored_events() -> DataFrame:
         return _stored(spark, _required(store, "--store")).read()
 
-    def rate_quotes() -> DataFrame:
-        return quotes(files.read_lines(spark, _required(rates, "--rates"), files.RATE_FILES))
-
     on_lines = {
         "ingest": lambda: LiveIngest(spark, out),
         "dedup": lambda: EventDedup(spark, out),
@@ -194,7 +205,7 @@ def stream(
         "shipments": lambda: ShipmentTracker(spark, out),
         "payment-windows": lambda: PaymentWindows(spark, out),
         "daily-activity": lambda: ApproxDailyOrders(spark, out),
-        "takings": lambda: HourlyTakings(spark, out, rate_quotes()),
+        "takings": lambda: HourlyTakings(spark, out, _rate_quotes(spark, rates)),
     }
     chosen = _choose(on_lines | on_events, job)()
     if job in on_lines:
@@ -245,6 +256,7 @@ COMMANDS = (
     merge,
     sync,
     derive,
+    train,
     keep_revisions,
     roll_back,
     backfill,
@@ -298,6 +310,10 @@ def _stored(spark: SparkSession, store: str) -> DayTable:
     return raw_store.events_table(spark, store).required()
 
 
+def _rate_quotes(spark: SparkSession, rates: str) -> DataFrame:
+    return quotes(files.read_lines(spark, _required(rates, "--rates"), files.RATE_FILES))
+
+
 def _choose(choices: dict[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise SystemExit(f"{name!r} is none of: {', '.join(choices)}")

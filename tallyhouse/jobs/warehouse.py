@@ -10,7 +10,7 @@ from tallyhouse import filesystem
 from tallyhouse.analytics.health import quality_report
 from tallyhouse.analytics.revenue import order_daily
 from tallyhouse.functions.text import sql_string
-from tallyhouse.jobs import derived
+from tallyhouse.jobs import derived, trained_models
 from tallyhouse.jobs.added_keys import payment_fields
 from tallyhouse.jobs.incremental import start_order_daily
 from tallyhouse.operators.calendars import date_dimension
@@ -109,9 +109,8 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
     """Make the warehouse's tables available to ``spark.sql`` under their names."""
     for fact in FACTS:
         DayTable.inside(spark, warehouse, fact).read_with_day().createOrReplaceTempView(fact.name)
-    for name in DERIVED_TABLES:
-        if filesystem.exists(spark, f"{warehouse}/{name}"):
-            spark.read.parquet(f"{warehouse}/{name}").createOrReplaceTempView(name)
+    for name, path in _built_tables(spark, warehouse).items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
     for name, rows in current_tables(spark, warehouse).items():
         rows.createOrReplaceTempView(name)
 
@@ -133,7 +132,7 @@ def publish(spark: SparkSession, warehouse: str, database: str) -> None:
                 USING parquet PARTITIONED BY ({fact.day_column}) LOCATION {sql_string(f"{root}/{fact.name}")}"""
         )
         spark.sql(f"REPAIR TABLE {database}.{fact.name} SYNC PARTITIONS")
-    paths = {name: f"{root}/{name}" for name in DERIVED_TABLES if filesystem.exists(spark, f"{root}/{name}")}
+    paths = _built_tables(spark, root)
     for name, rows in current_tables(spark, root).items():
         paths[name] = f"{root}/published/{name}"
         replace_table(rows, paths[name])
@@ -142,6 +141,12 @@ def publish(spark: SparkSession, warehouse: str, database: str) -> None:
         spark.catalog.refreshTable(f"{database}.{name}")
 
 
+def _built_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """The paths of the derived tables and predictions that the warehouse has, by name."""
+    paths = {name: f"{warehouse}/{name}" for name in DERIVED_TABLES} | trained_models.prediction_paths(warehouse)
+    return {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
+
+
 def _rebuild(events: DataFrame, warehouse: str, facts: Sequence[TableSpec], quarantine: str) -> None:
     spark = events.sparkSession
     tables = [DayTable.inside(spark, warehouse, fact) for fact in facts]

@@ -6,7 +6,8 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs.raw_store import events_table
-from tallyhouse.sources import files
+from tallyhouse.jobs.trained_models import TRAINERS
+from tallyhouse.sources import files, tables
 from tests.helpers import assert_same, event, line_text, rows_of, settings
 
 
@@ -105,6 +106,21 @@ def test_from_a_stream_of_files_to_a_rebuilt_warehouse(spark, tmp_path):
     assert all(column.description or column.isPartition for column in spark.catalog.listColumns("shop.fact_orders"))
 
 
+def test_trained_models_stay_with_the_warehouse_and_replace_their_predictions(spark, data, tmp_path):
+    store, warehouse, rates = (tmp_path / name for name in ("store", "wh", "rates"))
+    events = tables.raw_events(spark, data.path).where("ingested_at BETWEEN '2025-02-20' AND '2025-03-06'")
+    events_table(spark, str(store)).append(events)
+    write(rates / "2025.csv", "date,USDNGN\n2025-01-01,1500\n")
+    for model in (*TRAINERS, "event_kinds"):
+        tallyhouse("train", model, store, warehouse, "--cutoff", "2025-03-01", "--rates", rates)
+
+    filled = ", ".join(f"(SELECT count(*) > 0 FROM {model}) AS {model}" for model in TRAINERS)
+    once = "(SELECT count(*) = count(DISTINCT event_id) FROM event_kinds) AS once"
+    tallyhouse("sql", warehouse, f"SELECT {filled}, {once}", "--out", tmp_path / "answer")
+    assert all(spark.read.parquet(str(tmp_path / "answer")).first())
+    assert (warehouse / "models" / "event_kinds" / "model" / "metadata").is_dir()
+
+
 def test_a_named_query_is_written_where_asked(spark, data, tmp_path):
     tallyhouse("query", "quality_report", data.path, "--out", tmp_path / "report")
     values = spark.read.parquet(str(tmp_path / "report")).where("position <= 3").select("position", "value")
