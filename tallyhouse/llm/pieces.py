@@ -10,7 +10,8 @@ about a word, so the forward pass runs once per distinct segment, and all segmen
 
 import os
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -124,7 +125,8 @@ def sample_pieces(vocabulary: Vocabulary, alpha: float, texts: pa.Array, seeds:
         data, offsets = np.insert(data, offsets[:-1][has_text], ord(" ")), offsets + np.r_[0, np.cumsum(has_text)]
 
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~vocabulary.are_neighbours[data[:-1], data[1:]] & _starts_character(data[1:])
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_cut[1:-1] = ~vocabulary.are_neighbours.take(pairs) & _starts_character(data[1:])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     segments = cut_bytes(data, cuts).dictionary_encode()
@@ -186,9 +188,10 @@ def _filter_forward(lattice: np.ndarray, offsets: np.ndarray, log_weights: np.nd
     at, ends, reach = offsets[:-1], offsets[1:], 0
     while len(at):
         reach = min(reach + 1, len(lattice))
-        terms = log_weights[lattice[:reach, at]] + before[at - np.arange(reach)[:, None]]
-        largest = terms.max(axis=0)
-        sums = np.exp((terms - largest).astype(np.float32)).cumsum(axis=0)
+        # Working on one piece length at a time keeps each array small enough for the processor's cache.
+        terms = [log_weights.take(lattice[k].take(at)) + before.take(at - k) for k in range(reach)]
+        largest = reduce(np.maximum, terms)
+        sums = np.array(list(accumulate(np.exp((term - largest).astype(np.float32)) for term in terms)))
         chances[at, :reach] = (sums / sums[-1]).T
         goes_on = at + 1 < ends
         at, ends = at[goes_on] + 1, ends[goes_on]
@@ -204,8 +207,8 @@ def _sample_backward(
     starts, at, to_lattice = cuts[:-1], cuts[1:] - 1, lattice_ends - cuts[1:]
     while len(at):
         node = at + to_lattice
-        extra_bytes = (chances[node] > _uniform(salts + at)[:, None]).argmax(axis=1)
-        drawn[at] = lattice[extra_bytes, node]
+        extra_bytes = (chances.take(node, axis=0) > _uniform(salts + at)[:, None]).argmax(axis=1)
+        drawn[at] = lattice.take(extra_bytes * lattice.shape[1] + node)
         at = at - extra_bytes - 1
         goes_on = np.flatnonzero(at >= starts)
         starts, at, to_lattice, salts = starts[goes_on], at[goes_on], to_lattice[goes_on], salts[goes_on]
