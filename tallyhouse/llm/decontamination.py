@@ -2,19 +2,25 @@
 
 Documents and benchmark items are both reduced to their words, each between single spaces, so that a window of words
 is a string of bytes. The search looks at the block of bytes where a window could end its first ``reach`` bytes. A
-shift table says how far it can then skip. Where it can't, the block's hash selects a bucket of windows, and those
-that also begin right are compared in full. Many cursors advance at once, each over its own stretch of the bytes.
+shift table says how far it can then skip. Where it can't, the block's hash selects a bucket of windows, and direct
+comparison confirms an occurrence. Many cursors advance at once, each over its own stretch of the bytes.
+
+Benchmarks repeat themselves: thousands of items may share an instruction or begin alike. So each window is kept once,
+with the list of its items, and a bucket is sorted, so that a few comparisons search it however full it is.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import distinct_pairs, flat_bytes, lists_by_row, ranges, slice_udf, slices
+from tallyhouse.llm.batches import cut_bytes, distinct_pairs, flat_bytes, lists_by_row, ranges, slice_udf, slices
 from tallyhouse.llm.columns import spare_name, whole_text, with_fields
 from tallyhouse.scratch import materialize, release
 
@@ -29,6 +35,7 @@ _WORD_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalnum() else _SPACE for
 # Windows are searched in classes that start at these lengths, so that a short item doesn't shorten every skip.
 _LENGTH_CLASSES = (6, 12, 24)
 _STRETCH_BYTES = 512
+_PAIRS_AT_ONCE = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,11 +53,11 @@ def find_contamination(
     counting from 0, the words inside any occurrence of a window, and ``item_ids`` the items they come from, once
     each and as sorted strings. Items without words match nothing; one without an id matches but isn't listed.
 
-    The benchmark's size is measured, and about ``max_pass_bytes`` of it go to the executors at a time. A larger
-    one takes several passes over the documents, with the same result. Each pass frees the copy of the documents
+    The size of the distinct items is measured, and about ``max_pass_bytes`` go to the executors at a time. A larger
+    benchmark takes several passes over the documents, with the same result. Each pass frees the copy of the documents
     that the one before it wrote. Documents are never shuffled.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).distinct()
     passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / max_pass_bytes))
     found, earlier = spare_name(docs, "found"), ()
     for number in range(passes):
@@ -94,24 +101,102 @@ class _Words:
         blocks = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)[positions]
         return ((blocks & np.uint64(256**size - 1)) * _MIXER >> np.uint64(64 - bits)).astype(np.int64)
 
+    def numbers(self) -> np.ndarray:
+        """A number from 1 up for each word; equal words, and only those, have the same."""
+        edges = np.append(np.c_[self.starts, self.stops - 1], len(self.data))
+        words_and_gaps = cut_bytes(np.frombuffer(self.data, np.uint8), edges)
+        return words_and_gaps.dictionary_encode().indices.to_numpy()[::2] + 1
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """Distinct windows: their place in ``data`` and their number of words. Their items lie end to end in ``ranks``."""
+
+    data: bytes
+    starts: np.ndarray
+    stops: np.ndarray
+    sizes: np.ndarray
+    ranks: np.ndarray
+    first_ranks: np.ndarray
+
+    @classmethod
+    def of(cls, items: _Words, item_ranks: np.ndarray, window_words: int) -> "_Windows":
+        """The windows of ``items``. An item with a negative rank isn't listed."""
+        item_sizes = np.diff(items.first_words)
+        counts = np.where(item_sizes, np.maximum(item_sizes - window_words + 1, 1), 0)
+        first = ranges(items.first_words[:-1], counts)
+        sizes, ranks = np.minimum(item_sizes, window_words).astype(np.int32).repeat(counts), item_ranks.repeat(counts)
+
+        # After each step, two windows have the same number if they agree in all words so far.
+        word_numbers, numbers = items.numbers(), np.zeros(len(first), np.int64)
+        for step in range(window_words):
+            next_words = np.where(step < sizes, word_numbers.take(first + step, mode="clip"), 0)
+            numbers, _ = pd.factorize(numbers << 32 | next_words)
+        _, kept = np.unique(numbers, return_index=True)
+        owned, ranks, _ = distinct_pairs(numbers[ranks >= 0], ranks[ranks >= 0])
+        first, sizes, first_ranks = first[kept], sizes[kept], np.searchsorted(owned, np.arange(len(kept) + 1))
+        places = items.starts[first], items.stops[first + sizes - 1]
+        return cls(items.data, *places, sizes, ranks.astype(np.int32), first_ranks.astype(np.int32))
+
+    def spelling(self, window: int) -> bytes:
+        """The bytes of one window."""
+        return self.data[self.starts[window] : self.stops[window]]
+
+    def items_by_row(self, rows: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From pairs of a row and a window, the distinct pairs of a row and an item's rank, in ascending order."""
+        rows, windows, _ = distinct_pairs(rows, windows)
+        first = self.first_ranks[windows]
+        counts = self.first_ranks[windows + 1] - first
+        finished, pairs = [], np.zeros((2, 0), np.int64)
+        for part in slices(counts, _PAIRS_AT_ONCE):
+            added = rows[part].repeat(counts[part]), self.ranks[ranges(first[part], counts[part])]
+            pairs = np.array(distinct_pairs(*np.hstack([pairs, added]))[:2])
+            # Only the last row can go on in the next part.
+            done, pairs = np.hsplit(pairs, [np.searchsorted(pairs[0], rows[part][-1])])
+            finished.append(done.copy())
+        return tuple(np.hstack([*finished, pairs]))
 
-class _SkipTables:
-    """The shift table and the buckets for windows that are at least ``reach`` bytes long."""
 
-    def __init__(self, items: _Words, windows: np.ndarray, starts: np.ndarray, reach: int) -> None:
-        self.reach, self.block = reach, min(8, reach // 2 + 1)
-        self.last_block = reach - self.block
-        self.bits = min(24, max(16, (64 * len(windows)).bit_length()))
+class _SkipTables:
+    """The shift table and the buckets for some ``members`` of the windows; the shortest has ``reach`` bytes."""
+
+    def __init__(self, items: _Words, windows: _Windows, members: np.ndarray) -> None:
+        starts = windows.starts[members]
+        self.windows, self.sizes = windows, np.unique(windows.sizes[members]).tolist()
+        self.reach = int((windows.stops[members] - starts).min())
+        self.block = min(8, self.reach // 2 + 1)
+        self.last_block = self.reach - self.block
+        self.bits = min(24, max(16, (64 * len(members)).bit_length()))
         longest_skip = min(self.last_block + 1, 255)
         self.shifts = np.full(1 << self.bits, longest_skip, np.uint8)
         for shift in reversed(range(longest_skip)):
             self.shifts[items.block_hashes(starts + self.last_block - shift, self.block, self.bits)] = shift
+
         keys = self._bucket_keys(items, starts)
         order = np.argsort(keys)
-        self.keys, self.windows = keys[order], windows[order]
-
-    def stops(self, text: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions that can't be skipped, each with the start and size of its part of ``windows``."""
+        self.keys, self.members = keys[order], members[order]
+        shares_key = pd.Index(self.keys).duplicated(keep=False)
+        sharing = self.members[shares_key].tolist()
+        by_spelling = sorted(zip(self.keys[shares_key].tolist(), map(windows.spelling, sharing), sharing))
+        self.members[shares_key] = [window for _, _, window in by_spelling]
+
+    def occurrences(self, text: _Words) -> Iterator[tuple[int, int]]:
+        """The first word and the window of each confirmed occurrence."""
+        positions, spelling = self._stops(text), self.windows.spelling
+        keys = self._bucket_keys(text, positions)
+        lows, highs = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+        first_words = np.searchsorted(text.starts, positions)
+        for size in self.sizes:
+            at = np.flatnonzero((lows < highs) & (first_words + size <= len(text.starts)))
+            candidates = first_words[at], positions[at], text.stops[first_words[at] + size - 1], lows[at], highs[at]
+            for word, start, stop, low, high in zip(*(column.tolist() for column in candidates)):
+                passage = text.data[start:stop]
+                window = self.members[bisect_left(self.members, passage, low, high - 1, key=spelling)]
+                if spelling(window) == passage:
+                    yield word, window
+
+    def _stops(self, text: _Words) -> np.ndarray:
+        """The positions that can't be skipped."""
         end = len(text.data) - 7 - self.reach
         cursors = np.arange(0, max(end, 0), _STRETCH_BYTES)
         limits, stopped = np.minimum(cursors + _STRETCH_BYTES, end), [cursors[:0]]
@@ -120,10 +205,7 @@ class _SkipTables:
             stopped.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             cursors, limits = cursors[unfinished := cursors < limits], limits[unfinished]
-        positions = np.concatenate(stopped)
-        keys = self._bucket_keys(text, positions)
-        first = np.searchsorted(self.keys, keys)
-        return positions, first, np.searchsorted(self.keys, keys, "right") - first
+        return np.concatenate(stopped)
 
     def _bucket_keys(self, text: _Words, starts: np.ndarray) -> np.ndarray:
         """The hash of the suffix block names the bucket, which is ordered by the hash of the first block."""
@@ -139,32 +221,19 @@ class WindowSearch:
         ids = items["item_id"].to_pylist()
         self.ids = pa.array(sorted(set(ids) - {None}), pa.string())
         ranks = {item_id: rank for rank, item_id in enumerate(self.ids.to_pylist())}
-
-        item_sizes = np.diff(words.first_words)
-        counts = np.where(item_sizes, np.maximum(item_sizes - window_words + 1, 1), 0)
-        first = ranges(words.first_words[:-1], counts)
-        self.data = words.data
-        self.ranks = np.int32([ranks.get(item_id, -1) for item_id in ids]).repeat(counts)
-        self.sizes = np.minimum(item_sizes, window_words).astype(np.int32).repeat(counts)
-        self.starts, self.stops = words.starts[first], words.stops[first + self.sizes - 1]
-
-        lengths = self.stops - self.starts
-        classes = np.digitize(lengths, _LENGTH_CLASSES)
-        members = (np.flatnonzero(classes == number) for number in np.unique(classes))
-        self.tables = [_SkipTables(words, own, self.starts[own], int(lengths[own].min())) for own in members]
+        self.windows = _Windows.of(words, np.int32([ranks.get(item_id, -1) for item_id in ids]), window_words)
+        classes = np.digitize(self.windows.stops - self.windows.starts, _LENGTH_CLASSES)
+        self.tables = [_SkipTables(words, self.windows, np.flatnonzero(classes == n)) for n in np.unique(classes)]
 
     def find(self, texts: pa.Array) -> pa.Array:
         """For each text, its number of words, the words that are hit and the items that hit them."""
         words = _Words.of(texts)
-        is_hit = np.zeros(len(words.starts), bool)
-        item_rows = ranks = np.zeros(0, np.int64)
-        for positions, windows in self._occurrences(words):
-            first = np.searchsorted(words.starts, positions)
-            is_hit[ranges(first, self.sizes[windows])] = True
-            named = self.ranks[windows] >= 0
-            rows = np.searchsorted(words.first_words, first[named], "right") - 1
-            item_rows, ranks, _ = distinct_pairs(np.r_[item_rows, rows], np.r_[ranks, self.ranks[windows[named]]])
+        occurrences = (found for tables in self.tables for found in tables.occurrences(words))
+        first, windows = np.fromiter(occurrences, (np.int64, 2)).T
+        item_rows, ranks = self.windows.items_by_row(np.searchsorted(words.first_words, first, "right") - 1, windows)
 
+        is_hit = np.zeros(len(words.starts), bool)
+        is_hit[ranges(first, self.windows.sizes[windows])] = True
         hits = np.flatnonzero(is_hit)
         hit_rows = np.searchsorted(words.first_words, hits, "right") - 1
         fields = {
@@ -173,13 +242,3 @@ class WindowSearch:
             "item_ids": lists_by_row(item_rows, self.ids.take(ranks), len(texts)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    def _occurrences(self, words: _Words):
-        """Positions and the windows that are confirmed there, in portions of bounded size."""
-        for tables in self.tables:
-            stops, first, counts = tables.stops(words)
-            for part in slices(counts, 1 << 16):
-                positions, windows = stops[part].repeat(counts[part]), tables.windows[ranges(first[part], counts[part])]
-                tests = zip(positions.tolist(), self.starts[windows].tolist(), self.stops[windows].tolist())
-                equal = np.array([words.data.startswith(self.data[start:stop], at) for at, start, stop in tests], bool)
-                yield positions[equal], windows[equal]

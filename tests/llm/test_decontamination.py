@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse import filesystem
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import WindowSearch, find_contamination
 from tallyhouse.scratch import shared_root
 from tests.helpers import assert_same
@@ -94,3 +94,27 @@ def test_many_passes_leave_one_copy_of_the_documents(spark):
     found = find_contamination(frame(spark, [(1, " ".join(texts))]), benchmark, max_pass_bytes=80)
     assert found.first().item_ids == ["0", "1", "2", "3"]
     assert copies() == before + 1
+
+
+def test_items_that_share_an_instruction_cost_few_comparisons(monkeypatch):
+    instruction = prose(15)
+    items = [(str(n), f"{instruction} {n} {prose(3, n)}") for n in range(2000)] + [("short", prose(8))]
+    texts = [f"{instruction} 77 {prose(3, 77)}", prose(9), "", f"{instruction} " * 3]
+    search = WindowSearch(pa.table(list(zip(*items)), schema=ITEMS), 10)
+    spelling, compared = type(search.windows).spelling, []
+
+    def counted_spelling(windows, window):
+        compared.append(window)
+        return spelling(windows, window)
+
+    monkeypatch.setattr(type(search.windows), "spelling", counted_spelling)
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", 3000)
+    found = search.find(pa.array(texts))
+    assert [tuple(row.values()) for row in found.to_pylist()] == list(brute_force(texts, items))
+    assert len(compared) < 500
+
+
+def test_copies_of_an_item_need_no_further_pass(spark):
+    benchmark = frame(spark, [("1", prose(12))] * 500, ITEMS)
+    found = find_contamination(frame(spark, [(1, prose(30))]), benchmark, max_pass_bytes=10_000)
+    assert found.first().item_ids == ["1"] and not found.inputFiles()
