@@ -33,7 +33,7 @@ SHOWN_ROWS = 50
 
 def load_exports(spark: SparkSession, source: str, store: str, *, run_stamp: str = "") -> None:
     """Upsert the legacy export files under SOURCE into STORE."""
-    report = ingest.load_exports(files.read_whole_files(spark, source), store, run_stamp or _now())
+    report = ingest.load_exports(files.read_json_arrays(spark, source), store, run_stamp or _now())
     _deliver(report.groupBy("event_type").sum("records", "rejected"))
 
 
@@ -57,7 +57,7 @@ def validate(spark: SparkSession, live: str, exports: str, rates: str, out: str)
     """Write to OUT everything that loading the three folders would reject."""
     rejected = ingest.validate_inputs(
         files.read_lines(spark, live),
-        files.read_whole_files(spark, exports),
+        files.read_json_arrays(spark, exports),
         files.read_lines(spark, rates, files.RATE_FILES),
         out,
     )
@@ -159,7 +159,7 @@ def run(spark: SparkSession, exports: str, live: str, store: str, warehouse: str
     """Run all phases. Give the stamp of a stopped run to resume it."""
     run_stamp = run_stamp or _now()
     print(f"run stamp: {run_stamp}")
-    run_all_phases(files.read_whole_files(spark, exports), files.read_lines(spark, live), store, warehouse, run_stamp)
+    run_all_phases(files.read_json_arrays(spark, exports), files.read_lines(spark, live), store, warehouse, run_stamp)
     _deliver(warehouse_jobs.last_health_check(spark, warehouse))
 
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.fields import Text
 from tallyhouse.functions.vocabulary import LEGACY_VENDOR
 from tallyhouse.operators.normalize import with_fields
 from tallyhouse.session import task_slots
+from tallyhouse.sources import json_arrays
 
 # File name prefix and event type of each export. A record found in several takes the type listed last.
 EXPORT_TYPES = {
@@ -33,32 +34,31 @@ def export_files(files: DataFrame) -> DataFrame:
 def split_exports(files: DataFrame) -> DataFrame:
     """One piece per array element, from ``position`` 1, or one at position 0 for a file that isn't an array.
 
-    ``reason`` is null for a record, else ``bad_json``, ``not_array`` or ``not_object``.
+    ``reason`` is null for a record, else ``bad_json``, ``not_array`` or ``not_object``. A file may come as
+    several rows, each a part of its array, if ``elements_before`` says where each begins.
     """
 
     def element_piece(text: Column, index: Column) -> Column:
         value = F.get(F.get("variants", 0), index)
         is_record = ~F.col("may_have_strays") | value.try_cast(json_values.members_type(())).isNotNull()
-        record, stray = _piece(index + 1, F.lit(None), text), _piece(index + 1, F.lit("not_object"), F.to_json(value))
+        position = _elements_before(files) + index + 1
+        record, stray = _piece(position, F.lit(None), text), _piece(position, F.lit("not_object"), F.to_json(value))
         return F.when(is_record, record).otherwise(stray)
 
-    # As in parse_guarded, but element by element, since a whole file may not fit into one variant.
+    # A file is parsed element by element, since it may not fit into one variant.
     # The texts keep the numbers' spelling but lose a string's quotes. So only a file that may hold other values
     # than objects is parsed again, into variants, which tell an object from a string that holds one.
     lacks_brace = F.exists(F.get("texts", 0), lambda text: text.isNull() | ~text.startswith("{"))
     quotes_brace = F.col("file_text").contains('"{') | F.col("file_text").contains(r'"\u007')
-    checksum = F.xxhash64("file_text").cast("string")
-    guarded = F.concat(F.lit("["), "file_text", F.lit(",["), checksum, F.lit("]]"))
-    variants = F.from_json(guarded, "ARRAY<ARRAY<VARIANT>>", json_values.STANDARD_JSON)
-    is_array = (F.get(F.get("texts", 1), 0) == checksum) & F.get("texts", 0).isNotNull()
+    is_array = json_arrays.is_array("texts", "file_text")
     is_json = F.expr(json_values.is_json(json_values.parse_guarded("file_text"), "file_text"))
     whole_file = _piece(F.lit(0), F.when(is_json, "not_array").otherwise("bad_json"), F.col("file_text"))
     pieces = F.when(is_array, F.transform(F.get("texts", 0), element_piece)).otherwise(F.array(whole_file))
     return (
         export_files(files)
-        .withColumn("texts", F.from_json(guarded, "ARRAY<ARRAY<STRING>>", json_values.STANDARD_JSON))
+        .withColumn("texts", json_arrays.parse_guarded("file_text"))
         .withColumn("may_have_strays", lacks_brace | quotes_brace)
-        .withColumn("variants", F.when(F.col("may_have_strays"), variants))
+        .withColumn("variants", F.when(F.col("may_have_strays"), json_arrays.parse_guarded("file_text", "VARIANT")))
         .select("file_path", "export_no", F.inline(pieces))
     )
 
@@ -73,7 +73,8 @@ def records_per_file(files: DataFrame, pieces: DataFrame) -> DataFrame:
     counts = pieces.groupBy("file_path").agg(
         F.count_if(F.isnull("reason")).alias("records"), F.count("reason").alias("rejected")
     )
-    listed = export_files(files).select("file_path", _event_type().alias("event_type"))
+    first_parts = export_files(files).where(_elements_before(files) == 0)
+    listed = first_parts.select("file_path", _event_type().alias("event_type"))
     return listed.join(counts, "file_path", "left").fillna(0)
 
 
@@ -100,6 +101,10 @@ def wrap_records(pieces: DataFrame, run_stamp: str) -> DataFrame:
     )
 
 
+def _elements_before(files: DataFrame) -> Column:
+    return F.col("elements_before") if "elements_before" in files.columns else F.lit(0)
+
+
 def _piece(position: Column, reason: Column, text: Column) -> Column:
     return F.struct(position.cast("long").alias("position"), reason.cast("string").alias("reason"), text.alias("text"))
 

@@ -1,12 +1,13 @@
 """Folders of text files, read into the same shapes as the stored line and file tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.session import configure
+from tallyhouse.sources import json_arrays
 
 LIVE_FILES = "*.jsonl"
 EXPORT_FILES = "*.json"
@@ -15,16 +16,19 @@ RATE_FILES = "*.csv"
 _LINE_END = r"(?:\r\n|\r|\n)"
 
 
-def read_whole_files(spark: SparkSession, root: str, pattern: str = EXPORT_FILES) -> DataFrame:
-    """``file_path`` and ``file_text`` of the files at any depth under ``root`` whose name fits ``pattern``.
+def read_json_arrays(
+    spark: SparkSession, root: str, pattern: str = EXPORT_FILES, part_objects: int = json_arrays.PART_OBJECTS
+) -> DataFrame:
+    """``file_path``, ``file_text`` and ``elements_before`` of the fitting files at any depth under ``root``.
 
+    A long array comes as several short ones of about ``part_objects`` objects, so a file may be of any size.
     Spark's readers skip a file of no bytes. An empty export is a failed one, so it is given a row here.
     """
-    file_path = F.input_file_name().alias("file_path")
-    texts = configure(spark).read.text(root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    filled = _non_empty_files(spark, root, pattern).select(file_path)
-    empty = filesystem.input_files(texts).join(filled, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return texts.select(file_path, F.col("value").alias("file_text")).unionByName(empty)
+    file_path, reader = F.input_file_name().alias("file_path"), configure(spark).read
+    pieces = reader.text(root, lineSep=json_arrays.PIECE_END, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lengths = _non_empty_files(spark, root, pattern).select(file_path, "length")
+    listed = filesystem.input_files(pieces).join(lengths, "file_path", "left")
+    return json_arrays.in_parts(_numbered(pieces, file_path), listed, part_objects)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = LIVE_FILES) -> DataFrame:
@@ -61,14 +65,14 @@ def stream_lines(
     return numbered.select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "line_text")
 
 
-def _numbered(text: DataFrame) -> DataFrame:
+def _numbered(text: DataFrame, file_path: Column | str = "_metadata.file_path") -> DataFrame:
     """Number the lines of each file, although a large one is read in splits by many tasks.
 
     Lines are numbered within their split, then moved up by the number of lines in the file's earlier splits.
     """
     lines = materialize(
         text.select(
-            "_metadata.file_path",
+            file_path,
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),

@@ -31,11 +31,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same(lines.selectExpr("right(file_path, 11)", "line_no", "line_text"), expected)
 
 
-def test_every_whole_file_is_read_once_even_if_empty_or_oddly_named(spark, tmp_path):
+def test_every_export_file_is_read_once_even_if_empty_or_oddly_named(spark, tmp_path):
     texts = {"a folder/orders 100%.json": "[\n]", "orders_é.json": "[{}]", "a folder/orders empty.json": ""}
     for name, text in texts.items():
         write(tmp_path / name, text)
-    assert_same(files.read_whole_files(spark, str(tmp_path)).select("file_text"), [(text,) for text in texts.values()])
+    assert_same(files.read_json_arrays(spark, str(tmp_path)).select("file_text"), [(text,) for text in texts.values()])
 
 
 def test_only_new_files_are_read(spark, tmp_path):
