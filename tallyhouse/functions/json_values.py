@@ -89,11 +89,16 @@ def unless_empty_or_infinite(value: str) -> str:
     return f"IF(array_contains({skipped}, to_json({value})), NULL, {value})"
 
 
-def as_text(value: str) -> str:
-    """A string's content or an integer's digits; null for any other value."""
+def as_text(value: str, spelling: str | None = None) -> str:
+    """A string's content or an integer's digits; null for any other value.
+
+    A variant doesn't keep very long numbers exactly. Pass the value's ``spelling`` in the source, or parse a text
+    that went through :func:`with_exact_integers`.
+    """
     text = f"CAST({value} AS STRING)"
-    readable = f"schema_of_variant({value}) IN ('STRING', 'BIGINT') OR {text} RLIKE r'{_LONG_INTEGER}'"
-    return f"IF({readable}, {text}, NULL)"
+    spelling = spelling or text
+    long_integer = f"IF({spelling} RLIKE r'{_LONG_INTEGER}', {spelling}, NULL)"
+    return f"IF(schema_of_variant({value}) IN ('STRING', 'BIGINT'), {text}, {long_integer})"
 
 
 def as_number(value: str) -> str:

@@ -146,6 +146,6 @@ def _is_ordinary(keys: Sequence[str]) -> Column:
 def _exact_value(key: str) -> Column:
     sent = f"_members.{key}"
     if key != "payload":
-        return F.expr(json_values.as_text(sent))
+        return F.expr(json_values.as_text(sent, spelling=f"_texts.{key}"))
     # A variant prints 7.0 as 7, which would change content ids. The text doesn't, but it unquotes a string.
     return F.when(F.expr(json_values.is_string(sent)), F.to_json(sent)).otherwise(F.col("_texts.payload"))

@@ -121,3 +121,10 @@ def test_a_string_that_holds_an_object_is_no_export_record(spark):
 def test_a_key_that_could_break_the_generated_sql_is_refused():
     with pytest.raises(ValueError, match="unsupported payload key"):
         Text(("status",)).extended("it's")
+
+
+def test_long_numbers_in_an_envelope_are_read_as_they_were_spelt(spark):
+    numbers = {"9" * 40: "9" * 40, "-" + "7" * 400: "-" + "7" * 400, "1" + "0" * 20 + ".0": None, "1e20": None}
+    texts = [f'{{"event_id": "{number}", "vendor": {number}}}' for number in numbers]
+    lines = spark.createDataFrame([("a.jsonl", *line) for line in enumerate(texts, 1)], LINES)
+    assert_same(live.event_lines(lines).select("event_id", "vendor"), list(numbers.items()))
