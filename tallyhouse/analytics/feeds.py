@@ -47,10 +47,13 @@ def duplicate_profile(lines: DataFrame, events: DataFrame) -> DataFrame:
 def upsert_change_audit(lines: DataFrame, events: DataFrame) -> DataFrame:
     """A dry run of the live load: which events it would insert, and which fields of others it would change.
 
-    Payloads are compared by value, so one that is merely spelled differently is no change.
+    Payloads are compared by value, so one that is merely spelled differently is no change. The store is
+    first narrowed to the load's ids; where Spark measures those as small, no other stored payload is shuffled.
     """
-    stored = events.withColumnsRenamed({name: f"old_{name}" for name in ENVELOPE_VALUES})
-    both = live.patches(live.parse_lines(lines)).join(stored.withColumn("stored", F.lit(True)), "event_id", "left")
+    patches = materialize(live.patches(live.parse_lines(lines)), "patches")
+    patched = events.join(patches.select("event_id"), "event_id", "left_semi")
+    stored = patched.withColumnsRenamed({name: f"old_{name}" for name in ENVELOPE_VALUES})
+    both = patches.join(stored.withColumn("stored", F.lit(True)), "event_id", "left")
 
     # Only payloads whose texts differ are sent to Python to be respelled.
     new, old = F.col("payload"), F.col("old_payload")
