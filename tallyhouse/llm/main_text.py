@@ -31,7 +31,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out, character
     references are decoded, and white space within a block becomes one space. A null page, or one with nothing else,
-    gives an empty text. Broken markup is read as far as it goes. Pages are independent, so nothing is shuffled.
+    gives an empty text. Broken markup is read as far as it goes; as in a browser, a tag or comment that never ends
+    isn't text. Pages are independent, so nothing is shuffled.
     """
     extracted = pages.withColumn("text", value_udf(main_text, "string")(whole_text(html)))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

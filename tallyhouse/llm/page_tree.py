@@ -48,6 +48,8 @@ IMPLIED_ENDS = {
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?=[a-f]{0,31}[0-9])[0-9a-f]{6,}")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -74,10 +76,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, the root first, and the blocks that lie outside its furniture."""
     builder = _TreeBuilder()
-    # Browsers read "<![" as the start of a comment, whereas the parser rejects most of what can follow it.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
-    builder.end_block()
+    builder.read(html)
     elements = builder.elements
     _reprieve_layout(elements)
     for element in elements:
@@ -103,6 +102,15 @@ class _TreeBuilder(HTMLParser):
         self._open_tags = Counter()
         self._in_link = False
 
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        # Browsers read "<![" as the start of a comment, whereas the parser rejects most of what can follow it.
+        self.feed(_LONG_REFERENCE.sub(_shortened_reference, html.replace("<![", "<! [")))
+        # They drop a tag or comment that never ends. The parser would show it, and seek its end again from each "<".
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
+        self.end_block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
         if tag in BLOCKS:
@@ -119,6 +127,9 @@ class _TreeBuilder(HTMLParser):
             self._reprieve_wrappers(is_main)
         parent, position = self._open[-1], len(self.elements)
         box = position if tag in BLOCKS else self.elements[parent].box
+        if tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            # In highlighted code, a name such as "comment" is a part of the syntax.
+            attributes.pop("class", None)
         self.elements.append(Element(tag, parent, box, not is_main and _is_furniture(tag, attributes), is_article))
         self._open.append(position)
         self._open_tags[tag] += 1
@@ -160,13 +171,21 @@ class _TreeBuilder(HTMLParser):
                 self.elements[position].is_furniture = False
 
 
+def _shortened_reference(reference: re.Match) -> str:
+    """Python refuses to convert thousands of digits, and eight already lie beyond the last character."""
+    return f"&#{reference[1].lstrip('0')[:8] or 0}"
+
+
 def _reprieve_layout(elements: list[Element]) -> None:
-    """A ``div`` around the article with the page's only headline is layout, even if named "content-sidebar-wrap"."""
+    """The article with the page's only headline stays, whatever it is named.
+
+    A ``div`` around it is layout, even if named "content-sidebar-wrap", and a menu around it was merely left open.
+    """
     headlines = [element for element in elements if element.tag == "h1"]
     position, is_around_article = headlines[0].parent if len(headlines) == 1 else 0, False
     while position:
         element = elements[position]
-        if is_around_article and element.tag == "div":
+        if element.is_article or is_around_article and element.tag in ("div", "nav"):
             element.is_furniture = False
         position, is_around_article = element.parent, is_around_article or element.is_article
 

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -77,3 +78,24 @@ def test_a_wrapper_named_after_furniture_does_not_hide_the_article():
     page = f"<div class='content-sidebar-wrap'><article><h1>Ferry</h1><p>{story}</p></article>{teaser}</div>"
     assert main_text(page) == f"Ferry\n{story}"
     assert main_text(teaser) == ""
+
+
+@pytest.mark.parametrize("opening", ['<article class="post comments-open">', '<nav><a href="/">Home</a><article>'])
+def test_the_article_with_the_only_headline_stays(opening):
+    assert main_text(f"{opening}<h1>Ferry</h1><p>{A}</p></article>") == f"Ferry\n{A}"
+
+
+def test_comments_in_highlighted_code_are_no_reader_comments():
+    page = f'<article><p>{A}</p><pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>'
+    assert main_text(page) == f"{A}\nx = 1 # one"
+
+
+def test_a_reference_of_any_length_is_decoded():
+    assert main_text(f"<p>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "� A �"
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a href="', "</a ", "<?x "])
+def test_markup_that_never_ends_is_dropped_in_one_step(unfinished):
+    started = time.process_time()
+    assert main_text(f"<article><p>{A} {unfinished * 50_000}") == A
+    assert time.process_time() - started < 3
