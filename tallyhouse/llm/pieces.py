@@ -5,9 +5,11 @@ weight of all spellings that end there. The backward pass then draws pieces from
 proportion to the weight that leads up to it, which draws a whole spelling in proportion to its weight.
 
 No piece spans two bytes that are neighbours in no piece. The lattice falls apart at such places into segments of
-about a word, so the forward pass runs once per distinct segment, and all segments advance together.
+about a word, so the forward pass runs once per distinct segment, and all segments advance together. The rare
+long ones, such as a gene sequence or a page of blanks, then finish alone, with the same sums and the same draws.
 """
 
+import math
 import os
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -29,6 +31,8 @@ ALPHA = 0.5
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
 _IMPOSSIBLE = -1e30
+_STEPS_TOGETHER = 128
+_BYTES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -185,33 +189,66 @@ def _filter_forward(lattice: np.ndarray, offsets: np.ndarray, log_weights: np.nd
     chances = np.ones(lattice.shape[::-1], np.float32)
     # The log of the total weight of all spellings up to, but without, each byte of its segment.
     before = np.zeros(lattice.shape[1])
-    at, ends, reach = offsets[:-1], offsets[1:], 0
-    while len(at):
-        reach = min(reach + 1, len(lattice))
+
+    def weigh(at: np.ndarray, reach: int) -> np.ndarray:
+        """Fill in the chances of these bytes, and return the log weight of all spellings that end with them."""
         # Working on one piece length at a time keeps each array small enough for the processor's cache.
         terms = [log_weights.take(lattice[k].take(at)) + before.take(at - k) for k in range(reach)]
         largest = reduce(np.maximum, terms)
         sums = np.array(list(accumulate(np.exp((term - largest).astype(np.float32)) for term in terms)))
         chances[at, :reach] = (sums / sums[-1]).T
-        goes_on = at + 1 < ends
+        return largest + np.log(sums[-1])
+
+    at, ends, steps = offsets[:-1], offsets[1:], 0
+    while len(at) and (steps := steps + 1) <= _STEPS_TOGETHER:
+        totals, goes_on = weigh(at, min(steps, len(lattice))), at + 1 < ends
         at, ends = at[goes_on] + 1, ends[goes_on]
-        before[at] = (largest + np.log(sums[-1]))[goes_on]
+        before[at] = totals[goes_on]
+    for start, end in zip(at.tolist(), ends.tolist()):
+        for first in range(start, end, _BYTES_AT_ONCE):
+            stretch = np.arange(first, min(first + _BYTES_AT_ONCE, end))
+            _sum_in_order(before, lattice, log_weights, stretch[stretch + 1 < end])
+            weigh(stretch, len(lattice))
     return chances
 
 
+def _sum_in_order(before: np.ndarray, lattice: np.ndarray, log_weights: np.ndarray, stretch: np.ndarray) -> None:
+    """Carry ``before`` past consecutive bytes, by adding up the pieces that end with them one at a time."""
+    nth, extra_bytes = np.nonzero(lattice[:, stretch].T != _NO_PIECE)
+    last = stretch[nth]
+    before[stretch + 1] = _IMPOSSIBLE
+    sums, arcs = memoryview(before), (last - extra_bytes, last + 1, log_weights[lattice[extra_bytes, last]])
+    for start, stop, weight in zip(*map(memoryview, arcs)):
+        so_far, added = sums[stop], sums[start] + weight
+        sums[stop] = max(so_far, added) + math.log1p(math.exp(-abs(so_far - added)))
+
+
 def _sample_backward(
     lattice: np.ndarray, chances: np.ndarray, cuts: np.ndarray, lattice_ends: np.ndarray, salts: np.ndarray
 ) -> np.ndarray:
     """For each byte of the texts, the drawn piece that ends with it, if any."""
+
+    def draw(nodes: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A piece that ends at each node, and its length."""
+        extra_bytes = (chances.take(nodes, axis=0) > _uniform(counters)[:, None]).argmax(axis=1)
+        return lattice.take(extra_bytes * lattice.shape[1] + nodes), extra_bytes + 1
+
     drawn = np.full(cuts[-1], _NO_PIECE, np.int32)
-    starts, at, to_lattice = cuts[:-1], cuts[1:] - 1, lattice_ends - cuts[1:]
-    while len(at):
-        node = at + to_lattice
-        extra_bytes = (chances.take(node, axis=0) > _uniform(salts + at)[:, None]).argmax(axis=1)
-        drawn[at] = lattice.take(extra_bytes * lattice.shape[1] + node)
-        at = at - extra_bytes - 1
+    starts, at, to_lattice, steps = cuts[:-1], cuts[1:] - 1, lattice_ends - cuts[1:], 0
+    while len(at) and (steps := steps + 1) <= _STEPS_TOGETHER:
+        drawn[at], lengths = draw(at + to_lattice, at + salts)
+        at = at - lengths
         goes_on = np.flatnonzero(at >= starts)
         starts, at, to_lattice, salts = starts[goes_on], at[goes_on], to_lattice[goes_on], salts[goes_on]
+    for start, last, shift, salt in zip(starts.tolist(), at.tolist(), to_lattice, salts):
+        while last >= start:
+            # Drawing for every byte at once is cheaper than drawing for those that the path reaches one by one.
+            first = max(start, last - _BYTES_AT_ONCE)
+            stretch = np.arange(first, last + 1)
+            ids, lengths = map(memoryview, draw(stretch + shift, stretch + salt))
+            while last >= first:
+                drawn[last] = ids[last - first]
+                last -= lengths[last - first]
     return drawn
 
 

@@ -81,3 +81,24 @@ def test_odd_rows_come_back(spark, vocabulary):
 
 def test_the_given_documents(spark, corpus_dir):
     assert queries.sampled_pieces(spark, corpus_dir).where("lossless AND n_pieces > 0").count() == 1000
+
+
+def test_a_segment_that_finishes_alone_gets_the_same_pieces(vocabulary, monkeypatch):
+    texts = ["a" * 100, " " * 90, "".join(random.Random(0).choices("acgt", k=120)), "Приветствие" * 5, "😀é", prose(30)]
+    together = sample(vocabulary, texts)
+    monkeypatch.setattr(pieces, "_STEPS_TOGETHER", 1)
+    monkeypatch.setattr(pieces, "_BYTES_AT_ONCE", 7)
+    assert sample(vocabulary, texts) == together
+
+
+def test_a_long_unbroken_run_takes_few_steps(vocabulary, monkeypatch):
+    uniform, steps = pieces._uniform, []
+
+    def counted_uniform(counters):
+        steps.append(len(counters))
+        return uniform(counters)
+
+    monkeypatch.setattr(pieces, "_uniform", counted_uniform)
+    texts = ["".join(random.Random(0).choices("acgt", k=200_000)), "=" * 50_000]
+    assert pieces.spell(vocabulary, sample(vocabulary, texts)) == texts
+    assert len(steps) < 200
