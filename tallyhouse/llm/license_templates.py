@@ -56,6 +56,8 @@ _GNU_VERSIONS = {
 }
 _GNU_WORDINGS = (
     "Licensed under the GNU {title}, version {version}.",
+    "Licensed under the GNU {code} v{version}.",
+    "Licensed under the {code} v{version}.",
     """you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free Software
     Foundation, either version {version} of the License""",
 )
@@ -67,12 +69,16 @@ _COMMONS_TERMS = {
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"): "restricted",
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"): "restricted",
 }
-_COMMONS_WORDINGS = ("Licensed under CC {code} {version}.", "Licensed under a Creative Commons {title} {version}")
+_COMMONS_WORDINGS = (
+    "Licensed under CC {code} {version}.",
+    "Licensed under a Creative Commons {title} {version}",
+    "Available under the Creative Commons {title} License {version}",
+)
 
 _NOTICES = (
     *(Template(name, family, wording) for (name, family), wordings in _WORDINGS.items() for wording in wordings),
     *(
-        Template(f"{code}-{version}", "copyleft", wording.format(title=title, version=version))
+        Template(f"{code}-{version}", "copyleft", wording.format(code=code, title=title, version=version))
         for (code, title), versions in _GNU_VERSIONS.items()
         for version in versions
         for wording in _GNU_WORDINGS
@@ -80,7 +86,7 @@ _NOTICES = (
     *(
         Template(f"CC-{code}-{version}", family, wording.format(code=code, title=title, version=version))
         for (code, title), family in _COMMONS_TERMS.items()
-        for version in ("3.0", "4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
         for wording in _COMMONS_WORDINGS
     ),
 )

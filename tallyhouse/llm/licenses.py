@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +23,7 @@ from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.license_templates import DECISIVE_WORDS, FAMILIES, TEMPLATES, Template
 
 # Blocks are taken around these, so no part of a template may be further than CUE_REACH characters from one.
-CUES = r"(?i)licen[sc]|copyright|rights|permission|redistribut|domain|warrant|creative|\bcc\b"
+CUES = r"(?i)licen[sc]|copyright|rights|permission|redistribut|domain|warrant|creative|gpl|\bcc\b"
 CUE_REACH = 300
 # A template is a winner if it saves this share of its own length.
 MIN_SAVING = 0.15
@@ -32,7 +33,19 @@ MAX_DIFFERENCE = 0.2
 _FINDINGS = """array<struct<license: string, family: string, start: int, end: int, saved_bytes: int,
     missing_words: array<string>, added_words: array<string>>>"""
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)?")
-_DENIAL = re.compile(r"(?i)\b(?:not|never) (?:\w+ )?$")
+_DENIAL = re.compile(r"(?i)(?:\b(?:not|never|no longer)|n['’]t) (?:\w+ )?$")
+_JOINED_VERSION = re.compile(r"(?<=gpl)v?(?=\d)")
+_TAG_LINE = re.compile(r"SPDX-License-Identifier:.*")
+_TAG_WORDS = ("spdx", "license", "identifier")
+_TAG_CONNECTIVE = re.compile(r"(?<= )(?:AND|OR|and|or)(?= )")
+
+
+class _Token(NamedTuple):
+    """A word in its plain spelling, and the place in the text that it stands for."""
+
+    word: str
+    start: int
+    end: int
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text: str = "text") -> DataFrame:
@@ -42,6 +55,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, te
     ``saved_bytes`` of its template, and the ``missing_words`` and ``added_words`` by which it departs from it.
     Case, punctuation and line breaks don't count. Where templates overlap, that with most matching words less
     differing ones wins, and then that which saves more. A text without notices, null or empty too, has a null family.
+    A tag such as ``MIT OR Apache-2.0`` gives a notice for each of its licences.
     """
     if unreachable := [template.license for template in templates if not re.search(CUES, template.wording)]:
         raise ValueError(f"templates without a cue word can't be found: {', '.join(unreachable)}")
@@ -61,7 +75,7 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[Template]) -> None:
         self.templates = templates
-        self.wordings = [[_plain(word) for word in _WORD.findall(template.wording)] for template in templates]
+        self.wordings = [[token.word for token in _tokens(template.wording)] for template in templates]
         self.dictionaries = [_spaced(words) for words in self.wordings]
         self.compressors = [_compressor(dictionary) for dictionary in self.dictionaries]
         self.unaided = _compressor(bytes(8))
@@ -71,7 +85,7 @@ class LicenseScanner:
         """The confirmed notices of a text. A long stretch is read in blocks that overlap by more than a template."""
         notices = []
         for start, end in _stretches_around_cues(text):
-            tokens = list(_WORD.finditer(text, start, end))
+            tokens = _tokens(text[start:end], start)
             blocks = (tokens[at : at + 2 * self.overlap] for at in range(0, len(tokens), self.overlap))
             taken = bytearray(end - start)
             for _, notice in sorted((match for block in blocks for match in self._matches(block)), key=lambda m: -m[0]):
@@ -92,12 +106,12 @@ class LicenseScanner:
         winners = ((saved, n) for n, saved in enumerate(savings) if saved >= MIN_SAVING * len(self.dictionaries[n]))
         return sorted(winners, key=lambda winner: -winner[0])
 
-    def _matches(self, tokens: list[re.Match]) -> Iterator[tuple[int, dict]]:
-        words = [_plain(token[0]) for token in tokens]
+    def _matches(self, tokens: list[_Token]) -> Iterator[tuple[int, dict]]:
+        words = [token.word for token in tokens]
         for saved, number in self.ranking(words):
             template, wording = self.templates[number], self.wordings[number]
             for first, last, missing, added in _confirmed(words, wording):
-                place = {"start": tokens[first].start(), "end": tokens[last].end(), "saved_bytes": saved}
+                place = {"start": tokens[first].start, "end": tokens[last].end, "saved_bytes": saved}
                 notice = {"license": template.license, "family": template.family} | place
                 merit = len(wording) - 2 * len(missing) - len(added)
                 yield merit, notice | {"missing_words": missing, "added_words": added}
@@ -138,10 +152,21 @@ def _stretches_around_cues(text: str) -> list[list[int]]:
     return stretches
 
 
-def _plain(word: str) -> str:
-    """One spelling for "Licence" and "license", and for "v3", "3.0" and "3"."""
+def _tokens(text: str, offset: int = 0) -> list[_Token]:
+    """The words of a stretch that begins at ``offset``. Within a tag, "AND" and "OR" stand for the tag once more."""
+    tags = _TAG_LINE.finditer(text)
+    connectives = {found.start() for tag in tags for found in _TAG_CONNECTIVE.finditer(text, *tag.span())}
+    return [
+        _Token(word, offset + found.start(), offset + found.end())
+        for found in _WORD.finditer(text)
+        for word in (_TAG_WORDS if found.start() in connectives else _plain(found[0]))
+    ]
+
+
+def _plain(word: str) -> list[str]:
+    """One spelling for "Licence" and "license", for "v3", "3.0" and "3", and for "GPLv3" and "GPL 3"."""
     word = word.lower().replace("licenc", "licens")
-    return word.removeprefix("v").removesuffix(".0") if word[-1].isdigit() else word
+    return _JOINED_VERSION.split(word.removeprefix("v").removesuffix(".0")) if word[-1].isdigit() else [word]
 
 
 def _spaced(words: list[str]) -> bytes:

@@ -44,6 +44,14 @@ def test_a_short_notice_is_found_whatever_stands_around_it(scanner, notice):
         ("Licensed under CC BY 4.0." + " All rights reserved." * 2, ["CC-BY-4.0"] + ["All-Rights-Reserved"] * 2),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("It is not released under the MIT License.", []),
+        ("It isn't released under the MIT License.", []),
+        ("It is no longer released under the MIT License.", []),
+        ("// SPDX-License-Identifier: MIT AND (GPL-2.0-or-later OR Apache-2.0)", ["MIT", "GPL-2.0", "Apache-2.0"]),
+        ("SPDX-License-Identifier: MIT\nAsk ACM OR ISC.", ["MIT"]),
+        ("This program is licensed under the GPLv3.", ["GPL-3.0"]),
+        ("Released under the GNU LGPLv2.1", ["LGPL-2.1"]),
+        ("Licensed under CC BY-SA 2.5.", ["CC-BY-SA-2.5"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0;", ["CC-BY-SA-4.0"]),
         ("She studied at MIT and has a driving license.", []),
         ("Some rights reserved.", []),
     ],
