@@ -8,6 +8,9 @@ The model is a sparse logistic regression over words and their stems. For a line
 log-odds is the score of the difference of its features. Giving that difference to the learner with the label one half
 adds ``log cosh(difference / 2)`` to the loss, which is the penalty. Spark draws a bounded sample of the labelled
 documents, picks the telling terms and builds the features; only those sparse rows are fitted in one place.
+
+Terms join the fit in passes. After each fit, Spark screens all the other terms against its errors, and training ends
+only when none of them would get a weight. So the fit stays small, and no term is shut out by its rank.
 """
 
 import re
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import SLICE_SIZE, distinct_pairs, lists_by_row, slice_udf, slices
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.lasso import fit_lasso, sigmoid
+from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.operators.joins import union_all
 from tallyhouse.scratch import staged
 
@@ -51,6 +55,7 @@ _DAMPING_WORDS = 100
 _SHARE_SCALE = 4
 _PAIR_LABEL = 0.5
 _VECTOR = "struct<indices: array<int>, values: array<double>>"
+_TALLIES = "term string, clean long, toxic long, count_slope double, share_slope double"
 
 
 @dataclass(frozen=True)
@@ -58,12 +63,12 @@ class Training:
     """How to fit.
 
     At most ``max_examples`` rows of each label are used, weighted to stand for all, and as many distinct pairs. The
-    model chooses among ``max_terms`` terms; each is penalised by ``sparsity`` over the evidence for it. ``pairing``
-    is the weight of a counterfactual pair against that of an example.
+    model chooses among all telling terms, which join the fit ``terms_per_pass`` at a time; each is penalised by
+    ``sparsity`` over the evidence for it. ``pairing`` is the weight of a counterfactual pair against an example's.
     """
 
     max_examples: int = 10_000
-    max_terms: int = 2_000
+    terms_per_pass: int = 2_000
     sparsity: float = 7.0
     pairing: float = 10.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -81,25 +86,24 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """Fit on the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Null labels and ids are ignored. A label gives one example however many rows have its id: the text that sorts
-    last. Unless both labels occur, the model gives every text the same score: near 1 if all examples are toxic,
-    and otherwise near 0.
+    last. Equal or near-equal texts with the same label are one example. Unless both labels occur, the model gives
+    every text the same score: near 1 if all examples are toxic, and otherwise near 0.
     """
-    with staged(_sample(docs, labels, training.max_examples), "labelled") as examples:
+    with (
+        staged(_distinct_labels(docs, labels), "distinct-labels") as known,
+        staged(_sample(docs, known, training.max_examples), "labelled") as examples,
+    ):
         counts = dict(examples.groupBy("label").count().collect())
         if len(counts) < 2:
             return ToxicityModel(pa.array([], pa.string()), np.array([10.0 if 1 in counts else -10.0]))
-        terms, evidence = _telling_terms(examples, counts, training.max_terms)
-        vector = slice_udf(partial(_vectors, terms), _VECTOR)
-        rows = examples.select(F.col("label").cast("double"), "weight", vector("text").alias("vector"))
-        pairs = (
-            _counterfactual_differences(examples, terms, training.identity_terms)
-            .groupBy("vector")
-            .agg(F.lit(_PAIR_LABEL).alias("label"), (F.sum("weight") * training.pairing).alias("weight"))
-            .orderBy(F.desc("weight"), "vector")
-            .limit(training.max_examples)
-        )
-        sample = rows.unionByName(pairs).withColumn("order", F.xxhash64("label", "vector")).toArrow().sort_by("order")
-    return ToxicityModel(terms, _fit(sample, np.r_[0, (training.sparsity / evidence).repeat(2)]))
+        model = ToxicityModel(pa.array([], pa.string()), np.log([counts[1] / counts[0]]))
+        chosen = _next_terms(examples, counts, model, training)
+        while True:
+            model = _fit_terms(examples, chosen, training)
+            joining = _next_terms(examples, counts, model, training)
+            if not (joining["pull"].to_numpy() > 1).any():
+                return model
+            chosen = pa.concat_tables([chosen, joining])
 
 
 def score_toxicity(
@@ -113,43 +117,91 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna().distinct()
-    totals = dict(known.where("label IN (0, 1)").groupBy("label").count().collect())
-    drawn = (
+def _distinct_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest ``doc_id`` with each ``label`` in each group of near copies, since a copy is no fresh evidence."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").distinct()
+    grouped = near_duplicate_groups(_texts_of(docs, known)).join(known, "doc_id")
+    return grouped.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")).drop("component_id")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(whole_text("text")).alias("text"))
+
+
+def _sample(docs: DataFrame, known: DataFrame, max_examples: int) -> DataFrame:
+    totals = dict(known.groupBy("label").count().collect())
+    by_label = (
         known.where(F.col("label") == label)
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
         .withColumn("weight", F.lit(max(1.0, totals.get(label, 0) / max_examples)))
         for label in (0, 1)
     )
-    texts = docs.select("doc_id", whole_text("text").alias("text"))
-    labelled = texts.join(F.broadcast(union_all(*drawn)), "doc_id")
-    return labelled.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text"))
+    drawn = F.broadcast(union_all(*by_label))
+    return _texts_of(docs, drawn).join(drawn, "doc_id")
+
+
+def _next_terms(examples: DataFrame, totals: dict[int, int], model: ToxicityModel, training: Training) -> pa.Table:
+    """The telling terms outside ``model`` with the most ``pull``: slope over penalty, which above 1 earns a weight.
+
+    The slopes leave out the pairs, so the only terms that a swap changes, those of the groups' names, come first.
+    """
+    names = pa.array([name for group in training.identity_terms for name in group], pa.string())
+    is_swapped = F.col("term").isin(_count_terms(names)[0].to_pylist())
+    pull = F.try_divide(F.col("slope") * F.col("evidence"), F.lit(training.sparsity))
+    # In single precision, equal terms tie whatever order their slopes were added up in.
+    pull = F.coalesce(F.when(~is_swapped, pull), F.lit(np.inf)).cast("float")
+    fitted = examples.sparkSession.createDataFrame(pa.table({"term": model.terms}))
+    others = _telling_terms(examples, totals, model).join(F.broadcast(fitted), "term", "left_anti")
+    ranked = others.select("term", "evidence", pull.alias("pull")).orderBy(F.desc("pull"), "term")
+    return ranked.limit(training.terms_per_pass).toArrow()
 
 
-def _telling_terms(examples: DataFrame, totals: dict[int, int], max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms whose presence says most about the label, and that evidence as a log-likelihood ratio."""
-    counted = examples.select("text", "label").mapInArrow(_count_holders, "term string, clean long, toxic long")
-    holders = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+def _telling_terms(examples: DataFrame, totals: dict[int, int], model: ToxicityModel) -> DataFrame:
+    """Each ``term`` whose presence says something about the label, and that ``evidence`` as a log-likelihood ratio.
+
+    ``slope`` is how fast the loss of ``model`` on the examples changes along the steeper of the term's features.
+    """
+    counted = examples.select("text", "label", "weight").mapInArrow(partial(_tally_terms, model), _TALLIES)
+    holders = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
     share = (F.col("clean") + F.col("toxic")) / sum(totals.values())
     cells = [(F.col(name), share * totals[label]) for label, name in enumerate(("clean", "toxic"))]
     cells += [(totals[label] - seen, totals[label] - expected) for label, (seen, expected) in enumerate(cells)]
     evidence = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     rates = [F.col("clean") / totals[0], F.col("toxic") / totals[1]]
     telling = holders.where(F.expr("clean + toxic > 1") & (F.greatest(*rates) >= MIN_LIFT * F.least(*rates)))
-    rated = telling.select("term", F.greatest(evidence, F.lit(1e-6)).alias("evidence"))
-    best = rated.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
+    slope = F.greatest(F.abs("count_slope"), F.abs("share_slope"))
+    return telling.select("term", F.greatest(evidence, F.lit(1e-6)).alias("evidence"), slope.alias("slope"))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_terms(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(pc.binary_length(batch["text"]).to_numpy(), 2 * SLICE_SIZE):
-            terms, rows, found, _, _ = _count_terms(batch["text"][part])
-            labels = batch["label"][part].to_numpy()[rows]
-            holders = (np.bincount(found[labels == label], minlength=len(terms)) for label in (0, 1))
-            yield pa.record_batch([terms, *holders], ["term", "clean", "toxic"])
+        for part in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_SIZE):
+            texts, labels = batch["text"][part], batch["label"][part].to_numpy()
+            errors = batch["weight"][part].to_numpy() * (_scores(model, texts).to_numpy() - labels)
+            terms, rows, found, counts, n_words = _count_terms(texts)
+            holders = (np.bincount(found[labels[rows] == label], minlength=len(terms)) for label in (0, 1))
+            slopes = (
+                pa.array(np.bincount(found, errors[rows] * values, len(terms)), pa.float64())
+                for values in _feature_values(counts, n_words[rows])
+            )
+            yield pa.record_batch([terms, *holders, *slopes], ["term", "clean", "toxic", "count_slope", "share_slope"])
+
+
+def _fit_terms(examples: DataFrame, chosen: pa.Table, training: Training) -> ToxicityModel:
+    """Fit the examples and their pairs on each ``term`` of ``chosen``, penalised according to its ``evidence``."""
+    terms, evidence = chosen["term"].combine_chunks(), chosen["evidence"].to_numpy()
+    vector = slice_udf(partial(_vectors, terms), _VECTOR)
+    rows = examples.select(F.col("label").cast("double"), "weight", vector("text").alias("vector"))
+    pairs = (
+        _counterfactual_differences(examples, terms, training.identity_terms)
+        .groupBy("vector")
+        .agg(F.lit(_PAIR_LABEL).alias("label"), (F.sum("weight") * training.pairing).alias("weight"))
+        .orderBy(F.desc("weight"), "vector")
+        .limit(training.max_examples)
+    )
+    sample = rows.unionByName(pairs).withColumn("order", F.xxhash64("label", "vector")).toArrow().sort_by("order")
+    return ToxicityModel(terms, _fit(sample, np.r_[0, (training.sparsity / evidence).repeat(2)]))
 
 
 def _counterfactual_differences(examples: DataFrame, terms: pa.Array, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -213,14 +265,18 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
 def _features(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, index and value of each feature that isn't zero."""
     _, rows, numbers, counts, n_words = _count_terms(texts, terms)
-    shares = counts * _DAMPING_WORDS / (n_words[rows] + _DAMPING_WORDS)
     return (
         np.r_[np.arange(len(texts)), rows, rows],
         np.r_[np.zeros(len(texts), np.int64), 2 * numbers + 1, 2 * numbers + 2],
-        np.r_[np.ones(len(texts)), np.log1p(counts), _SHARE_SCALE * np.log1p(shares)],
+        np.r_[np.ones(len(texts)), *_feature_values(counts, n_words[rows])],
     )
 
 
+def _feature_values(counts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shares = counts * _DAMPING_WORDS / (n_words + _DAMPING_WORDS)
+    return np.log1p(counts), _SHARE_SCALE * np.log1p(shares)
+
+
 def _vectors(terms: pa.Array, texts: pa.Array, counterparts: pa.Array | None = None) -> pa.Array:
     """The sparse features of each text, less those of its counterpart."""
     rows, indices, values = _features(terms, texts)

@@ -10,6 +10,7 @@ from tallyhouse.llm.toxicity import Training, score_toxicity, swap_identities
 from tests.llm.corpus import ODD_ROWS, frame, prose, read_rows, with_extra_columns
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+INSULTS = ("vile", "filthy", "rotten", "foul")
 
 
 def biased(spark, rare_words=False):
@@ -80,6 +81,36 @@ def test_an_id_shared_by_many_texts_does_not_swell_the_sample(spark, monkeypatch
     assert sizes[0] == sizes[1]
 
 
+def insulting(seeds):
+    """Texts and their labels; every fifth has one of the insults."""
+    return [(f"{prose(30, n)} {'' if n % 5 else INSULTS[n % 4]}", int(n % 5 == 0)) for n in seeds]
+
+
+def trained_on(spark, examples, training=Training()):
+    texts, labels = zip(*examples)
+    return toxicity.train(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(labels)), LABELS), training)
+
+
+def assert_unseen_texts_are_judged_right(spark, model):
+    texts, labels = zip(*insulting(range(1000, 1100)))
+    assert tuple(int(score >= toxicity.THRESHOLD) for score in scores(spark, model, *texts)) == labels
+
+
+def test_a_long_text_copied_into_a_third_of_the_rows_hides_no_insult(spark):
+    text = f"vile {prose(3000, seed=-2, vocabulary=10**7)}"
+    copies = [(f"{text} {prose(n % 2, n)}", 1) for n in range(150)]
+    crowded = trained_on(spark, insulting(range(300)) + copies, Training(max_examples=100))
+    assert_unseen_texts_are_judged_right(spark, crowded)
+    single = trained_on(spark, insulting(range(300)) + copies[:1], Training(max_examples=100))
+    assert crowded.terms == single.terms and crowded.weights == pytest.approx(single.weights)
+
+
+def test_an_insult_is_learned_though_thousands_of_terms_outrank_it(spark):
+    passage = prose(1200, seed=-2, vocabulary=10**7).replace("w", "q")
+    quoting = [(f"{passage} {prose(600, n + 2000, vocabulary=10**7).replace('w', 'z')}", 1) for n in range(150)]
+    assert_unseen_texts_are_judged_right(spark, trained_on(spark, insulting(range(300)) + quoting))
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = dict(read_rows(folder, "labels", "doc_id", "toxic"))
