@@ -5,6 +5,8 @@ on long runs of digits or letters.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,11 +31,13 @@ UNITS = ("%", "usd", "eur", "kg", "km", "ms", "bytes", "people", "views")
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_HOST_LABEL = rf"[\pL\d-]{{1,63}}+{_DOT}"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _GROUP = r"[0-9A-Fa-f]{1,4}"
 _IPV6 = rf"(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}}"
-# Every generator needs a digit, an at sign or a disguised one, so most texts are dismissed in one scan.
-_ANY_SIGN = r"[0-9@\[({]"
+# Every match of a generator holds one of these, so a text without any needs no search: a digit, an at sign or a
+# bracket; "at" spelt out before a dotted host; or a hex group between colons.
+_SIGNS = (r"[0-9@\[({]", rf"(?i) at {_HOST_LABEL}[\pL\d-]", rf":{_GROUP}:")
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", True),
     Generator(
         "email",
-        rf"(?i)(?<![\pL\d._%+-])[\pL\d._%+-]{{1,64}}+{_AT}(?:[\pL\d-]{{1,63}}+{_DOT}){{1,4}}\pL{{2,24}}+",
+        rf"(?i)(?<![\pL\d._%+-])[\pL\d._%+-]{{1,64}}+{_AT}(?:{_HOST_LABEL}){{1,4}}\pL{{2,24}}+",
     ),
     Generator("ip", r"\d(?<!\d{2})\d{0,2}+(?:(?:\.|\[\.])\d{1,3}+){3}(?!\d)"),
     Generator("ip", rf"(?<![\w:]){_GROUP}+(?:::?{_GROUP}+){{2,7}}(?!\w)"),
@@ -73,7 +77,7 @@ def candidates(text: Column) -> Column:
     """
 
     def proposed(whole: Column) -> Column:
-        has_sign = whole.rlike(_ANY_SIGN) | whole.contains(" dot ") | whole.contains(" DOT ")
+        has_sign = reduce(or_, map(whole.rlike, _SIGNS))
         matches = F.flatten(F.transform(F.array(*(_search(whole, generator) for generator in GENERATORS)), _located))
         return F.when(has_sign, F.transform(matches, _described)).otherwise(F.array())
 

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.personal_data import cheapest_threshold, find_personal_data, redact
+from tallyhouse.llm.span_candidates import candidates
 from tallyhouse.llm.span_examples import made_up_sentences
 from tests.helpers import assert_same
 from tests.llm.corpus import ODD_ROWS, frame, plan_of, read_rows, with_extra_columns
@@ -90,6 +91,26 @@ def test_the_model_reads_format_and_context(spark, span_model):
     assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
 
 
+def test_addresses_are_redacted_in_texts_without_digits_or_brackets(spark, span_model):
+    cases = {
+        "contact jane at example.com": "contact [EMAIL]",
+        "jane At example Dot com": "[EMAIL]",
+        "we met at noon. Then we left": "we met at noon. Then we left",
+    }
+    redacted = redact(frame(spark, list(enumerate(cases))), span_model)
+    assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
+
+
+def test_a_digit_elsewhere_in_the_text_changes_no_candidate(spark):
+    draw = random.Random(2)
+    words, joints = ("jane", "é", "beef", "FACE", "-", "org"), (" at ", " aT ", " dot ", " Dot ", ".", ":", "::", " ")
+    texts = ["".join(draw.choice(words) + draw.choice(joints) for _ in range(5)) for _ in range(400)]
+    docs = frame(spark, list(enumerate(texts + [f"{text}\n7" for text in texts])))
+    rows = sorted(docs.select("doc_id", candidates(docs.text)).collect())
+    found = [[span[:3] for span in spans] for _, spans in rows]
+    assert found[: len(texts)] == found[len(texts) :] and sum(map(bool, found)) > 100
+
+
 def test_accuracy_on_unseen_sentences(spark, span_model):
     labelled = made_up_sentences(spark, 1000, seed=7).withColumnRenamed("spans", "truth")
     rows = find_personal_data(labelled, span_model).collect()
