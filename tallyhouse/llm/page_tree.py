@@ -100,6 +100,9 @@ class _TreeBuilder(HTMLParser):
         self._pieces = []
         self._open = [0]
         self._open_tags = Counter()
+        # The open elements that still count as furniture, so that each is reprieved at most once.
+        self._open_forms = []
+        self._open_furniture = []
         self._in_link = False
 
     def read(self, html: str) -> None:
@@ -133,6 +136,8 @@ class _TreeBuilder(HTMLParser):
         self.elements.append(Element(tag, parent, box, not is_main and _is_furniture(tag, attributes), is_article))
         self._open.append(position)
         self._open_tags[tag] += 1
+        if self.elements[position].is_furniture:
+            self._furniture_stack(tag).append(position)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -161,14 +166,20 @@ class _TreeBuilder(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed = self.elements[self._open.pop()].tag
+            element = self.elements[self._open.pop()]
+            closed = element.tag
             self._open_tags[closed] -= 1
+            if element.is_furniture:
+                self._furniture_stack(closed).pop()
+
+    def _furniture_stack(self, tag: str) -> list[int]:
+        return self._open_forms if tag == "form" else self._open_furniture
 
     def _reprieve_wrappers(self, is_main: bool) -> None:
         """Some sites put the whole page in a form, and nothing around the main content is furniture."""
-        for position in self._open[:16]:
-            if is_main or self.elements[position].tag == "form":
-                self.elements[position].is_furniture = False
+        for stack in (self._open_forms, self._open_furniture) if is_main else (self._open_forms,):
+            while stack:
+                self.elements[stack.pop()].is_furniture = False
 
 
 def _shortened_reference(reference: re.Match) -> str:

@@ -41,6 +41,19 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(page) == f"{A}\n{B}\n{C}"
 
 
+@pytest.mark.parametrize("depth", [15, 5000])
+@pytest.mark.parametrize("layout", ["page in a form", "misleading wrapper"])
+def test_a_wrapper_at_any_depth_does_not_hide_the_story(layout, depth):
+    closed = f"<form>{COMMENTS}</form><aside>{COMMENTS}</aside>"
+    assert main_text("<div>" * depth + closed + LAYOUTS[layout]) == f"{A}\n{B}\n{C}"
+
+
+def test_many_headlines_in_deep_furniture_take_linear_time():
+    started = time.process_time()
+    assert main_text(f"<article>{STORY}</article>" + "<aside><form><h1>x</h1>" * 20_000) == f"{A}\n{B}\n{C}"
+    assert time.process_time() - started < 3
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><h1> A &amp;\n B </h1><p>x<i>y</i>&#233;&nbsp; <a href="/">z</a> &lt;p&gt;</p><p> </p></article>'
     assert main_text(page) == "A & B\nxyé z <p>"
