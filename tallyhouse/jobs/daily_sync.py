@@ -11,6 +11,7 @@ from tallyhouse.jobs.warehouse import build_order_daily, check_health, read_fact
 from tallyhouse.operators.facts import fact_rows, rejected_events, resolve_for, routed_to
 from tallyhouse.operators.joins import lookup, paired, stack
 from tallyhouse.operators.normalize import sound
+from tallyhouse.operators.screening import split_by_keys, with_key_in
 from tallyhouse.schemas import FACT_ORDERS, FACTS
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
@@ -77,9 +78,9 @@ def _carry(events: DayTable, ids: DataFrame, orders_before: DataFrame, warehouse
     spark, touched = events.spark, routed_to(events.rows_with(ids), *FACTS)
     orders, *by_event = (DayTable.inside(spark, warehouse, fact) for fact in FACTS)
     with staged(resolve_for(touched, *FACTS, payment_fields=payment_fields(spark, warehouse)), "touched") as resolved:
-        order_ids = routed_to(resolved, FACT_ORDERS).select("order_id").union(orders_before).distinct()
-        order_events = resolve_for(routed_to(events.read(), FACT_ORDERS), FACT_ORDERS)
-        current = fact_rows(lookup(order_events, order_ids, ["order_id"], "left_semi"), FACT_ORDERS)
+        order_ids = routed_to(resolved, FACT_ORDERS).select("order_id").union(orders_before)
+        order_events, _ = split_by_keys(resolve_for(routed_to(events.read(), FACT_ORDERS), FACT_ORDERS), order_ids)
+        current = with_key_in(fact_rows(order_events, FACT_ORDERS), order_ids)
         concurrently(
             spark,
             partial(orders.merge, current, order_ids),

@@ -1,4 +1,4 @@
-"""A Bloom filter kept as a table of 64-bit words, so that no task ever holds all of it.
+"""A Bloom filter kept as a table of 64-bit words, so that no task has to hold all of a large one.
 
 All bits of a value lie in one word. Building is therefore an aggregation, and probing an equi-join.
 """
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 VALUES_PER_WORD = 5
 BITS_PER_VALUE = 6
 
+# Bounds a broadcast filter at any data size. Beyond five million keys, it lets over 1% of other rows through.
+SCREEN_WORDS = 2**20
+
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
     """The non-zero words of a filter over ``column``: ``word``, ``bits``, and the filter's length in ``words``."""
@@ -34,11 +37,20 @@ def probe_filter(rows: DataFrame, column: str, bloom: DataFrame, result: str) ->
     )
 
 
-def _word(column: str, words: int) -> Column:
+def screen(rows: DataFrame, keys: DataFrame, result: str) -> DataFrame:
+    """Add a boolean ``result``, which is false only if no row of ``keys`` matches. ``rows`` aren't shuffled."""
+    key = F.struct(*keys.columns)
+    word, mask = _word(key, SCREEN_WORDS), _mask(key)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(result))
+
+
+def _word(column: Column | str, words: int) -> Column:
     return F.pmod(F.xxhash64(column), words)
 
 
-def _mask(column: str) -> Column:
+def _mask(column: Column | str) -> Column:
     """The value's bits within its word. Each six bits of a second hash choose one of the 64."""
     second_hash, lowest_bit = F.xxhash64(column, F.lit("bits")), F.lit(1).cast("long")
     places = (F.shiftright(second_hash, 6 * nth).bitwiseAND(63).cast("int") for nth in range(BITS_PER_VALUE))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import filesystem
 from tallyhouse.functions.text import sql_string
 from tallyhouse.operators.joins import lookup, paired
+from tallyhouse.operators.screening import with_key_in, without_key_in
 from tallyhouse.schemas import DATE, TableSpec
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently, configure, task_slots
@@ -80,9 +81,14 @@ def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.to(spec.schema).withColumn(spec.day_column, spec.day())
 
 
-def day_writer(dated: DataFrame, spec: TableSpec) -> DataFrameWriter:
-    """A writer of clustered day folders. A small day becomes one file; a large one is split over tasks."""
-    by_day = dated.hint("rebalance", max(task_slots(dated.sparkSession), MIN_DAY_BUCKETS), spec.day_column)
+def gathered_by_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`with_day`, shuffled so that a small day lies in one task; a large one is split over tasks."""
+    buckets = max(task_slots(rows.sparkSession), MIN_DAY_BUCKETS)
+    return with_day(rows, spec).hint("rebalance", buckets, spec.day_column)
+
+
+def day_writer(by_day: DataFrame, spec: TableSpec) -> DataFrameWriter:
+    """A writer of clustered day folders. Each task writes one file for every day that it holds."""
     clustered = by_day.sortWithinPartitions(spec.day_column, *spec.cluster_by)
     return clustered.write.partitionBy(spec.day_column).options(**_NO_CHECKSUM_FILES)
 
@@ -134,21 +140,20 @@ class DayTable:
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``. Only the days that hold one are read beyond the key columns."""
-        keys = keys.distinct()
-        days = distinct_days(lookup(self.read_with_day(), keys, keys.columns, "left_semi"), self.spec.day_column)
-        return lookup(self.read(days), keys, keys.columns, "left_semi")
+        days = distinct_days(with_key_in(self.read_with_day(), keys), self.spec.day_column)
+        return with_key_in(self.read(days), keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. The old rows are given up only once the new ones have been written."""
         if not self.exists():
             return self.append(rows)
-        stage = self._write_stage(rows)
+        stage = self._write_stage(gathered_by_day(rows, self.spec))
         self._swap_in(stage, stage.days.union(distinct_days(self.read_with_day(), self.spec.day_column)))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without looking at what is stored."""
         self.finish_pending()
-        day_writer(with_day(rows, self.spec), self.spec).mode("append").parquet(self.path)
+        day_writer(gathered_by_day(rows, self.spec), self.spec).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: str, days: Collection[str] | None = None) -> None:
         """Append the rows whose key the table lacks, or lacks on ``days``, so that a repeat doubles nothing."""
@@ -164,21 +169,20 @@ class DayTable:
         """Put each ``new`` row in place of its ``old`` one; both are structs, and either may be null.
 
         Equal pairs cost nothing and rows without an old one are appended. Only the days that a stored row
-        leaves or moves to are rewritten.
+        leaves or moves to are rewritten, and their other rows are copied without a shuffle.
         """
-        day = self.spec.day_column
 
         def side(pairs: DataFrame, name: str) -> DataFrame:
-            return pairs.where(F.isnotnull(name)).select(f"{name}.*").withColumn(day, self.spec.day())
+            return pairs.where(F.isnotnull(name)).select(f"{name}.*")
 
         with staged(changes.where("NOT old <=> new").select("old", "new"), "changes") as real:
             self.finish_pending()
-            old, new = side(real, "old"), side(real, "new")
-            days = distinct_days(old.select(day).union(side(real.where("old IS NOT NULL"), "new").select(day)), day)
-            if days:
-                staying = lookup(self.read(days), old.select(*key), key, "left_anti")
-                self.replace_days(staying.unionByName(new.where(on_days(day, days)).drop(day)), days)
-            self.append(new.where(~on_days(day, days)).drop(day))
+            old, corrected = side(real, "old"), side(real.where("old IS NOT NULL"), "new")
+            if days := distinct_days(old.union(corrected), self.spec.day()):
+                cleared, unmoved = without_key_in(self.read(days), old.select(*key))
+                moved = gathered_by_day(cleared.unionByName(corrected), self.spec)
+                self._replace(with_day(unmoved, self.spec).unionByName(moved), days)
+            self.append(side(real.where("old IS NULL"), "new"))
 
     def days_touched_by(self, rows: DataFrame, key: str) -> list[str]:
         """The days that ``rows`` fall on, and those that hold their keys now. Reads only the key column."""
@@ -200,14 +204,8 @@ class DayTable:
         ``rows`` may be computed from the table itself. Nothing changes if they fall on other days, or
         if their number isn't ``expected_rows``.
         """
-        if not days:
-            return
-        stage = self._write_stage(rows)
-        if strays := stage.days - set(days):
-            raise ValueError(f"rows of {sorted(strays)} lie outside the days to replace in {self.path}")
-        if expected_rows not in (None, stage.rows):
-            raise ValueError(f"expected {expected_rows} rows for {self.path}, but got {stage.rows}")
-        self._swap_in(stage, set(days))
+        if days:
+            self._replace(gathered_by_day(rows, self.spec), days, expected_rows)
 
     def finish_pending(self) -> None:
         """Complete a replacement that was staged but not finished. Every change to the table starts with this."""
@@ -220,11 +218,20 @@ class DayTable:
         concurrently(self.spark, partial(writer.parquet, self.path), *emptying)
         filesystem.write_text(self.spark, self._note_path, "")
 
-    def _write_stage(self, rows: DataFrame) -> _Stage:
+    def _replace(self, by_day: DataFrame, days: Collection[str], expected_rows: int | None = None) -> None:
+        stage = self._write_stage(by_day)
+        if strays := stage.days - set(days):
+            raise ValueError(f"rows of {sorted(strays)} lie outside the days to replace in {self.path}")
+        if expected_rows not in (None, stage.rows):
+            raise ValueError(f"expected {expected_rows} rows for {self.path}, but got {stage.rows}")
+        self._swap_in(stage, set(days))
+
+    def _write_stage(self, by_day: DataFrame) -> _Stage:
+        """The staged files keep the rows of a day together, so they are swapped in without a shuffle."""
         self.finish_pending()
         folder, seen = f"_staged/{uuid.uuid4().hex}", Observation()
         filled = F.collect_set(day_name(F.col(self.spec.day_column)))
-        observed = with_day(rows, self.spec).observe(seen, filled.alias("days"), F.count("*").alias("rows"))
+        observed = by_day.observe(seen, filled.alias("days"), F.count("*").alias("rows"))
         observed.write.parquet(f"{self.path}/{folder}")
         written = seen.get
         return _Stage(folder, set(written["days"]), written["rows"])
