@@ -67,10 +67,11 @@ def apply_lines(parsed: DataFrame, store: str) -> None:
     )
 
 
-def apply_patches(patches: DataFrame, table: DayTable) -> None:
+def apply_patches(patches: DataFrame, table: DayTable, new: DataFrame | None = None) -> None:
     """Set the fields that ``patches`` have keys for; the others keep their value, or are null for a new id.
 
     New ids are appended and unchanged repeats are dropped, so only days with a corrected event are rewritten.
+    ``new`` holds further lines or patches, each the only one of an id that isn't stored; these skip the join.
     """
     stored = table.rows_with(patches.select("event_id")).select("event_id", F.struct(*ENVELOPE).alias("old"))
     fields = (
@@ -78,7 +79,7 @@ def apply_patches(patches: DataFrame, table: DayTable) -> None:
         for name in ENVELOPE_VALUES
     )
     changes = patches.join(stored, "event_id", "left").withColumn("new", F.struct("event_id", *fields))
-    table.apply_changes(changes, ["event_id"])
+    table.apply_changes(changes, ["event_id"], None if new is None else new.select("event_id", *live.first_values()))
 
 
 def keep_extra_fields(parsed: DataFrame, store: str) -> None:

@@ -5,10 +5,14 @@ are exact however full the filter is. A null key matches a null key. Inputs are
 should be written tables.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bloom import screen
+from tallyhouse.scratch import staged
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,6 +33,18 @@ def without_key_in(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     return _join_keys(candidates, keys, "left_anti"), others
 
 
+@contextmanager
+def split_off_new(rows: DataFrame, stored: DataFrame, key: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows whose ``key`` may be repeated or ``stored``, and those that are surely its first and only row.
+
+    Both parts stay as they are throughout the ``with`` block, even if the stored table changes.
+    """
+    keys = rows.select(key)
+    known, _ = split_by_keys(stored.select(key), keys)
+    with staged(keys.union(known).groupBy(key).count().where("count > 1").select(key), "repeated") as repeated:
+        yield split_by_keys(rows, repeated)
+
+
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """As a struct, the keys are made distinct and joined in one shuffle. ``rows`` should have no hot key."""
     key = F.struct(*keys.columns)

@@ -165,11 +165,11 @@ class DayTable:
         """Make ``rows`` all that the table holds for ``keys``; a key without a row is deleted."""
         self.apply_changes(paired(self.rows_with(keys), rows, keys.columns), keys.columns)
 
-    def apply_changes(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def apply_changes(self, changes: DataFrame, key: Sequence[str], added: DataFrame | None = None) -> None:
         """Put each ``new`` row in place of its ``old`` one; both are structs, and either may be null.
 
-        Equal pairs cost nothing and rows without an old one are appended. Only the days that a stored row
-        leaves or moves to are rewritten, and their other rows are copied without a shuffle.
+        Equal pairs cost nothing. Rows without an old one are appended, along with any ``added`` rows. Only the
+        days that a stored row leaves or moves to are rewritten, and their other rows are copied without a shuffle.
         """
 
         def side(pairs: DataFrame, name: str) -> DataFrame:
@@ -182,7 +182,8 @@ class DayTable:
                 cleared, unmoved = without_key_in(self.read(days), old.select(*key))
                 moved = gathered_by_day(cleared.unionByName(corrected), self.spec)
                 self._replace(with_day(unmoved, self.spec).unionByName(moved), days)
-            self.append(side(real.where("old IS NULL"), "new"))
+            new = side(real.where("old IS NULL"), "new")
+            self.append(new if added is None else new.unionByName(added))
 
     def days_touched_by(self, rows: DataFrame, key: str) -> list[str]:
         """The days that ``rows`` fall on, and those that hold their keys now. Reads only the key column."""

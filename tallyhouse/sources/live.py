@@ -104,6 +104,11 @@ def set_aside(lines: DataFrame, reason: str) -> DataFrame:
     )
 
 
+def first_values() -> list[Column]:
+    """The envelope values that a line or patch gives to a new event: null where it has no key."""
+    return [F.when(F.col(f"has_{key}"), F.col(key)).alias(key) for key in ENVELOPE_VALUES]
+
+
 def patches(parsed: DataFrame) -> DataFrame:
     """Fold each event's ``lines`` into one row: every field as the last line that has its key sent it."""
     return parsed.where(is_event_line()).groupBy("event_id").agg(*patch_aggregates())

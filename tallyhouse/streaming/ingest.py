@@ -13,8 +13,9 @@ from tallyhouse.functions.times import duration
 from tallyhouse.jobs.ingest import apply_patches, keep_extra_fields
 from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.facts import fact_rows, resolve_for
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, stack, union_all
 from tallyhouse.operators.normalize import is_sound, with_times
+from tallyhouse.operators.screening import split_by_keys, split_off_new
 from tallyhouse.schemas import ENVELOPE, LINES, MONEY_FACTS, READING_ORDER, REJECTED_PIECE
 from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import concurrently
@@ -52,15 +53,26 @@ class LiveIngest(StreamJob):
             patches, lines = changed.where("line IS NULL"), changed.where("line IS NOT NULL").select("line.*")
             concurrently(
                 self.spark,
-                partial(apply_patches, patches, self.events),
+                partial(self._upsert, patches),
                 partial(keep_extra_fields, lines, self.folder),
                 partial(self.deliveries.write, patches.withColumnRenamed("lines", "deliveries"), batch),
                 partial(self.quarantine.write, live.rejected_lines(lines), batch),
             )
 
     def read(self) -> DataFrame:
-        counts = self.deliveries.read().groupBy("event_id").agg(F.max("deliveries").alias("deliveries"))
-        return self.events.read().join(counts, "event_id", "left").fillna({"deliveries": 0})
+        deliveries = self.deliveries.read()
+        counts = deliveries.groupBy("event_id").agg(F.max("deliveries").alias("deliveries"))
+        delivered, others = split_by_keys(self.events.read(), deliveries.select("event_id"))
+        # The ids alone tell which of these didn't come exactly once. Only those events are joined whole.
+        counted = delivered.select("event_id").distinct().join(counts, "event_id", "left").fillna({"deliveries": 0})
+        unusual = counted.where("deliveries != 1")
+        doubtful, once = split_by_keys(delivered, unusual.select("event_id"))
+        never = others.withColumn("deliveries", F.lit(0).cast("long"))
+        return union_all(lookup(doubtful, unusual, ["event_id"]), once, never).fillna({"deliveries": 1})
+
+    def _upsert(self, patches: DataFrame) -> None:
+        with split_off_new(patches, self.events.read(), "event_id") as (known, new):
+            apply_patches(known, self.events, new)
 
 
 class EventDedup(StreamJob):
