@@ -8,7 +8,9 @@ from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.picking import last_per_key
 from tallyhouse.operators.running import LastSoFar, Previous, SumSoFar, with_running
+from tallyhouse.operators.screening import split_by_keys, split_off_new
 from tallyhouse.schemas import ENVELOPE, ENVELOPE_VALUES, READING_ORDER
+from tallyhouse.scratch import staged
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.day_table import MissingTable
 from tallyhouse.sources import live
@@ -41,10 +43,15 @@ class RevisionHistory:
         Loads follow reading order. Lines up to the one that made an event's latest revision are already
         accounted for and are skipped, so loading the same files again adds nothing.
         """
-        sent = live.event_lines(lines).drop("line_text", "verdict")
-        earlier = self.read().join(sent.select("event_id").distinct(), "event_id", "left_semi")
-        latest = last_per_key(earlier, ["event_id"], ["revision"])
-        self._table.write(_next_revisions(latest, sent), max(self._table.batches(), default=-1) + 1)
+        history, batch = self.read(), max(self._table.batches(), default=-1) + 1
+        with (
+            staged(live.event_lines(lines).drop("line_text", "verdict"), "lines") as sent,
+            split_off_new(sent, history, "event_id") as (repeated, new),
+        ):
+            # An event that passes the screen by chance has no line, and so gets no revision.
+            earlier, _ = split_by_keys(history, repeated.select("event_id"))
+            latest = last_per_key(earlier, ["event_id"], ["revision"])
+            self._table.write(_first_revisions(new).unionByName(_next_revisions(latest, repeated)), batch)
 
     def restore(self, store: str, after_file: str) -> None:
         """Make ``store`` what it was once ``after_file`` had been loaded, from the history alone."""
@@ -54,6 +61,11 @@ class RevisionHistory:
         events_table(self.spark, store).overwrite(last_per_key(known, ["event_id"], ["revision"]).select(*ENVELOPE))
 
 
+def _first_revisions(new: DataFrame) -> DataFrame:
+    """The only line of a new event has nothing to be compared with."""
+    return new.select("event_id", F.lit(1).cast("long").alias("revision"), *READING_ORDER, *live.first_values())
+
+
 def _next_revisions(latest: DataFrame, sent: DataFrame) -> DataFrame:
     """An event's ``latest`` revision heads its timeline, as if it were a line that sets every field."""
     position, is_head = F.struct(*READING_ORDER), F.isnotnull("revision")
