@@ -7,6 +7,7 @@ from tallyhouse.jobs.raw_store import events_table
 from tallyhouse.operators.currency import rate_calendar
 from tallyhouse.operators.joins import paired, stack
 from tallyhouse.operators.picking import last_per_key
+from tallyhouse.operators.screening import split_off_new
 from tallyhouse.schemas import ENVELOPE, ENVELOPE_VALUES, EXTRA_FIELDS, READING_ORDER
 from tallyhouse.scratch import staged
 from tallyhouse.session import concurrently
@@ -34,8 +35,9 @@ def load_exports(files: DataFrame, store: str, run_stamp: str) -> DataFrame:
 
 def upsert_events(events: DataFrame, store: str) -> None:
     """Put whole events, one per id, into the store in place of any that have the same id."""
-    with staged(events, "events") as written:
-        events_table(events.sparkSession, store).merge(written, written.select("event_id"))
+    table = events_table(events.sparkSession, store)
+    with staged(events, "events") as written, split_off_new(written, table.read(), "event_id") as (known, new):
+        table.merge(known, known.select("event_id"), new)
 
 
 def load_live(lines: DataFrame, store: str) -> DataFrame:
@@ -62,12 +64,19 @@ def apply_lines(parsed: DataFrame, store: str) -> None:
     """Store all that event lines hold. ``parsed`` is scanned more than once, so it should be a written table."""
     concurrently(
         parsed.sparkSession,
-        lambda: apply_patches(live.patches(parsed), events_table(parsed.sparkSession, store)),
+        lambda: upsert_lines(parsed, events_table(parsed.sparkSession, store)),
         lambda: keep_extra_fields(parsed, store),
     )
 
 
-def apply_patches(patches: DataFrame, table: DayTable, new: DataFrame | None = None) -> None:
+def upsert_lines(parsed: DataFrame, table: DayTable) -> None:
+    """Apply the envelopes of event lines. Only the lines of repeated or stored ids are folded into patches."""
+    with split_off_new(parsed.where(live.is_event_line()), table.read(), "event_id") as (repeated, new):
+        with staged(live.patches(repeated), "patches") as patches:
+            apply_patches(patches, table, new)
+
+
+def apply_patches(patches: DataFrame, table: DayTable, new: DataFrame) -> None:
     """Set the fields that ``patches`` have keys for; the others keep their value, or are null for a new id.
 
     New ids are appended and unchanged repeats are dropped, so only days with a corrected event are rewritten.
@@ -79,7 +88,7 @@ def apply_patches(patches: DataFrame, table: DayTable, new: DataFrame | None = N
         for name in ENVELOPE_VALUES
     )
     changes = patches.join(stored, "event_id", "left").withColumn("new", F.struct("event_id", *fields))
-    table.apply_changes(changes, ["event_id"], None if new is None else new.select("event_id", *live.first_values()))
+    table.apply_changes(changes, ["event_id"], new.select("event_id", *live.first_values()))
 
 
 def keep_extra_fields(parsed: DataFrame, store: str) -> None:

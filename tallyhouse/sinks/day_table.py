@@ -161,9 +161,12 @@ class DayTable:
             rows = lookup(rows, self.read(days).select(key), [key], "left_anti")
         self.append(rows)
 
-    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make ``rows`` all that the table holds for ``keys``; a key without a row is deleted."""
-        self.apply_changes(paired(self.rows_with(keys), rows, keys.columns), keys.columns)
+    def merge(self, rows: DataFrame, keys: DataFrame, added: DataFrame | None = None) -> None:
+        """Make ``rows`` all that the table holds for ``keys``; a key without a row is deleted.
+
+        ``added`` rows have other keys, which the table is known to lack, and are just appended.
+        """
+        self.apply_changes(paired(self.rows_with(keys), rows, keys.columns), keys.columns, added)
 
     def apply_changes(self, changes: DataFrame, key: Sequence[str], added: DataFrame | None = None) -> None:
         """Put each ``new`` row in place of its ``old`` one; both are structs, and either may be null.
